@@ -1,0 +1,75 @@
+"""Small file operations through Hadoop, so that they work on every location Spark can read."""
+
+from __future__ import annotations
+
+import re
+from typing import NamedTuple
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+class Entry(NamedTuple):
+    """One entry of a folder."""
+
+    name: str
+    is_file: bool
+    n_bytes: int
+
+
+def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and absolute path spelled out."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toString()
+
+
+def encoded_path(spark: SparkSession, location: str) -> str:
+    """The location's absolute path, escaped as in the URIs by which Spark reports files."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.makeQualified(path).toUri().getRawPath().rstrip("/")
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at the location."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.exists(path)
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
+    """The entries directly inside a folder; none if it does not exist."""
+    filesystem, path = resolve(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    return [
+        Entry(status.getPath().getName(), status.isFile(), status.getLen())
+        for status in filesystem.listStatus(path)
+    ]
+
+
+def create_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that the folder exists, and return its qualified location."""
+    filesystem, path = resolve(spark, folder)
+    filesystem.mkdirs(path)
+    return qualified(spark, folder)
+
+
+def create_file(spark: SparkSession, location: str, text: str = "") -> None:
+    """Write a small new UTF-8 file. An existing file is an error and is left as it is."""
+    filesystem, path = resolve(spark, location)
+    overwrite = False
+    stream = filesystem.create(path, overwrite)
+    try:
+        stream.write(text.encode("utf-8"))
+    finally:
+        stream.close()
+
+
+def literal(location: str) -> str:
+    """Escape the characters that Spark's readers would take for a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)

@@ -1,0 +1,79 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table outlives any executor, cuts the lineage, and tells Spark its true size, so that
+Spark broadcasts it only when it really is small. Everything is written below one uniquely named
+folder per application, which is removed when the application ends.
+"""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from sheetfold.sources import filesystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[str, str] = {}
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
+
+def new_location(spark: SparkSession, purpose: str) -> str:
+    """An unused location that every executor can reach and that lasts for the application."""
+    return _unique_child(_application_folder(spark), purpose)
+
+
+def stage(frame: DataFrame) -> DataFrame:
+    """Compute the frame now, write it to the shared folder and return the written table."""
+    spark = frame.sparkSession
+    location = _unique_child(_working_folder.get() or _application_folder(spark), "table")
+    frame.write.parquet(location)
+    return spark.read.schema(frame.schema).parquet(filesystem.literal(location))
+
+
+@contextmanager
+def working_area(spark: SparkSession) -> Iterator[None]:
+    """Clear the tables staged inside the block once it has succeeded.
+
+    For jobs that store their output before they return, and may run many times per application.
+    """
+    folder = new_location(spark, "work")
+    token = _working_folder.set(folder)
+    try:
+        yield
+    finally:
+        _working_folder.reset(token)
+    hadoop, path = filesystem.resolve(spark, folder)
+    recursive = True
+    hadoop.delete(path, recursive)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only local mode can do without one."""
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return tempfile.gettempdir()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = _unique_child(shared_folder(spark), "sheetfold")
+        hadoop, path = filesystem.resolve(spark, folder)
+        hadoop.mkdirs(path)
+        hadoop.deleteOnExit(path)
+        _application_folders[application] = folder
+    return _application_folders[application]
+
+
+def _unique_child(folder: str, purpose: str) -> str:
+    return f"{folder.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
