@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from sheetfold.settings import Settings
 
-# A decimal number without any minus sign, with optional spaces around it. A cast alone would
-# also accept "NaN", "1d" and trailing line breaks. The quantifiers never backtrack.
-NUMBER_PATTERN = r"\A *+\+?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE]\+?+[0-9]++)?+ *+\z"
+# The characters of a decimal number that has no minus sign. A cast alone would also accept "-3",
+# "NaN", "1d" and line breaks. Trimming these off costs far less than matching a pattern.
+_NUMBER_CHARACTERS = ".0123456789+eE "
 
 
 def to_number(cell: Column) -> Column:
     """The cell as a finite, non-negative double; null if it is null or anything else."""
-    number = F.when(cell.rlike(NUMBER_PATTERN), cell.try_cast("double"))
+    number = F.when(F.ltrim(cell, F.lit(_NUMBER_CHARACTERS)) == "", cell).try_cast("double")
     return F.nullif(number, F.lit(math.inf))
 
 

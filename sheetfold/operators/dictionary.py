@@ -68,14 +68,17 @@ def changed_entries(old_names: DataFrame, new_names: DataFrame) -> DataFrame:
 
 def _merge_entries(dictionary: DataFrame, settings: Settings) -> DataFrame:
     merged = (
-        dictionary.where(F.col("id").isNotNull())
-        .groupBy(id_key(settings))
+        dictionary.select("id", "name", id_key(settings))
+        .where(F.col("id_key").isNotNull())
+        .groupBy("id_key")
         .agg(F.min("id").alias("id"), F.min("name").alias("name"), F.count("*").alias("n_entries"))
     )
-    any_repeat = merged.agg(F.max("n_entries")).scalar() > 1
-    # Cutting keeps the order of names, so it gives the same after the minimum as before it.
-    name = F.col("name")
-    return merged.withColumn("name", F.when(any_repeat, cut_name(name, settings)).otherwise(name))
+    # Cutting keeps the order of names, so it gives the same after the minimum as before it. The
+    # subquery reads the same aggregates as the outer query, which lets them share one shuffle.
+    name, repeats = F.col("name"), F.col("n_entries") > 1
+    is_long = F.length(name) > settings.max_name_length
+    must_cut = repeats | merged.agg(F.bool_or(repeats) & F.bool_or(is_long)).scalar()
+    return merged.withColumn("name", F.when(must_cut, cut_name(name, settings)).otherwise(name))
 
 
 def _look_up(rows: DataFrame, names: DataFrame, how: str, settings: Settings) -> DataFrame:

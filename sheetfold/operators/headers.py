@@ -22,7 +22,7 @@ def layouts(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame
         sheet_id, header_id: The sheet, and its header's id as spelled.
         labels: The header's cells.
         measures: The distinct measures that they stand for, in order of first column.
-        targets: For each column, the number from 1 of its measure; null if it has no label.
+        targets: For each column, the number from 1 of its measure; 0 if it has no label.
         has_repeated_label: Whether a label that belongs to no family comes twice.
     """
     header = F.struct(F.col("id").alias("header_id"), F.array(*settings.value_columns).alias("labels"))
@@ -36,10 +36,14 @@ def layouts(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame
     resolved = F.transform("labels", lambda label: measure_of(label, settings))
     measures = F.array_distinct(F.array_compact(resolved))
     solitary = F.filter(resolved, lambda measure: measure.isNotNull() & ~is_family(measure, settings))
+
+    def target(measure: Column) -> Column:
+        return F.coalesce(F.array_position(measures, measure), F.lit(0))
+
     return single.withColumns(
         {
             "measures": measures,
-            "targets": F.transform(resolved, lambda m: F.array_position(measures, m).cast("short")),
+            "targets": F.transform(resolved, target).cast("array<short>"),
             "has_repeated_label": F.size(solitary) > F.size(F.array_distinct(solitary)),
         }
     )

@@ -30,8 +30,9 @@ def with_values(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
     """
     cells = [F.col(name) for name in settings.value_columns]
     parsed = {f"_number{index}": to_number(cell) for index, cell in enumerate(cells)}
-    numbers = [F.col(name) for name in parsed]
-    targets = [F.get("targets", index) for index in range(len(cells))]
+    # Plain columns that are never null keep the generated code small enough to be compiled well.
+    unpacked = {f"_target{index}": F.zeroifnull(F.get("targets", index)) for index in range(len(cells))}
+    numbers, targets = [F.col(name) for name in parsed], [F.col(name) for name in unpacked]
 
     values = {}
     for index, name in enumerate(settings.measure_columns):
@@ -40,7 +41,7 @@ def with_values(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
         terms = [F.when(target == index + 1, number).otherwise(0.0) for target, number in feeds]
         values[name] = F.when(F.col("n_measures") > index, reduce(operator.add, terms))
     values["has_bad_cell"] = reduce(operator.or_, map(is_bad, cells, numbers))
-    return rows.withColumns(parsed).withColumns(values).drop("targets", *parsed)
+    return rows.withColumns(parsed | unpacked).withColumns(values).drop("targets", *parsed, *unpacked)
 
 
 def family_sums(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
