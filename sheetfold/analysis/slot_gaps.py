@@ -40,7 +40,7 @@ def estimate_slot_gaps(
         totals.groupBy(*_TABLE_KEY, "stem").agg(F.collect_list(F.struct("slot", mean)).alias("cells"))
     )
     grid = (
-        join_lookup(stems, _slot_sums(stems), _TABLE_KEY)
+        join_lookup(stems, _slot_sums(stems), _TABLE_KEY, "left")
         .select(*_TABLE_KEY, "stem", F.map_from_entries("cells").alias("by_slot"), "slots")
         .select("*", F.inline("slots"))
         .withColumn("observed", F.try_element_at("by_slot", "slot"))

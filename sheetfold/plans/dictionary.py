@@ -15,7 +15,6 @@ from sheetfold.operators.sheets import SheetSet
 from sheetfold.plans.inbox import regroup_into
 from sheetfold.plans.regroup import Lookups
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources import schemas
 from sheetfold.sources.batch_store import Batch, BatchStore, Kind
 from sheetfold.sources.categories import read_category_file
 from sheetfold.sources.result_store import ResultStore
@@ -66,9 +65,9 @@ def repair_into(
         return _write_repaired(batch, dictionary, settings)
 
 
-def stored_dictionary(store: BatchStore) -> DataFrame:
-    """The dictionary that :func:`repair_into` or :func:`extend_and_refresh` stored last."""
-    return store.read("dictionary", schemas.DICTIONARY).drop("batch_no")
+def stored_location(store: BatchStore) -> str:
+    """The Parquet table that :func:`repair_into` or :func:`extend_and_refresh` stored last."""
+    return store.last_batch().folder("dictionary")
 
 
 def extend_and_refresh(

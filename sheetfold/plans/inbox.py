@@ -129,12 +129,7 @@ def write_run_report(outcomes: DataFrame, location: str) -> DataFrame:
 
 def audit_store(store: ResultStore) -> DataFrame:
     """Each sheet's latest outcome, the batch that recorded it, and the rows really stored for it."""
-    outcome = F.struct(F.col("batch_no").alias("finished_in"), "status", "reason")
-    latest = (
-        store.ledger()
-        .groupBy("sheet_id")
-        .agg(F.max_by(outcome, F.struct("batch_no", "delivery")).alias("outcome"))
-        .select("sheet_id", "outcome.*")
-    )
+    finished_in = F.col("batch_no").alias("finished_in")
+    latest = store.latest_outcomes().select("sheet_id", finished_in, "status", "reason")
     stored = row_counts(store.results(), "n_stored")
     return latest.join(stored, "sheet_id", "left").fillna({"n_stored": 0})

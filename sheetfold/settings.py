@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 # Averages are computed as doubles, which hold every integer up to this one exactly.
@@ -67,6 +68,15 @@ class Settings:
         if not 0 <= self.max_average <= LARGEST_EXACT_INTEGER:
             raise ValueError(f"max_average must lie between 0 and {LARGEST_EXACT_INTEGER}")
 
+    @classmethod
+    def from_json(cls, text: str) -> Settings:
+        """Settings from a JSON object of attributes. ``families`` maps names to their prefixes."""
+        given = json.loads(text)
+        if "families" in given:
+            pairs = given["families"].items()
+            given["families"] = [Family(name, tuple(prefixes)) for name, prefixes in pairs]
+        return cls(**{key: tuple(v) if isinstance(v, list) else v for key, v in given.items()})
+
     @property
     def row_columns(self) -> tuple[str, ...]:
         """The columns of a table that holds the rows of many sheets."""

@@ -23,7 +23,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from sheetfold.errors import StoreError
+from sheetfold.errors import MissingTableError, StoreError
 from sheetfold.sources import filesystem
 
 
@@ -79,6 +79,13 @@ class BatchStore:
         snapshots = [index for index, batch in enumerate(history) if batch.kind is Kind.SNAPSHOT]
         return history[max(snapshots, default=0) :]
 
+    def last_batch(self) -> Batch:
+        """The batch that was committed last. A store without any is an error."""
+        history = self.history()
+        if not history:
+            raise MissingTableError(f"nothing is stored at {self.location}")
+        return history[-1]
+
     @contextmanager
     def new_batch(self, kind: Kind = Kind.UPDATE) -> Iterator[Batch]:
         """Open the next batch. It is committed when the block ends without an error."""

@@ -19,14 +19,12 @@ _LINE_END = re.compile(r"\r\n|\r|\n")
 
 def read_category_file(spark: SparkSession, location: str) -> tuple[str, ...]:
     """The file's lines, untrimmed. Blank and repeated lines count; a final line end adds none."""
-    entries = filesystem.list_folder(spark, location)
-    if len(entries) != 1:
+    if not filesystem.is_file(spark, location):
         raise CategoryListError(f"no category file at {location}")
-    if entries[0].n_bytes > MAX_FILE_BYTES:
+    content = filesystem.read_bytes(spark, location, MAX_FILE_BYTES + 1)
+    if len(content) > MAX_FILE_BYTES:
         raise CategoryListError(f"{location} is larger than {MAX_FILE_BYTES} bytes")
-    reader = spark.read.schema("value string")
-    content = reader.text(filesystem.literal(location), wholetext=True).first()
-    lines = _LINE_END.split(content.value if content else "")
+    lines = _LINE_END.split(content.decode("utf-8-sig"))
     return _bounded(lines if lines[-1] else lines[:-1])
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetfold.errors import MissingTableError
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources import filesystem
 from sheetfold.sources.batch_store import BatchStore, Kind
@@ -44,10 +43,7 @@ class CsvExport(BatchStore):
 
     def current_folder(self) -> str:
         """The folder of the last complete export."""
-        batches = self.live_batches()
-        if not batches:
-            raise MissingTableError(f"nothing has been exported to {self.location}")
-        return batches[-1].folder("csv")
+        return self.last_batch().folder("csv")
 
     def rows(self) -> DataFrame:
         """Read the export back. Empty and missing fields are null; other text is as written."""

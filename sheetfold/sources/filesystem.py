@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -41,6 +42,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file, and not a folder, at the location."""
+    filesystem, path = resolve(spark, location)
+    return filesystem.exists(path) and filesystem.getFileStatus(path).isFile()
+
+
+def read_bytes(spark: SparkSession, location: str, max_bytes: int) -> bytes:
+    """The content of a small file, as far as ``max_bytes``."""
+    filesystem, path = resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return bytes(stream.readNBytes(max_bytes))
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """The entries directly inside a folder; none if it does not exist."""
     filesystem, path = resolve(spark, folder)
@@ -63,11 +77,8 @@ def create_file(spark: SparkSession, location: str, text: str = "") -> None:
     """Write a small new UTF-8 file. An existing file is an error and is left as it is."""
     filesystem, path = resolve(spark, location)
     overwrite = False
-    stream = filesystem.create(path, overwrite)
-    try:
+    with closing(filesystem.create(path, overwrite)) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
 
 
 def literal(location: str) -> str:

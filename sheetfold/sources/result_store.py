@@ -55,6 +55,12 @@ class ResultStore(BatchStore):
         """Every recorded outcome, with the ``batch_no`` that recorded it."""
         return self.read("ledger", self._schemas["ledger"])
 
+    def latest_outcomes(self) -> DataFrame:
+        """The ledger entry that was recorded last for each sheet."""
+        ledger = self.ledger()
+        last = F.max_by(F.struct(*ledger.columns), F.struct("batch_no", "delivery"))
+        return ledger.groupBy("sheet_id").agg(last.alias("entry")).select("entry.*")
+
     def results(self) -> DataFrame:
         """The current result of every sheet. A rejection leaves an earlier result in place."""
         return self.results_with_delivery().drop("delivery")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import sys
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from itertools import batched, groupby
 from operator import itemgetter
@@ -72,7 +73,7 @@ def read_lines(folder: str, batches: Batches) -> Batches:
         try:
             with source.open_input_stream(f"./{file['sheet_id']}", compression=None) as stream:
                 for lines in batched(io.BufferedReader(stream), _LINES_PER_BATCH):
-                    rows = [{**file, "line": line.removesuffix(b"\n")} for line in lines]
-                    yield pa.RecordBatch.from_pylist(rows)
+                    bare = (line.removeprefix(BOM_UTF8).removesuffix(b"\n") for line in lines)
+                    yield pa.RecordBatch.from_pylist([{**file, "line": line} for line in bare])
         except OSError:
             continue
