@@ -5,6 +5,8 @@ Each sheet is reduced to a summary of fixed size in one pass. Its rows are never
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +18,11 @@ from sheetfold.sources.scratch import stage
 
 # With 18 bands of 5 minimum hashes, sheets of similarity 0.8 share a band 99.9% of the time.
 _N_BANDS, _BAND_WIDTH = 18, 5
-# A sketch holds up to 2**12 row hashes: exact for smaller sheets, within about 0.02 for larger ones.
+# A sketch keeps 2**12 row hashes. It is exact for smaller sheets, and within 0.02 for larger ones.
 _SKETCH_BITS = 12
-# How many partners one sheet meets in one task.
+# Groups are paired up in blocks of about this many members.
 _BLOCK_SIZE = 256
+_SIDES = ("a", "b")
 
 
 def identical_sheets(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -47,75 +50,78 @@ def similar_sheets(
 
     Sheets of equal content are first collapsed into one. Contents that agree on a band of minimum
     hashes are candidates, and are scored on their theta sketches. Only the contents that pass are
-    expanded to sheets again.
+    expanded to sheets again, which takes as many rows as the answer has.
     """
     sheets = stage(_summaries(rows, settings))
     contents = stage(
         sheets.groupBy("content").agg(
-            F.first("sketch").alias("sketch"), F.min("bands").alias("bands"), F.count("*").alias("n_sheets")
+            F.first("sketch").alias("sketch"), F.min("bands").alias("bands")
         )
     )
-
-    banded = contents.select(F.explode("bands").alias("group"), F.col("content").alias("member"))
-    shared_bands = banded.groupBy("group").count().where(F.col("count") > 1)
-    candidates = _member_pairs(_self_links(shared_bands, "group"), banded).distinct()
-
-    for side in ("a", "b"):
-        sketches = contents.select(F.col("content").alias(side), F.col("sketch").alias(f"sketch_{side}"))
-        candidates = join_lookup(candidates, sketches, [side])
-    n_shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    n_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS + 2))
-    scored = stage(candidates.select("a", "b", (n_shared / n_either).alias("similarity")))
-
-    equal = _self_links(contents.where(F.col("n_sheets") > 1), "content").withColumn("similarity", F.lit(1.0))
-    links = scored.where(F.col("similarity") >= min_similarity).unionByName(equal)
     members = sheets.select(F.col("content").alias("group"), F.col("sheet_id").alias("member"))
-    return _member_pairs(links, members).withColumnsRenamed({"a": "sheet_a", "b": "sheet_b"})
+    equal = _self_links(members).withColumn("similarity", F.lit(1.0))
+    near = stage(_scored_candidates(contents)).where(F.col("similarity") >= min_similarity)
+    pairs = _member_pairs(near.unionByName(equal), members)
+    return pairs.withColumnsRenamed({"a": "sheet_a", "b": "sheet_b"})
 
 
 def _row_hash(columns: list[Column], seed: int) -> Column:
-    """A 64-bit hash of the columns. It also hashes where the nulls are, as ``xxhash64`` skips them."""
+    """A 64-bit hash of the columns, and of which are null, since ``xxhash64`` skips those."""
     return F.xxhash64(F.lit(seed), *columns, *(column.isNull() for column in columns))
 
 
 def _summaries(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Per sheet: a ``sketch`` of its distinct data rows, a digest of it, and its ``bands``."""
+    """Per sheet: a ``sketch`` of its distinct data rows, a digest of that, and its ``bands``."""
     columns = [fold("id", settings), *map(F.col, settings.value_columns)]
     hashed = data_rows(rows, settings).select("sheet_id", _row_hash(columns, 0).alias("row"))
-    bands = [
-        F.xxhash64(*(F.min(F.xxhash64(F.lit(start + offset), "row")) for offset in range(_BAND_WIDTH)))
-        for start in range(0, _N_BANDS * _BAND_WIDTH, _BAND_WIDTH)
-    ]
+    minima = (F.min(F.xxhash64(F.lit(seed), "row")) for seed in range(_N_BANDS * _BAND_WIDTH))
+    bands = F.array(*(F.xxhash64(*band) for band in batched(minima, _BAND_WIDTH)))
     summaries = hashed.groupBy("sheet_id").agg(
-        F.theta_sketch_agg("row", _SKETCH_BITS).alias("sketch"), F.array(*bands).alias("bands")
+        F.theta_sketch_agg("row", _SKETCH_BITS).alias("sketch"), bands.alias("bands")
     )
     return summaries.withColumn("content", F.sha2("sketch", 256))
 
 
-def _self_links(groups: DataFrame, group: str) -> DataFrame:
-    return groups.select(F.col(group).alias("a"), F.col(group).alias("b"))
+def _scored_candidates(contents: DataFrame) -> DataFrame:
+    """The contents ``a`` and ``b`` that share a band, with their ``similarity``."""
+    banded = contents.select(F.explode("bands").alias("group"), F.col("content").alias("member"))
+    candidates = _member_pairs(_self_links(banded), banded).distinct()
+    for side in _SIDES:
+        sketches = contents.select("content", "sketch").toDF(side, f"sketch_{side}")
+        candidates = join_lookup(candidates, sketches, [side])
+    n_shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    n_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS + 2))
+    return candidates.select("a", "b", (n_shared / n_either).alias("similarity"))
+
+
+def _self_links(members: DataFrame) -> DataFrame:
+    """Link each group that has several members to itself."""
+    shared = members.groupBy("group").count().where(F.col("count") > 1)
+    return shared.select(F.col("group").alias("a"), F.col("group").alias("b"))
 
 
 def _member_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Turn links between groups ``a`` and ``b`` into ordered pairs of their members.
+    """Turn links between the groups ``a`` and ``b`` into ordered pairs of their members.
 
-    A large group is cut into blocks, which are joined in different tasks. No pair is dropped.
+    Large groups are cut into blocks, which are joined under keys of their own. No pair is dropped.
     """
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / _BLOCK_SIZE).alias("n_blocks"))
-    partners = join_lookup(members, sizes, ["group"]).select(
-        F.col("group").alias("b"),
-        F.pmod(F.xxhash64("member"), F.col("n_blocks")).alias("block"),
-        F.col("member").alias("partner"),
-    )
-    sized_links = join_lookup(links, sizes.withColumnRenamed("group", "b"), ["b"])
-    visits = sized_links.join(members.withColumnRenamed("group", "a"), "a").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    )
-    pairs = visits.join(partners, ["b", "block"]).where(
-        (F.col("a") != F.col("b")) | (F.col("member") < F.col("partner"))
-    )
-    return pairs.select(
-        F.least("member", "partner").alias("a"),
-        F.greatest("member", "partner").alias("b"),
-        *links.drop("a", "b").columns,
+    block = F.pmod(F.xxhash64("member"), F.col("n_blocks"))
+    blocked = join_lookup(members, sizes, ["group"]).select("group", block, "member")
+
+    pairs = links
+    for side in _SIDES:
+        each_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+        sized = join_lookup(pairs, sizes.toDF(side, "n_blocks"), [side])
+        pairs = sized.withColumn(f"block_{side}", each_block).drop("n_blocks")
+    pairs = pairs.hint("rebalance", "a", "block_a", "b", "block_b")
+    for side in _SIDES:
+        key = [side, f"block_{side}"]
+        pairs = pairs.join(blocked.toDF(*key, f"member_{side}"), key)
+
+    once = (F.col("a") != F.col("b")) | (F.col("member_a") < F.col("member_b"))
+    return pairs.where(once).select(
+        F.least("member_a", "member_b").alias("a"),
+        F.greatest("member_a", "member_b").alias("b"),
+        *links.drop(*_SIDES).columns,
     )

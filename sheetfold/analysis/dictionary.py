@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import fold, id_key, is_header, name_key
 from sheetfold.functions.names import NO_SLOT, category_array, cut_name, suffix_of
-from sheetfold.operators.dictionary import with_names
+from sheetfold.operators.dictionary import unmapped_rows, with_names
 from sheetfold.operators.graphs import connected_components, follow_links
 from sheetfold.operators.groups import group_by_name, with_slots
 from sheetfold.operators.joins import join_lookup
@@ -48,7 +48,10 @@ def category_usage(
 
 
 def conflicts(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The ids with several names: the name that a repair keeps, and those that it discards."""
+    """The ids with several names: the name that a repair keeps, and those that it discards.
+
+    Repeated entries are merged first, so no more is gathered per id than its row of the report.
+    """
     offers = (
         _named_entries(dictionary)
         .groupBy(fold("id", settings).alias("id"), cut_name(F.col("name"), settings).alias("name"))
@@ -70,9 +73,13 @@ def conflict_clusters(dictionary: DataFrame, settings: Settings = DEFAULT_SETTIN
 
     Tying each of an id's names to its smallest connects them all, with one edge per entry.
     """
-    entries = _named_entries(dictionary).select(id_key(settings), fold("name", settings).alias("high"))
-    extremes = entries.groupBy("id_key").agg(F.min("high").alias("low"), F.max("high").alias("highest"))
-    disputed = extremes.where(F.col("low") < F.col("highest"))
+    name = fold("name", settings).alias("high")
+    entries = _named_entries(dictionary).select(id_key(settings), name)
+    disputed = (
+        entries.groupBy("id_key")
+        .agg(F.min("high").alias("low"), F.max("high").alias("highest"))
+        .where(F.col("low") < F.col("highest"))
+    )
     edges = join_lookup(entries, disputed, ["id_key"]).where(F.col("high") > F.col("low"))
 
     members = connected_components(edges.select("high", "low")).toDF("name", "cluster_name")
@@ -82,9 +89,8 @@ def conflict_clusters(dictionary: DataFrame, settings: Settings = DEFAULT_SETTIN
 
 def name_chains(names: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The ids whose name is an id itself, with where repeated lookups would end, if they do."""
-    names = stage(names)
-    by_target = names.select(F.col("id_key").alias("target"), F.col("name").alias("final_name"))
-    pointers = names.select(F.col("id_key").alias("node"), "name", name_key(settings).alias("target"))
+    by_target = names.select("id_key", "name").toDF("target", "final_name")
+    pointers = names.select("id_key", "name", name_key(settings)).toDF("node", "name", "target")
     links = stage(join_lookup(pointers, by_target, ["target"], "left_semi"))
 
     ends = join_lookup(follow_links(links), by_target, ["target"])
@@ -123,14 +129,12 @@ def coverage(
     )
 
 
-def gaps(rows: DataFrame, dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def gaps(
+    rows: DataFrame, dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The ids that the dictionary lacks, ranked by use, and its entries that no sheet needs."""
     key = fold("id", settings).alias("id")
-    used = (
-        data_rows(rows, settings)
-        .groupBy(key)
-        .agg(F.count_distinct("sheet_id").alias("n_sheets"), F.count("*").alias("n_rows"))
-    )
+    used = _id_usage(data_rows(rows, settings), settings)
     known = data_rows(dictionary, settings).select(key).distinct().withColumn("known", F.lit(True))
     gap = F.when(F.col("known").isNull(), "missing").when(F.col("n_rows").isNull(), "unused")
     one_sided = (
@@ -143,5 +147,24 @@ def gaps(rows: DataFrame, dictionary: DataFrame, settings: Settings = DEFAULT_SE
     return ranked.withColumn("priority", F.when(F.col("gap") == "missing", F.col("priority")))
 
 
+def padded_id_matches(
+    rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The unmapped ids that equal a dictionary id once both are trimmed, with the first such."""
+    white_space = F.lit(" \t\r\n")
+    missing = _id_usage(unmapped_rows(rows, names, settings), settings)
+    entries = names.groupBy(F.trim("id_key", white_space).alias("core")).agg(
+        F.min("id_key").alias("dictionary_id"), F.min_by("name", "id_key").alias("name")
+    )
+    matches = join_lookup(missing.withColumn("core", F.trim("id", white_space)), entries, ["core"])
+    return matches.select("id", "dictionary_id", "name", "n_sheets", "n_rows")
+
+
+def _id_usage(rows: DataFrame, settings: Settings) -> DataFrame:
+    return rows.groupBy(fold("id", settings).alias("id")).agg(
+        F.count_distinct("sheet_id").alias("n_sheets"), F.count("*").alias("n_rows")
+    )
+
+
 def _named_entries(dictionary: DataFrame) -> DataFrame:
     return dictionary.where(F.col("id").isNotNull() & F.col("name").isNotNull())

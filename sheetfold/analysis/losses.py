@@ -67,7 +67,8 @@ def lost_averages(
     means = each_measure(F.avg, settings).alias("mean")
     groups = group_by_name(named_values(rows, layouts, names, settings), [means], settings)
     gap_indexes = F.transform("mean", lambda mean, index: F.when(mean.isNull(), index))
-    measures = row_per_measure(groups.withColumn("first_gap", F.array_min(gap_indexes)), layouts, "mean")
+    groups = groups.withColumn("first_gap", F.array_min(gap_indexes))
+    measures = row_per_measure(groups, layouts, "mean")
 
     mean, first_gap = F.col("mean"), F.col("first_gap")
     hidden = (first_gap < F.col("measure_index")) & settings.hide_after_null
@@ -84,7 +85,8 @@ def lost_averages(
 
 def result_duplicate_ids(results: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The ids that occur more than once in a sheet's result, with the kinds of rows that clash."""
-    kinds = [F.count_if(F.col("row_kind") == kind).alias(f"n_{kind}") for kind in (HEADER, PACKED, COPIED)]
+    row_kind = F.col("row_kind")
+    kinds = [F.count_if(row_kind == kind).alias(f"n_{kind}") for kind in (HEADER, PACKED, COPIED)]
     per_id = results.groupBy("sheet_id", fold("id", settings).alias("id"))
     return per_id.agg(*kinds, F.count("*").alias("n")).where(F.col("n") > 1).drop("n")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.names import NO_SLOT
 from sheetfold.operators.groups import named_values, with_slots
 from sheetfold.operators.headers import labelled_sheets
-from sheetfold.operators.measures import each_measure, keep_values, row_per_measure
+from sheetfold.operators.measures import keep_values, measure_totals, row_per_measure
 from sheetfold.settings import Settings
 
 # Values are percentages. Larger ones are entry errors, which would dominate any model.
@@ -34,7 +34,8 @@ def percentage_totals(
     totals = (
         keep_values(valued, lambda value: value <= MAX_PERCENTAGE, settings)
         .groupBy("sheet_id", *by)
-        .agg(each_measure(F.sum, settings).alias("total"), each_measure(F.count, settings).alias("n_values"))
+        .agg(*measure_totals(settings))
     )
     per_measure = row_per_measure(totals, layouts, "total", "n_values")
-    return per_measure.where(F.col("n_values") > 0).select("sheet_id", "measure", *by, "total", "n_values")
+    filled = per_measure.where(F.col("n_values") > 0)
+    return filled.select("sheet_id", "measure", *by, "total", "n_values")

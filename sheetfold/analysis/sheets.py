@@ -53,9 +53,8 @@ def column_profile(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
         "sheet_id", "labels", F.posexplode("profiles").alias("index", "profile")
     )
     index = F.col("index")
-    return per_column.select(
-        "sheet_id", (index + 1).alias("column_no"), F.get("labels", index).alias("label"), "profile.*"
-    )
+    label = F.get("labels", index).alias("label")
+    return per_column.select("sheet_id", (index + 1).alias("column_no"), label, "profile.*")
 
 
 def header_layouts(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

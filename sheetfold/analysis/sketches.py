@@ -77,7 +77,10 @@ def measure_quantiles(
 
 
 def heavy_names(
-    rows: DataFrame, names: DataFrame, min_share: float = 0.0015, settings: Settings = DEFAULT_SETTINGS
+    rows: DataFrame,
+    names: DataFrame,
+    min_share: float = 0.0015,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The names that take at least ``min_share`` of all mapped data rows.
 

@@ -32,13 +32,12 @@ def estimate_slot_gaps(
     categories: Sequence[str],
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """For every stem and slot in use in a sheet and measure: the ``observed`` mean and an ``estimate``."""
+    """Per sheet, measure, and stem and slot in use there: ``observed`` and an ``estimate``."""
     totals = percentage_totals(rows, names, categories, ["stem", "slot"], settings)
     mean = (F.col("total") / F.col("n_values")).alias("observed")
     # A stem has at most one cell per category.
-    stems = stage(
-        totals.groupBy(*_TABLE_KEY, "stem").agg(F.collect_list(F.struct("slot", mean)).alias("cells"))
-    )
+    cells = F.collect_list(F.struct("slot", mean))
+    stems = stage(totals.groupBy("stem", *_TABLE_KEY).agg(cells.alias("cells")))
     grid = (
         join_lookup(stems, _slot_sums(stems), _TABLE_KEY, "left")
         .select(*_TABLE_KEY, "stem", F.map_from_entries("cells").alias("by_slot"), "slots")
@@ -59,7 +58,7 @@ def estimate_slot_gaps(
 
 def _slot_sums(stems: DataFrame) -> DataFrame:
     """Per sheet and measure, its ``slots`` with their sums in the sheet and over all sheets."""
-    in_sheet = (
+    in_sheet = stage(
         stems.select(*_TABLE_KEY, F.inline("cells"))
         .groupBy(*_TABLE_KEY, "slot")
         .agg(F.sum("observed").alias("sum"), F.count("*").alias("n"))
@@ -68,7 +67,8 @@ def _slot_sums(stems: DataFrame) -> DataFrame:
         F.sum("sum").alias("overall_sum"), F.sum("n").alias("overall_n")
     )
     slots = F.collect_list(F.struct("slot", "sum", "n", "overall_sum", "overall_n"))
-    return join_lookup(in_sheet, overall, ["measure", "slot"]).groupBy(*_TABLE_KEY).agg(slots.alias("slots"))
+    both = join_lookup(in_sheet, overall, ["measure", "slot"])
+    return both.groupBy(*_TABLE_KEY).agg(slots.alias("slots"))
 
 
 def _mean_without(own: Column, total: Column, count: Column, fallback: Column | float) -> Column:

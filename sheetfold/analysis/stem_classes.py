@@ -29,7 +29,8 @@ def cluster_stems(
         total, n_values = (F.sum(F.when(own, F.col(name))) for name in ("total", "n_values"))
         means[f"{family.name.lower()}_mean"] = total / n_values
 
-    stems = stage(totals.groupBy("stem").agg(*(mean.alias(name) for name, mean in means.items())).dropna())
+    per_stem = totals.groupBy("stem").agg(*(mean.alias(name) for name, mean in means.items()))
+    stems = stage(per_stem.dropna())
     if stems.isEmpty():
         return stems.withColumn("cluster_no", F.lit(0))
     points = stems.withColumn("features", array_to_vector(F.array(*means)))

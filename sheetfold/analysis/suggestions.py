@@ -63,7 +63,8 @@ def suggest_categories(
     options = []
     for slot, size in sizes.items():
         without_self = F.col("own") + F.log(F.lit(size - 1))
-        score = F.when(known_slot == slot, without_self).otherwise(F.col(f"slot{slot}") + F.log(F.lit(size)))
+        with_all = F.col(f"slot{slot}") + F.log(F.lit(size))
+        score = F.when(known_slot == slot, without_self).otherwise(with_all)
         options.append(F.struct(score.alias("score"), F.lit(slot).alias("slot")))
     # The logarithm of 0 is null, which ranks lowest: a slot that no other id has is no option.
     best = evidence.withColumn("best", F.array_max(F.array(*options)))
@@ -80,10 +81,14 @@ def _features(rows: DataFrame, settings: Settings) -> DataFrame:
     )
     levels = stage(logs.groupBy("sheet_id").agg(each_measure(F.avg, settings).alias("level")))
     levelled = join_lookup(logs, levels, ["sheet_id"]).select(
-        "sheet_id", fold("id", settings).alias("id"), "level", F.array(*settings.measure_columns).alias("value")
+        "sheet_id",
+        fold("id", settings).alias("id"),
+        F.array(*settings.measure_columns).alias("value"),
+        "level",
     )
     per_measure = row_per_measure(levelled, layouts, "value", "level")
-    return per_measure.groupBy("id", "measure").agg(F.avg(F.col("value") - F.col("level")).alias("x"))
+    deviation = F.col("value") - F.col("level")
+    return per_measure.groupBy("id", "measure").agg(F.avg(deviation).alias("x"))
 
 
 def _fit(features: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from sheetfold.functions.names import NO_SLOT
 from sheetfold.operators.groups import named_values, with_slots
 from sheetfold.operators.headers import labelled_sheets
 from sheetfold.operators.joins import join_lookup
-from sheetfold.operators.measures import each_measure, keep_values, row_per_measure
+from sheetfold.operators.measures import keep_values, measure_totals, row_per_measure
 from sheetfold.operators.pivot import collect_slots, slot_vector
 from sheetfold.operators.sheets import SheetSet
 from sheetfold.plans.regroup import Lookups, accepted_totals
@@ -32,16 +32,19 @@ def pool(sheets: SheetSet, lookups: Lookups) -> DataFrame:
     ).withColumn("categorised", F.col("slot") != NO_SLOT)
 
     key = ["stem", "categorised", "measure"]
-    n_values = F.sum("n_values")
+    n_values = F.sum("n_values").alias("n_values")
+    mean = F.sum("total") / F.sum("n_values")
     vectors = (
         placed.groupBy(*key, "slot")
-        .agg(to_figure(F.sum("total") / n_values, settings).alias("figure"), n_values.alias("n_values"))
+        .agg(to_figure(mean, settings).alias("figure"), n_values)
         .groupBy(*key)
-        .agg(collect_slots(F.array("figure")).alias("by_slot"), n_values.alias("n_values"))
+        .agg(collect_slots(F.array("figure")).alias("by_slot"), n_values)
     )
     contributors = placed.groupBy(*key).agg(F.count_distinct("sheet_id").alias("n_sheets"))
     packed = pack(slot_vector(F.col("by_slot"), 0, len(lookups.categories)), settings)
-    return vectors.join(contributors, key).select(*key, packed.alias("packed"), "n_values", "n_sheets")
+    return vectors.join(contributors, key).select(
+        *key, packed.alias("packed"), "n_values", "n_sheets"
+    )
 
 
 def category_rollup(
@@ -56,22 +59,20 @@ def category_rollup(
     per_sheet = (
         keep_values(valued, lambda value: value < settings.max_average + 0.5, settings)
         .groupBy("sheet_id", "slot")
-        .agg(each_measure(F.count, settings).alias("n"), each_measure(F.sum, settings).alias("total"))
+        .agg(*measure_totals(settings))
     )
     details = (
-        row_per_measure(per_sheet, layouts, "n", "total")
-        .where(F.col("n") > 0)
+        row_per_measure(per_sheet, layouts, "total", "n_values")
+        .where(F.col("n_values") > 0)
         .withColumn("header_id", fold("header_id", settings))
     )
 
-    levels = [["measure", "header_id", "slot"], ["measure", "header_id"], ["measure", "slot"], ["measure"]]
+    levels = [["measure", *by] for by in (["header_id", "slot"], ["header_id"], ["slot"], [])]
     summary = details.groupingSets(levels, *levels[0]).agg(
-        F.sum("n").alias("n_values"),
+        F.sum("n_values").alias("n_values"),
         F.count_distinct("sheet_id").alias("n_sheets"),
-        (F.sum("total") / F.sum("n")).alias("mean"),
+        (F.sum("total") / F.sum("n_values")).alias("mean"),
     )
     by_header, by_slot = F.col("header_id").isNotNull(), F.col("slot").isNotNull()
     level = F.when(by_header & by_slot, "detail").when(by_header, "header").when(by_slot, "slot")
-    return summary.select(
-        "measure", level.otherwise("total").alias("level"), "header_id", "slot", "n_values", "n_sheets", "mean"
-    )
+    return summary.select("measure", level.otherwise("total").alias("level"), *summary.columns[1:])

@@ -24,6 +24,7 @@ from sheetfold.sources.batch_store import BatchStore
 from sheetfold.sources.csv_export import CsvExport
 from sheetfold.sources.csv_lines import read_csv_lines
 from sheetfold.sources.result_store import ResultStore
+from sheetfold.sources.scratch import working_area
 from sheetfold.sources.sheet_files import write_sheet_files
 from sheetfold.sources.sheet_store import SheetStore
 from sheetfold.sources.tables import read_dictionary, read_table
@@ -97,9 +98,10 @@ def route(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Regroup the sheet files that have arrived since the last time."""
+    store = _result_store(spark, args)
     while True:
-        n_sheets = regroup_arrivals(args.inbox, _result_store(spark, args), _lookups(spark, args))
-        log.info("%d new sheets", n_sheets)
+        with working_area(spark):
+            log.info("%d new sheets", regroup_arrivals(args.inbox, store, _lookups(spark, args)))
         if args.every is None:
             return
         time.sleep(args.every)
@@ -110,6 +112,13 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     inbox.write_run_report(_result_store(spark, args).latest_outcomes(), args.output)
 
 
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a store of results as one batch, and print the folders that it no longer needs."""
+    store = _result_store(spark, args)
+    store.compact()
+    print(*store.obsolete_folders(), sep="\n")
+
+
 def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the header and packed rows of all results as CSV, and print where."""
     rows = _result_store(spark, args).results().where(F.col("row_kind") != COPIED)
@@ -162,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     add(route, *job)
     add(watch, *job).add_argument("--every", type=float, help="look again after so many seconds")
     add(report, "results", "output")
+    add(compact, "results")
     add(export_csv, "results", "output")
     add(export_files, "results", "output")
     add(import_sheets, "inbox", "sheets")

@@ -24,7 +24,7 @@ def round_half_even(mean: Column) -> Column:
 
 
 def overflows(mean: Column, settings: Settings) -> Column:
-    """Whether the mean rounds to more than a result can hold."""
+    """Whether the rounded mean is more than a result can hold."""
     return round_half_even(mean) > settings.max_average
 
 

@@ -35,7 +35,7 @@ def parse_records(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
 def skipped_lines(
     records: DataFrame, triaged: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The parsed lines that are not loaded, with the ``reason``, given their triage by ``line_id``."""
+    """The records that a triage by ``line_id`` leaves out, each with its ``reason``."""
     fates = triaged.select(*ROW_KEY, "in_target", F.col("line_id").alias("first_line_id"))
     lines = join_lookup(records.select("*", id_key(settings)), fates, ROW_KEY, "left")
     reason = (

@@ -10,6 +10,7 @@ from sheetfold.functions.names import cut_name
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.sheets import data_rows
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
+from sheetfold.sources.scratch import stage
 
 
 def has_key(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> bool:
@@ -21,9 +22,19 @@ def has_key(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> boo
 def repair(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One entry per non-null id, with its smallest spelling, smallest name and ``n_entries``.
 
-    If any id repeats, all names are cut to ``max_name_length``. A clean dictionary keeps them.
+    If any id repeats, all names are cut to ``max_name_length``. A clean dictionary keeps them. The
+    result is staged, so a job repairs the dictionary once however often it joins it.
     """
-    return _merge_entries(dictionary, settings).drop("id_key")
+    repaired = stage(
+        dictionary.where(F.col("id").isNotNull())
+        .groupBy(id_key(settings))
+        .agg(F.min("id").alias("id"), F.min("name").alias("name"), F.count("*").alias("n_entries"))
+        .drop("id_key")
+    )
+    if repaired.where(F.col("n_entries") > 1).isEmpty():
+        return repaired
+    # Cutting keeps the order of names, so it gives the same after the minimum as before it.
+    return repaired.withColumn("name", cut_name(F.col("name"), settings))
 
 
 def name_lookup(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -32,7 +43,7 @@ def name_lookup(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
     An id without a name gets the empty one, so after a join a null name always means unmapped.
     """
     name = F.coalesce("name", F.lit("")).alias("name")
-    return _merge_entries(dictionary, settings).select("id_key", name)
+    return repair(dictionary, settings).select(id_key(settings), name)
 
 
 def with_names(
@@ -66,20 +77,5 @@ def changed_entries(old_names: DataFrame, new_names: DataFrame) -> DataFrame:
     return new_names.join(old_names, ["id_key", "name"], "left_anti")
 
 
-def _merge_entries(dictionary: DataFrame, settings: Settings) -> DataFrame:
-    merged = (
-        dictionary.select("id", "name", id_key(settings))
-        .where(F.col("id_key").isNotNull())
-        .groupBy("id_key")
-        .agg(F.min("id").alias("id"), F.min("name").alias("name"), F.count("*").alias("n_entries"))
-    )
-    # Cutting keeps the order of names, so it gives the same after the minimum as before it. The
-    # subquery reads the same aggregates as the outer query, which lets them share one shuffle.
-    name, repeats = F.col("name"), F.col("n_entries") > 1
-    is_long = F.length(name) > settings.max_name_length
-    must_cut = repeats | merged.agg(F.bool_or(repeats) & F.bool_or(is_long)).scalar()
-    return merged.withColumn("name", F.when(must_cut, cut_name(name, settings)).otherwise(name))
-
-
 def _look_up(rows: DataFrame, names: DataFrame, how: str, settings: Settings) -> DataFrame:
     return join_lookup(rows.select("*", id_key(settings)), names, ["id_key"], how).drop("id_key")

@@ -21,10 +21,10 @@ def follow_links(links: DataFrame) -> DataFrame:
     Each step doubles the distance covered. A path of some length contains all shorter ones, so once
     a step finishes no node, no later step would.
     """
-    paths = links.select("node", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("ended"))
+    paths = links.withColumns({"hops": F.lit(1).cast("long"), "ended": F.lit(False)})
     n_ended = 0
     while True:
-        onward = paths.select(F.col("node").alias("target"), F.struct("target", "hops", "ended").alias("next"))
+        onward = paths.select("node", F.struct("target", "hops", "ended")).toDF("target", "next")
         paths = stage(
             join_lookup(paths, onward, ["target"], "left").select(
                 "node",
@@ -40,7 +40,7 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give every ``node`` of the edges ``high > low`` the smallest node of its component as ``root``.
+    """Every ``node`` of the edges ``high > low``, with the smallest of its component as ``root``.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which never add to the number of edges. Neighbours are reduced by

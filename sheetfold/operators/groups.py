@@ -49,7 +49,7 @@ def named_values(
 def group_averages(
     rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Per labelled sheet, group and measure: the mean, its rounded figure and the range behind it."""
+    """Per labelled sheet, group and measure: the mean, its figure and the range behind it."""
     layouts = labelled_sheets(rows, settings)
     statistics = {"n_values": F.count, "mean": F.avg, "lowest": F.min, "highest": F.max}
     groups = group_by_name(

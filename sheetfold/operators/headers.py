@@ -25,7 +25,8 @@ def layouts(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame
         targets: For each column, the number from 1 of its measure; 0 if it has no label.
         has_repeated_label: Whether a label that belongs to no family comes twice.
     """
-    header = F.struct(F.col("id").alias("header_id"), F.array(*settings.value_columns).alias("labels"))
+    labels = F.array(*settings.value_columns).alias("labels")
+    header = F.struct(F.col("id").alias("header_id"), labels)
     single = (
         header_rows(rows, settings)
         .groupBy("sheet_id")
@@ -35,7 +36,7 @@ def layouts(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame
     )
     resolved = F.transform("labels", lambda label: measure_of(label, settings))
     measures = F.array_distinct(F.array_compact(resolved))
-    solitary = F.filter(resolved, lambda measure: measure.isNotNull() & ~is_family(measure, settings))
+    solitary = F.filter(F.array_compact(resolved), lambda measure: ~is_family(measure, settings))
 
     def target(measure: Column) -> Column:
         return F.coalesce(F.array_position(measures, measure), F.lit(0))

@@ -29,9 +29,9 @@ def with_values(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
     the sheet's last measure.
     """
     cells = [F.col(name) for name in settings.value_columns]
-    parsed = {f"_number{index}": to_number(cell) for index, cell in enumerate(cells)}
+    parsed = {f"_number{i}": to_number(cell) for i, cell in enumerate(cells)}
     # Plain columns that are never null keep the generated code small enough to be compiled well.
-    unpacked = {f"_target{index}": F.zeroifnull(F.get("targets", index)) for index in range(len(cells))}
+    unpacked = {f"_target{i}": F.zeroifnull(F.get("targets", i)) for i in range(len(cells))}
     numbers, targets = [F.col(name) for name in parsed], [F.col(name) for name in unpacked]
 
     values = {}
@@ -41,7 +41,9 @@ def with_values(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataF
         terms = [F.when(target == index + 1, number).otherwise(0.0) for target, number in feeds]
         values[name] = F.when(F.col("n_measures") > index, reduce(operator.add, terms))
     values["has_bad_cell"] = reduce(operator.or_, map(is_bad, cells, numbers))
-    return rows.withColumns(parsed | unpacked).withColumns(values).drop("targets", *parsed, *unpacked)
+
+    helpers = parsed | unpacked
+    return rows.withColumns(helpers).withColumns(values).drop("targets", *helpers)
 
 
 def family_sums(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -58,7 +60,9 @@ def keep_values(
     return valued.withColumns({name: F.when(condition(v), v) for name, v in values.items()})
 
 
-def each_measure(function: Callable[[str], Column], settings: Settings = DEFAULT_SETTINGS) -> Column:
+def each_measure(
+    function: Callable[[str], Column], settings: Settings = DEFAULT_SETTINGS
+) -> Column:
     """An array of ``function`` applied to ``v1``, ``v2``, ...
 
     Aggregating all measures side by side, and only then going to :func:`row_per_measure`, hashes
@@ -67,6 +71,14 @@ def each_measure(function: Callable[[str], Column], settings: Settings = DEFAULT
     return F.array(*map(function, settings.measure_columns))
 
 
+def measure_totals(settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
+    """Aggregates for the arrays ``total`` and ``n_values``, which unlike means can be added up."""
+    return [
+        each_measure(F.sum, settings).alias("total"),
+        each_measure(F.count, settings).alias("n_values"),
+    ]
+
+
 def row_per_measure(frame: DataFrame, layouts: DataFrame, *arrays: str) -> DataFrame:
     """Give each row once per ``measure`` of its sheet, with the matching entry of each array."""
     labelled = join_lookup(frame, layouts.select("sheet_id", "header_id", "measures"), ["sheet_id"])

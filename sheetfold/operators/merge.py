@@ -16,7 +16,7 @@ ROW_KEY = ["id_key", "sheet_id"]
 def per_incoming_id(
     incoming: DataFrame, order: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Per sheet and ``id_key``, null included: the whole row that is first by ``order``, and ``n_rows``.
+    """Per sheet and ``id_key``, null included: the first row by ``order``, and ``n_rows``.
 
     This is an aggregate and not a window, so the copies of a hot id are thinned before the shuffle.
     """

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,21 +14,21 @@ from sheetfold.sources.scratch import stage
 def with_position(frame: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Add the column ``name``, which numbers the rows from 1 in the given total order.
 
-    The rows are sorted into ranges and numbered within each. Only one count per range is
-    collected, to find where each range starts.
+    The rows are sorted into ranges and numbered within each. Only one row per range, and so per
+    shuffle partition, is collected to find the position at which the range starts.
     """
     ranged = stage(
         frame.orderBy(*order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )
-    extents = ranged.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect()
-
-    shifts = [0] * (max((index for index, _, _ in extents), default=0) + 1)
-    position = 1
-    for index, first_serial, n_rows in sorted(extents):
-        shifts[index] = position - first_serial
-        position += n_rows
+    extents = ranged.groupBy("_range").agg(
+        F.min("_serial").alias("_first_serial"), F.count("*").alias("_size")
+    )
+    ranges = extents.toArrow().sort_by("_range")
+    starts = list(accumulate(ranges["_size"].to_pylist(), initial=1))[:-1]
+    ranges = ranges.append_column("_start", pa.array(starts, pa.int64()))
 
-    shift = F.get(F.lit(shifts), F.col("_range"))
-    return ranged.withColumn(name, F.col("_serial") + shift).drop("_range", "_serial")
+    position = F.col("_start") + F.col("_serial") - F.col("_first_serial")
+    placed = ranged.join(frame.sparkSession.createDataFrame(ranges), "_range")
+    return placed.select(*frame.columns, position.alias(name))

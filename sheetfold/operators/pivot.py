@@ -40,7 +40,7 @@ def collect_slots(figures: Column) -> Column:
 
 
 def slot_vector(by_slot: Column, measure_index: Column | int, n_slots: int) -> Column:
-    """One measure's figures in slot order, with null gaps; just one if the stem is uncategorised."""
+    """One measure's figures in slot order, with null gaps; just one for an uncategorised stem."""
     slots = F.when(F.map_contains_key(by_slot, NO_SLOT), F.array(F.lit(NO_SLOT))).otherwise(
         F.sequence(F.lit(0), F.lit(n_slots - 1))
     )

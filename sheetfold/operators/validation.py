@@ -70,7 +70,7 @@ def accepted_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def rejected_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Every row of the rejected sheets, with the ``reason``; one empty row for an unreadable one."""
+    """The rows of the rejected sheets, with the ``reason``; an empty one for each unreadable."""
     rejected = verdicts.where(F.col("status") == REJECTED).select("sheet_id", "reason")
     placeholders = rejected.where(F.col("reason") == UNREADABLE)
     with_reason = join_lookup(rows, rejected, ["sheet_id"])

@@ -39,13 +39,13 @@ def apply_deliveries(store: ResultStore, resent: DataFrame, lookups: Lookups) ->
         if pending.isEmpty():
             return
 
-        sheets = SheetSet(versions_as_sheets(pending, "delivery"), versions_as_sheets(resent, "delivery"))
-        regrouped = regroup(sheets, lookups)
+        names, rows = (versions_as_sheets(frame, "delivery") for frame in (pending, resent))
+        regrouped = regroup(SheetSet(names, rows), lookups)
         outcomes = sheets_as_versions(regrouped.outcomes, "delivery")
         results = sheets_as_versions(regrouped.results, "delivery")
 
         winners = stage(
-            outcomes.unionByName(ledger.drop("batch_no"))
+            outcomes.unionByName(ledger.drop("saved_in"))
             .where(F.col("status") == ACCEPTED)
             .groupBy("sheet_id")
             .agg(F.max("delivery").alias("delivery"))

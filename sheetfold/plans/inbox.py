@@ -38,9 +38,9 @@ def run_inbox(
     It stops before any sheet is read if the dictionary is missing, or if the category list is
     missing or empty. See :func:`open_inbox` for ``inbox`` and :func:`regroup_into` for the options.
     """
-    lookups = open_lookups(spark, dictionary, category_file, settings)
     store = ResultStore(spark, output, settings)
     with working_area(spark):
+        lookups = open_lookups(spark, dictionary, category_file, settings)
         sheets = open_inbox(spark, inbox, settings)
         regroup_into(store, sheets, lookups, resume=resume, max_sheets=max_sheets)
     return store
@@ -95,7 +95,9 @@ def regroup_into(
     return n_sheets
 
 
-def regroup_sheet(store: ResultStore, rows: DataFrame, sheet_id: str, lookups: Lookups) -> str | None:
+def regroup_sheet(
+    store: ResultStore, rows: DataFrame, sheet_id: str, lookups: Lookups
+) -> str | None:
     """Regroup one sheet of ``rows``, however large. Returns the reason if it is rejected."""
     name = store.spark.range(1).select(F.lit(sheet_id).alias("sheet_id"))
     with working_area(store.spark):
@@ -128,8 +130,8 @@ def write_run_report(outcomes: DataFrame, location: str) -> DataFrame:
 
 
 def audit_store(store: ResultStore) -> DataFrame:
-    """Each sheet's latest outcome, the batch that recorded it, and the rows really stored for it."""
-    finished_in = F.col("batch_no").alias("finished_in")
+    """Each sheet's latest outcome, the batch that recorded it, and its rows in the store."""
+    finished_in = F.col("saved_in").alias("finished_in")
     latest = store.latest_outcomes().select("sheet_id", finished_in, "status", "reason")
     stored = row_counts(store.results(), "n_stored")
     return latest.join(stored, "sheet_id", "left").fillna({"n_stored": 0})

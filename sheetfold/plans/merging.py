@@ -99,13 +99,14 @@ def try_load(sheets: SheetSet, lines: DataFrame, lookups: Lookups) -> DataFrame:
     settings = lookups.settings
     targets = stage(sheets.only(lines).names)
     records = stage(parse_records(rows_of(lines, targets), settings))
-    added = stage(new_rows(sheets.table, records, "line_id", settings).select(*settings.row_columns))
+    added = stage(new_rows(sheets.table, records, "line_id", settings))
     gains = stage(row_counts(added, "n_added"))
 
     # Both states are judged in one pass; a sheet that gains nothing needs only the first.
+    rows = sheets.table.select(*settings.row_columns)
     states = SheetSet(
         _both_states(targets, gains.select("sheet_id")),
-        _both_states(sheets.table, sheets.table.unionByName(added, allowMissingColumns=True)),
+        _both_states(rows, rows.union(added.select(*settings.row_columns))),
     )
     verdicts = sheets_as_versions(judge(states, lookups), "state")
     reasons = verdicts.groupBy("sheet_id").agg(
@@ -128,5 +129,6 @@ def try_load(sheets: SheetSet, lines: DataFrame, lookups: Lookups) -> DataFrame:
 
 
 def _both_states(before: DataFrame, after: DataFrame) -> DataFrame:
-    before, after = before.withColumn("state", F.lit(_BEFORE)), after.withColumn("state", F.lit(_AFTER))
+    before = before.withColumn("state", F.lit(_BEFORE))
+    after = after.withColumn("state", F.lit(_AFTER))
     return versions_as_sheets(before.unionByName(after), "state")

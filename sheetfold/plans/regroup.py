@@ -23,7 +23,13 @@ from sheetfold.operators import pivot
 from sheetfold.operators.dictionary import name_lookup, with_names
 from sheetfold.operators.groups import group_by_name, with_slots
 from sheetfold.operators.headers import as_cells, new_headers
-from sheetfold.operators.measures import each_measure, row_per_measure, with_layout, with_values
+from sheetfold.operators.measures import (
+    each_measure,
+    measure_totals,
+    row_per_measure,
+    with_layout,
+    with_values,
+)
 from sheetfold.operators.sheets import SheetSet
 from sheetfold.operators.validation import ACCEPTED, accepted_rows, inspect_sheets, with_verdict
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
@@ -122,8 +128,7 @@ def _groups(sheets: SheetSet, findings: DataFrame, lookups: Lookups) -> DataFram
     )
     aggregates = [
         *pivot.figure_aggregates(settings),
-        each_measure(F.sum, settings).alias("total"),
-        each_measure(F.count, settings).alias("n_values"),
+        *measure_totals(settings),
         overflows(F.array_max(each_measure(F.avg, settings)), settings).alias("has_overflow"),
         *_any_of("has_bad_cell"),
     ]
@@ -135,7 +140,7 @@ def _mapped_groups(sheets: SheetSet, findings: DataFrame, lookups: Lookups) -> D
 
 
 def _stems(groups: DataFrame, lookups: Lookups) -> DataFrame:
-    """One row per sheet and stem, with the figures of its groups ``by_slot`` and its fault flags."""
+    """One row per sheet and stem, with its groups' figures ``by_slot`` and its fault flags."""
     has_collision = (F.min("slot") == NO_SLOT) & (F.max("slot") != NO_SLOT)
     return (
         with_slots(groups, lookups.categories, lookups.settings)

@@ -31,7 +31,7 @@ def dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conflicting_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Gather the names that conflicting entries tie together, so each tangle can be settled at once."""
+    """Gather the names that conflicting entries tie together, to settle each tangle at once."""
     return reports.conflict_clusters(Inputs(spark, folder).dictionary)
 
 
@@ -64,6 +64,12 @@ def dictionary_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.gaps(inputs.sheet_rows, inputs.dictionary)
 
 
+def padded_id_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the unmapped ids that miss a dictionary entry only by the white space around them."""
+    inputs = Inputs(spark, folder)
+    return reports.padded_id_matches(inputs.sheet_rows, inputs.names)
+
+
 def suggest_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Propose a slot for every id from how it is played, to map new ids and question old ones."""
     inputs = Inputs(spark, folder)

@@ -45,7 +45,7 @@ def staged_duplicate_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staged_existing_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """List the staged ids that their sheet has, and which carry changes that a merge will ignore."""
+    """List the staged ids that their sheet has, and which carry changes that a merge ignores."""
     inputs = Inputs(spark, folder)
     return merge.existing_ids(inputs.sheet_rows, inputs.staged_rows)
 

@@ -52,7 +52,7 @@ def regroup_resent_sheets(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = _run_inbox(inputs)
     deliveries.apply_deliveries(store, inputs.resent_rows, inputs.lookups)
-    return store.results_with_delivery().select("sheet_id", "delivery", *inputs.settings.result_columns[1:])
+    return store.results_with_delivery()
 
 
 def refresh_after_additions(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def sheet_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inbox_run_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Report, in name order, each sheet's outcome, its row counts and whether its result has a key."""
+    """Report in name order each sheet's outcome, row counts and whether its result has a key."""
     ledger = _run_inbox(Inputs(spark, folder)).ledger()
     return inbox.write_run_report(ledger, new_location(spark, "report"))
 

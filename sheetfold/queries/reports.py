@@ -41,7 +41,7 @@ def uncategorised_names(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stem_collisions(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the names that clash with the stem of categorised names, and so break a sheet's pivot."""
+    """Find the names that clash with the stem of categorised names, and so break a pivot."""
     inputs = Inputs(spark, folder)
     return losses.stem_collisions(inputs.sheet_rows, inputs.names, inputs.categories)
 

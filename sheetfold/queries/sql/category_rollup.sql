@@ -5,6 +5,7 @@ facts AS (
     WHERE value < 32767.5
 )
 SELECT measure, ['detail', 'header', 'slot', 'total'][grouping(header_id, slot) + 1] AS level,
-       header_id, slot, count(*) AS n_values, count(DISTINCT sheet_id) AS n_sheets, avg(value) AS mean
+       header_id, slot, count(*) AS n_values, count(DISTINCT sheet_id) AS n_sheets,
+       avg(value) AS mean
 FROM facts
 GROUP BY measure, CUBE (header_id, slot)

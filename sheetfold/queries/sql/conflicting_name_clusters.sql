@@ -1,6 +1,7 @@
 WITH RECURSIVE entries AS (SELECT DISTINCT lower(id) AS id, lower(name) AS name FROM id_dictionary),
 links AS (
-    SELECT DISTINCT a.name, b.name AS other FROM entries a JOIN entries b ON a.id = b.id AND a.name <> b.name
+    SELECT DISTINCT a.name, b.name AS other
+    FROM entries a JOIN entries b ON a.id = b.id AND a.name <> b.name
 ),
 reach(name, origin) AS (
     SELECT name, name FROM links GROUP BY name HAVING name < min(other)

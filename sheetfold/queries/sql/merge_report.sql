@@ -7,6 +7,7 @@ counts AS (
            (SELECT count(*) FROM staged_additions a WHERE a.sheet_id = s.sheet_id) AS n_added
     FROM staged s
 )
-SELECT sheet_id, n_before, n_staged, n_staged - n_ids AS n_null_id, n_ids - n_distinct AS n_repeated,
-       n_distinct - n_added AS n_existing, n_added, n_before + n_added AS n_after
+SELECT sheet_id, n_before, n_staged, n_staged - n_ids AS n_null_id,
+       n_ids - n_distinct AS n_repeated, n_distinct - n_added AS n_existing,
+       n_added, n_before + n_added AS n_after
 FROM counts

@@ -4,7 +4,8 @@ pool AS (
     FROM mapped_values SEMI JOIN accepted USING (sheet_id)
 ),
 placed AS (
-    SELECT sheet_id, measure, value, stem, slot IS NOT NULL AS categorised, coalesce(slot, 0) AS slot
+    SELECT sheet_id, measure, value, stem,
+           slot IS NOT NULL AS categorised, coalesce(slot, 0) AS slot
     FROM pool JOIN places USING (name)
     WHERE value IS NOT NULL
 ),
@@ -20,6 +21,7 @@ pooled_rows AS (
 )
 SELECT stem, categorised, measure,
        string_agg(coalesce(figure::VARCHAR, ''), '_' ORDER BY slot) AS packed, n_values, n_sheets
-FROM (SELECT *, unnest(range(if(categorised, (SELECT count(*) FROM slots), 1))) AS slot FROM pooled_rows)
+FROM (SELECT *, unnest(range(if(categorised, (SELECT count(*) FROM slots), 1))) AS slot
+      FROM pooled_rows)
 LEFT JOIN pooled_figures USING (stem, categorised, measure, slot)
 GROUP BY ALL

@@ -1,6 +1,7 @@
 WITH RECURSIVE $inbox_job,
 links AS (
-    SELECT a.id_key AS id, a.name, b.id_key AS target FROM names a JOIN names b ON b.id_key = lower(a.name)
+    SELECT a.id_key AS id, a.name, b.id_key AS target
+    FROM names a JOIN names b ON b.id_key = lower(a.name)
 ),
 -- Walking backwards from the ids without a link never enters a ring.
 finite(id, final_name, hops) AS (

@@ -9,7 +9,8 @@ entries AS (
 ),
 repaired AS (
     SELECT id_key, min(id) AS id, count(*) AS n_entries,
-           min(if((SELECT count(*) > count(DISTINCT id_key) FROM entries), name[:255], name)) AS name
+           min(if((SELECT count(*) > count(DISTINCT id_key) FROM entries),
+                  name[:255], name)) AS name
     FROM entries
     GROUP BY id_key
 ),
@@ -49,7 +50,8 @@ bad_cells AS (FROM data_cells WHERE cell IS NOT NULL AND number IS NULL),
 headers AS (FROM all_rows WHERE is_header QUALIFY count(*) OVER (PARTITION BY sheet_id) = 1),
 labels AS (
     SELECT sheet_id, column_no, label, coalesce(family, label) AS measure
-    FROM (SELECT sheet_id, unnest(cells) AS label, unnest(range(1, 7))::INT AS column_no FROM headers)
+    FROM (SELECT sheet_id, unnest(cells) AS label, unnest(range(1, 7))::INT AS column_no
+          FROM headers)
     LEFT JOIN families ON starts_with(label, prefix)
     WHERE label IS NOT NULL
 ),
@@ -72,7 +74,8 @@ name_groups AS (
     JOIN places USING (name)
 ),
 means AS (
-    SELECT *, if(mean < (SELECT too_large FROM options), round_even(mean, 0), NULL)::BIGINT AS rounded
+    SELECT *, if(mean < (SELECT too_large FROM options),
+                 round_even(mean, 0), NULL)::BIGINT AS rounded
     FROM (SELECT sheet_id, name_key, measure, measure_no, count(value) AS n_values,
                  avg(value) AS mean, min(value) AS lowest, max(value) AS highest
           FROM mapped_values
@@ -118,7 +121,8 @@ reasons AS (
             THEN 'bad_value'
         WHEN n_headers = 0 THEN 'missing_header'
         WHEN sheet_id NOT IN (SELECT sheet_id FROM measures) THEN 'empty_header'
-        WHEN sheet_id IN (SELECT sheet_id FROM measures WHERE NOT is_family AND len(source_columns) > 1)
+        WHEN sheet_id IN (SELECT sheet_id FROM measures
+                          WHERE NOT is_family AND len(source_columns) > 1)
             THEN 'duplicate_label'
         WHEN sheet_id IN (SELECT sheet_id FROM means WHERE mean IS NOT NULL AND rounded IS NULL)
             THEN 'overflow'

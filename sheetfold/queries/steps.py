@@ -24,6 +24,11 @@ def header_measures(spark: SparkSession, folder: str) -> DataFrame:
     return headers.header_measures(Inputs(spark, folder).sheet_rows)
 
 
+def rewritten_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each labelled sheet's new header: its measures moved left, padded with nulls."""
+    return headers.new_headers(headers.labelled_sheets(Inputs(spark, folder).sheet_rows))
+
+
 def family_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Sum each data row's cells into the measures of its own sheet."""
     return measures.family_sums(Inputs(spark, folder).sheet_rows)
@@ -36,6 +41,12 @@ def rekey_rows(spark: SparkSession, folder: str) -> DataFrame:
     return named.select("sheet_id", "id", "name", *inputs.settings.value_columns)
 
 
+def mapped_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """List, unchanged, the data rows that the dictionary has, and that a run would validate."""
+    inputs = Inputs(spark, folder)
+    return dictionary.mapped_rows(inputs.sheet_rows, inputs.names)
+
+
 def unmapped_rows(spark: SparkSession, folder: str) -> DataFrame:
     """List the data rows that the dictionary lacks, and that would be copied unconverted."""
     inputs = Inputs(spark, folder)

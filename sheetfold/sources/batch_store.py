@@ -8,8 +8,8 @@ marker file says so::
     <location>/_commits/<n>.<attempt>.<kind>
 
 Nothing is ever overwritten or deleted. A job that is stopped leaves folders that no marker names;
-readers never see them, and the next attempt writes that batch anew. A store takes one writer at a
-time.
+readers never see them, and the next attempt writes that batch anew. Freeing the space is left to
+the store's owner, see :meth:`BatchStore.obsolete_folders`. A store takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -106,3 +106,10 @@ class BatchStore:
             return self.spark.range(0).select().to(schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.location}/{table}")
         return reader.parquet(*map(filesystem.literal, written))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced batches and of stopped attempts, given that no job is running."""
+        live = {batch.attempt for batch in self.live_batches()}
+        pattern = f"{filesystem.literal(self.location)}/*/batch_no=*/*"
+        folders = filesystem.glob(self.spark, pattern)
+        return [folder for folder in folders if folder.rpartition("/")[2] not in live]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources import filesystem
@@ -28,14 +27,15 @@ class CsvExport(BatchStore):
         self, spark: SparkSession, location: str, settings: Settings = DEFAULT_SETTINGS
     ) -> None:
         super().__init__(spark, location)
-        self._titles = {"id": "ID", **{name: name.capitalize() for name in settings.value_columns}}
+        self._columns = settings.row_columns
+        self._titles = ("sheet_id", "ID", *map(str.capitalize, settings.value_columns))
 
     def replace(self, rows: DataFrame) -> str:
         """Export the rows with every field quoted, and return the folder that holds the export.
 
         A small sheet gives one file. A large one is split over several, each with column names.
         """
-        titled = rows.select("sheet_id", *(F.col(c).alias(title) for c, title in self._titles.items()))
+        titled = rows.select(*self._columns).toDF(*self._titles)
         writer = titled.hint("rebalance", "sheet_id").write.partitionBy("sheet_id")
         with self.new_batch(Kind.SNAPSHOT) as batch:
             writer.options(**_DIALECT, quoteAll=True).csv(batch.folder("csv"))
@@ -47,6 +47,6 @@ class CsvExport(BatchStore):
 
     def rows(self) -> DataFrame:
         """Read the export back. Empty and missing fields are null; other text is as written."""
-        reader = self.spark.read.schema(text_columns([*self._titles.values(), "sheet_id"]))
-        titled = reader.options(**_DIALECT, multiLine=True).csv(filesystem.literal(self.current_folder()))
-        return titled.select("sheet_id", *(F.col(title).alias(c) for c, title in self._titles.items()))
+        reader = self.spark.read.schema(text_columns(self._titles)).options(**_DIALECT)
+        titled = reader.csv(filesystem.literal(self.current_folder()), multiLine=True)
+        return titled.select(*self._titles).toDF(*self._columns)

@@ -66,6 +66,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     ]
 
 
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern."""
+    filesystem, path = resolve(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+
+
 def create_folder(spark: SparkSession, folder: str) -> str:
     """Make sure that the folder exists, and return its qualified location."""
     filesystem, path = resolve(spark, folder)

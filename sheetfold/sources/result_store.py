@@ -1,6 +1,6 @@
 """The output of regrouping: a result per sheet, a ledger of outcomes, and the routed inputs.
 
-The ledger says which batch holds each sheet's current result. Saving a sheet again therefore
+The ledger says in which batch each sheet's current result was saved. Saving a sheet again therefore
 replaces its result, and only that, in one step. Rows are clustered by ``sheet_id`` inside large
 files rather than given a folder per sheet, which for millions of small sheets would be slow to
 write and to list.
@@ -8,16 +8,25 @@ write and to list.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
 
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.sheets import FIRST_DELIVERY
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.batch_store import BatchStore, Kind
+from sheetfold.sources.batch_store import Batch, BatchStore, Kind
 from sheetfold.sources.schemas import text_columns
 
+# Every stored row says which delivery of which sheet it stems from, and which batch saved it.
+_ORIGIN = text_columns(["sheet_id"]).add("delivery", IntegerType()).add("saved_in", IntegerType())
+_OUTCOME = (
+    text_columns(["status", "reason"])
+    .add("n_input", LongType())
+    .add("n_result", LongType())
+    .add("result_key_unique", BooleanType())
+)
+
 
 class ResultStore(BatchStore):
     """Results, outcomes, processed sheets and quarantined sheets, all keyed by ``sheet_id``."""
@@ -26,15 +35,12 @@ class ResultStore(BatchStore):
         self, spark: SparkSession, location: str, settings: Settings = DEFAULT_SETTINGS
     ) -> None:
         super().__init__(spark, location)
+        row = ["id", *settings.value_columns]
         self._schemas = {
-            "results": text_columns(settings.result_columns).add("delivery", IntegerType()),
-            "processed": text_columns(settings.row_columns),
-            "quarantine": text_columns(["sheet_id", "reason", "id", *settings.value_columns]),
-            "ledger": text_columns(["sheet_id", "status", "reason"])
-            .add("delivery", IntegerType())
-            .add("n_input", LongType())
-            .add("n_result", LongType())
-            .add("result_key_unique", BooleanType()),
+            "results": StructType([*_ORIGIN, *text_columns(["row_kind", *row])]),
+            "processed": StructType([*_ORIGIN, *text_columns(row)]),
+            "quarantine": StructType([*_ORIGIN, *text_columns(["reason", *row])]),
+            "ledger": StructType([*_ORIGIN, *_OUTCOME]),
         }
 
     def save(self, outcomes: DataFrame, kind: Kind = Kind.UPDATE, **tables: DataFrame) -> None:
@@ -46,28 +52,32 @@ class ResultStore(BatchStore):
             for table, rows in {**tables, "ledger": outcomes}.items():
                 if "delivery" not in rows.columns:
                     rows = rows.withColumn("delivery", F.lit(FIRST_DELIVERY))
-                rows = rows.to(self._schemas[table])
-                if table == "results":
-                    rows = rows.hint("rebalance", "sheet_id").sortWithinPartitions("sheet_id")
-                batch.write(table, rows)
+                self._write(batch, table, rows.withColumn("saved_in", F.lit(batch.number)))
+
+    def compact(self) -> None:
+        """Store the whole ledger and all current rows as one batch that replaces the others."""
+        with self.new_batch(Kind.SNAPSHOT) as batch:
+            self._write(batch, "ledger", self.ledger())
+            for table in ("results", "processed", "quarantine"):
+                self._write(batch, table, self._current(table))
 
     def ledger(self) -> DataFrame:
-        """Every recorded outcome, with the ``batch_no`` that recorded it."""
-        return self.read("ledger", self._schemas["ledger"])
+        """Every recorded outcome, with the number of the batch that it was ``saved_in``."""
+        return self._all("ledger")
 
     def latest_outcomes(self) -> DataFrame:
         """The ledger entry that was recorded last for each sheet."""
         ledger = self.ledger()
-        last = F.max_by(F.struct(*ledger.columns), F.struct("batch_no", "delivery"))
+        last = F.max_by(F.struct(*ledger.columns), F.struct("saved_in", "delivery"))
         return ledger.groupBy("sheet_id").agg(last.alias("entry")).select("entry.*")
 
     def results(self) -> DataFrame:
         """The current result of every sheet. A rejection leaves an earlier result in place."""
-        return self.results_with_delivery().drop("delivery")
+        return self._current("results").drop("delivery", "saved_in")
 
     def results_with_delivery(self) -> DataFrame:
         """The current results, each with the number of the delivery that it was made from."""
-        return self._latest("results", among=F.col("n_result").isNotNull())
+        return self._current("results").drop("saved_in")
 
     def result_of(self, sheet_id: str) -> DataFrame:
         """One sheet's current result, in the shape of a sheet."""
@@ -75,17 +85,26 @@ class ResultStore(BatchStore):
 
     def processed(self) -> DataFrame:
         """The unchanged rows of the sheets whose latest outcome routed them to processed."""
-        return self._latest("processed", among=F.lit(True))
+        return self._current("processed").drop("delivery", "saved_in")
 
     def quarantine(self) -> DataFrame:
-        """The rows of the sheets whose latest outcome routed them to quarantine, with the reason."""
-        return self._latest("quarantine", among=F.lit(True))
-
-    def _latest(self, table: str, among: Column) -> DataFrame:
-        """Each sheet's rows from the last batch in which it has a ledger entry ``among`` these."""
-        rows = self.read(table, self._schemas[table])
-        if len(self.live_batches()) > 1:
-            entries = self.ledger().where(among)
-            latest = entries.groupBy("sheet_id").agg(F.max("batch_no").alias("batch_no"))
-            rows = join_lookup(rows, latest, ["sheet_id", "batch_no"], "left_semi")
-        return rows.select(*self._schemas[table].names)
+        """The rows of the sheets whose latest outcome routed them to quarantine, and why."""
+        return self._current("quarantine").drop("delivery", "saved_in")
+
+    def _write(self, batch: Batch, table: str, rows: DataFrame) -> None:
+        rows = rows.to(self._schemas[table])
+        if table == "results":
+            rows = rows.hint("rebalance", "sheet_id").sortWithinPartitions("sheet_id")
+        batch.write(table, rows)
+
+    def _all(self, table: str) -> DataFrame:
+        return self.read(table, self._schemas[table]).drop("batch_no")
+
+    def _current(self, table: str) -> DataFrame:
+        if len(self.live_batches()) <= 1:
+            return self._all(table)
+        entries = self.ledger()
+        if table == "results":
+            entries = entries.where(F.col("n_result").isNotNull())
+        latest = entries.groupBy("sheet_id").agg(F.max("saved_in").alias("saved_in"))
+        return join_lookup(self._all(table), latest, ["sheet_id", "saved_in"], "left_semi")

@@ -38,15 +38,15 @@ def stage(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def working_area(spark: SparkSession) -> Iterator[None]:
-    """Clear the tables staged inside the block once it has succeeded.
+def working_area(spark: SparkSession) -> Iterator[str]:
+    """Stage the block's tables in a new folder, and remove that once the block has succeeded.
 
     For jobs that store their output before they return, and may run many times per application.
     """
     folder = new_location(spark, "work")
     token = _working_folder.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _working_folder.reset(token)
     hadoop, path = filesystem.resolve(spark, folder)

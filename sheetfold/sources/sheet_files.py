@@ -20,9 +20,8 @@ from sheetfold.errors import InputError, StoreError
 from sheetfold.operators.sheets import SheetSet, rows_of
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources import filesystem, task_files
-from sheetfold.sources.filesystem import Entry
 from sheetfold.sources.schemas import text_columns
-from sheetfold.sources.scratch import new_location, stage
+from sheetfold.sources.scratch import stage, working_area
 
 # Spark's file source skips names that start with "." or "_", and fails on names with a ":".
 _AWKWARD_NAME = r"\A[._]|:"
@@ -32,47 +31,29 @@ _BYTE_ORDER_MARK_BYTES = 3
 _DAMAGED = "_damaged_line"
 
 
-def list_sheet_files(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
-) -> list[Entry]:
-    """The files directly in the folder that have a sheet ending. Case counts."""
-    if not filesystem.exists(spark, folder):
-        raise InputError(f"no inbox at {folder}")
-    entries = filesystem.list_folder(spark, folder)
-    return [entry for entry in entries if entry.is_file and entry.name.endswith(settings.sheet_endings)]
-
-
 def read_sheet_files(
     spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
 ) -> SheetSet:
     """All sheet files of the folder as one table. An unreadable file is named but has no rows."""
     files = list_sheet_files(spark, folder, settings)
-    lines = scan_lines(spark, spark.read, folder, settings)
-    awkward = [file for file in files if file.n_bytes and escapes_scan(file)]
-    if awkward:
-        lines = lines.unionByName(fetch_lines(file_table(spark, awkward), folder))
-    rows = readable_rows(stage(parse_lines(lines, settings)), settings)
-    return SheetSet(file_table(spark, files).select("sheet_id"), rows)
+    parsed = stage(parse_lines(scan_lines(spark, spark.read, folder, settings), settings))
+    return SheetSet(files.select("sheet_id"), readable_rows(parsed, files, folder, settings))
 
 
-def escapes_scan(file: Entry) -> bool:
-    """Whether :func:`scan_lines` will never show the file, as it is empty or awkwardly named."""
-    return not file.n_bytes or re.search(_AWKWARD_NAME, file.name) is not None
-
-
-def file_table(spark: SparkSession, files: Sequence[Entry]) -> DataFrame:
-    """Listed files as a table of ``sheet_id`` and ``file_bytes``."""
-    columns = {
-        "sheet_id": pa.array([file.name for file in files], pa.string()),
-        "file_bytes": pa.array([file.n_bytes for file in files], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(columns))
+def list_sheet_files(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The ``sheet_id`` and ``file_bytes`` of the folder's own files that have a sheet ending."""
+    if not filesystem.exists(spark, folder):
+        raise InputError(f"no inbox at {folder}")
+    files = (entry for entry in filesystem.list_folder(spark, folder) if entry.is_file)
+    return _as_table(spark, [file for file in files if file.name.endswith(settings.sheet_endings)])
 
 
 def scan_lines(
     spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, settings: Settings
 ) -> DataFrame:
-    """Every ``line`` of the folder's sheet files with ``sheet_id`` and ``file_bytes``."""
+    """Every ``line`` of the sheet files that Spark sees, with ``sheet_id`` and ``file_bytes``."""
     endings = ",".join(map(filesystem.literal, settings.sheet_endings))
     text = (
         reader.schema("line string")
@@ -85,24 +66,15 @@ def scan_lines(
             recursiveFileLookup=True,
         )
     )
-    name = F.col("_metadata.file_name")
+    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     in_folder = rf"\A[^/]*(//[^/]*)?{re.escape(filesystem.encoded_path(spark, folder))}/[^/]*\z"
-    return text.where(F.col("_metadata.file_path").rlike(in_folder) & ~name.rlike(_AWKWARD_NAME)).select(
+    return text.where(path.rlike(in_folder) & ~name.rlike(_AWKWARD_NAME)).select(
         _percent_decoded(name).alias("sheet_id"),
         F.col("_metadata.file_size").alias("file_bytes"),
         "line",
     )
 
 
-def fetch_lines(files: DataFrame, folder: str) -> DataFrame:
-    """What :func:`scan_lines` would give for a :func:`file_table` of files that it cannot see."""
-    lines = files.mapInArrow(
-        partial(task_files.read_lines, filesystem.qualified(files.sparkSession, folder)),
-        "sheet_id string, file_bytes long, line binary",
-    )
-    return lines.hint("rebalance").withColumn("line", F.col("line").cast("string"))
-
-
 def parse_lines(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Parse lines under the declared schema, keeping what :func:`readable_rows` needs to know."""
     schema = text_columns(["id", *settings.value_columns, _DAMAGED])
@@ -116,15 +88,23 @@ def parse_lines(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
     )
 
 
-def readable_rows(parsed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The rows of the files that were read to their end and have no damaged line."""
-    files = parsed.groupBy("sheet_id").agg(
+def readable_rows(
+    parsed: DataFrame, files: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The rows of the files that were read to their end and have no damaged line.
+
+    ``parsed`` holds the lines from a scan. Those of ``files`` that a scan cannot see are read here.
+    """
+    awkward = files.where(F.col("sheet_id").rlike(_AWKWARD_NAME))
+    if not awkward.isEmpty():
+        parsed = parsed.unionByName(stage(parse_lines(_fetch_lines(awkward, folder), settings)))
+    checks = parsed.groupBy("sheet_id").agg(
         F.count(_DAMAGED).alias("n_damaged"),
         (F.max("file_bytes") - F.sum("line_bytes")).alias("n_bytes_unread"),
     )
     whole = (F.col("n_damaged") == 0) & (F.col("n_bytes_unread") <= _BYTE_ORDER_MARK_BYTES)
     rows = parsed.where(~F.col("is_blank")).select(*settings.row_columns)
-    return rows_of(rows, stage(files.where(whole)))
+    return rows_of(rows, stage(checks.where(whole)))
 
 
 def write_sheet_files(sheets: SheetSet, folder: str, settings: Settings = DEFAULT_SETTINGS) -> None:
@@ -134,33 +114,50 @@ def write_sheet_files(sheets: SheetSet, folder: str, settings: Settings = DEFAUL
     single file is left to one. A name that is taken, or is no plain file name, is an error.
     """
     spark = sheets.names.sparkSession
-    taken = file_table(spark, filesystem.list_folder(spark, folder))
+    taken = _as_table(spark, filesystem.list_folder(spark, folder))
     refused = F.col("file_bytes").isNotNull() | F.col("sheet_id").rlike(_UNSAFE_NAME)
     if clash := sheets.names.join(taken, "sheet_id", "left").where(refused).first():
         raise StoreError(f"cannot add a file named {clash.sheet_id!r} to {folder}")
 
-    spool, target = (
-        filesystem.create_folder(spark, location) for location in (new_location(spark, "spool"), folder)
-    )
     line = F.concat(F.to_json(F.struct("id", *settings.value_columns)), F.lit("\n"))
     lines = sheets.rows().select("sheet_id", line.cast("binary").alias("line"))
-    extents = (
-        lines.unionByName(sheets.names.select("sheet_id", F.lit(b"").alias("line")))
-        .hint("rebalance", "sheet_id")
-        .sortWithinPartitions("sheet_id")
-        .mapInArrow(
-            partial(task_files.spool_lines, spool),
-            "sheet_id string, spool string, start long, length long",
+    empty_starts = sheets.names.select("sheet_id", F.lit(b"").alias("line"))
+    with working_area(spark) as spool:
+        _write_lines(
+            lines.unionByName(empty_starts),
+            filesystem.create_folder(spark, spool),
+            filesystem.create_folder(spark, folder),
         )
-    )
-    # The extents are tiny next to the bytes they stand for, so they must not be coalesced by size.
-    by_sheet = extents.repartition(spark.sparkContext.defaultParallelism, "sheet_id")
-    written = by_sheet.sortWithinPartitions("sheet_id").mapInArrow(
-        partial(task_files.join_extents, spool, target), "sheet_id string"
-    )
-    written.count()
+
+
+def _as_table(spark: SparkSession, entries: Sequence[filesystem.Entry]) -> DataFrame:
+    columns = {
+        "sheet_id": pa.array([entry.name for entry in entries], pa.string()),
+        "file_bytes": pa.array([entry.n_bytes for entry in entries], pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(columns))
 
 
 def _percent_decoded(text: Column) -> Column:
     """Undo URI escapes. A plus sign in a path stands for itself."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def _fetch_lines(files: DataFrame, folder: str) -> DataFrame:
+    lines = files.mapInArrow(
+        partial(task_files.read_lines, filesystem.qualified(files.sparkSession, folder)),
+        "sheet_id string, file_bytes long, line binary",
+    )
+    return lines.hint("rebalance").withColumn("line", F.col("line").cast("string"))
+
+
+def _write_lines(lines: DataFrame, spool: str, target: str) -> None:
+    clustered = lines.hint("rebalance", "sheet_id").sortWithinPartitions("sheet_id")
+    extents = clustered.mapInArrow(
+        partial(task_files.spool_lines, spool),
+        "sheet_id string, spool string, start long, length long",
+    )
+    # The extents are tiny next to the bytes they stand for, so they must not be coalesced by size.
+    n_tasks = lines.sparkSession.sparkContext.defaultParallelism
+    by_sheet = extents.repartition(n_tasks, "sheet_id").sortWithinPartitions("sheet_id")
+    by_sheet.mapInArrow(partial(task_files.join_extents, spool, target), "sheet_id string").count()

@@ -40,7 +40,7 @@ def sheet_entries(listing: DataFrame, settings: Settings = DEFAULT_SETTINGS) ->
 
 @dataclass(frozen=True)
 class Tables:
-    """A data folder that holds each input as ``<table>.parquet``. Tables are opened on first use."""
+    """A data folder that holds each input as ``<table>.parquet``. Each is opened when needed."""
 
     spark: SparkSession
     folder: str

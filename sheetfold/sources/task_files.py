@@ -1,4 +1,4 @@
-"""File access from inside tasks, for what Spark's own readers and writers cannot do.
+"""Handling files from inside tasks, for what Spark's own readers and writers cannot do.
 
 Spark cannot choose the name of a file that it writes, and cannot read every name. These functions
 only move bytes, and are meant for ``mapInArrow``.
@@ -11,11 +11,13 @@ import sys
 import uuid
 from codecs import BOM_UTF8
 from collections.abc import Iterator
+from contextlib import suppress
 from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.fs
+import pyarrow.compute as pc
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 _COPY_BYTES = 8 << 20
@@ -27,53 +29,53 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 
-def open_folder(folder: str) -> pa.fs.FileSystem:
-    """An Arrow file system rooted at a Hadoop location."""
-    if folder.startswith("file:") or "://" not in folder:
-        return pa.fs.SubTreeFileSystem(folder.removeprefix("file:"), pa.fs.LocalFileSystem())
-    filesystem, path = pa.fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-    return pa.fs.SubTreeFileSystem(path, filesystem)
+def open_folder(folder: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path of a qualified Hadoop location."""
+    if folder.startswith("file:"):
+        return LocalFileSystem(), folder.removeprefix("file:")
+    return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
 def spool_lines(spool_folder: str, batches: Batches) -> Batches:
     """Write a partition's ``line`` bytes to one new file, and yield where each sheet's run lies."""
-    spool = uuid.uuid4().hex
+    spools, root = open_folder(spool_folder)
+    spool = f"{root}/{uuid.uuid4().hex}"
     extents = []
-    with open_folder(spool_folder).open_output_stream(spool, compression=None) as stream:
+    with spools.open_output_stream(spool) as stream:
         for batch in batches:
-            lines = zip(batch["sheet_id"].to_pylist(), batch["line"].to_pylist())
-            for sheet_id, run in groupby(lines, itemgetter(0)):
-                start = stream.tell()
-                length = stream.write(b"".join(line for _, line in run))
-                extents.append({"sheet_id": sheet_id, "spool": spool, "start": start, "length": length})
+            runs = pc.run_end_encode(batch["sheet_id"])
+            ends = runs.run_ends.to_pylist()
+            for sheet_id, first, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+                extent = {"sheet_id": sheet_id, "spool": spool, "start": stream.tell()}
+                length = stream.write(b"".join(batch["line"][first:end].to_pylist()))
+                extents.append({**extent, "length": length})
     if extents:
         yield pa.RecordBatch.from_pylist(extents)
 
 
 def join_extents(spool_folder: str, target_folder: str, batches: Batches) -> Batches:
     """Copy extents, sorted by sheet, into one file per sheet. A file appears only when whole."""
-    spools, target = open_folder(spool_folder), open_folder(target_folder)
+    spools, _ = open_folder(spool_folder)
+    target, root = open_folder(target_folder)
     extents = (extent for batch in batches for extent in batch.to_pylist())
     for sheet_id, pieces in groupby(extents, itemgetter("sheet_id")):
-        unfinished = f".{uuid.uuid4().hex}.part"
-        with target.open_output_stream(unfinished, compression=None) as stream:
+        unfinished = f"{root}/.{uuid.uuid4().hex}.part"
+        with target.open_output_stream(unfinished) as stream:
             for piece in pieces:
                 end = piece["start"] + piece["length"]
                 with spools.open_input_file(piece["spool"]) as spool:
                     for offset in range(piece["start"], end, _COPY_BYTES):
                         stream.write(spool.read_at(min(_COPY_BYTES, end - offset), offset))
-        target.move(unfinished, sheet_id)
+        target.move(unfinished, f"{root}/{sheet_id}")
         yield pa.RecordBatch.from_pydict({"sheet_id": [sheet_id]})
 
 
 def read_lines(folder: str, batches: Batches) -> Batches:
     """Yield every ``line`` of the listed files. A file that fails gives the lines read so far."""
-    source = open_folder(folder)
+    source, root = open_folder(folder)
     for file in (file for batch in batches for file in batch.to_pylist()):
-        try:
-            with source.open_input_stream(f"./{file['sheet_id']}", compression=None) as stream:
-                for lines in batched(io.BufferedReader(stream), _LINES_PER_BATCH):
-                    bare = (line.removeprefix(BOM_UTF8).removesuffix(b"\n") for line in lines)
-                    yield pa.RecordBatch.from_pylist([{**file, "line": line} for line in bare])
-        except OSError:
-            continue
+        path = f"{root}/{file['sheet_id']}"
+        with suppress(OSError), source.open_input_stream(path, compression=None) as stream:
+            for lines in batched(io.BufferedReader(stream), _LINES_PER_BATCH):
+                bare = (line.removeprefix(BOM_UTF8).removesuffix(b"\n") for line in lines)
+                yield pa.RecordBatch.from_pylist([{**file, "line": line} for line in bare])

@@ -10,15 +10,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from sheetfold.errors import StoreError
 from sheetfold.sources import filesystem
 from sheetfold.sources.batch_store import BatchStore, Kind
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated a week too early."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that appear in the folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(filesystem.literal(folder))
+    return file_stream_reader(spark).schema(schema).parquet(filesystem.literal(folder))
 
 
 def land(stream: DataFrame, store: BatchStore) -> DataFrame:
@@ -28,6 +35,9 @@ def land(stream: DataFrame, store: BatchStore) -> DataFrame:
     them by committing that batch. After a stop in between, the number is still the same, so the
     next call returns the same rows again, along with any newer ones. A store is fed by one stream.
     """
+    if filesystem.literal(store.location) != store.location:
+        # Spark would then read the landed files without the log that says which of them count.
+        raise StoreError(f"a stream cannot feed {store.location}, which looks like a glob pattern")
     turn = 1 + sum(batch.kind is Kind.ARRIVALS for batch in store.history())
     numbered = stream.withColumn("turn", F.lit(turn))
     landing = f"{store.location}/landed"

@@ -10,7 +10,7 @@ from sheetfold.functions.ids import fold
 from sheetfold.operators.dictionary import rekey
 from sheetfold.operators.groups import named_values
 from sheetfold.operators.headers import layouts
-from sheetfold.operators.measures import each_measure, row_per_measure, with_layout, with_values
+from sheetfold.operators.measures import measure_totals, row_per_measure, with_layout, with_values
 from sheetfold.operators.merge import new_rows
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.batch_store import BatchStore, Kind
@@ -21,7 +21,9 @@ _GROUP_KEY = ["sheet_id", "name"]
 _SCHEMAS = {
     "layouts": "sheet_id string, header_id string, measures array<string>, targets array<short>",
     "added_ids": "sheet_id string, id string",
-    "totals": "sheet_id string, name string, n_added long, n_values array<long>, total array<double>",
+    "totals": (
+        "sheet_id string, name string, n_added long, total array<double>, n_values array<long>"
+    ),
 }
 
 
@@ -83,9 +85,7 @@ class RunningAverages:
 
     def _totals(self, valued: DataFrame) -> DataFrame:
         return valued.groupBy("sheet_id", fold("name", self._settings).alias("name")).agg(
-            F.count("*").alias("n_added"),
-            each_measure(F.count, self._settings).alias("n_values"),
-            each_measure(F.sum, self._settings).alias("total"),
+            F.count("*").alias("n_added"), *measure_totals(self._settings)
         )
 
     def _read(self, table: str) -> DataFrame:

@@ -9,7 +9,7 @@ from sheetfold.sources import sheet_files
 from sheetfold.sources.batch_store import Kind
 from sheetfold.sources.result_store import ResultStore
 from sheetfold.sources.scratch import stage, working_area
-from sheetfold.streaming.arrivals import land
+from sheetfold.streaming.arrivals import file_stream_reader, land
 
 
 def regroup_arrivals(inbox: str, store: ResultStore, lookups: Lookups) -> int:
@@ -20,28 +20,21 @@ def regroup_arrivals(inbox: str, store: ResultStore, lookups: Lookups) -> int:
     """
     spark, settings = store.spark, lookups.settings
     files = sheet_files.list_sheet_files(spark, inbox, settings)
-    lines = sheet_files.scan_lines(spark, spark.readStream, inbox, settings)
-    parsed = land(sheet_files.parse_lines(lines, settings), store)
-    names = parsed.select("sheet_id")
+    lines = sheet_files.scan_lines(spark, file_stream_reader(spark), inbox, settings)
+    landed = land(sheet_files.parse_lines(lines, settings), store)
 
     with working_area(spark):
-        # Empty and awkwardly named files never show in the stream; the ledger tells the new ones.
-        if unseen := [file for file in files if sheet_files.escapes_scan(file)]:
-            strays = sheet_files.file_table(spark, unseen).join(store.ledger(), "sheet_id", "left_anti")
-            names = names.unionByName(strays.select("sheet_id"))
-            if any(file.n_bytes for file in unseen):
-                fetched = sheet_files.parse_lines(sheet_files.fetch_lines(strays, inbox), settings)
-                parsed = parsed.unionByName(stage(fetched))
-
-        names = stage(names.distinct())
+        # A file that gives no lines never shows in the stream, but must still get a verdict.
+        unrecorded = files.join(store.ledger(), "sheet_id", "left_anti")
+        names = stage(landed.select("sheet_id").union(unrecorded.select("sheet_id")).distinct())
         n_sheets = names.count()
         if n_sheets:
-            sheets = SheetSet(names, sheet_files.readable_rows(parsed, settings))
-            regrouped = regroup(sheets, lookups)
+            rows = sheet_files.readable_rows(landed, unrecorded, inbox, settings)
+            regrouped = regroup(SheetSet(names, rows), lookups)
             store.save(
                 regrouped.outcomes,
                 Kind.ARRIVALS,
                 results=regrouped.results,
-                quarantine=rejected_rows(sheets.table, regrouped.outcomes),
+                quarantine=rejected_rows(rows, regrouped.outcomes),
             )
     return n_sheets

@@ -62,8 +62,9 @@ class QualityMonitor:
         )
         arrived = land(marked, self._table)
         if not arrived.isEmpty():
-            counts = [F.count("*").alias("n_rows"), *(F.count_if(name).alias(name) for name in marks)]
-            self._table.apply(arrived.groupBy("sheet_id", "hour_start").agg(*counts))
+            counts = (F.count_if(name).alias(name) for name in marks)
+            hours = arrived.groupBy("sheet_id", "hour_start")
+            self._table.apply(hours.agg(F.count("*").alias("n_rows"), *counts))
 
     def counts(self) -> DataFrame:
         """The counts so far."""

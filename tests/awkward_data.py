@@ -13,7 +13,7 @@ JUNK = ["", " ", "-0", "1e-3", "NaN", "1d", "12,5", "1e999", "3\n", "\t4", "0x1F
 STEMS = ["s", "S", "t_u", "", " pad ", 'q,"r"', "li\nne", "cr\r\nlf", "Été 🂡", "été 🂡", "\\n"]
 BARE_NAMES = ["solo", "SOLO", "s_Z", "s_a", "x_c", "u1", "n" * 300, "🂡" * 253 + "_AB"]
 MAPPED_IDS = [f"h{number}" for number in range(40)] + ["", " h1", "É", "l" * 300]
-UNMAPPED_IDS = ["u1", "U2", "TOTAL", "u 4", "u5"]
+UNMAPPED_IDS = ["u1", "U2", "TOTAL", "u 4", "u5", "H1\t"]
 NAME_PATTERNS = ["{}.mdb", "{} 5% [x].accdb", "_{}.mdb", ".{}.mdb", "é+{}=1.mdb", "{}:%20{{b}}.mdb"]
 STRAY_PATTERNS = ["{}.MDB", "{}.mdb.bak", "{}.ldb"]
 

@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from sheetfold.errors import MissingTableError, StoreError
 from sheetfold.sources.batch_store import BatchStore, Kind
+from sheetfold.sources.filesystem import literal
 from tests.support import bag, files_below, rows, stopped_before_commit
 
 SCHEMA = StructType().add("id", "long")
@@ -32,6 +33,8 @@ def test_a_stopped_batch_is_never_seen_and_its_number_is_reused(store):
         add(store, 20)
     add(store, 30)
     assert rows(store.read("numbers", SCHEMA)) == bag((10, 1), (30, 2))
+    (stopped,) = store.obsolete_folders()
+    assert rows(store.spark.read.parquet(literal(stopped))) == bag((20,))
 
 
 def test_a_snapshot_replaces_earlier_batches_without_touching_them(store, tmp_path):
@@ -41,6 +44,7 @@ def test_a_snapshot_replaces_earlier_batches_without_touching_them(store, tmp_pa
     add(store, 30)
     assert rows(store.read("numbers", SCHEMA)) == bag((20, 2), (30, 3))
     assert before.items() <= files_below(tmp_path).items()
+    assert store.obsolete_folders() == ["file:" + store.history()[0].folder("numbers")]
 
 
 def test_the_later_of_two_writers_is_refused(store):

@@ -191,7 +191,8 @@ def test_a_cell_does_not_inform_its_own_estimate(spark):
     shared = lookups(spark, [(id_, id_) for id_ in ids])
 
     def estimate(own_cell):
-        frame = table(spark, "sheet_rows", [("s", "Flop_hand", "BET"), ("s", "x_A", own_cell), *others])
+        sheet = [("s", "Flop_hand", "BET"), ("s", "x_A", own_cell), *others]
+        frame = table(spark, "sheet_rows", sheet)
         grid = estimate_slot_gaps(frame, shared.names, shared.categories)
         return grid.where("stem = 'x' AND slot = 0").first().estimate
 

@@ -21,7 +21,7 @@ ONE_ROW = '{"id": "x"}\n'
 
 
 def test_sheet_files_keep_every_name_and_text(spark, tmp_path):
-    names = ["a b+%20[1]{2}.mdb", "é♠.accdb", "_hidden.mdb", ".dot.mdb", "c:d.mdb", "k=v.mdb"]
+    names = ["a b+%20[1]{2}.mdb", "é♠.accdb", "_hidden.mdb", ".dot.mdb", "ab:c.mdb", "k=v.mdb"]
     sheets = dict.fromkeys(names, ODD_ROWS) | {"empty.mdb": []}
     folder = tmp_path / "in box [1] 5%"
     write_sheet_files(sheet_set(spark, sheets), str(folder))
@@ -43,8 +43,8 @@ def test_a_large_sheet_is_read_by_several_tasks(spark, tmp_path):
 
 def test_only_whole_files_with_a_sheet_ending_give_rows(spark, tmp_path):
     contents = {
-        "good.mdb": f"﻿{ONE_ROW}\r\n\n{ONE_ROW.strip()}".encode(),
-        "_good.mdb": f"﻿{ONE_ROW}".encode(),
+        "good.mdb": f"\ufeff{ONE_ROW}\r\n\n{ONE_ROW.strip()}".encode(),
+        "_good.mdb": f"\ufeff{ONE_ROW}".encode(),
         "cut.mdb": (ONE_ROW + ONE_ROW[:6]).encode(),
         "binary.mdb": bytes(range(256)),
         "list.mdb": b"[1, 2]\n",

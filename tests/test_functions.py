@@ -132,7 +132,12 @@ def test_settings_are_read_from_json():
 
 @pytest.mark.parametrize(
     "attributes",
-    [{"value_columns": ()}, {"slot_separator": ""}, {"slot_separator": "0"}, {"max_average": 2**60}],
+    [
+        {"value_columns": ()},
+        {"slot_separator": ""},
+        {"slot_separator": "0"},
+        {"max_average": 2**60},
+    ],
 )
 def test_unusable_settings_are_refused(attributes):
     with pytest.raises(ValueError):

@@ -63,7 +63,13 @@ def test_unusable_lookups_stop_the_run_at_once(spark, tmp_path, dictionary, cate
 def test_a_rerun_replaces_only_the_results_of_its_accepted_sheets(spark, store, shared):
     regroup_into(store, sheet_set(spark, dict.fromkeys("abc", sheet("1"))), shared)
     regroup_into(store, sheet_set(spark, {"a": sheet("2", "j"), "b": sheet("junk")}), shared)
-    assert packed(store) == bag(("a", "m", "2"), ("b", "k", "1"), ("c", "k", "1"))
+    expected = bag(("a", "m", "2"), ("b", "k", "1"), ("c", "k", "1"))
+    assert packed(store) == expected
+
+    ledger = rows(store.ledger())
+    store.compact()
+    assert len(store.live_batches()) == 1
+    assert (packed(store), rows(store.ledger())) == (expected, ledger)
 
 
 def test_a_stopped_run_is_resumed_from_the_store_alone(spark, tmp_path, store, shared):
@@ -128,7 +134,7 @@ def test_new_entries_redo_only_the_sheets_that_they_change(spark, tmp_path, stor
 
     assert extend_and_refresh(dictionaries, old, additions, store, sheets, ["A"]) == 2
     assert packed(store) == bag(("a", "K", "1"), ("b", "m", "2"))
-    assert rows(store.latest_outcomes().select("sheet_id", "batch_no", "reason")) == bag(
+    assert rows(store.latest_outcomes().select("sheet_id", "saved_in", "reason")) == bag(
         ("a", 2), ("b", 1), ("c", 2, "bad_value")
     )
     assert rows(read_dictionary(spark, stored_location(dictionaries))) == bag(

@@ -30,7 +30,7 @@ def test_one_repeat_cuts_all_names_and_a_second_repair_changes_nothing(spark):
         ("A\nB", ("A", "B")),
         ("A\r\nB\r\n", ("A", "B")),
         ("A\n\n é \nA\n\n", ("A", "", " é ", "A", "")),
-        ("﻿A\n", ("A",)),
+        ("\ufeffA\n", ("A",)),
         ("\n", ("",)),
         ("", ()),
     ],

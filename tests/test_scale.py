@@ -45,7 +45,7 @@ def written_plans(job):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, how):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    facts = spark.range(90_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    facts = spark.range(90_000, numPartitions=8).select(key, F.xxhash64("id")).toDF("key", "x")
     lookup = spark.range(5000).groupBy((F.col("id") % 1000).alias("key")).count()
     joined = join_lookup(facts, lookup, ["key"], how)
     with session_options(spark, AS_IF_HUGE):

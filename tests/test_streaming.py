@@ -1,7 +1,9 @@
 """The incremental jobs reach the batch result, whatever stops and replays come in between."""
 
 import json
+import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 
 from sheetfold import ResultStore, Settings
 from sheetfold.sources import schemas
+from sheetfold.sources.batch_store import BatchStore
 from sheetfold.sources.sheet_store import SheetStore
-from sheetfold.streaming.arrivals import stream_table
+from sheetfold.streaming.arrivals import land, stream_table
 from sheetfold.streaming.averages import RunningAverages
 from sheetfold.streaming.dictionary import LiveDictionary
 from sheetfold.streaming.inbox import regroup_arrivals
@@ -73,6 +76,18 @@ def test_each_new_id_is_merged_once(spark, location, deliver):
     assert rows(store.appended_rows()) == bag((1, "a", "x", "1"), (6, "b", "x", "6"))
 
 
+def test_a_replayed_batch_is_not_landed_twice(spark, feed, location):
+    def land_all():
+        return land(stream_table(spark, str(feed), schemas.DICTIONARY), BatchStore(spark, location))
+
+    pq.write_table(arrow_table("id_dictionary", [("a", "k")]), feed / "0.parquet")
+    land_all()
+    # Without its commit record, the stream runs the same batch again.
+    for record in Path(location, "stream_progress", "commits").iterdir():
+        record.unlink()
+    assert rows(land_all()) == bag(("a", "k"))
+
+
 def test_the_dictionary_keeps_the_smallest_name_and_not_the_latest(spark, location, deliver):
     dictionary = LiveDictionary(spark, location)
     dictionary.start_from(table(spark, "id_dictionary", [("A", "m"), ("b", "m"), ("c", None)]))
@@ -116,7 +131,8 @@ def test_a_late_row_counts_in_its_own_utc_hour(spark, location, deliver):
             [staged(4, "b", "x", 1, 59), staged(5, "Flop_hand", "x", 1, 30)],
         )
     assert bag(*tuples(monitor.counts().toArrow())) == bag(
-        ("s", datetime(2025, 3, 1, 8), 3, 0, 1, 1, 1), ("s", datetime(2025, 3, 20, 8), 1, 1, 0, 0, 0)
+        ("s", datetime(2025, 3, 1, 8), 3, 0, 1, 1, 1),
+        ("s", datetime(2025, 3, 20, 8), 1, 1, 0, 0, 0),
     )
 
 
@@ -128,7 +144,7 @@ def test_a_running_table_compacts_itself_without_changing(spark, location):
     assert rows(totals.current()) == bag((0, 4), (1, 3), (2, 2), (3, 1))
 
 
-def test_each_sheet_file_is_handled_once_across_stops(spark, feed, location):
+def test_each_sheet_file_is_handled_once_across_stops_however_old(spark, feed, location):
     def drop(name, cell):
         sheet = [{"id": "Flop_hand", "valeur1": "FOLD"}, {"id": "i", "valeur1": cell}]
         (feed / name).write_text("\n".join(map(json.dumps, sheet)))
@@ -145,6 +161,7 @@ def test_each_sheet_file_is_handled_once_across_stops(spark, feed, location):
     drop("c.mdb", "junk")
     assert run() == 3
     drop("d.mdb", "4")
+    os.utime(feed / "d.mdb", (1e9, 1e9))
     drop("e.ldb", "5")
     (feed / "f.mdb").touch()
     assert run() == 2
