@@ -21,7 +21,7 @@ def join_lookup(
     the join a partitioning of its own, so the split always applies. It also speeds up sorting
     keys that start alike.
     """
-    key_hash = F.xxhash64(*keys)
+    key_hash = F.hash(*keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(
         lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
     )

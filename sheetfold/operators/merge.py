@@ -9,6 +9,7 @@ from sheetfold.functions.ids import id_key
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.sheets import row_counts
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
+from sheetfold.sources.scratch import stage
 
 ROW_KEY = ["id_key", "sheet_id"]
 
@@ -100,7 +101,7 @@ def existing_ids(
     """The staged ids that their sheet has, and whether the first staged row ``differs`` from it."""
     cells = F.struct(*settings.value_columns)
     held = target.select(id_key(settings), "sheet_id", cells.alias("held"))
-    offered = first_rows(staged, "pk", settings).select(
+    offered = stage(first_rows(staged, "pk", settings)).select(
         id_key(settings), "sheet_id", "pk", "id", cells.alias("offered")
     )
     differs = F.bool_and(~F.col("held").eqNullSafe(F.col("offered"))).alias("differs")

@@ -18,9 +18,12 @@ UNREADABLE = "unreadable"
 
 def inspect_sheets(sheets: SheetSet, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per sheet with what can be told without the dictionary: its key check and layout."""
-    rows = sheets.rows()
-    checked = sheets.names.join(check_keys(rows, settings), "sheet_id", "left")
-    return checked.join(layouts(rows, settings), "sheet_id", "left")
+    findings = sheets.names
+    for per_sheet in (check_keys(sheets.table, settings), layouts(sheets.table, settings)):
+        # Spark moves the semi join down to the scan, but only if that needs no shuffle of the rows.
+        wanted = per_sheet.join(sheets.names, "sheet_id", "left_semi")
+        findings = findings.join(wanted, "sheet_id", "left")
+    return findings
 
 
 def with_verdict(findings: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,7 +100,7 @@ def regroup_sheet(
     store: ResultStore, rows: DataFrame, sheet_id: str, lookups: Lookups
 ) -> str | None:
     """Regroup one sheet of ``rows``, however large. Returns the reason if it is rejected."""
-    name = store.spark.range(1).select(F.lit(sheet_id).alias("sheet_id"))
+    name = store.spark.createDataFrame(pa.table({"sheet_id": [sheet_id]}))
     with working_area(store.spark):
         regrouped = regroup(SheetSet(name, rows.where(F.col("sheet_id") == sheet_id)), lookups)
         store.save(regrouped.outcomes, results=regrouped.results)
