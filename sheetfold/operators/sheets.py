@@ -12,6 +12,8 @@ from sheetfold.operators.joins import join_lookup
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 FIRST_DELIVERY = 1
+# Up to so many sheets are named one by one in a scan's filter; more are given as a range.
+_MAX_NAMED_SHEETS = 100
 
 
 @dataclass(frozen=True)
@@ -19,22 +21,22 @@ class SheetSet:
     """The sheets that a job is to handle.
 
     Attributes:
-        names: One ``sheet_id`` per sheet. It is kept apart from the rows because a sheet that
+        sheet_ids: One ``sheet_id`` per sheet. It is kept apart from the rows because a sheet that
             could not be read has none, and must still be reported.
         table: A table that holds their rows. Rows of other sheets in it are ignored.
     """
 
-    names: DataFrame
+    sheet_ids: DataFrame
     table: DataFrame
 
     def rows(self) -> DataFrame:
         """The rows of these sheets and no others."""
-        return rows_of(self.table, self.names)
+        return rows_of(self.table, self.sheet_ids)
 
     def only(self, chosen: DataFrame) -> SheetSet:
         """Those of these sheets whose ``sheet_id`` occurs in ``chosen``."""
         wanted = chosen.select("sheet_id").distinct()
-        return SheetSet(self.names.join(wanted, "sheet_id", "left_semi"), self.table)
+        return SheetSet(self.sheet_ids.join(wanted, "sheet_id", "left_semi"), self.table)
 
 
 def rows_of(rows: DataFrame, sheets: DataFrame) -> DataFrame:
@@ -42,6 +44,19 @@ def rows_of(rows: DataFrame, sheets: DataFrame) -> DataFrame:
     return join_lookup(rows, sheets.select("sheet_id"), ["sheet_id"], "left_semi")
 
 
+def prune_for(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Filter the table so that its scan can skip files without any sheet that ``wanted`` mentions.
+
+    All rows of those sheets are kept, and maybe others. A join alone would read the whole table.
+    """
+    sheet_ids = wanted.select("sheet_id")
+    few = sheet_ids.distinct().take(_MAX_NAMED_SHEETS + 1)
+    if len(few) <= _MAX_NAMED_SHEETS:
+        return table.where(F.col("sheet_id").isin([row.sheet_id for row in few]))
+    first, last = sheet_ids.agg(F.min("sheet_id"), F.max("sheet_id")).first()
+    return table.where(F.col("sheet_id").between(first, last))
+
+
 def header_rows(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """The rows whose id is one of the header ids."""
     return rows.where(is_header(settings))

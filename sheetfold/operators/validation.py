@@ -17,13 +17,13 @@ UNREADABLE = "unreadable"
 
 
 def inspect_sheets(sheets: SheetSet, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """One row per sheet with what can be told without the dictionary: its key check and layout."""
-    findings = sheets.names
-    for per_sheet in (check_keys(sheets.table, settings), layouts(sheets.table, settings)):
-        # Spark moves the semi join down to the scan, but only if that needs no shuffle of the rows.
-        wanted = per_sheet.join(sheets.names, "sheet_id", "left_semi")
-        findings = findings.join(wanted, "sheet_id", "left")
-    return findings
+    """One row per sheet with what can be told without the dictionary: its key check and layout.
+
+    Other sheets in the table are dropped only once they are one row each. With too many sheets to
+    broadcast, dropping their rows first would take a shuffle as large as the check itself.
+    """
+    checked = sheets.sheet_ids.join(check_keys(sheets.table, settings), "sheet_id", "left")
+    return checked.join(layouts(sheets.table, settings), "sheet_id", "left")
 
 
 def with_verdict(findings: DataFrame) -> DataFrame:

@@ -39,8 +39,8 @@ def apply_deliveries(store: ResultStore, resent: DataFrame, lookups: Lookups) ->
         if pending.isEmpty():
             return
 
-        names, rows = (versions_as_sheets(frame, "delivery") for frame in (pending, resent))
-        regrouped = regroup(SheetSet(names, rows), lookups)
+        sheet_ids, rows = (versions_as_sheets(frame, "delivery") for frame in (pending, resent))
+        regrouped = regroup(SheetSet(sheet_ids, rows), lookups)
         outcomes = sheets_as_versions(regrouped.outcomes, "delivery")
         results = sheets_as_versions(regrouped.results, "delivery")
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.operators.ordering import with_position
-from sheetfold.operators.sheets import SheetSet, row_counts
+from sheetfold.operators.sheets import SheetSet, prune_for, row_counts
 from sheetfold.operators.validation import accepted_rows, rejected_rows
 from sheetfold.plans.regroup import Lookups, judge, regroup
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
@@ -81,17 +81,18 @@ def regroup_into(
             huge inbox in portions, so that a stop loses one portion at most.
     """
     with working_area(store.spark):
-        names = sheets.names
+        sheet_ids = sheets.sheet_ids
         if resume:
-            names = names.join(store.ledger(), "sheet_id", "left_anti")
+            sheet_ids = sheet_ids.join(store.ledger(), "sheet_id", "left_anti")
         if max_sheets is not None:
-            names = with_position(names, "turn", "sheet_id").where(F.col("turn") <= max_sheets)
-        names = stage(names.select("sheet_id"))
+            queue = with_position(sheet_ids, "turn", "sheet_id")
+            sheet_ids = queue.where(F.col("turn") <= max_sheets)
+        sheet_ids = stage(sheet_ids.select("sheet_id"))
 
-        n_sheets = names.count()
+        n_sheets = sheet_ids.count()
         log.info("%d sheets to regroup into %s", n_sheets, store.location)
         if n_sheets:
-            regrouped = regroup(SheetSet(names, sheets.table), lookups)
+            regrouped = regroup(SheetSet(sheet_ids, prune_for(sheets.table, sheet_ids)), lookups)
             store.save(regrouped.outcomes, results=regrouped.results)
     return n_sheets
 

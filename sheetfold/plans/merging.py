@@ -78,7 +78,7 @@ def bulk_load(store: SheetStore, lines: DataFrame) -> DataFrame:
 
 
 def regroup_grown(
-    sheet_store: SheetStore, results: ResultStore, inbox_names: DataFrame, lookups: Lookups
+    sheet_store: SheetStore, results: ResultStore, inbox_ids: DataFrame, lookups: Lookups
 ) -> int:
     """Validate and regroup, whole, the inbox sheets that merges or loads have added rows to.
 
@@ -91,19 +91,19 @@ def regroup_grown(
     )
     grown = sizes.where(F.col("n_appended") > 0)
     due = grown.join(results.ledger(), ["sheet_id", "n_input"], "left_anti")
-    return regroup_into(results, SheetSet(inbox_names, rows).only(due), lookups)
+    return regroup_into(results, SheetSet(inbox_ids, rows).only(due), lookups)
 
 
 def try_load(sheets: SheetSet, lines: DataFrame, lookups: Lookups) -> DataFrame:
     """Show, without storing anything, which of the sheets a CSV load would break or mend."""
     settings = lookups.settings
-    targets = stage(sheets.only(lines).names)
+    targets = stage(sheets.only(lines).sheet_ids)
     records = stage(parse_records(rows_of(lines, targets), settings))
-    added = stage(new_rows(sheets.table, records, "line_id", settings))
+    rows = stage(rows_of(sheets.table.select(*settings.row_columns), targets))
+    added = stage(new_rows(rows, records, "line_id", settings))
     gains = stage(row_counts(added, "n_added"))
 
     # Both states are judged in one pass; a sheet that gains nothing needs only the first.
-    rows = sheets.table.select(*settings.row_columns)
     states = SheetSet(
         _both_states(targets, gains.select("sheet_id")),
         _both_states(rows, rows.union(added.select(*settings.row_columns))),

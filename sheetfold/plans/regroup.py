@@ -35,7 +35,9 @@ from sheetfold.operators.validation import ACCEPTED, accepted_rows, inspect_shee
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.scratch import stage
 
+# The faults that only show while a sheet is regrouped.
 _FLAGS = ("has_bad_cell", "has_overflow", "has_collision")
+# What both aggregations group by besides the name or stem, and so carry through to the result.
 _CARRIED = ("sheet_id", "n_measures", "copied")
 _VERDICT = ("sheet_id", "status", "reason", "n_input")
 

@@ -30,7 +30,7 @@ def merge_then_regroup(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     sheets, results = inputs.new_sheet_store(), inputs.new_result_store()
     merging.merge_staged(sheets, inputs.staged_rows)
-    merging.regroup_grown(sheets, results, inputs.inbox.names, inputs.lookups)
+    merging.regroup_grown(sheets, results, inputs.inbox.sheet_ids, inputs.lookups)
     return results.results()
 
 

@@ -10,6 +10,8 @@ SESSION_DEFAULTS = {
     # Joins count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where a lookup's partitions fit in memory, join by hash and spare the rows a sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -113,15 +113,15 @@ def write_sheet_files(sheets: SheetSet, folder: str, settings: Settings = DEFAUL
     All tasks share the encoding of a huge sheet. Only the copying of its finished bytes into the
     single file is left to one. A name that is taken, or is no plain file name, is an error.
     """
-    spark = sheets.names.sparkSession
+    spark = sheets.sheet_ids.sparkSession
     taken = _as_table(spark, filesystem.list_folder(spark, folder))
     refused = F.col("file_bytes").isNotNull() | F.col("sheet_id").rlike(_UNSAFE_NAME)
-    if clash := sheets.names.join(taken, "sheet_id", "left").where(refused).first():
+    if clash := sheets.sheet_ids.join(taken, "sheet_id", "left").where(refused).first():
         raise StoreError(f"cannot add a file named {clash.sheet_id!r} to {folder}")
 
     line = F.concat(F.to_json(F.struct("id", *settings.value_columns)), F.lit("\n"))
     lines = sheets.rows().select("sheet_id", line.cast("binary").alias("line"))
-    empty_starts = sheets.names.select("sheet_id", F.lit(b"").alias("line"))
+    empty_starts = sheets.sheet_ids.select("sheet_id", F.lit(b"").alias("line"))
     with working_area(spark) as spool:
         _write_lines(
             lines.unionByName(empty_starts),

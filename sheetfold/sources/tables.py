@@ -63,8 +63,8 @@ class Tables:
     @cached_property
     def inbox(self) -> SheetSet:
         """The sheets that the listing names, with their rows."""
-        names = sheet_entries(self.inbox_files, self.settings).select("sheet_id")
-        return SheetSet(names, self.sheet_rows)
+        sheet_ids = sheet_entries(self.inbox_files, self.settings).select("sheet_id")
+        return SheetSet(sheet_ids, self.sheet_rows)
 
     @cached_property
     def dictionary(self) -> DataFrame:

@@ -12,10 +12,12 @@ from sheetfold.operators.groups import named_values
 from sheetfold.operators.headers import layouts
 from sheetfold.operators.measures import measure_totals, row_per_measure, with_layout, with_values
 from sheetfold.operators.merge import new_rows
+from sheetfold.operators.sheets import prune_for
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.batch_store import BatchStore, Kind
 from sheetfold.sources.scratch import stage, working_area
 from sheetfold.streaming.arrivals import land
+from sheetfold.streaming.running_table import MAX_BATCHES
 
 _GROUP_KEY = ["sheet_id", "name"]
 _SCHEMAS = {
@@ -56,11 +58,26 @@ class RunningAverages:
             return
 
         held = self._sheet_rows.select("sheet_id", "id").unionByName(self._read("added_ids"))
-        added = with_layout(new_rows(held, arrived, "pk", self._settings), self._read("layouts"))
+        added = new_rows(prune_for(held, arrived), arrived, "pk", self._settings)
         with working_area(self._store.spark), self._store.new_batch(Kind.ARRIVALS) as batch:
-            valued = stage(with_values(added, self._settings))
+            valued = stage(with_values(with_layout(added, self._read("layouts")), self._settings))
             batch.write("added_ids", valued.select("sheet_id", "id"))
             batch.write("totals", self._totals(valued))
+        if len(self._store.live_batches()) >= MAX_BATCHES:
+            self.compact()
+
+    def compact(self) -> None:
+        """Store one row of totals per group in place of the batches that have piled up."""
+        indexes = range(len(self._settings.value_columns))
+        sums = [
+            F.array(*(F.sum(F.get(name, index)) for index in indexes)).alias(name)
+            for name in ("total", "n_values")
+        ]
+        groups = self._read("totals").groupBy(*_GROUP_KEY)
+        with self._store.new_batch(Kind.SNAPSHOT) as batch:
+            batch.write("totals", groups.agg(F.sum("n_added").alias("n_added"), *sums))
+            for table in ("layouts", "added_ids"):
+                batch.write(table, self._read(table))
 
     def averages(self) -> DataFrame:
         """Per sheet, grown group and measure: the rows gained, and the mean of old and new rows."""

@@ -26,11 +26,12 @@ def regroup_arrivals(inbox: str, store: ResultStore, lookups: Lookups) -> int:
     with working_area(spark):
         # A file that gives no lines never shows in the stream, but must still get a verdict.
         unrecorded = files.join(store.ledger(), "sheet_id", "left_anti")
-        names = stage(landed.select("sheet_id").union(unrecorded.select("sheet_id")).distinct())
-        n_sheets = names.count()
+        mentions = landed.select("sheet_id").union(unrecorded.select("sheet_id"))
+        sheet_ids = stage(mentions.distinct())
+        n_sheets = sheet_ids.count()
         if n_sheets:
             rows = sheet_files.readable_rows(landed, unrecorded, inbox, settings)
-            regrouped = regroup(SheetSet(names, rows), lookups)
+            regrouped = regroup(SheetSet(sheet_ids, rows), lookups)
             store.save(
                 regrouped.outcomes,
                 Kind.ARRIVALS,

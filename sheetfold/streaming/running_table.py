@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from sheetfold.sources.batch_store import BatchStore, Kind
 
+# A stream's store is compacted when it has this many batches.
+MAX_BATCHES = 32
+
 
 def latest(column: str) -> Column:
     """Combine the updates of a key by keeping the last, where ``F.sum`` would add them up."""
@@ -29,7 +32,7 @@ class RunningTable(BatchStore):
         schema: str,
         keys: Sequence[str],
         combine: Callable[[str], Column],
-        max_batches: int = 32,
+        max_batches: int = MAX_BATCHES,
     ) -> None:
         super().__init__(spark, location)
         self._schema = StructType.fromDDL(schema)

@@ -9,6 +9,7 @@ from sheetfold.functions.cells import has_bad_cell
 from sheetfold.functions.ids import is_header
 from sheetfold.operators.dictionary import with_names
 from sheetfold.operators.merge import new_rows
+from sheetfold.operators.sheets import prune_for
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.batch_store import Kind
 from sheetfold.sources.sheet_store import SheetStore
@@ -23,8 +24,9 @@ def merge_arrivals(staged: DataFrame, store: SheetStore) -> None:
     """
     arrived = land(staged.where(F.col("id").isNotNull()), store)
     if not arrived.isEmpty():
+        target = prune_for(store.rows(), arrived)
         with store.new_batch(Kind.ARRIVALS) as batch:
-            store.append(batch, new_rows(store.rows(), arrived, "pk", store.settings), "pk")
+            store.append(batch, new_rows(target, arrived, "pk", store.settings), "pk")
 
 
 class QualityMonitor:

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from unittest.mock import patch
@@ -94,6 +95,24 @@ def assert_matches_sql(frame, folder, statement):
     assert bag(*tuples(actual)) == bag(*tuples(expected))
 
 
+@contextmanager
+def started_together(request, check):
+    """Start ``check`` for the parameters of every selected test that uses the calling fixture.
+
+    Small queries mostly wait for Spark to plan and schedule them, so they overlap well.
+    """
+    items = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["folder"]) for item in items]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {
+            (name, folder): pool.submit(check, name, request.getfixturevalue(folder))
+            for name, folder in cases
+        }
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def files_below(folder):
     """Every file's path and modification time, to show that nothing was touched."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -28,7 +28,7 @@ def test_sheet_files_keep_every_name_and_text(spark, tmp_path):
     assert {file.name for file in folder.iterdir()} == set(sheets)
 
     found = read_sheet_files(spark, str(folder))
-    assert rows(found.names) == bag(*((name,) for name in sheets))
+    assert rows(found.sheet_ids) == bag(*((name,) for name in sheets))
     assert rows(found.rows()) == bag(*flatten(sheets))
 
 
@@ -58,12 +58,12 @@ def test_only_whole_files_with_a_sheet_ending_give_rows(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
 
     found = read_sheet_files(spark, str(tmp_path))
-    assert rows(found.names) == bag(*((name,) for name in list(contents)[:5]))
+    assert rows(found.sheet_ids) == bag(*((name,) for name in list(contents)[:5]))
     assert rows(found.rows()) == bag(("good.mdb", "x"), ("good.mdb", "x"), ("_good.mdb", "x"))
 
 
 def test_an_empty_folder_has_no_sheets_and_a_missing_one_is_an_error(spark, tmp_path):
-    assert read_sheet_files(spark, str(tmp_path)).names.count() == 0
+    assert read_sheet_files(spark, str(tmp_path)).sheet_ids.count() == 0
     with pytest.raises(InputError):
         read_sheet_files(spark, str(tmp_path / "absent"))
 

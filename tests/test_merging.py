@@ -67,8 +67,8 @@ def test_sheets_are_regrouped_once_for_each_time_that_they_grow(spark, tmp_path,
     results = ResultStore(spark, str(tmp_path / "results"))
     shared = lookups(spark, [("old", "k"), ("n", "k")])
     merge_staged(store, table(spark, "staged_rows", [(1, "a", "n", "3"), (2, "stray", "n", "3")]))
-    assert regroup_grown(store, results, sheets.names, shared) == 1
-    assert regroup_grown(store, results, sheets.names, shared) == 0
+    assert regroup_grown(store, results, sheets.sheet_ids, shared) == 1
+    assert regroup_grown(store, results, sheets.sheet_ids, shared) == 0
     assert ("k", "2") in rows(results.result_of("a"))
 
 

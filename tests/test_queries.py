@@ -7,7 +7,7 @@ import pytest
 
 from sheetfold.queries import dictionary, merging, regrouping, reports, steps
 from sheetfold.queries.definitions import definition
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, started_together
 
 QUERIES = {
     name: function
@@ -22,16 +22,24 @@ DEFINED = sorted(
 )
 
 
-@pytest.mark.parametrize("folder_fixture", ["sample_folder", "awkward_folder"])
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, definition(name))
+
+    with started_together(request, compare) as started:
+        yield started
+
+
+@pytest.mark.parametrize("folder", ["sample_folder", "awkward_folder", "empty_folder"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, folder_fixture):
-    folder = request.getfixturevalue(folder_fixture)
-    assert_matches_sql(QUERIES[name](spark, folder), folder, definition(name))
+def test_query_matches_its_definition(comparisons, name, folder):
+    comparisons[name, folder].result()
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_succeeds_on_empty_tables(spark, empty_folder, name):
-    has_total_row = name in ("lookup_preflight", "approx_distinct_counts", "category_usage")
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))
+def test_estimates_succeed_on_empty_tables(spark, empty_folder, name):
+    has_total_row = name == "approx_distinct_counts"
     assert len(QUERIES[name](spark, empty_folder).collect()) == int(has_total_row)
 
 

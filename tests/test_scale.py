@@ -10,9 +10,11 @@ from sheetfold import regroup
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.merge import new_rows
 from sheetfold.operators.ordering import with_position
+from sheetfold.operators.sheets import prune_for
 from sheetfold.queries import regrouping, steps
 from sheetfold.queries.definitions import definition
 from sheetfold.queries.inputs import Inputs
+from sheetfold.sources.scratch import stage
 from tests.support import assert_matches_sql, session_options
 
 # Makes small tables behave like huge ones: nothing is broadcast, and kilobytes count as skew.
@@ -63,9 +65,10 @@ def test_positions_run_on_across_many_ranges(spark):
 
 def test_the_main_job_needs_no_broadcast_python_or_product(spark, sample_folder):
     inputs = Inputs(spark, sample_folder)
+    lookups = inputs.lookups
 
     def job():
-        results = regroup(inputs.inbox, inputs.lookups).results
+        results = regroup(inputs.inbox, lookups).results
         assert_matches_sql(results, sample_folder, definition("regroup_inbox"))
 
     with session_options(spark, AS_IF_HUGE):
@@ -82,6 +85,16 @@ def test_one_sheet_is_picked_out_by_the_scan(spark, sample_folder):
     assert scans and all("EqualTo(sheet_id," in scan for scan in scans)
 
 
+@pytest.mark.parametrize(("n_wanted", "pushed"), [(3, "In("), (300, "LessThanOrEqual(")])
+def test_pruning_reaches_the_scan_and_keeps_every_wanted_sheet(spark, n_wanted, pushed):
+    table = stage(spark.range(1000).select(F.col("id").cast("string").alias("sheet_id")))
+    wanted = spark.range(n_wanted).select((F.col("id") * 3).cast("string").alias("sheet_id"))
+    pruned = prune_for(table, wanted)
+    with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert f"{pushed}sheet_id," in plan_of(pruned)
+    assert pruned.join(wanted, "sheet_id").count() == n_wanted
+
+
 def test_the_key_check_reads_only_the_keys(spark, sample_folder):
     plan = plan_of(steps.sheet_key_check(spark, sample_folder))
     assert "ReadSchema: struct<sheet_id:string,id:string>" in plan

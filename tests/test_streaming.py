@@ -115,7 +115,10 @@ def test_averages_take_in_old_rows_and_each_new_row_once(spark, location, delive
         [(1, "s", "b", "2", None, "2"), (2, "s", "A", "9", "9", "9"), (3, "other", "b", "9")],
         [(4, "s", "B", "9", "9", "9"), (5, "s", "c", "6", "junk", "3"), (6, "s", "unmapped", "9")],
     )
-    assert rows(running.averages()) == bag(("s", "k", "BET", 2, 3, 5.0), ("s", "k", "FOLD", 2, 0))
+    expected = bag(("s", "k", "BET", 2, 3, 5.0), ("s", "k", "FOLD", 2, 0))
+    assert rows(running.averages()) == expected
+    running.compact()
+    assert rows(running.averages()) == expected
 
 
 def test_a_late_row_counts_in_its_own_utc_hour(spark, location, deliver):
