@@ -83,6 +83,7 @@ def delivery_changes(
     the sets are compared by grouping, so an id with very many rows is never gathered.
     """
     later = resent.where(F.col("delivery") > FIRST_DELIVERY)
+    # The window sees one row per delivery, not the rows of the sheet.
     in_order = Window.partitionBy("sheet_id").orderBy("delivery")
     steps = stage(
         later.select("sheet_id", "delivery")

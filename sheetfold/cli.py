@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sheetfold.errors import InputError, StoreError
 from sheetfold.operators.pivot import COPIED
 from sheetfold.operators.sheets import SheetSet
+from sheetfold.operators.validation import ACCEPTED
 from sheetfold.plans import dictionary, inbox, merging
 from sheetfold.plans.regroup import Lookups
 from sheetfold.session import build_session
@@ -32,7 +33,7 @@ from sheetfold.streaming.inbox import regroup_arrivals
 
 log = logging.getLogger(__name__)
 
-EXIT_REJECTED, EXIT_UNUSABLE = 1, 2
+EXIT_UNUSABLE, EXIT_REJECTED = 2, 3
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -52,7 +53,8 @@ _ARGUMENTS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         return args.command(build_session(), args) or 0
     except (InputError, StoreError) as error:
@@ -78,7 +80,9 @@ def regroup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate and regroup the sheets of an inbox."""
     locations = (args.inbox, args.dictionary, args.categories, args.results)
     options = {"resume": args.resume, "max_sheets": args.max_sheets}
-    inbox.run_inbox(spark, *locations, args.settings, **options)
+    store = inbox.run_inbox(spark, *locations, args.settings, **options)
+    for reason, n_sheets in store.latest_outcomes().groupBy("reason").count().collect():
+        log.info("%s: %d sheets in the store", reason or ACCEPTED, n_sheets)
 
 
 def regroup_sheet(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -109,25 +113,25 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the latest outcome of every sheet, in name order."""
-    inbox.write_run_report(_result_store(spark, args).latest_outcomes(), args.output)
+    inbox.write_run_report(_filled_result_store(spark, args).latest_outcomes(), args.output)
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a store of results as one batch, and print the folders that it no longer needs."""
-    store = _result_store(spark, args)
+    store = _filled_result_store(spark, args)
     store.compact()
     print(*store.obsolete_folders(), sep="\n")
 
 
 def export_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export the header and packed rows of all results as CSV, and print where."""
-    rows = _result_store(spark, args).results().where(F.col("row_kind") != COPIED)
+    rows = _filled_result_store(spark, args).results().where(F.col("row_kind") != COPIED)
     print(CsvExport(spark, args.output, args.settings).replace(rows))
 
 
 def export_files(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export each result as a sheet file with the name of its sheet."""
-    rows = _result_store(spark, args).results()
+    rows = _filled_result_store(spark, args).results()
     sheets = SheetSet(rows.select("sheet_id").distinct(), rows)
     write_sheet_files(sheets, args.output, args.settings)
 
@@ -195,5 +199,12 @@ def _result_store(spark: SparkSession, args: argparse.Namespace) -> ResultStore:
     return ResultStore(spark, args.results, args.settings)
 
 
+def _filled_result_store(spark: SparkSession, args: argparse.Namespace) -> ResultStore:
+    store = _result_store(spark, args)
+    if not store.history():
+        raise InputError(f"nothing is stored at {args.results}")
+    return store
+
+
 def _sheet_store(spark: SparkSession, args: argparse.Namespace) -> SheetStore:
     return SheetStore(spark, args.sheets, args.settings)

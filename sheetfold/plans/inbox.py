@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfold.errors import StoreError
 from sheetfold.operators.ordering import with_position
 from sheetfold.operators.sheets import SheetSet, prune_for, row_counts
 from sheetfold.operators.validation import accepted_rows, rejected_rows
@@ -124,6 +125,8 @@ def route_sheets(store: ResultStore, sheets: SheetSet, lookups: Lookups) -> None
 
 def write_run_report(outcomes: DataFrame, location: str) -> DataFrame:
     """Write one run's outcomes as a new table, numbered and sorted by sheet name, and return it."""
+    if filesystem.exists(outcomes.sparkSession, location):
+        raise StoreError(f"{location} exists already")
     report = with_position(outcomes, "run_order", "sheet_id").select(
         "sheet_id", "run_order", "status", "reason", "n_input", "n_result", "result_key_unique"
     )

@@ -24,7 +24,10 @@ def read_category_file(spark: SparkSession, location: str) -> tuple[str, ...]:
     content = filesystem.read_bytes(spark, location, MAX_FILE_BYTES + 1)
     if len(content) > MAX_FILE_BYTES:
         raise CategoryListError(f"{location} is larger than {MAX_FILE_BYTES} bytes")
-    lines = _LINE_END.split(content.decode("utf-8-sig"))
+    try:
+        lines = _LINE_END.split(content.decode("utf-8-sig"))
+    except UnicodeDecodeError as error:
+        raise CategoryListError(f"{location} is not UTF-8 text") from error
     return _bounded(lines if lines[-1] else lines[:-1])
 
 

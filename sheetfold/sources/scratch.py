@@ -20,7 +20,7 @@ from sheetfold.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
 
 
@@ -65,9 +65,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    application = (spark.sparkContext.applicationId, shared)
     if application not in _application_folders:
-        folder = _unique_child(shared_folder(spark), "sheetfold")
+        folder = _unique_child(shared, "sheetfold")
         hadoop, path = filesystem.resolve(spark, folder)
         hadoop.mkdirs(path)
         hadoop.deleteOnExit(path)

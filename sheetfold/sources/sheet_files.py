@@ -28,6 +28,7 @@ _AWKWARD_NAME = r"\A[._]|:"
 # Names that would lead out of the folder, or are no file name at all.
 _UNSAFE_NAME = r"/|\x00|\A\.{0,2}\z"
 _BYTE_ORDER_MARK_BYTES = 3
+_PART_BYTES = 32 << 20
 _DAMAGED = "_damaged_line"
 
 
@@ -143,12 +144,20 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _spread(ranges: DataFrame, *keys: str) -> DataFrame:
+    """Spread byte ranges over all cores. They are tiny, so Spark would give them to one task."""
+    return ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
 def _fetch_lines(files: DataFrame, folder: str) -> DataFrame:
-    lines = files.mapInArrow(
+    starts = F.sequence(F.lit(0), F.col("file_bytes"), F.lit(_PART_BYTES))
+    parts = files.withColumn("start", F.explode(starts))
+    parts = _spread(parts, "sheet_id", "start").withColumn("end", F.col("start") + _PART_BYTES)
+    lines = parts.mapInArrow(
         partial(task_files.read_lines, filesystem.qualified(files.sparkSession, folder)),
         "sheet_id string, file_bytes long, line binary",
     )
-    return lines.hint("rebalance").withColumn("line", F.col("line").cast("string"))
+    return lines.withColumn("line", F.col("line").cast("string"))
 
 
 def _write_lines(lines: DataFrame, spool: str, target: str) -> None:
@@ -157,7 +166,5 @@ def _write_lines(lines: DataFrame, spool: str, target: str) -> None:
         partial(task_files.spool_lines, spool),
         "sheet_id string, spool string, start long, length long",
     )
-    # The extents are tiny next to the bytes they stand for, so they must not be coalesced by size.
-    n_tasks = lines.sparkSession.sparkContext.defaultParallelism
-    by_sheet = extents.repartition(n_tasks, "sheet_id").sortWithinPartitions("sheet_id")
+    by_sheet = _spread(extents, "sheet_id").sortWithinPartitions("sheet_id")
     by_sheet.mapInArrow(partial(task_files.join_extents, spool, target), "sheet_id string").count()

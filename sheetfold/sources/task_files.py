@@ -71,11 +71,22 @@ def join_extents(spool_folder: str, target_folder: str, batches: Batches) -> Bat
 
 
 def read_lines(folder: str, batches: Batches) -> Batches:
-    """Yield every ``line`` of the listed files. A file that fails gives the lines read so far."""
+    """Yield every ``line`` that begins between the offsets ``start`` and ``end`` of a sheet's file.
+
+    A file that fails gives the lines read so far.
+    """
     source, root = open_folder(folder)
-    for file in (file for batch in batches for file in batch.to_pylist()):
-        path = f"{root}/{file['sheet_id']}"
-        with suppress(OSError), source.open_input_stream(path, compression=None) as stream:
-            for lines in batched(io.BufferedReader(stream), _LINES_PER_BATCH):
-                bare = (line.removeprefix(BOM_UTF8).removesuffix(b"\n") for line in lines)
-                yield pa.RecordBatch.from_pylist([{**file, "line": line} for line in bare])
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        start, end = part.pop("start"), part.pop("end")
+        with suppress(OSError), source.open_input_file(f"{root}/{part['sheet_id']}") as file:
+            for lines in batched(_lines(io.BufferedReader(file), start, end), _LINES_PER_BATCH):
+                yield pa.RecordBatch.from_pylist([{**part, "line": line} for line in lines])
+
+
+def _lines(file: io.BufferedReader, start: int, end: int) -> Iterator[bytes]:
+    if start:
+        # The rest of a line that began earlier belongs to the part before.
+        file.seek(start - 1)
+        file.readline()
+    while file.tell() < end and (line := file.readline()):
+        yield line.removeprefix(BOM_UTF8).removesuffix(b"\n")

@@ -41,6 +41,13 @@ def test_a_large_sheet_is_read_by_several_tasks(spark, tmp_path):
     assert rows(found.rows()) == bag(*flatten(sheets))
 
 
+@pytest.mark.parametrize("part_bytes", [5, len(ONE_ROW), 100])
+def test_a_hidden_file_is_read_in_parts_that_meet_exactly(spark, tmp_path, monkeypatch, part_bytes):
+    (tmp_path / "_a.mdb").write_text(ONE_ROW * 30)
+    monkeypatch.setattr("sheetfold.sources.sheet_files._PART_BYTES", part_bytes)
+    assert rows(read_sheet_files(spark, str(tmp_path)).rows()) == bag(*[("_a.mdb", "x")] * 30)
+
+
 def test_only_whole_files_with_a_sheet_ending_give_rows(spark, tmp_path):
     contents = {
         "good.mdb": f"\ufeff{ONE_ROW}\r\n\n{ONE_ROW.strip()}".encode(),

@@ -47,8 +47,10 @@ def test_a_written_list_reads_back(spark, tmp_path):
     assert read_category_file(spark, str(tmp_path / "list")) == categories
 
 
-@pytest.mark.parametrize("name", ["", "long"])
-def test_a_folder_or_an_endless_list_is_refused(spark, tmp_path, name):
-    (tmp_path / "long").write_text("A\n" * (MAX_CATEGORIES + 1 if name else 1))
+@pytest.mark.parametrize("name", ["folder", "long", "latin"])
+def test_what_is_no_short_text_file_is_refused(spark, tmp_path, name):
+    (tmp_path / "folder").mkdir()
+    (tmp_path / "long").write_text("A\n" * (MAX_CATEGORIES + 1))
+    (tmp_path / "latin").write_text("carré\n", encoding="latin-1")
     with pytest.raises(CategoryListError):
         read_category_file(spark, str(tmp_path / name))
