@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from sheetfold.functions.ids import fold
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.sheets import data_rows
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 # With 18 bands of 5 minimum hashes, sheets of similarity 0.8 share a band 99.9% of the time.
 _N_BANDS, _BAND_WIDTH = 18, 5

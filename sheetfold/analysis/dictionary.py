@@ -15,8 +15,8 @@ from sheetfold.operators.groups import group_by_name, with_slots
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.ordering import with_position
 from sheetfold.operators.sheets import data_rows
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 
 def name_slots(

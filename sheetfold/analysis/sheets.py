@@ -10,8 +10,8 @@ from sheetfold.functions.ids import fold, is_header
 from sheetfold.operators.headers import as_cells, layouts
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.sheets import FIRST_DELIVERY, SheetSet, data_rows, row_counts
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 
 def inventory(sheets: SheetSet, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -13,8 +13,8 @@ from sheetfold.operators.groups import named_values, with_slots
 from sheetfold.operators.headers import labelled_sheets
 from sheetfold.operators.measures import row_per_measure
 from sheetfold.operators.sheets import data_rows
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 # 2**14 registers give a standard error of 0.8%; small sets are counted all but exactly.
 _HLL_BITS = 14

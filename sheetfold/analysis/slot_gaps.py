@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from sheetfold.analysis.percentages import MAX_PERCENTAGE, percentage_totals
 from sheetfold.operators.joins import join_lookup
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 # Every mean is pulled towards its fallback as if that had been observed so many times.
 _FALLBACK_WEIGHT = 1.0

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.analysis.percentages import percentage_totals
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 
 def cluster_stems(

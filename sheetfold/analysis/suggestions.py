@@ -25,8 +25,8 @@ from sheetfold.operators.measures import (
     with_values,
 )
 from sheetfold.operators.sheets import data_rows
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 # A slot's mean is pulled towards 0, the mean of all ids, as if so many more ids lay there.
 _SHRINKAGE = 3.0

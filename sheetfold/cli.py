@@ -18,6 +18,7 @@ from sheetfold.operators.sheets import SheetSet
 from sheetfold.operators.validation import ACCEPTED
 from sheetfold.plans import dictionary, inbox, merging
 from sheetfold.plans.regroup import Lookups
+from sheetfold.scratch import working_area
 from sheetfold.session import build_session
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources import schemas
@@ -25,7 +26,6 @@ from sheetfold.sources.batch_store import BatchStore
 from sheetfold.sources.csv_export import CsvExport
 from sheetfold.sources.csv_lines import read_csv_lines
 from sheetfold.sources.result_store import ResultStore
-from sheetfold.sources.scratch import working_area
 from sheetfold.sources.sheet_files import write_sheet_files
 from sheetfold.sources.sheet_store import SheetStore
 from sheetfold.sources.tables import read_dictionary, read_table
@@ -169,7 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     add(preflight, "dictionary", "categories")
     add(repair, "dictionary", "output")
     run = add(regroup, *job)
-    run.add_argument("--resume", action="store_true", help="skip sheets that have an outcome")
+    run.add_argument("--resume", action="store_true", help="skip the sheets that are finished")
     run.add_argument("--max-sheets", type=int, help="take only so many sheets, in name order")
     add(regroup_sheet, *job, "sheet")
     add(route, *job)

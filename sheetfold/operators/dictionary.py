@@ -9,8 +9,8 @@ from sheetfold.functions.ids import id_key
 from sheetfold.functions.names import cut_name
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.sheets import data_rows
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 
 def has_key(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> bool:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.operators.joins import join_lookup
-from sheetfold.sources.scratch import stage
+from sheetfold.scratch import stage
 
 
 def follow_links(links: DataFrame) -> DataFrame:

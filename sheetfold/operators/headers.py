@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.cells import is_family, measure_of
 from sheetfold.operators.sheets import header_rows
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 
 def layouts(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from sheetfold.functions.ids import id_key
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.sheets import row_counts
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 ROW_KEY = ["id_key", "sheet_id"]
 

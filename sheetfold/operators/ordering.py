@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.sources.scratch import stage
+from sheetfold.scratch import stage
 
 
 def with_position(frame: DataFrame, name: str, *order: Column | str) -> DataFrame:

@@ -14,8 +14,8 @@ from sheetfold.operators.sheets import (
 )
 from sheetfold.operators.validation import ACCEPTED
 from sheetfold.plans.regroup import Lookups, regroup
+from sheetfold.scratch import stage, working_area
 from sheetfold.sources.result_store import ResultStore
-from sheetfold.sources.scratch import stage, working_area
 
 _DELIVERY_KEY = ["sheet_id", "delivery"]
 

@@ -20,11 +20,11 @@ from sheetfold.operators.dictionary import (
 from sheetfold.operators.sheets import SheetSet
 from sheetfold.plans.inbox import regroup_into
 from sheetfold.plans.regroup import Lookups
+from sheetfold.scratch import stage, working_area
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.batch_store import Batch, BatchStore, Kind
 from sheetfold.sources.categories import read_category_file
 from sheetfold.sources.result_store import ResultStore
-from sheetfold.sources.scratch import stage, working_area
 from sheetfold.sources.tables import read_dictionary
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def repair_into(
     """Store the dictionary with one name per id, and return what was stored."""
     if not has_key(dictionary, settings):
         log.warning("id is no key of the dictionary: null ids are dropped and repeats merged")
-    with store.new_batch(Kind.SNAPSHOT) as batch:
+    with working_area(store.spark), store.new_batch(Kind.SNAPSHOT) as batch:
         return _write_repaired(batch, dictionary, settings)
 
 

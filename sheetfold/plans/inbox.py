@@ -8,16 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfold import filesystem
 from sheetfold.errors import StoreError
 from sheetfold.operators.ordering import with_position
 from sheetfold.operators.sheets import SheetSet, prune_for, row_counts
 from sheetfold.operators.validation import accepted_rows, rejected_rows
 from sheetfold.plans.regroup import Lookups, judge, regroup
+from sheetfold.scratch import stage, working_area
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources import filesystem
 from sheetfold.sources.categories import read_category_file
 from sheetfold.sources.result_store import ResultStore
-from sheetfold.sources.scratch import stage, working_area
 from sheetfold.sources.sheet_files import read_sheet_files
 from sheetfold.sources.tables import Tables, read_dictionary, read_table
 
@@ -77,14 +77,12 @@ def regroup_into(
     With nothing to do it succeeds and leaves the store as it is.
 
     Args:
-        resume: Leave out the sheets that the store has an outcome for.
+        resume: Leave out the sheets that the store has rejected or has a result for.
         max_sheets: Take only so many, in name order. Together with ``resume`` this works off a
             huge inbox in portions, so that a stop loses one portion at most.
     """
     with working_area(store.spark):
-        sheet_ids = sheets.sheet_ids
-        if resume:
-            sheet_ids = sheet_ids.join(store.ledger(), "sheet_id", "left_anti")
+        sheet_ids = store.unfinished(sheets.sheet_ids) if resume else sheets.sheet_ids
         if max_sheets is not None:
             queue = with_position(sheet_ids, "turn", "sheet_id")
             sheet_ids = queue.where(F.col("turn") <= max_sheets)

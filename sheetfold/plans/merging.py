@@ -22,8 +22,8 @@ from sheetfold.operators.sheets import (
 )
 from sheetfold.plans.inbox import regroup_into
 from sheetfold.plans.regroup import Lookups, judge
+from sheetfold.scratch import stage, working_area
 from sheetfold.sources.result_store import ResultStore
-from sheetfold.sources.scratch import stage, working_area
 from sheetfold.sources.sheet_store import SheetStore
 
 _BEFORE, _AFTER = 0, 1

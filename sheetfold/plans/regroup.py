@@ -32,8 +32,8 @@ from sheetfold.operators.measures import (
 )
 from sheetfold.operators.sheets import SheetSet
 from sheetfold.operators.validation import ACCEPTED, accepted_rows, inspect_sheets, with_verdict
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.scratch import stage
 
 # The faults that only show while a sheet is regrouped.
 _FLAGS = ("has_bad_cell", "has_overflow", "has_collision")

@@ -8,9 +8,9 @@ from sheetfold.analysis import dictionary as reports
 from sheetfold.analysis import stem_classes, suggestions
 from sheetfold.plans import dictionary as jobs
 from sheetfold.queries.inputs import Inputs
+from sheetfold.scratch import new_location
 from sheetfold.sources.batch_store import BatchStore
 from sheetfold.sources.categories import read_category_file
-from sheetfold.sources.scratch import new_location
 
 
 def lookup_preflight(spark: SparkSession, folder: str) -> DataFrame:

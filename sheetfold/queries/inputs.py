@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from sheetfold.operators.dictionary import name_lookup
 from sheetfold.plans.regroup import Lookups
+from sheetfold.scratch import new_location
 from sheetfold.sources.categories import write_category_file
 from sheetfold.sources.result_store import ResultStore
-from sheetfold.sources.scratch import new_location
 from sheetfold.sources.sheet_store import SheetStore
 from sheetfold.sources.tables import Tables
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetfold.operators import csv_load, merge
 from sheetfold.plans import merging
 from sheetfold.queries.inputs import Inputs
-from sheetfold.sources.scratch import stage
+from sheetfold.scratch import stage
 
 
 def merge_staged_rows(spark: SparkSession, folder: str) -> DataFrame:

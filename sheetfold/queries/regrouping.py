@@ -11,11 +11,11 @@ from sheetfold.operators.sheets import largest_sheet
 from sheetfold.plans import deliveries, dictionary, inbox
 from sheetfold.plans.regroup import judge, regroup
 from sheetfold.queries.inputs import Inputs
+from sheetfold.scratch import new_location
 from sheetfold.settings import Family, Settings
 from sheetfold.sources.batch_store import BatchStore
 from sheetfold.sources.csv_export import CsvExport
 from sheetfold.sources.result_store import ResultStore
-from sheetfold.sources.scratch import new_location
 
 # A coarser view of the same sheets, without the limits of the classic result format.
 AGGRESSION_SETTINGS = Settings(

@@ -16,7 +16,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetfold.sources import filesystem
+from sheetfold import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

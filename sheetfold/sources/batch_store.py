@@ -23,8 +23,8 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from sheetfold import filesystem
 from sheetfold.errors import MissingTableError, StoreError
-from sheetfold.sources import filesystem
 
 
 class Kind(StrEnum):

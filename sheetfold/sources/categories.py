@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetfold import filesystem
 from sheetfold.errors import CategoryListError
-from sheetfold.sources import filesystem
 
 # The list is configuration and becomes a constant of the plan. Anything larger is refused.
 MAX_CATEGORIES = 10_000

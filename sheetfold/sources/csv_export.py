@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetfold import filesystem
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources import filesystem
 from sheetfold.sources.batch_store import BatchStore, Kind
 from sheetfold.sources.schemas import text_columns
 

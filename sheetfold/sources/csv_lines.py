@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfold import filesystem
 from sheetfold.errors import InputError
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.ordering import with_position
-from sheetfold.sources import filesystem
 
 
 def read_csv_lines(spark: SparkSession, location: str, sheet_id: str) -> DataFrame:

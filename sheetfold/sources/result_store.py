@@ -65,6 +65,12 @@ class ResultStore(BatchStore):
         """Every recorded outcome, with the number of the batch that it was ``saved_in``."""
         return self._all("ledger")
 
+    def unfinished(self, sheets: DataFrame) -> DataFrame:
+        """Those of the sheets that have no result and do not stand rejected."""
+        with_result = self.ledger().where(F.col("n_result").isNotNull())
+        rejected = self.latest_outcomes().where(F.col("reason").isNotNull())
+        return sheets.join(with_result.unionByName(rejected), "sheet_id", "left_anti")
+
     def latest_outcomes(self) -> DataFrame:
         """The ledger entry that was recorded last for each sheet."""
         ledger = self.ledger()

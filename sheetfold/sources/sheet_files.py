@@ -16,12 +16,13 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from sheetfold import filesystem
 from sheetfold.errors import InputError, StoreError
 from sheetfold.operators.sheets import SheetSet, rows_of
+from sheetfold.scratch import stage, working_area
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources import filesystem, task_files
+from sheetfold.sources import task_files
 from sheetfold.sources.schemas import text_columns
-from sheetfold.sources.scratch import stage, working_area
 
 # Spark's file source skips names that start with "." or "_", and fails on names with a ":".
 _AWKWARD_NAME = r"\A[._]|:"

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sheetfold import filesystem
 from sheetfold.errors import MissingDictionaryError, MissingTableError
 from sheetfold.operators.sheets import SheetSet
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources import filesystem, schemas
+from sheetfold.sources import schemas
 from sheetfold.sources.categories import categories_from_lines
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from sheetfold import filesystem
 from sheetfold.errors import StoreError
-from sheetfold.sources import filesystem
 from sheetfold.sources.batch_store import BatchStore, Kind
 
 

@@ -13,9 +13,9 @@ from sheetfold.operators.headers import layouts
 from sheetfold.operators.measures import measure_totals, row_per_measure, with_layout, with_values
 from sheetfold.operators.merge import new_rows
 from sheetfold.operators.sheets import prune_for
+from sheetfold.scratch import stage, working_area
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.batch_store import BatchStore, Kind
-from sheetfold.sources.scratch import stage, working_area
 from sheetfold.streaming.arrivals import land
 from sheetfold.streaming.running_table import MAX_BATCHES
 

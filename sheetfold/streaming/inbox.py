@@ -5,10 +5,10 @@ from __future__ import annotations
 from sheetfold.operators.sheets import SheetSet
 from sheetfold.operators.validation import rejected_rows
 from sheetfold.plans.regroup import Lookups, regroup
+from sheetfold.scratch import stage, working_area
 from sheetfold.sources import sheet_files
 from sheetfold.sources.batch_store import Kind
 from sheetfold.sources.result_store import ResultStore
-from sheetfold.sources.scratch import stage, working_area
 from sheetfold.streaming.arrivals import file_stream_reader, land
 
 
@@ -25,7 +25,7 @@ def regroup_arrivals(inbox: str, store: ResultStore, lookups: Lookups) -> int:
 
     with working_area(spark):
         # A file that gives no lines never shows in the stream, but must still get a verdict.
-        unrecorded = files.join(store.ledger(), "sheet_id", "left_anti")
+        unrecorded = store.unfinished(files)
         mentions = landed.select("sheet_id").union(unrecorded.select("sheet_id"))
         sheet_ids = stage(mentions.distinct())
         n_sheets = sheet_ids.count()

@@ -121,7 +121,7 @@ def files_below(folder):
 @contextmanager
 def stopped_before_commit():
     """Expect the block to be cut short just when it is about to commit a batch."""
-    stop = patch("sheetfold.sources.filesystem.create_file", side_effect=InterruptedError)
+    stop = patch("sheetfold.filesystem.create_file", side_effect=InterruptedError)
     with stop, pytest.raises(InterruptedError):
         yield
 

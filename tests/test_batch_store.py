@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql.types import StructType
 
 from sheetfold.errors import MissingTableError, StoreError
+from sheetfold.filesystem import literal
 from sheetfold.sources.batch_store import BatchStore, Kind
-from sheetfold.sources.filesystem import literal
 from tests.support import bag, files_below, rows, stopped_before_commit
 
 SCHEMA = StructType().add("id", "long")

@@ -1,4 +1,7 @@
-"""The column expressions, checked exhaustively where their inputs can be enumerated."""
+"""The column expressions, checked exhaustively where their inputs can be enumerated.
+
+The malformed numbers and lines are made up for the tests.
+"""
 
 import math
 import re

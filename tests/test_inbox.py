@@ -106,6 +106,8 @@ def test_each_sheet_is_routed_whole_and_leaves_quarantine_when_mended(spark, sto
     assert rows(store.quarantine()) == bag(
         ("b", "bad_value", "Flop_hand", "FOLD"), ("b", "bad_value", "i", "y"), ("c", "unreadable")
     )
+    all_sheets = sheet_set(spark, dict.fromkeys("abc", [])).sheet_ids
+    assert rows(store.unfinished(all_sheets)) == bag(("a",))
 
 
 def test_the_highest_accepted_delivery_wins_in_any_order(spark, tmp_path, store, shared):

@@ -54,6 +54,7 @@ def test_a_stopped_or_repeated_merge_adds_no_row_twice(spark, store, sheets):
 
 
 def test_a_load_explains_what_it_skips_and_adds_nothing_the_second_time(spark, store):
+    # Made-up lines, some of them deliberately broken.
     texts = ['"n","say ""hi""",,3', "N,2", "OLD", '"open', ",1"]
     lines = load_lines(spark, *(("a", text) for text in texts))
     assert rows(bulk_load(store, lines).select("line_id", "reason", "kept_line_id")) == bag(

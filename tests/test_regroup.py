@@ -1,4 +1,4 @@
-"""A worked example of the main transformation, and one change to it at a time."""
+"""A made-up worked example of the main transformation, and one change or fault at a time."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from sheetfold.operators.sheets import prune_for
 from sheetfold.queries import regrouping, steps
 from sheetfold.queries.definitions import definition
 from sheetfold.queries.inputs import Inputs
-from sheetfold.sources.scratch import stage
+from sheetfold.scratch import stage
 from tests.support import assert_matches_sql, session_options
 
 # Makes small tables behave like huge ones: nothing is broadcast, and kilobytes count as skew.

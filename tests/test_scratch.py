@@ -6,7 +6,7 @@ from urllib.parse import unquote, urlparse
 
 import pytest
 
-from sheetfold.sources.scratch import shared_folder, stage, working_area
+from sheetfold.scratch import shared_folder, stage, working_area
 
 
 def folder_of(frame):
