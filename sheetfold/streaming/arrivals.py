@@ -8,6 +8,8 @@ too late, and the joins and aggregations get adaptive execution, which stateful
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -49,5 +51,8 @@ def land(stream: DataFrame, store: BatchStore) -> DataFrame:
         .start(landing)
     )
     query.awaitTermination()
+
+    # Naming this turn's files, instead of filtering the table, lets joins see how small it is.
     landed = store.spark.read.schema(numbered.schema).parquet(landing)
-    return landed.where(F.col("turn") == turn).drop("turn")
+    files = [unquote(uri) for uri in landed.inputFiles() if uri.split("/")[-2] == f"turn={turn}"]
+    return store.spark.read.schema(stream.schema).parquet(*files)

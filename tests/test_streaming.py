@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sheetfold import ResultStore, Settings
+from sheetfold.errors import StoreError
 from sheetfold.sources import schemas
 from sheetfold.sources.batch_store import BatchStore
 from sheetfold.sources.sheet_store import SheetStore
@@ -42,7 +43,7 @@ def feed(tmp_path):
 
 @pytest.fixture
 def location(tmp_path):
-    return str(tmp_path / "store")
+    return str(tmp_path / "store 5%+é")
 
 
 @pytest.fixture
@@ -88,6 +89,12 @@ def test_a_replayed_batch_is_not_landed_twice(spark, feed, location):
     assert rows(land_all()) == bag(("a", "k"))
 
 
+def test_a_store_that_looks_like_a_pattern_is_refused(spark, feed, tmp_path):
+    stream = stream_table(spark, str(feed), schemas.DICTIONARY)
+    with pytest.raises(StoreError):
+        land(stream, BatchStore(spark, str(tmp_path / "[a]")))
+
+
 def test_the_dictionary_keeps_the_smallest_name_and_not_the_latest(spark, location, deliver):
     dictionary = LiveDictionary(spark, location)
     dictionary.start_from(table(spark, "id_dictionary", [("A", "m"), ("b", "m"), ("c", None)]))
