@@ -38,12 +38,17 @@ def repair(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Data
 
 
 def name_lookup(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The repaired dictionary as ``id_key`` and ``name``, ready to join.
+    """Repair the dictionary and give it :func:`as_lookup`."""
+    return as_lookup(repair(dictionary, settings), settings)
+
+
+def as_lookup(repaired: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """A repaired dictionary as ``id_key`` and ``name``, ready to join.
 
     An id without a name gets the empty one, so after a join a null name always means unmapped.
     """
     name = F.coalesce("name", F.lit("")).alias("name")
-    return repair(dictionary, settings).select(id_key(settings), name)
+    return repaired.select(id_key(settings), name)
 
 
 def with_names(

@@ -49,12 +49,11 @@ def prune_for(table: DataFrame, wanted: DataFrame) -> DataFrame:
 
     All rows of those sheets are kept, and maybe others. A join alone would read the whole table.
     """
-    sheet_ids = wanted.select("sheet_id")
-    few = sheet_ids.distinct().take(_MAX_NAMED_SHEETS + 1)
-    if len(few) <= _MAX_NAMED_SHEETS:
-        return table.where(F.col("sheet_id").isin([row.sheet_id for row in few]))
-    first, last = sheet_ids.agg(F.min("sheet_id"), F.max("sheet_id")).first()
-    return table.where(F.col("sheet_id").between(first, last))
+    sheet_ids = wanted.select("sheet_id").distinct()
+    count, first, last = sheet_ids.agg(F.count("*"), F.min("sheet_id"), F.max("sheet_id")).first()
+    if count > _MAX_NAMED_SHEETS:
+        return table.where(F.col("sheet_id").between(first, last))
+    return table.where(F.col("sheet_id").isin([row.sheet_id for row in sheet_ids.collect()]))
 
 
 def header_rows(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

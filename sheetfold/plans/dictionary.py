@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sheetfold.errors import StoreError
 from sheetfold.functions.ids import id_key
 from sheetfold.operators.dictionary import (
+    as_lookup,
     changed_entries,
     has_key,
     mapped_rows,
@@ -92,7 +93,7 @@ def extend_and_refresh(
     """
     with working_area(store.spark), store.new_batch(Kind.SNAPSHOT) as batch:
         entries = dictionary.select("id", "name").unionByName(additions.select("id", "name"))
-        names = name_lookup(_write_repaired(batch, entries, settings), settings)
+        names = as_lookup(_write_repaired(batch, entries, settings), settings)
         changed = stage(changed_entries(name_lookup(dictionary, settings), names))
         affected = sheets.only(mapped_rows(sheets.table, changed, settings))
         return regroup_into(results, affected, Lookups(names, categories, settings))

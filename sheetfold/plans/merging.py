@@ -50,7 +50,7 @@ def merge_staged(store: SheetStore, staged: DataFrame) -> MergeReport:
     The job works from its own deduplicated copy of staging, which it clears after the commit.
     The staging table itself is left alone.
     """
-    target = store.rows()
+    target = store.rows_for(staged)
     with working_area(store.spark), store.new_batch() as batch:
         triaged = stage(triage(target, staged, "pk", store.settings))
         store.append(batch, admitted(triaged), "pk")
@@ -72,7 +72,7 @@ def bulk_load(store: SheetStore, lines: DataFrame) -> DataFrame:
     """
     with working_area(store.spark), store.new_batch() as batch:
         records = stage(parse_records(lines, store.settings))
-        triaged = stage(triage(store.rows(), records, "line_id", store.settings))
+        triaged = stage(triage(store.rows_for(records), records, "line_id", store.settings))
         store.append(batch, admitted(triaged), "line_id")
         return batch.write("skipped_lines", skipped_lines(records, triaged, store.settings))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from sheetfold.operators.sheets import prune_for
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources import schemas
 from sheetfold.sources.batch_store import Batch, BatchStore, Kind
@@ -39,6 +40,10 @@ class SheetStore(BatchStore):
         """All rows of all sheets."""
         return self.read("rows", self._schema).drop("batch_no")
 
+    def rows_for(self, incoming: DataFrame) -> DataFrame:
+        """At least all rows of the sheets that ``incoming`` is bound for, skipping other files."""
+        return prune_for(self.rows(), incoming)
+
     def appended_rows(self, source_no: str = "source_no") -> DataFrame:
         """The rows added since the start, led by their ``source_no`` under the given name."""
         appended = self.rows().where(F.col("source_no").isNotNull())

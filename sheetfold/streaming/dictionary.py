@@ -34,7 +34,7 @@ class LiveDictionary:
         if arrived.isEmpty():
             return
         offers = _smallest_names(arrived).withColumnRenamed("name", "offer")
-        stored = self.entries().join(offers, "id", "left_semi")
+        stored = self._table.current(only=offers)
 
         offer, name, change = F.col("offer"), F.col("name"), F.col("change")
         improves = (offer < name) | (name.isNull() & offer.isNotNull())

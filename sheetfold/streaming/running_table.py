@@ -40,10 +40,12 @@ class RunningTable(BatchStore):
         self._combine = combine
         self._max_batches = max_batches
 
-    def current(self) -> DataFrame:
-        """The table as it stands, with one row per key."""
+    def current(self, only: DataFrame | None = None) -> DataFrame:
+        """The table as it stands, with one row per key; or just the keys that ``only`` has."""
         values = [name for name in self._schema.names if name not in self._keys]
         updates = self.read("rows", self._schema)
+        if only is not None:
+            updates = updates.join(only, list(self._keys), "left_semi")
         return updates.groupBy(*self._keys).agg(*(self._combine(v).alias(v) for v in values))
 
     def replace(self, rows: DataFrame) -> None:

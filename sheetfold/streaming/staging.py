@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.functions.cells import has_bad_cell
-from sheetfold.functions.ids import is_header
-from sheetfold.operators.dictionary import with_names
+from sheetfold.functions.ids import id_key, is_header
+from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.merge import new_rows
-from sheetfold.operators.sheets import prune_for
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.batch_store import Kind
 from sheetfold.sources.sheet_store import SheetStore
@@ -24,7 +23,7 @@ def merge_arrivals(staged: DataFrame, store: SheetStore) -> None:
     """
     arrived = land(staged.where(F.col("id").isNotNull()), store)
     if not arrived.isEmpty():
-        target = prune_for(store.rows(), arrived)
+        target = store.rows_for(arrived)
         with store.new_batch(Kind.ARRIVALS) as batch:
             store.append(batch, new_rows(target, arrived, "pk", store.settings), "pk")
 
@@ -50,24 +49,33 @@ class QualityMonitor:
 
     def advance(self, staged: DataFrame) -> None:
         """Count the rows that have arrived, each in the hour of its own ``staged_at``, if any."""
-        header, mapped = is_header(self._settings), F.col("name").isNotNull()
-        marks = {
-            "n_null_id": F.col("id").isNull(),
-            "n_headers": header,
-            "n_unmapped": ~header & ~mapped,
-            "n_bad": ~header & mapped & has_bad_cell(self._settings),
-        }
-        marked = with_names(staged, self._names, self._settings).select(
+        checked = staged.select(
             "sheet_id",
             F.window("staged_at", "1 hour").start.alias("hour_start"),
-            *(mark.alias(name) for name, mark in marks.items()),
+            id_key(self._settings),
+            is_header(self._settings).alias("is_header"),
+            has_bad_cell(self._settings).alias("has_bad_cell"),
         )
-        arrived = land(marked, self._table)
+        arrived = land(checked, self._table)
         if not arrived.isEmpty():
-            counts = (F.count_if(name).alias(name) for name in marks)
-            hours = arrived.groupBy("sheet_id", "hour_start")
-            self._table.apply(hours.agg(F.count("*").alias("n_rows"), *counts))
+            self._table.apply(self._hourly_counts(arrived))
 
     def counts(self) -> DataFrame:
         """The counts so far."""
         return self._table.current()
+
+    def _hourly_counts(self, arrived: DataFrame) -> DataFrame:
+        # Thinning the dictionary to the ids at hand spares a small batch from shuffling all of it.
+        entries = self._names.join(arrived.select("id_key").distinct(), "id_key", "left_semi")
+        is_data, mapped = ~F.col("is_header"), F.col("name").isNotNull()
+        return (
+            join_lookup(arrived, entries, ["id_key"], "left")
+            .groupBy("sheet_id", "hour_start")
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_if(F.col("id_key").isNull()).alias("n_null_id"),
+                F.count_if("is_header").alias("n_headers"),
+                F.count_if(is_data & ~mapped).alias("n_unmapped"),
+                F.count_if(is_data & mapped & F.col("has_bad_cell")).alias("n_bad"),
+            )
+        )
