@@ -12,7 +12,7 @@ from sheetfold.functions.names import NO_SLOT, category_array, cut_name, suffix_
 from sheetfold.operators.dictionary import unmapped_rows, with_names
 from sheetfold.operators.graphs import connected_components, follow_links
 from sheetfold.operators.groups import group_by_name, with_slots
-from sheetfold.operators.joins import join_lookup
+from sheetfold.operators.joins import join_lookup, join_salted
 from sheetfold.operators.ordering import with_position
 from sheetfold.operators.sheets import data_rows
 from sheetfold.scratch import stage
@@ -80,7 +80,7 @@ def conflict_clusters(dictionary: DataFrame, settings: Settings = DEFAULT_SETTIN
         .agg(F.min("high").alias("low"), F.max("high").alias("highest"))
         .where(F.col("low") < F.col("highest"))
     )
-    edges = join_lookup(entries, disputed, ["id_key"]).where(F.col("high") > F.col("low"))
+    edges = join_salted(entries, disputed, ["id_key"]).where(F.col("high") > F.col("low"))
 
     members = connected_components(edges.select("high", "low")).toDF("name", "cluster_name")
     sizes = members.groupBy("cluster_name").agg(F.count("*").alias("n_names"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.cells import has_minus, to_number
 from sheetfold.functions.ids import fold, is_header
 from sheetfold.operators.headers import as_cells, layouts
-from sheetfold.operators.joins import join_lookup
+from sheetfold.operators.joins import join_salted
 from sheetfold.operators.sheets import FIRST_DELIVERY, SheetSet, data_rows, row_counts
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
@@ -93,7 +93,7 @@ def delivery_changes(
     history = first.withColumn("previous", F.lit(FIRST_DELIVERY)).unionByName(
         later.withColumnRenamed("delivery", "previous")
     )
-    earlier = join_lookup(history, steps, ["sheet_id", "previous"])
+    earlier = join_salted(history, steps, ["sheet_id", "previous"])
 
     is_new = F.col("previous").isNull()
     key = ["sheet_id", "delivery", "id"]

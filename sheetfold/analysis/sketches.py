@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import fold
 from sheetfold.operators.dictionary import rekey, with_names
-from sheetfold.operators.groups import named_values, with_slots
+from sheetfold.operators.groups import with_slots
 from sheetfold.operators.headers import labelled_sheets
-from sheetfold.operators.measures import row_per_measure
+from sheetfold.operators.measures import explode_measures, with_layout, with_values
 from sheetfold.operators.sheets import data_rows
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
@@ -61,12 +61,13 @@ def measure_quantiles(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Estimate the quantiles of each measure's values per slot, over all labelled sheets."""
-    layouts = labelled_sheets(rows, settings)
-    valued = named_values(rows, layouts, with_slots(names, categories, settings), settings)
-    narrow = valued.select("sheet_id", "slot", F.array(*settings.measure_columns).alias("value"))
+    slotted = rekey(rows, with_slots(names, categories, settings), settings)
+    labelled = with_layout(slotted, labelled_sheets(rows, settings), "measures")
+    valued = with_values(labelled, settings)
+    narrow = valued.select("measures", "slot", F.array(*settings.measure_columns).alias("value"))
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
-        row_per_measure(narrow, layouts, "value")
+        explode_measures(narrow, "value")
         .where(F.col("value").isNotNull())
         .groupBy("measure", "slot")
         .agg(
@@ -87,8 +88,9 @@ def heavy_names(
     Rows are counted per id before they meet the dictionary. That leaves so little to join that the
     counts can be exact.
     """
-    per_id = rows.groupBy("id").count()
-    named = rekey(per_id, names, settings).groupBy(fold("name", settings).alias("name"))
-    per_name = stage(named.agg(F.sum("count").alias("est_rows")))
+    per_id = data_rows(rows, settings).groupBy("id").count()
+    mapped = with_names(per_id, names, settings, distinct=True).dropna(subset="name")
+    by_name = mapped.groupBy(fold("name", settings).alias("name"))
+    per_name = stage(by_name.agg(F.sum("count").alias("est_rows")))
     n_mapped = per_name.agg(F.sum("est_rows")).scalar()
     return per_name.where(F.col("est_rows") >= n_mapped * min_share)

@@ -19,8 +19,8 @@ from sheetfold.operators.headers import labelled_sheets
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.measures import (
     each_measure,
+    explode_measures,
     keep_values,
-    row_per_measure,
     with_layout,
     with_values,
 )
@@ -76,19 +76,21 @@ def suggest_categories(
 
 def _features(rows: DataFrame, settings: Settings) -> DataFrame:
     """Per id and measure, as ``x``: how far its values lie from their sheet's, on a log scale."""
+
+    def logs(layouts: DataFrame, *more: str) -> DataFrame:
+        valued = with_values(with_layout(data_rows(rows, settings), layouts, *more), settings)
+        percentages = keep_values(valued, lambda value: value <= MAX_PERCENTAGE, settings)
+        return percentages.withColumns({name: F.log1p(name) for name in settings.measure_columns})
+
     layouts = labelled_sheets(rows, settings)
-    valued = with_values(with_layout(data_rows(rows, settings), layouts), settings)
-    logs = keep_values(valued, lambda value: value <= MAX_PERCENTAGE, settings).withColumns(
-        {name: F.log1p(name) for name in settings.measure_columns}
-    )
-    levels = stage(logs.groupBy("sheet_id").agg(each_measure(F.avg, settings).alias("level")))
-    levelled = join_lookup(logs, levels, ["sheet_id"]).select(
-        "sheet_id",
+    levels = logs(layouts).groupBy("sheet_id").agg(each_measure(F.avg, settings).alias("level"))
+    levelled = logs(stage(layouts.join(levels, "sheet_id")), "measures", "level").select(
         fold("id", settings).alias("id"),
         F.array(*settings.measure_columns).alias("value"),
         "level",
+        "measures",
     )
-    per_measure = row_per_measure(levelled, layouts, "value", "level")
+    per_measure = explode_measures(levelled, "value", "level")
     deviation = F.col("value") - F.col("level")
     return per_measure.groupBy("id", "measure").agg(F.avg(deviation).alias("x"))
 

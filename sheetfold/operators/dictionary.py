@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import id_key
 from sheetfold.functions.names import cut_name
-from sheetfold.operators.joins import join_lookup
+from sheetfold.operators.joins import join_lookup, join_salted
 from sheetfold.operators.sheets import data_rows
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
@@ -52,10 +52,18 @@ def as_lookup(repaired: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
 
 
 def with_names(
-    rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
+    rows: DataFrame,
+    names: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Add each row's ``name`` from a :func:`name_lookup`; null if the row is unmapped."""
-    return _look_up(rows, names, "left", settings)
+    """Add each row's ``name`` from a :func:`name_lookup`; null if the row is unmapped.
+
+    Rows that are known to be ``distinct`` are spared the search for hot ids.
+    """
+    join = join_lookup if distinct else join_salted
+    return join(rows.select("*", id_key(settings)), names, ["id_key"], "left").drop("id_key")
 
 
 def rekey(rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -83,4 +91,4 @@ def changed_entries(old_names: DataFrame, new_names: DataFrame) -> DataFrame:
 
 
 def _look_up(rows: DataFrame, names: DataFrame, how: str, settings: Settings) -> DataFrame:
-    return join_lookup(rows.select("*", id_key(settings)), names, ["id_key"], how).drop("id_key")
+    return join_salted(rows.select("*", id_key(settings)), names, ["id_key"], how).drop("id_key")

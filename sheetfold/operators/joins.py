@@ -1,28 +1,79 @@
-"""The join to use wherever one sheet, id or name may hold a large share of the rows."""
+"""The joins to use wherever one sheet, id or name may hold a large share of the rows.
+
+Neither forces a broadcast. Spark broadcasts a lookup that is small, and then no key is hot.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH = "_key_hash"
+_KEY_HASH, _SALT = "_key_hash", "_salt"
+# Hot keys are found in a sample. That only decides where rows go; all rows are always joined.
+_SAMPLE_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 100
+_MAX_HOT_KEYS = 100
+# A hot key is cut into this many pieces for each shuffle partition that its rows would fill.
+_SALTS_PER_PARTITION = 8
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be badly skewed, to a table with one row per key.
+    """Join distinct ``rows``, whose keys may be badly skewed, to a table with one row per key.
 
-    No broadcast is forced: Spark broadcasts the lookup if it is small and shuffles otherwise.
-    Adaptive execution then splits a hot key over many tasks, but only in a join that shares its
-    partitioning with no aggregation before or after it. Leading the keys with their hash gives
-    the join a partitioning of its own, so the split always applies. It also speeds up sorting
-    keys that start alike.
+    Adaptive execution splits a hot key over many tasks, but only in a join that shares its
+    partitioning with no aggregation before or after it. Leading the keys with their hash gives the
+    join a partitioning of its own. It also speeds up sorting keys that start alike.
     """
     key_hash = F.hash(*keys)
     joined = rows.withColumn(_KEY_HASH, key_hash).join(
         lookup.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how
     )
     return joined.drop(_KEY_HASH)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`join_lookup` for unchecked rows, among which one may be repeated very many times.
+
+    Adaptive execution goes by compressed size, and copies compress to almost nothing. So if the
+    lookup is too large to broadcast, hot keys are found by counting. Their rows are spread over
+    several salts, and their lookup rows repeated for each.
+    """
+    hot = {} if rows.isStreaming or _fits_broadcast(lookup) else _hot_keys(rows, keys)
+    if not hot:
+        return join_lookup(rows, lookup, keys, how)
+
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    n_salts = F.coalesce(F.try_element_at(salts_by_key, F.hash(*keys)), F.lit(1))
+    # Unlike a random number, this sends a row the same way when its task is run again. Exact copies
+    # stay about as spread out as they were read.
+    identity = [name for name in ("sheet_id", "id") if name in rows.columns]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *identity), n_salts)
+    each_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+    return join_lookup(
+        rows.withColumn(_SALT, salt), lookup.withColumn(_SALT, each_salt), [*keys, _SALT], how
+    ).drop(_SALT)
+
+
+def _fits_broadcast(lookup: DataFrame) -> bool:
+    n_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return n_bytes <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hashes of the most frequent keys, each with the number of salts that it needs."""
+    sample = rows.select(F.hash(*keys).alias(_KEY_HASH)).sample(_SAMPLE_SHARE, seed=0)
+    counts = sample.rollup(_KEY_HASH).count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    frequent = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    n_sampled = frequent.pop(None, 0)
+
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_pieces = _SALTS_PER_PARTITION * n_partitions
+    salts = {key: math.ceil(n_pieces * count / n_sampled) for key, count in frequent.items()}
+    return {key: n_salts for key, n_salts in salts.items() if n_salts > 1}

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.cells import is_bad, to_number
 from sheetfold.operators.headers import labelled_sheets
-from sheetfold.operators.joins import join_lookup
+from sheetfold.operators.joins import join_lookup, join_salted
 from sheetfold.operators.sheets import data_rows
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 
-def with_layout(rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Keep the rows of the sheets in ``layouts``, and add their ``targets`` and ``n_measures``."""
-    shapes = layouts.select("sheet_id", "targets", F.array_size("measures").alias("n_measures"))
-    return join_lookup(rows, shapes, ["sheet_id"])
+def with_layout(rows: DataFrame, layouts: DataFrame, *more: str) -> DataFrame:
+    """Keep the rows of the sheets in ``layouts``; add ``targets``, ``n_measures`` and ``more``."""
+    n_measures = F.array_size("measures").alias("n_measures")
+    return join_salted(rows, layouts.select("sheet_id", "targets", n_measures, *more), ["sheet_id"])
 
 
 def with_values(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -82,5 +82,10 @@ def measure_totals(settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
 def row_per_measure(frame: DataFrame, layouts: DataFrame, *arrays: str) -> DataFrame:
     """Give each row once per ``measure`` of its sheet, with the matching entry of each array."""
     labelled = join_lookup(frame, layouts.select("sheet_id", "header_id", "measures"), ["sheet_id"])
+    return explode_measures(labelled, *arrays)
+
+
+def explode_measures(labelled: DataFrame, *arrays: str) -> DataFrame:
+    """:func:`row_per_measure` for rows that have their sheet's ``measures`` already."""
     exploded = labelled.select("*", F.posexplode("measures").alias("measure_index", "measure"))
     return exploded.withColumns({name: F.get(name, F.col("measure_index")) for name in arrays})

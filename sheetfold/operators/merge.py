@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import id_key
-from sheetfold.operators.joins import join_lookup
+from sheetfold.operators.joins import join_salted
 from sheetfold.operators.sheets import row_counts
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
@@ -105,4 +105,4 @@ def existing_ids(
         id_key(settings), "sheet_id", "pk", "id", cells.alias("offered")
     )
     differs = F.bool_and(~F.col("held").eqNullSafe(F.col("offered"))).alias("differs")
-    return join_lookup(held, offered, ROW_KEY).groupBy("pk", "sheet_id", "id").agg(differs)
+    return join_salted(held, offered, ROW_KEY).groupBy("pk", "sheet_id", "id").agg(differs)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import fold, is_header
-from sheetfold.operators.joins import join_lookup
+from sheetfold.operators.joins import join_salted
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 FIRST_DELIVERY = 1
@@ -41,7 +41,7 @@ class SheetSet:
 
 def rows_of(rows: DataFrame, sheets: DataFrame) -> DataFrame:
     """The rows that belong to the given sheets, which are listed once each."""
-    return join_lookup(rows, sheets.select("sheet_id"), ["sheet_id"], "left_semi")
+    return join_salted(rows, sheets.select("sheet_id"), ["sheet_id"], "left_semi")
 
 
 def prune_for(table: DataFrame, wanted: DataFrame) -> DataFrame:

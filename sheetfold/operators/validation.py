@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.cells import has_bad_cell, has_minus, is_bad
 from sheetfold.operators.dictionary import mapped_rows
 from sheetfold.operators.headers import layouts
-from sheetfold.operators.joins import join_lookup
+from sheetfold.operators.joins import join_salted
 from sheetfold.operators.sheets import SheetSet, check_keys, rows_of
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
@@ -76,5 +76,5 @@ def rejected_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of the rejected sheets, with the ``reason``; an empty one for each unreadable."""
     rejected = verdicts.where(F.col("status") == REJECTED).select("sheet_id", "reason")
     placeholders = rejected.where(F.col("reason") == UNREADABLE)
-    with_reason = join_lookup(rows, rejected, ["sheet_id"])
+    with_reason = join_salted(rows, rejected, ["sheet_id"])
     return with_reason.unionByName(placeholders, allowMissingColumns=True)

@@ -118,7 +118,7 @@ def _groups(sheets: SheetSet, findings: DataFrame, lookups: Lookups) -> DataFram
     """
     settings = lookups.settings
     sound = findings.where(F.col("key_ok") & (F.col("n_headers") <= 1))
-    named = with_names(with_layout(sheets.table, sound), lookups.names, settings)
+    named = with_names(with_layout(sheets.table, sound), lookups.names, settings, distinct=True)
 
     unmapped = F.col("name").isNull()
     kept = named.where(~is_header(settings) | (unmapped & settings.copy_old_header))

@@ -10,7 +10,7 @@ SESSION_DEFAULTS = {
     # Joins count on adaptive execution to split hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Skew is judged by compressed size, which understates a hot key made of identical rows.
+    # Skew is judged by compressed size, which understates a hot key whose rows are alike.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Where a lookup's partitions fit in memory, join by hash and spare the rows a sort.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.cells import has_bad_cell
 from sheetfold.functions.ids import id_key, is_header
-from sheetfold.operators.joins import join_lookup
+from sheetfold.operators.joins import join_salted
 from sheetfold.operators.merge import new_rows
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.batch_store import Kind
@@ -69,7 +69,7 @@ class QualityMonitor:
         entries = self._names.join(arrived.select("id_key").distinct(), "id_key", "left_semi")
         is_data, mapped = ~F.col("is_header"), F.col("name").isNotNull()
         return (
-            join_lookup(arrived, entries, ["id_key"], "left")
+            join_salted(arrived, entries, ["id_key"], "left")
             .groupBy("sheet_id", "hour_start")
             .agg(
                 F.count("*").alias("n_rows"),

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sheetfold import regroup
-from sheetfold.operators.joins import join_lookup
+from sheetfold.operators.joins import join_lookup, join_salted
 from sheetfold.operators.merge import new_rows
 from sheetfold.operators.ordering import with_position
 from sheetfold.operators.sheets import prune_for
@@ -15,7 +15,7 @@ from sheetfold.queries import regrouping, steps
 from sheetfold.queries.definitions import definition
 from sheetfold.queries.inputs import Inputs
 from sheetfold.scratch import stage
-from tests.support import assert_matches_sql, session_options
+from tests.support import assert_matches_sql, rows, session_options
 
 # Makes small tables behave like huge ones: nothing is broadcast, and kilobytes count as skew.
 AS_IF_HUGE = {
@@ -56,6 +56,23 @@ def test_a_hot_key_is_split_even_between_aggregations_on_that_key(spark, how):
         assert "skew=true" in plan_of(totals)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_copies_of_one_row_are_spread_and_joined_exactly_once(spark, how):
+    # A quarter of the rows each are copies of a known key, an unknown key and the null key.
+    key = F.array(F.lit(0), F.lit(-1), F.lit(None), F.col("id"))[(F.col("id") % 4).cast("int")]
+    facts = spark.range(200_000, numPartitions=50).select(key.alias("key"))
+    lookup = spark.range(100_000).select(F.col("id").alias("key"), F.lit("x").alias("found"))
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_options(spark, unaided):
+        joined = join_salted(facts, lookup, ["key"], how)
+        per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        sizes = [size for _, size in per_task.collect()]
+        expected = facts.join(lookup, "key", how)
+        counted = [frame.groupBy(*frame.columns).count() for frame in (joined, expected)]
+        assert rows(counted[0]) == rows(counted[1])
+    assert max(sizes) < 45_000
+
+
 def test_positions_run_on_across_many_ranges(spark):
     with session_options(spark, AS_IF_HUGE):
         numbered = with_position(spark.range(50_000), "position", F.desc("id"))
