@@ -79,12 +79,12 @@ def create_folder(spark: SparkSession, folder: str) -> str:
     return qualified(spark, folder)
 
 
-def create_file(spark: SparkSession, location: str, text: str = "") -> None:
-    """Write a small new UTF-8 file. An existing file is an error and is left as it is."""
+def create_file(spark: SparkSession, location: str, content: str | bytes = "") -> None:
+    """Write a small new file, text as UTF-8. An existing file is an error and is left as it is."""
     filesystem, path = resolve(spark, location)
     overwrite = False
     with closing(filesystem.create(path, overwrite)) as stream:
-        stream.write(text.encode("utf-8"))
+        stream.write(content.encode("utf-8") if isinstance(content, str) else content)
 
 
 def literal(location: str) -> str:
