@@ -5,7 +5,7 @@ Each sheet is reduced to a summary of fixed size in one pass. Its rows are never
 
 from __future__ import annotations
 
-from itertools import batched
+import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,11 @@ from sheetfold.operators.sheets import data_rows
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
-# With 18 bands of 5 minimum hashes, sheets of similarity 0.8 share a band 99.9% of the time.
-_N_BANDS, _BAND_WIDTH = 18, 5
+# Each band is a fixed choice among the minimum hashes. Sheets of similarity 0.8 share a band 99% of
+# the time, and those of 0.5 only 5%.
+_N_MINIMA, _N_BANDS, _BAND_WIDTH = 96, 72, 10
+# A candidate is dropped if its share of equal minima is this far below the similarity asked for.
+_SIGNATURE_MARGIN = 0.08
 # A sketch keeps 2**12 row hashes. It is exact for smaller sheets, and within 0.02 for larger ones.
 _SKETCH_BITS = 12
 # Groups are paired up in blocks of about this many members.
@@ -49,18 +52,20 @@ def similar_sheets(
     """The pairs of sheets whose sets of data rows overlap strongly, with their Jaccard similarity.
 
     Sheets of equal content are first collapsed into one. Contents that agree on a band of minimum
-    hashes are candidates, and are scored on their theta sketches. Only the contents that pass are
-    expanded to sheets again, which takes as many rows as the answer has.
+    hashes are candidates. They are compared on those minima, and only the promising ones on their
+    much larger theta sketches. The contents that pass are expanded to sheets again, which takes as
+    many rows as the answer has.
     """
     sheets = stage(_summaries(rows, settings))
     contents = stage(
         sheets.groupBy("content").agg(
-            F.first("sketch").alias("sketch"), F.min("bands").alias("bands")
+            F.first("sketch").alias("sketch"), F.min("minima").alias("minima")
         )
     )
     members = sheets.select(F.col("content").alias("group"), F.col("sheet_id").alias("member"))
     equal = _self_links(members).withColumn("similarity", F.lit(1.0))
-    near = stage(_scored_candidates(contents)).where(F.col("similarity") >= min_similarity)
+    scored = _scored(_candidates(contents, min_similarity - _SIGNATURE_MARGIN), contents)
+    near = stage(scored).where(F.col("similarity") >= min_similarity)
     pairs = _member_pairs(near.unionByName(equal), members)
     return pairs.withColumnsRenamed({"a": "sheet_a", "b": "sheet_b"})
 
@@ -71,24 +76,36 @@ def _row_hash(columns: list[Column], seed: int) -> Column:
 
 
 def _summaries(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Per sheet: a ``sketch`` of its distinct data rows, a digest of that, and its ``bands``."""
+    """Per sheet: a ``sketch`` of its distinct data rows, a digest of that, and its ``minima``."""
     columns = [fold("id", settings), *map(F.col, settings.value_columns)]
     hashed = data_rows(rows, settings).select("sheet_id", _row_hash(columns, 0).alias("row"))
-    minima = (F.min(F.xxhash64(F.lit(seed), "row")) for seed in range(_N_BANDS * _BAND_WIDTH))
-    bands = F.array(*(F.xxhash64(*band) for band in batched(minima, _BAND_WIDTH)))
+    minima = F.array(*(F.min(F.xxhash64(F.lit(seed), "row")) for seed in range(_N_MINIMA)))
     summaries = hashed.groupBy("sheet_id").agg(
-        F.theta_sketch_agg("row", _SKETCH_BITS).alias("sketch"), bands.alias("bands")
+        F.theta_sketch_agg("row", _SKETCH_BITS).alias("sketch"), minima.alias("minima")
     )
     return summaries.withColumn("content", F.sha2("sketch", 256))
 
 
-def _scored_candidates(contents: DataFrame) -> DataFrame:
-    """The contents ``a`` and ``b`` that share a band, with their ``similarity``."""
-    banded = contents.select(F.explode("bands").alias("group"), F.col("content").alias("member"))
-    candidates = _member_pairs(_self_links(banded), banded).distinct()
+def _candidates(contents: DataFrame, min_share: float) -> DataFrame:
+    """The contents ``a`` and ``b`` that agree on a band and on ``min_share`` of all minima."""
+    choices = (random.Random(n).sample(range(_N_MINIMA), _BAND_WIDTH) for n in range(_N_BANDS))
+    bands = (F.expr(f"xxhash64({', '.join(f'minima[{i}]' for i in band)})") for band in choices)
+    banded = stage(contents.select(F.explode(F.array(*bands)), "content").toDF("group", "member"))
+    pairs = _with_both(_member_pairs(_self_links(banded), banded).distinct(), contents, "minima")
+    agreements = F.array_remove(F.zip_with("minima_a", "minima_b", lambda a, b: a == b), False)
+    return pairs.where(F.size(agreements) >= min_share * _N_MINIMA).select(*_SIDES)
+
+
+def _with_both(pairs: DataFrame, contents: DataFrame, column: str) -> DataFrame:
     for side in _SIDES:
-        sketches = contents.select("content", "sketch").toDF(side, f"sketch_{side}")
-        candidates = join_lookup(candidates, sketches, [side])
+        values = contents.select("content", column).toDF(side, f"{column}_{side}")
+        pairs = join_lookup(pairs, values, [side])
+    return pairs
+
+
+def _scored(candidates: DataFrame, contents: DataFrame) -> DataFrame:
+    """The candidates with their ``similarity``."""
+    candidates = _with_both(candidates, contents, "sketch")
     n_shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     n_either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _SKETCH_BITS + 2))
     return candidates.select("a", "b", (n_shared / n_either).alias("similarity"))
