@@ -13,17 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.analysis.dictionary import name_slots
-from sheetfold.analysis.percentages import MAX_PERCENTAGE
 from sheetfold.functions.ids import fold
 from sheetfold.operators.headers import labelled_sheets
 from sheetfold.operators.joins import join_lookup
-from sheetfold.operators.measures import (
-    each_measure,
-    explode_measures,
-    keep_values,
-    with_layout,
-    with_values,
-)
+from sheetfold.operators.measures import each_measure, explode_measures, with_layout, with_values
 from sheetfold.operators.sheets import data_rows
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
@@ -79,8 +72,7 @@ def _features(rows: DataFrame, settings: Settings) -> DataFrame:
 
     def logs(layouts: DataFrame, *more: str) -> DataFrame:
         valued = with_values(with_layout(data_rows(rows, settings), layouts, *more), settings)
-        percentages = keep_values(valued, lambda value: value <= MAX_PERCENTAGE, settings)
-        return percentages.withColumns({name: F.log1p(name) for name in settings.measure_columns})
+        return valued.withColumns({name: F.log1p(name) for name in settings.measure_columns})
 
     layouts = labelled_sheets(rows, settings)
     levels = logs(layouts).groupBy("sheet_id").agg(each_measure(F.avg, settings).alias("level"))
