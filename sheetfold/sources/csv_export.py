@@ -1,7 +1,13 @@
-"""Sheets as CSV files for other tools, in a folder per sheet."""
+"""Sheets as CSV files for other tools, in a folder per sheet.
+
+Each complete export adds a manifest, ``<location>/manifests/<number>.json``, whose ``folder`` says
+where below the location its files are. The manifest that sorts last names the current export.
+"""
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetfold import filesystem
@@ -39,6 +45,9 @@ class CsvExport(BatchStore):
         writer = titled.hint("rebalance", "sheet_id").write.partitionBy("sheet_id")
         with self.new_batch(Kind.SNAPSHOT) as batch:
             writer.options(**_DIALECT, quoteAll=True).csv(batch.folder("csv"))
+        manifest = {"folder": batch.folder("csv").removeprefix(f"{self.location}/")}
+        location = f"{self.location}/manifests/{batch.number:010}.json"
+        filesystem.create_file(self.spark, location, json.dumps(manifest))
         return batch.folder("csv")
 
     def current_folder(self) -> str:
