@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.csv_fields import field_text, split_fields
 from sheetfold.functions.ids import id_key
-from sheetfold.operators.joins import join_lookup
+from sheetfold.operators.joins import join_salted
 from sheetfold.operators.merge import ROW_KEY
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
@@ -35,9 +35,15 @@ def parse_records(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
 def skipped_lines(
     records: DataFrame, triaged: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The records that a triage by ``line_id`` leaves out, each with its ``reason``."""
+    """The records that a triage by ``line_id`` leaves out, each with its ``reason``.
+
+    Malformed lines and those without an id would share one key per sheet, so they skip the join.
+    """
     fates = triaged.select(*ROW_KEY, "in_target", F.col("line_id").alias("first_line_id"))
-    lines = join_lookup(records.select("*", id_key(settings)), fates, ROW_KEY, "left")
+    keyed = records.where(F.col("id").isNotNull()).select("*", id_key(settings))
+    lines = join_salted(keyed, fates, ROW_KEY).unionByName(
+        records.where(F.col("id").isNull()), allowMissingColumns=True
+    )
     reason = (
         F.when(F.col("malformed"), "malformed")
         .when(F.col("id").isNull(), "null_id")

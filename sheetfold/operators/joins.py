@@ -5,19 +5,16 @@ Neither forces a broadcast. Spark broadcasts a lookup that is small, and then no
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH, _SALT = "_key_hash", "_salt"
-# Hot keys are found in a sample. That only decides where rows go; all rows are always joined.
-_SAMPLE_SHARE = 0.01
-_MIN_SAMPLED_ROWS = 100
-_MAX_HOT_KEYS = 100
-# A hot key is cut into this many pieces for each shuffle partition that its rows would fill.
-_SALTS_PER_PARTITION = 8
+# Keys are counted in so many hash buckets per shuffle partition.
+_BUCKETS_PER_PARTITION = 16
+# A bucket gets one salt for each so many times the mean bucket that it holds.
+_MEAN_BUCKETS_PER_SALT = 2
 
 
 def join_lookup(
@@ -37,43 +34,46 @@ def join_lookup(
 
 
 def join_salted(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    counted_on: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`join_lookup` for unchecked rows, among which one may be repeated very many times.
 
-    Adaptive execution goes by compressed size, and copies compress to almost nothing. So if the
-    lookup is too large to broadcast, hot keys are found by counting. Their rows are spread over
-    several salts, and their lookup rows repeated for each.
+    Adaptive execution goes by compressed size, and copies compress to almost nothing. So the keys
+    are counted, in a subquery of the same lazy plan. The rows of every hot key are spread over
+    several salts and its lookup row is repeated for each, which adds at most about half to the
+    lookup. If ``rows`` come out of another join, pass the scan below it as ``counted_on``.
     """
-    hot = {} if rows.isStreaming or _fits_broadcast(lookup) else _hot_keys(rows, keys)
-    if not hot:
-        return join_lookup(rows, lookup, keys, how)
-
-    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    n_salts = F.coalesce(F.try_element_at(salts_by_key, F.hash(*keys)), F.lit(1))
+    n_salts = _salts_needed(rows if counted_on is None else counted_on, keys)
     # Unlike a random number, this sends a row the same way when its task is run again. Exact copies
     # stay about as spread out as they were read.
     identity = [name for name in ("sheet_id", "id") if name in rows.columns]
     salt = F.pmod(F.hash(F.spark_partition_id(), *identity), n_salts)
     each_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
     return join_lookup(
-        rows.withColumn(_SALT, salt), lookup.withColumn(_SALT, each_salt), [*keys, _SALT], how
+        rows.withColumn(_SALT, F.zeroifnull(salt)),
+        lookup.withColumn(_SALT, each_salt),
+        [*keys, _SALT],
+        how,
     ).drop(_SALT)
 
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    n_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return n_bytes <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-
+def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """The number of salts for a key, from the share of all rows that falls into its hash bucket.
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the most frequent keys, each with the number of salts that it needs."""
-    sample = rows.select(F.hash(*keys).alias(_KEY_HASH)).sample(_SAMPLE_SHARE, seed=0)
-    counts = sample.rollup(_KEY_HASH).count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    frequent = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    n_sampled = frequent.pop(None, 0)
-
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_pieces = _SALTS_PER_PARTITION * n_partitions
-    salts = {key: math.ceil(n_pieces * count / n_sampled) for key, count in frequent.items()}
-    return {key: n_salts for key, n_salts in salts.items() if n_salts > 1}
+    The table of counts has one entry per bucket, however many keys there are and however many are
+    hot. It is exact, so both sides of the join agree on it.
+    """
+    spark = rows.sparkSession
+    n_buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+    # One more row for every bucket leaves none out of the array.
+    buckets = rows.select(bucket.alias("bucket")).union(spark.range(n_buckets, numPartitions=1))
+    counts = F.sort_array(F.collect_list(F.struct("bucket", "count")))["count"].alias("counts")
+    per_salt = (F.avg("count") * _MEAN_BUCKETS_PER_SALT).alias("per_salt")
+    salts = F.transform("counts", lambda count: F.ceil(count / F.col("per_salt")).cast("int"))
+    by_bucket = buckets.groupBy("bucket").count().agg(counts, per_salt).select(salts)
+    return F.get(by_bucket.scalar(), bucket.cast("int"))
