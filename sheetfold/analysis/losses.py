@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.figures import overflows
 from sheetfold.functions.ids import fold
-from sheetfold.functions.names import NO_SLOT, suffix_of
+from sheetfold.functions.names import NO_SLOT, suffix_of, suffix_warning
 from sheetfold.operators.dictionary import rekey
-from sheetfold.operators.groups import group_by_name, named_values, with_slots
+from sheetfold.operators.groups import group_by_name, group_means, with_slots
 from sheetfold.operators.headers import labelled_sheets
-from sheetfold.operators.measures import each_measure, row_per_measure
+from sheetfold.operators.measures import explode_measures
 from sheetfold.operators.pivot import COPIED, HEADER, PACKED
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
@@ -31,8 +31,7 @@ def uncategorised_names(
         .groupBy("name")
         .agg(F.count("*").alias("n_sheets"), F.sum("n_rows").alias("n_rows"))
     )
-    suffix = suffix_of(F.col("name"), settings)
-    warning = F.when(suffix.isNull(), "no_suffix").otherwise("unknown_suffix")
+    suffix, warning = suffix_of(F.col("name"), settings), suffix_warning(F.col("name"), settings)
     return counted.select(
         "name", warning.alias("warning"), suffix.alias("suffix"), "n_sheets", "n_rows"
     )
@@ -63,12 +62,12 @@ def lost_averages(
     rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The means that cannot reach a result: too large, or behind a measure without values."""
-    layouts = labelled_sheets(rows, settings)
-    means = each_measure(F.avg, settings).alias("mean")
-    groups = group_by_name(named_values(rows, layouts, names, settings), [means], settings)
+    named, layouts = rekey(rows, names, settings), labelled_sheets(rows, settings)
+    groups = group_means(named, layouts, "measures", settings=settings)
+    groups = groups.withColumn("mean", F.array(*settings.measure_columns))
     gap_indexes = F.transform("mean", lambda mean, index: F.when(mean.isNull(), index))
     groups = groups.withColumn("first_gap", F.array_min(gap_indexes))
-    measures = row_per_measure(groups, layouts, "mean")
+    measures = explode_measures(groups, "mean")
 
     mean, first_gap = F.col("mean"), F.col("first_gap")
     hidden = (first_gap < F.col("measure_index")) & settings.hide_after_null

@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import fold
-from sheetfold.operators.dictionary import rekey, with_names
-from sheetfold.operators.groups import with_slots
+from sheetfold.operators.dictionary import with_names
+from sheetfold.operators.groups import named_values, with_slots
 from sheetfold.operators.headers import labelled_sheets
-from sheetfold.operators.measures import explode_measures, with_layout, with_values
+from sheetfold.operators.measures import explode_measures
 from sheetfold.operators.sheets import data_rows
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
@@ -61,9 +61,8 @@ def measure_quantiles(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Estimate the quantiles of each measure's values per slot, over all labelled sheets."""
-    slotted = rekey(rows, with_slots(names, categories, settings), settings)
-    labelled = with_layout(slotted, labelled_sheets(rows, settings), "measures")
-    valued = with_values(labelled, settings)
+    layouts, slotted = labelled_sheets(rows, settings), with_slots(names, categories, settings)
+    valued = named_values(rows, layouts, slotted, settings, "measures")
     narrow = valued.select("measures", "slot", F.array(*settings.measure_columns).alias("value"))
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.functions.figures import pack, to_figure
+from sheetfold.functions.figures import exact_mean, pack, to_figure
 from sheetfold.functions.ids import fold
 from sheetfold.functions.names import NO_SLOT
-from sheetfold.operators.groups import named_values, with_slots
+from sheetfold.operators.groups import TOTALS, named_values, with_slots
 from sheetfold.operators.headers import labelled_sheets
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.measures import keep_values, measure_totals, row_per_measure
@@ -33,7 +33,7 @@ def pool(sheets: SheetSet, lookups: Lookups) -> DataFrame:
 
     key = ["stem", "categorised", "measure"]
     n_values = F.sum("n_values").alias("n_values")
-    mean = F.sum("total") / F.sum("n_values")
+    mean = exact_mean(*map(F.sum, TOTALS))
     vectors = (
         placed.groupBy(*key, "slot")
         .agg(to_figure(mean, settings).alias("figure"), n_values)

@@ -7,6 +7,7 @@ import json
 import logging
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -17,12 +18,14 @@ from sheetfold.operators.pivot import COPIED
 from sheetfold.operators.sheets import SheetSet
 from sheetfold.operators.validation import ACCEPTED
 from sheetfold.plans import dictionary, inbox, merging
+from sheetfold.plans.cycle import run_cycle
 from sheetfold.plans.regroup import Lookups
-from sheetfold.scratch import working_area
+from sheetfold.plans.repack import repack as repack_results
 from sheetfold.session import build_session
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources import schemas
 from sheetfold.sources.batch_store import BatchStore
+from sheetfold.sources.categories import read_category_file
 from sheetfold.sources.csv_export import CsvExport
 from sheetfold.sources.csv_lines import read_csv_lines
 from sheetfold.sources.result_store import ResultStore
@@ -76,20 +79,24 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
     print(dictionary.stored_location(store))
 
 
+def run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate, regroup and route an inbox's new and corrected sheets, and store diagnostics."""
+    locations = (args.inbox, args.dictionary, args.categories, args.results)
+    _log_verdicts(run_cycle(spark, *locations, args.settings))
+
+
 def regroup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate and regroup the sheets of an inbox."""
     locations = (args.inbox, args.dictionary, args.categories, args.results)
     options = {"resume": args.resume, "max_sheets": args.max_sheets}
-    store = inbox.run_inbox(spark, *locations, args.settings, **options)
-    for reason, n_sheets in store.latest_outcomes().groupBy("reason").count().collect():
-        log.info("%s: %d sheets in the store", reason or ACCEPTED, n_sheets)
+    _log_verdicts(inbox.run_inbox(spark, *locations, args.settings, **options))
 
 
 def regroup_sheet(spark: SparkSession, args: argparse.Namespace) -> int:
     """Validate and regroup one sheet of an inbox."""
     lookups = _lookups(spark, args)
-    rows = inbox.open_inbox(spark, args.inbox, args.settings).table
-    reason = inbox.regroup_sheet(_result_store(spark, args), rows, args.sheet, lookups)
+    sheet = inbox.open_sheet(spark, args.inbox, args.sheet, args.settings)
+    reason = inbox.regroup_sheet(_result_store(spark, args), sheet, lookups)
     return EXIT_REJECTED if reason else 0
 
 
@@ -101,11 +108,10 @@ def route(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Regroup the sheet files that have arrived since the last time."""
-    store = _result_store(spark, args)
+    """Handle the sheet files that have arrived or been corrected since the last time."""
+    store, lookups = _result_store(spark, args), partial(_lookups, spark, args)
     while True:
-        with working_area(spark):
-            log.info("%d new sheets", regroup_arrivals(args.inbox, store, _lookups(spark, args)))
+        log.info("%d new deliveries", regroup_arrivals(args.inbox, store, lookups))
         if args.every is None:
             return
         time.sleep(args.every)
@@ -116,6 +122,22 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     inbox.write_run_report(_filled_result_store(spark, args).latest_outcomes(), args.output)
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print one sheet's verdict, offending rows and warnings, as JSON lines."""
+    store = _filled_result_store(spark, args)
+    for table in (store.latest_outcomes(), store.offending(), store.warnings()):
+        for row in table.where(F.col("sheet_id") == args.sheet).toLocalIterator():
+            print(json.dumps(row.asDict()))
+
+
+def repack(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry all results over to another category list, in a new store."""
+    categories = read_category_file(spark, args.categories)
+    repacked = ResultStore(spark, args.output, args.settings)
+    repack_results(_filled_result_store(spark, args), repacked, categories)
+    _log_verdicts(repacked)
+
+
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a store of results as one batch, and print the folders that it no longer needs."""
     store = _filled_result_store(spark, args)
@@ -153,6 +175,15 @@ def load(spark: SparkSession, args: argparse.Namespace) -> None:
     merging.bulk_load(_sheet_store(spark, args), lines).groupBy("reason").count().show()
 
 
+def compact_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a store of sheets as one batch, and print the folders that it no longer needs."""
+    store = _sheet_store(spark, args)
+    if not store.history():
+        raise InputError(f"nothing is stored at {args.sheets}")
+    store.compact()
+    print(*store.obsolete_folders(), sep="\n")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sheetfold", description="Validate and regroup sheets.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -168,19 +199,23 @@ def _parser() -> argparse.ArgumentParser:
     job = ("inbox", "dictionary", "categories", "results")
     add(preflight, "dictionary", "categories")
     add(repair, "dictionary", "output")
-    run = add(regroup, *job)
-    run.add_argument("--resume", action="store_true", help="skip the sheets that are finished")
-    run.add_argument("--max-sheets", type=int, help="take only so many sheets, in name order")
+    add(run, *job)
+    sub = add(regroup, *job)
+    sub.add_argument("--resume", action="store_true", help="skip the sheets that are finished")
+    sub.add_argument("--max-sheets", type=int, help="take only so many sheets, in name order")
     add(regroup_sheet, *job, "sheet")
     add(route, *job)
     add(watch, *job).add_argument("--every", type=float, help="look again after so many seconds")
     add(report, "results", "output")
+    add(explain, "results", "sheet")
+    add(repack, "results", "categories", "output")
     add(compact, "results")
     add(export_csv, "results", "output")
     add(export_files, "results", "output")
     add(import_sheets, "inbox", "sheets")
     add(merge, "staged", "sheets")
     add(load, "csv", "sheet", "sheets")
+    add(compact_sheets, "sheets")
     return parser
 
 
@@ -191,6 +226,11 @@ def _read_settings(path: str) -> Settings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _log_verdicts(store: ResultStore) -> None:
+    for reason, n_sheets in store.latest_outcomes().groupBy("reason").count().collect():
+        log.info("%s: %d sheets in the store", reason or ACCEPTED, n_sheets)
+
+
 def _lookups(spark: SparkSession, args: argparse.Namespace) -> Lookups:
     return inbox.open_lookups(spark, args.dictionary, args.categories, args.settings)
 

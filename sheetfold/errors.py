@@ -18,7 +18,7 @@ class MissingColumnError(InputError):
 
 
 class CategoryListError(InputError):
-    """The category list is missing, empty or implausibly long."""
+    """The category list is missing, empty or not UTF-8 text."""
 
 
 class StoreError(Exception):

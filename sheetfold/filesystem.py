@@ -4,18 +4,12 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-
-class Entry(NamedTuple):
-    """One entry of a folder."""
-
-    name: str
-    is_file: bool
-    n_bytes: int
+# Unicode reserves this code point, so no path holds it.
+_BETWEEN_PATHS = "\uffff"
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -30,12 +24,6 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toString()
 
 
-def encoded_path(spark: SparkSession, location: str) -> str:
-    """The location's absolute path, escaped as in the URIs by which Spark reports files."""
-    filesystem, path = resolve(spark, location)
-    return filesystem.makeQualified(path).toUri().getRawPath().rstrip("/")
-
-
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     filesystem, path = resolve(spark, location)
@@ -48,28 +36,23 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path) and filesystem.getFileStatus(path).isFile()
 
 
-def read_bytes(spark: SparkSession, location: str, max_bytes: int) -> bytes:
-    """The content of a small file, as far as ``max_bytes``."""
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
     filesystem, path = resolve(spark, location)
     with closing(filesystem.open(path)) as stream:
-        return bytes(stream.readNBytes(max_bytes))
-
-
-def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
-    """The entries directly inside a folder; none if it does not exist."""
-    filesystem, path = resolve(spark, folder)
-    if not filesystem.exists(path):
-        return []
-    return [
-        Entry(status.getPath().getName(), status.isFile(), status.getLen())
-        for status in filesystem.listStatus(path)
-    ]
+        return bytes(stream.readAllBytes())
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The locations that match a glob pattern."""
+    """The locations that match a glob pattern, fetched from the JVM in one piece."""
     filesystem, path = resolve(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(path) or []]
+    if not (statuses := filesystem.globStatus(path)):
+        return []
+    java, hadoop = spark._jvm.java, spark._jvm.org.apache.hadoop
+    paths = spark.sparkContext._gateway.new_array(java.lang.Object, len(statuses))
+    java.lang.System.arraycopy(hadoop.fs.FileUtil.stat2Paths(statuses), 0, paths, 0, len(paths))
+    joined = hadoop.util.StringUtils.join(_BETWEEN_PATHS, java.util.Arrays.asList(paths))
+    return joined.split(_BETWEEN_PATHS)
 
 
 def create_folder(spark: SparkSession, folder: str) -> str:

@@ -37,6 +37,16 @@ def has_minus(cell: Column) -> Column:
     return cell.contains("-")
 
 
+def with_decimal_point(cell: Column) -> Column:
+    """The cell with a point for each comma."""
+    return F.replace(cell, F.lit(","), F.lit("."))
+
+
+def is_comma_number(cell: Column) -> Column:
+    """Whether the cell is a number but for its decimal comma, as ``12,5`` is. Never null."""
+    return cell.contains(",") & to_number(with_decimal_point(cell)).isNotNull()
+
+
 def measure_of(label: Column, settings: Settings) -> Column:
     """The measure that a header label stands for: its family's name, or else the label itself."""
     matches = [

@@ -10,17 +10,30 @@ from pyspark.sql import functions as F
 
 from sheetfold.settings import Settings
 
-# Means are snapped to multiples of 1 / _GRID (about 1e-11) before they are rounded.
-_GRID = 2.0**36
+_MILLION = 1e6
+# A larger number is left whole in the rest, since its millionths could be infinite.
+_HUGE = 1e15
 
 
-def round_half_even(mean: Column) -> Column:
-    """The nearest whole number, with ties going to the even one.
+def exact_parts(number: Column) -> tuple[Column, Column]:
+    """A number as its whole millionths and the rest, which is 0 unless it has more decimals.
 
-    Doubles summed in another order can differ in their last bits. Snapping first keeps that
-    noise from pushing a true tie, such as the mean of 0.1, 0.2 and 1.2, to either side.
+    Doubles summed in another order can differ in their last bits, which would push a true tie, such
+    as the mean of 0.1, 0.2 and 1.2, to either side. Whole millionths add up exactly to a total of
+    nine billion, at the speed of doubles, and unlike decimals they cannot make a job fail.
     """
-    return F.rint(F.rint(mean * _GRID) / _GRID)
+    millionths = F.when(number > _HUGE, 0.0).otherwise(F.rint(number * _MILLION))
+    return millionths, number - millionths / _MILLION
+
+
+def exact_mean(millionths: Column, rest: Column, count: Column) -> Column:
+    """The mean of numbers from the sums of their :func:`exact_parts`; null if there are none."""
+    return F.try_divide(millionths, count * _MILLION) + F.try_divide(rest, count)
+
+
+def round_half_even(mean: Column) -> Column:
+    """The nearest whole number, with ties going to the even one."""
+    return F.rint(mean)
 
 
 def overflows(mean: Column, settings: Settings) -> Column:

@@ -29,6 +29,11 @@ def suffix_of(name: Column, settings: Settings) -> Column:
     return F.when(name.contains(separator), F.substring_index(name, separator, -1))
 
 
+def suffix_warning(name: Column, settings: Settings) -> Column:
+    """Why an uncategorised name has no slot."""
+    return F.when(name.contains(settings.name_separator), "unknown_suffix").otherwise("no_suffix")
+
+
 def slot_of(name: Column, categories: Sequence[str], settings: Settings) -> Column:
     """The position from 0 of the first category equal to the name's suffix, or ``NO_SLOT``."""
     position = F.array_position(category_array(categories), suffix_of(name, settings))

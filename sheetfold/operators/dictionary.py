@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.functions.ids import id_key
+from sheetfold.functions.ids import fold, id_key
 from sheetfold.functions.names import cut_name
 from sheetfold.operators.joins import join_lookup, join_salted
-from sheetfold.operators.sheets import data_rows
+from sheetfold.operators.sheets import data_rows, header_rows
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
@@ -51,6 +51,11 @@ def as_lookup(repaired: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
     return repaired.select(id_key(settings), name)
 
 
+def entries_for(names: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The entries for the ``id_key`` values at hand, so that a small batch need not shuffle all."""
+    return stage(names.join(keyed.select("id_key").distinct(), "id_key", "left_semi"))
+
+
 def with_names(
     rows: DataFrame,
     names: DataFrame,
@@ -66,9 +71,50 @@ def with_names(
     return join(rows.select("*", id_key(settings)), names, ["id_key"], "left").drop("id_key")
 
 
-def rekey(rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The mapped data rows, each with its ``name``. Names are not looked up again."""
-    return _look_up(data_rows(rows, settings), names, "inner", settings)
+def rekey(
+    rows: DataFrame,
+    names: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    counted_on: DataFrame | None = None,
+) -> DataFrame:
+    """The mapped data rows, each with its ``name``. Names are not looked up again.
+
+    If the rows come out of a join, hot ids are ``counted_on`` the table that went into it.
+    """
+    keyed = data_rows(rows, settings).select("*", id_key(settings))
+    ids = keyed if counted_on is None else counted_on.select(id_key(settings))
+    return join_salted(keyed, names, ["id_key"], counted_on=ids).drop("id_key")
+
+
+def split_by_mapping(
+    rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`rekey` and :func:`unmapped_rows`, for a plan that needs both.
+
+    The two joins get exactly the same rows: packed, so that no column is pruned from just one, and
+    with the null checks that Spark would add to just one. If the dictionary is too large to
+    broadcast, they then share one shuffle of the rows.
+    """
+    columns = ("id", *settings.value_columns)
+    packed = (
+        data_rows(rows, settings)
+        .select("sheet_id", F.array(*columns).alias("row"), id_key(settings))
+        .where(F.col("sheet_id").isNotNull() & F.col("id_key").isNotNull())
+    )
+    unpacked = ["sheet_id", *(F.get("row", n).alias(name) for n, name in enumerate(columns))]
+    return (
+        join_salted(packed, names, ["id_key"]).select(*unpacked, "name"),
+        join_salted(packed, names, ["id_key"], "left_anti").select(*unpacked),
+    )
+
+
+def unmapped_headers(
+    headers: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The header rows that the dictionary lacks. With so few ids, a join would be all skew."""
+    entries = header_rows(names.withColumnRenamed("id_key", "id"), settings)
+    mapped = entries.agg(F.collect_list("id")).scalar()
+    return headers.where(~F.array_contains(mapped, fold("id", settings)))
 
 
 def mapped_rows(

@@ -7,14 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.functions.figures import to_figure
+from sheetfold.functions.figures import exact_mean, exact_parts, to_figure
 from sheetfold.functions.ids import name_key
 from sheetfold.functions.names import slot_of, stem_of
 from sheetfold.operators.dictionary import rekey
 from sheetfold.operators.headers import labelled_sheets
-from sheetfold.operators.measures import each_measure, row_per_measure, with_layout, with_values
+from sheetfold.operators.measures import (
+    each_measure,
+    explode_measures,
+    per_measure,
+    with_layout,
+    with_numbers,
+    with_values,
+)
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
+# What a mean is computed from. Unlike means, these can be added up over groups.
+TOTALS = ("millionths", "rest", "n_values")
+
 
 def group_by_name(
     named: DataFrame,
@@ -30,6 +40,40 @@ def group_by_name(
     return grouped.agg(F.min("name").alias("name"), F.count("*").alias("n_rows"), *aggregates)
 
 
+def group_means(
+    named: DataFrame, layouts: DataFrame, *more: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """One row per group of the sheets in ``layouts``, with its means as ``v1``, ``v2``, ...
+
+    It also has ``has_bad_cell``, ``n_measures``, ``more`` of the layout, and the ``TOTALS`` as
+    arrays. The rows themselves meet no layout and are never sorted: they are hashed into sums per
+    column, for each spelling and each pattern of missing numbers. Within a pattern a measure has a
+    value in all rows or in none, so the layout can be applied to those sums instead.
+    """
+    numbers = [F.col(name) for name in settings.value_columns]
+    parts = dict(zip(TOTALS, zip(*map(exact_parts, numbers))))
+    sums = (
+        with_numbers(named, settings)
+        .groupBy("sheet_id", "name", *(number.isNull() for number in numbers))
+        .agg(
+            F.count("*").alias("n_summed"),
+            F.bool_or("has_bad_cell").alias("has_bad_cell"),
+            *(F.array(*map(F.sum, columns)).alias(part) for part, columns in parts.items()),
+        )
+    )
+    by_column = {part: [F.get(part, i) for i in range(len(numbers))] for part in parts}
+    measured = per_measure(with_layout(sums, layouts, *more, distinct=True), **by_column)
+
+    totals = _totals(F.col("n_summed"), settings)
+    aggregates = [
+        F.bool_or("has_bad_cell").alias("has_bad_cell"),
+        *(exact_mean(*sums).alias(name) for name, sums in totals.items()),
+        *(F.array(*sums).alias(name) for name, sums in zip(TOTALS, zip(*totals.values()))),
+    ]
+    within = ("sheet_id", "n_measures", *more)
+    return group_by_name(measured, aggregates, settings, within).drop("n_rows")
+
+
 def with_slots(
     named: DataFrame, categories: Sequence[str], settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -40,24 +84,47 @@ def with_slots(
 
 
 def named_values(
-    rows: DataFrame, layouts: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
+    rows: DataFrame,
+    layouts: DataFrame,
+    names: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    *more: str,
 ) -> DataFrame:
-    """The mapped data rows of the sheets in ``layouts``, with their values and names."""
-    return rekey(with_values(with_layout(rows, layouts), settings), names, settings)
+    """The mapped data rows of the sheets in ``layouts``, with values, names and ``more``."""
+    labelled = with_layout(rows, layouts, *more)
+    return rekey(with_values(labelled, settings), names, settings, counted_on=rows)
 
 
 def group_averages(
     rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Per labelled sheet, group and measure: the mean, its figure and the range behind it."""
-    layouts = labelled_sheets(rows, settings)
+    """Per labelled sheet, group and measure: the mean, its figure and the range behind it.
+
+    The range needs each row's own values, so here the layouts are joined to the rows.
+    """
+    labelled = with_layout(rows, labelled_sheets(rows, settings), "measures")
+    named = rekey(with_numbers(labelled, settings), names, settings, counted_on=rows)
+    numbers = [F.col(name) for name in settings.value_columns]
+    valued = per_measure(named, v=numbers, **dict(zip(TOTALS, zip(*map(exact_parts, numbers)))))
+
     statistics = {"n_values": F.count, "mean": F.avg, "lowest": F.min, "highest": F.max}
-    groups = group_by_name(
-        named_values(rows, layouts, names, settings),
-        [each_measure(function, settings).alias(name) for name, function in statistics.items()],
-        settings,
-    )
-    rounded = to_figure(F.col("mean"), settings).cast(settings.figure_type).alias("rounded")
-    return row_per_measure(groups, layouts, *statistics).select(
-        "sheet_id", "name", "measure", "n_rows", *statistics, rounded
+    totals = _totals(F.lit(1), settings).values()
+    figures = F.array(*(to_figure(exact_mean(*sums), settings) for sums in totals))
+    aggregates = [
+        *(each_measure(function, settings).alias(name) for name, function in statistics.items()),
+        figures.cast(f"array<{settings.figure_type}>").alias("rounded"),
+    ]
+    groups = group_by_name(valued, aggregates, settings, within=("sheet_id", "measures"))
+    return explode_measures(groups, *statistics, "rounded").select(
+        "sheet_id", "name", "measure", "n_rows", *statistics, "rounded"
     )
+
+
+def _totals(n_rows: Column, settings: Settings) -> dict[str, tuple[Column, Column, Column]]:
+    """Per measure, the aggregates of its ``TOTALS`` over rows that stand for ``n_rows`` each."""
+    totals = {}
+    for number, name in enumerate(settings.measure_columns, 1):
+        millionths, rest = F.col(f"millionths{number}"), F.col(f"rest{number}")
+        n_values = F.when(millionths.isNull(), 0).otherwise(n_rows)
+        totals[name] = (F.sum(millionths), F.sum(rest), F.sum(n_values))
+    return totals

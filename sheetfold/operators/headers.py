@@ -81,3 +81,8 @@ def new_headers(sheet_layouts: DataFrame, settings: Settings = DEFAULT_SETTINGS)
     """The header row of each sheet's result: the same id, then the measure labels."""
     cells = as_cells("measures", settings)
     return sheet_layouts.select("sheet_id", F.col("header_id").alias("id"), *cells)
+
+
+def old_headers(sheet_layouts: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The header row of each sheet as it was."""
+    return new_headers(sheet_layouts.withColumn("measures", F.col("labels")), settings)

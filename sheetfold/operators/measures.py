@@ -3,47 +3,64 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.functions.cells import is_bad, to_number
+from sheetfold.functions.cells import to_number
 from sheetfold.operators.headers import labelled_sheets
 from sheetfold.operators.joins import join_lookup, join_salted
 from sheetfold.operators.sheets import data_rows
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 
-def with_layout(rows: DataFrame, layouts: DataFrame, *more: str) -> DataFrame:
-    """Keep the rows of the sheets in ``layouts``; add ``targets``, ``n_measures`` and ``more``."""
+def with_layout(
+    rows: DataFrame, layouts: DataFrame, *more: str, distinct: bool = False
+) -> DataFrame:
+    """Keep the rows of the sheets in ``layouts``; add what :func:`per_measure` needs, and ``more``.
+
+    Rows that are known to be ``distinct`` are spared the search for hot sheets.
+    """
     n_measures = F.array_size("measures").alias("n_measures")
-    return join_salted(rows, layouts.select("sheet_id", "targets", n_measures, *more), ["sheet_id"])
+    join = join_lookup if distinct else join_salted
+    return join(rows, layouts.select("sheet_id", "targets", n_measures, *more), ["sheet_id"])
 
 
-def with_values(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add ``v1``, ``v2``, ... and ``has_bad_cell`` to rows that come :func:`with_layout`.
+def per_measure(rows: DataFrame, **figures: Sequence[Column]) -> DataFrame:
+    """Sum figures that are given per column by the measures of rows that come :func:`with_layout`.
 
-    A value is the sum of its measure's cells. It is null if one of them is null or bad, and past
+    The keyword ``v`` adds ``v1``, ``v2``, ... A sum is null if one of its terms is null, and past
     the sheet's last measure.
     """
-    cells = [F.col(name) for name in settings.value_columns]
-    parsed = {f"_number{i}": to_number(cell) for i, cell in enumerate(cells)}
-    # Plain columns that are never null keep the generated code small enough to be compiled well.
-    unpacked = {f"_target{i}": F.zeroifnull(F.get("targets", i)) for i in range(len(cells))}
-    numbers, targets = [F.col(name) for name in parsed], [F.col(name) for name in unpacked]
-
-    values = {}
-    for index, name in enumerate(settings.measure_columns):
-        # Measures are numbered by first column, so no earlier column can feed this one.
-        feeds = zip(targets[index:], numbers[index:])
-        terms = [F.when(target == index + 1, number).otherwise(0.0) for target, number in feeds]
-        values[name] = F.when(F.col("n_measures") > index, reduce(operator.add, terms))
-    values["has_bad_cell"] = reduce(operator.or_, map(is_bad, cells, numbers))
-
-    helpers = parsed | unpacked
-    return rows.withColumns(helpers).withColumns(values).drop("targets", *helpers)
+    helpers, sums = {}, {}
+    for prefix, columns in figures.items():
+        for i, column in enumerate(columns):
+            # Plain columns that are never null keep the generated code small enough to be compiled.
+            helpers |= {f"_{prefix}{i}": column, f"_target{i}": F.zeroifnull(F.get("targets", i))}
+            # Measures are numbered by first column, so no earlier column can feed this one.
+            terms = (f"if(_target{j} = {i + 1}, _{prefix}{j}, 0)" for j in range(i, len(columns)))
+            sums[f"{prefix}{i + 1}"] = F.expr(f"if(n_measures > {i}, {' + '.join(terms)}, NULL)")
+    return rows.withColumns(helpers).withColumns(sums).drop(*helpers)
+
+
+def with_values(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add the values ``v1``, ``v2``, ... to rows that come :func:`with_layout`.
+
+    A value is the sum of its measure's cells, and null if one of them is null or bad.
+    """
+    return per_measure(rows, v=[to_number(F.col(name)) for name in settings.value_columns])
+
+
+def with_numbers(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Replace every cell by its number or by null, and add ``has_bad_cell``."""
+    cells = {name: F.col(name) for name in settings.value_columns}
+    n_filled = reduce(operator.add, (cell.isNotNull().cast("int") for cell in cells.values()))
+    numbers = {name: to_number(cell) for name, cell in cells.items()}
+    # A bad cell turns null, so the same count is lower afterwards.
+    parsed = rows.withColumns({"_n_cells": n_filled, **numbers})
+    return parsed.withColumn("has_bad_cell", n_filled < F.col("_n_cells")).drop("_n_cells")
 
 
 def family_sums(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

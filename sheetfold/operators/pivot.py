@@ -7,26 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.functions.figures import hide_after_null, to_figure, unpack
+from sheetfold.functions.figures import hide_after_null, pack, to_figure, unpack
 from sheetfold.functions.names import NO_SLOT, category_array
-from sheetfold.operators.groups import group_by_name, named_values, with_slots
-from sheetfold.operators.headers import labelled_sheets
+from sheetfold.operators.dictionary import rekey
+from sheetfold.operators.groups import group_means, with_slots
+from sheetfold.operators.headers import as_cells, labelled_sheets
 from sheetfold.operators.joins import join_lookup
-from sheetfold.operators.measures import row_per_measure
+from sheetfold.operators.measures import explode_measures
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 # The kinds of rows in a result.
 HEADER, PACKED, COPIED = "header", "packed", "copied"
 
 
-def figure_aggregates(settings: Settings = DEFAULT_SETTINGS) -> list[Column]:
-    """Aggregates that give a group's rounded averages as ``v1``, ``v2``, ..."""
-    return [to_figure(F.avg(name), settings).alias(name) for name in settings.measure_columns]
-
-
 def shown_figures(settings: Settings = DEFAULT_SETTINGS) -> Column:
-    """The array of a group's rounded averages, as far as they reach the result."""
-    figures = [F.col(name) for name in settings.measure_columns]
+    """The array of a group's rounded means, as far as they reach the result."""
+    figures = [to_figure(F.col(name), settings) for name in settings.measure_columns]
     return F.array(*(hide_after_null(figures) if settings.hide_after_null else figures))
 
 
@@ -47,6 +43,67 @@ def slot_vector(by_slot: Column, measure_index: Column | int, n_slots: int) -> C
     return F.transform(slots, lambda slot: F.get(F.try_element_at(by_slot, slot), measure_index))
 
 
+def pack_stems(
+    groups: DataFrame, categories: Sequence[str], settings: Settings, *flags: str
+) -> DataFrame:
+    """The packed rows of groups that have a ``name``, ``n_measures`` and an array of ``figures``.
+
+    Each also says whether its stem is ``uncategorised``, whether it ``has_collision`` of such a
+    name with categorised ones, and whether any of its groups has each of the ``flags``.
+    """
+
+    def packed_cell(measure_index: Column) -> Column:
+        figures = slot_vector(F.col("by_slot"), measure_index, len(categories))
+        return F.when(measure_index < F.col("n_measures"), pack(figures, settings))
+
+    uncategorised = F.min("slot") == NO_SLOT
+    findings = {
+        "uncategorised": uncategorised,
+        "has_collision": uncategorised & (F.max("slot") != NO_SLOT),
+        **{flag: F.bool_or(flag) for flag in flags},
+    }
+    measure_indexes = F.sequence(F.lit(0), F.lit(len(settings.value_columns) - 1))
+    return (
+        with_slots(groups, categories, settings)
+        .groupBy("stem", "sheet_id", "n_measures")
+        .agg(
+            collect_slots(F.col("figures")).alias("by_slot"),
+            *(finding.alias(name) for name, finding in findings.items()),
+        )
+        .withColumn("cells", F.transform(measure_indexes, packed_cell))
+        .select(
+            "sheet_id",
+            F.lit(PACKED).alias("row_kind"),
+            F.col("stem").alias("id"),
+            *as_cells("cells", settings),
+            *findings,
+        )
+    )
+
+
+def packed_groups(
+    results: DataFrame, categories: Sequence[str], settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Undo :func:`pack_stems` for the groups that have at least one figure."""
+    cells = F.array_compact(F.array(*settings.value_columns))
+    rows = results.where(F.col("row_kind") == PACKED).select(
+        "sheet_id", "id", F.transform(cells, lambda cell: unpack(cell, settings)).alias("cells")
+    )
+    entries, position = F.col("cells")[0], F.col("position")
+    category = F.when(F.size(entries) == len(categories), category_array(categories)[position])
+    figures = F.transform("cells", lambda cell: F.get(cell, position).try_cast("long"))
+    return (
+        rows.select("*", F.posexplode(entries).alias("position", "entry"))
+        .where(F.exists("cells", lambda cell: F.get(cell, position) != ""))
+        .select(
+            "sheet_id",
+            F.concat_ws(settings.name_separator, "id", category).alias("name"),
+            F.size("cells").alias("n_measures"),
+            figures.alias("figures"),
+        )
+    )
+
+
 def category_pivot(
     rows: DataFrame,
     names: DataFrame,
@@ -54,16 +111,16 @@ def category_pivot(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The slot vector of each labelled sheet, stem and measure, as an array of integers."""
-    layouts = labelled_sheets(rows, settings)
-    named = named_values(rows, layouts, names, settings)
-    groups = group_by_name(named, figure_aggregates(settings), settings)
+    named, layouts = rekey(rows, names, settings), labelled_sheets(rows, settings)
+    groups = group_means(named, layouts, "measures", settings=settings)
     stems = (
         with_slots(groups, categories, settings)
-        .groupBy("stem", "sheet_id", (F.col("slot") != NO_SLOT).alias("categorised"))
-        .agg(collect_slots(shown_figures(settings)).alias("by_slot"))
+        .withColumn("figures", shown_figures(settings))
+        .groupBy("stem", "sheet_id", "measures", (F.col("slot") != NO_SLOT).alias("categorised"))
+        .agg(collect_slots(F.col("figures")).alias("by_slot"))
     )
     slots = slot_vector(F.col("by_slot"), F.col("measure_index"), len(categories))
-    return row_per_measure(stems, layouts).select(
+    return explode_measures(stems).select(
         "sheet_id",
         "stem",
         "categorised",

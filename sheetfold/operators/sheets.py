@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import fold, is_header
 from sheetfold.operators.joins import join_salted
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 FIRST_DELIVERY = 1
-# Up to so many sheets are named one by one in a scan's filter; more are given as a range.
-_MAX_NAMED_SHEETS = 100
+# The version of a sheet whose file could not be read. No file has it, so the file stays due.
+UNREAD_VERSION = "unread"
 
 
 @dataclass(frozen=True)
@@ -22,8 +24,10 @@ class SheetSet:
 
     Attributes:
         sheet_ids: One ``sheet_id`` per sheet. It is kept apart from the rows because a sheet that
-            could not be read has none, and must still be reported.
-        table: A table that holds their rows. Rows of other sheets in it are ignored.
+            could not be read has none, and must still be reported. Sheets that come from files also
+            have the ``version`` of their file.
+        table: A table that holds their rows. Rows of other sheets in it are ignored, but only once
+            they are aggregated; :meth:`only` gives a part of a large table its own rows.
     """
 
     sheet_ids: DataFrame
@@ -34,26 +38,29 @@ class SheetSet:
         return rows_of(self.table, self.sheet_ids)
 
     def only(self, chosen: DataFrame) -> SheetSet:
-        """Those of these sheets whose ``sheet_id`` occurs in ``chosen``."""
+        """Those of these sheets whose ``sheet_id`` occurs in ``chosen``, with just their rows.
+
+        The rows are picked out in one pass, so every later step costs only what these sheets cost.
+        """
         wanted = chosen.select("sheet_id").distinct()
-        return SheetSet(self.sheet_ids.join(wanted, "sheet_id", "left_semi"), self.table)
+        sheet_ids = stage(self.sheet_ids.join(wanted, "sheet_id", "left_semi"))
+        return SheetSet(sheet_ids, stage(rows_of(self.table, sheet_ids)))
 
 
-def rows_of(rows: DataFrame, sheets: DataFrame) -> DataFrame:
-    """The rows that belong to the given sheets, which are listed once each."""
-    return join_salted(rows, sheets.select("sheet_id"), ["sheet_id"], "left_semi")
+def one_sheet(table: DataFrame, sheet_id: str) -> SheetSet:
+    """A single sheet of a table, picked out by the scan."""
+    name = table.sparkSession.range(1, numPartitions=1).select(F.lit(sheet_id).alias("sheet_id"))
+    return SheetSet(name, table.where(F.col("sheet_id") == sheet_id))
 
 
-def prune_for(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Filter the table so that its scan can skip files without any sheet that ``wanted`` mentions.
+def identity(sheets: DataFrame) -> list[str]:
+    """The columns that say which sheet a row is about: its name, and its file's version if any."""
+    return [name for name in ("sheet_id", "version") if name in sheets.columns]
 
-    All rows of those sheets are kept, and maybe others. A join alone would read the whole table.
-    """
-    sheet_ids = wanted.select("sheet_id").distinct()
-    count, first, last = sheet_ids.agg(F.count("*"), F.min("sheet_id"), F.max("sheet_id")).first()
-    if count > _MAX_NAMED_SHEETS:
-        return table.where(F.col("sheet_id").between(first, last))
-    return table.where(F.col("sheet_id").isin([row.sheet_id for row in sheet_ids.collect()]))
+
+def rows_of(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    """The rows that belong to the given sheets, which are listed once each."""
+    return join_salted(rows, sheets.select("sheet_id"), ["sheet_id"], "left_semi")
 
 
 def header_rows(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -101,6 +108,12 @@ def versions_as_sheets(frame: DataFrame, version: str) -> DataFrame:
     return frame.withColumn("sheet_id", tagged).drop(version)
 
 
+def side_by_side(*versions: DataFrame) -> DataFrame:
+    """Several versions of a table as one, numbered from 0 and :func:`versions_as_sheets`."""
+    numbered = (frame.withColumn("_version", F.lit(n)) for n, frame in enumerate(versions))
+    return versions_as_sheets(reduce(DataFrame.unionByName, numbered), "_version")
+
+
 def sheets_as_versions(frame: DataFrame, version: str) -> DataFrame:
     """Undo :func:`versions_as_sheets`."""
     parts = F.split("sheet_id", "/", 2)

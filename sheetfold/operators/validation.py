@@ -9,20 +9,22 @@ from sheetfold.functions.cells import has_bad_cell, has_minus, is_bad
 from sheetfold.operators.dictionary import mapped_rows
 from sheetfold.operators.headers import layouts
 from sheetfold.operators.joins import join_salted
-from sheetfold.operators.sheets import SheetSet, check_keys, rows_of
+from sheetfold.operators.sheets import SheetSet, check_keys, identity, rows_of
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 ACCEPTED, REJECTED = "accepted", "rejected"
-UNREADABLE = "unreadable"
+UNREADABLE, BAD_VALUE, KEY_COLLISION = "unreadable", "bad_value", "key_collision"
 
 
 def inspect_sheets(sheets: SheetSet, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """One row per sheet with what can be told without the dictionary: its key check and layout.
 
-    Other sheets in the table are dropped only once they are one row each. With too many sheets to
-    broadcast, dropping their rows first would take a shuffle as large as the check itself.
+    Stray sheets in the table are dropped only once they are one row each. With too many sheets to
+    broadcast, dropping their rows first would take a shuffle as large as the check itself. Jobs on
+    a part of a table narrow it beforehand, with ``SheetSet.only``.
     """
-    checked = sheets.sheet_ids.join(check_keys(sheets.table, settings), "sheet_id", "left")
+    listed = sheets.sheet_ids.select(*identity(sheets.sheet_ids))
+    checked = listed.join(check_keys(sheets.table, settings), "sheet_id", "left")
     return checked.join(layouts(sheets.table, settings), "sheet_id", "left")
 
 
@@ -37,12 +39,12 @@ def with_verdict(findings: DataFrame) -> DataFrame:
         "null_key": F.col("n_null_ids") > 0,
         "duplicate_key": F.col("n_repeated_ids") > 0,
         "multiple_headers": F.col("n_headers") > 1,
-        "bad_value": F.col("has_bad_cell"),
+        BAD_VALUE: F.col("has_bad_cell"),
         "missing_header": F.col("n_headers") == 0,
         "empty_header": F.size("measures") == 0,
         "duplicate_label": F.col("has_repeated_label"),
         "overflow": F.col("has_overflow"),
-        "key_collision": F.col("has_collision"),
+        KEY_COLLISION: F.col("has_collision"),
     }
     reason = F.coalesce(*(F.when(applies, fault) for fault, applies in faults_in_order.items()))
     return findings.withColumns(

@@ -40,12 +40,12 @@ def apply_deliveries(store: ResultStore, resent: DataFrame, lookups: Lookups) ->
             return
 
         sheet_ids, rows = (versions_as_sheets(frame, "delivery") for frame in (pending, resent))
-        regrouped = regroup(SheetSet(sheet_ids, rows), lookups)
+        regrouped = regroup(SheetSet(sheet_ids, rows).only(sheet_ids), lookups)
         outcomes = sheets_as_versions(regrouped.outcomes, "delivery")
         results = sheets_as_versions(regrouped.results, "delivery")
 
         winners = stage(
-            outcomes.unionByName(ledger.drop("saved_in"))
+            outcomes.unionByName(ledger.select(*outcomes.columns))
             .where(F.col("status") == ACCEPTED)
             .groupBy("sheet_id")
             .agg(F.max("delivery").alias("delivery"))
@@ -53,5 +53,6 @@ def apply_deliveries(store: ResultStore, resent: DataFrame, lookups: Lookups) ->
         marked = outcomes.join(winners.withColumn("wins", F.lit(True)), _DELIVERY_KEY, "left")
         store.save(
             marked.withColumn("n_result", F.when(F.col("wins"), F.col("n_result"))),
+            categories=lookups.categories,
             results=join_lookup(results, winners, _DELIVERY_KEY, "left_semi"),
         )

@@ -19,7 +19,7 @@ from sheetfold.operators.dictionary import (
     repair,
 )
 from sheetfold.operators.sheets import SheetSet
-from sheetfold.plans.inbox import regroup_into
+from sheetfold.plans.inbox import store_regrouped
 from sheetfold.plans.regroup import Lookups
 from sheetfold.scratch import stage, working_area
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
@@ -96,7 +96,7 @@ def extend_and_refresh(
         names = as_lookup(_write_repaired(batch, entries, settings), settings)
         changed = stage(changed_entries(name_lookup(dictionary, settings), names))
         affected = sheets.only(mapped_rows(sheets.table, changed, settings))
-        return regroup_into(results, affected, Lookups(names, categories, settings))
+        return store_regrouped(results, affected, Lookups(names, categories, settings))
 
 
 def _write_repaired(batch: Batch, dictionary: DataFrame, settings: Settings) -> DataFrame:

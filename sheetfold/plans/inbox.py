@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold import filesystem
 from sheetfold.errors import StoreError
 from sheetfold.operators.ordering import with_position
-from sheetfold.operators.sheets import SheetSet, prune_for, row_counts
+from sheetfold.operators.sheets import SheetSet, one_sheet, row_counts
 from sheetfold.operators.validation import accepted_rows, rejected_rows
 from sheetfold.plans.regroup import Lookups, judge, regroup
 from sheetfold.scratch import stage, working_area
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.categories import read_category_file
 from sheetfold.sources.result_store import ResultStore
-from sheetfold.sources.sheet_files import read_sheet_files
+from sheetfold.sources.sheet_files import list_sheet_files, read_listed
 from sheetfold.sources.tables import Tables, read_dictionary, read_table
 
 log = logging.getLogger(__name__)
@@ -43,8 +44,9 @@ def run_inbox(
     store = ResultStore(spark, output, settings)
     with working_area(spark):
         lookups = open_lookups(spark, dictionary, category_file, settings)
-        sheets = open_inbox(spark, inbox, settings)
-        regroup_into(store, sheets, lookups, resume=resume, max_sheets=max_sheets)
+        takes_all = not resume and max_sheets is None
+        choose = None if takes_all else partial(_due, store, resume, max_sheets)
+        store_regrouped(store, open_inbox(spark, inbox, settings, choose), lookups)
     return store
 
 
@@ -56,12 +58,31 @@ def open_lookups(
     return Lookups.of(entries, read_category_file(spark, category_file), settings)
 
 
-def open_inbox(spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS) -> SheetSet:
-    """The sheets in a folder: its ``inbox_files`` and ``sheet_rows`` tables, or else its files."""
-    tables = Tables(spark, folder, settings)
-    if filesystem.exists(spark, tables.location("inbox_files")):
-        return tables.inbox
-    return read_sheet_files(spark, folder, settings)
+def open_inbox(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    choose: Callable[[DataFrame], DataFrame] | None = None,
+) -> SheetSet:
+    """The sheets in a folder: its ``inbox_files`` and ``sheet_rows`` tables, or else its files.
+
+    ``choose`` picks from the listing the sheets that are wanted. Other files are not opened.
+    """
+    if _holds_tables(spark, folder):
+        sheets = Tables(spark, folder, settings).inbox
+        return sheets.only(choose(sheets.sheet_ids)) if choose else sheets
+    files = list_sheet_files(spark, folder, settings)
+    return read_listed(choose(files) if choose else files, folder, settings)
+
+
+def open_sheet(
+    spark: SparkSession, folder: str, sheet_id: str, settings: Settings = DEFAULT_SETTINGS
+) -> SheetSet:
+    """One sheet of a folder, without listing or reading the others. A missing one has no rows."""
+    if _holds_tables(spark, folder):
+        return one_sheet(Tables(spark, folder, settings).sheet_rows, sheet_id)
+    sheets = read_listed(list_sheet_files(spark, folder, settings, sheet_id), folder, settings)
+    return one_sheet(sheets.table, sheet_id) if sheets.sheet_ids.isEmpty() else sheets
 
 
 def regroup_into(
@@ -77,37 +98,36 @@ def regroup_into(
     With nothing to do it succeeds and leaves the store as it is.
 
     Args:
-        resume: Leave out the sheets that the store has rejected or has a result for.
+        resume: Leave out the sheets that the store has rejected or has a result for, unless their
+            file has changed since.
         max_sheets: Take only so many, in name order. Together with ``resume`` this works off a
             huge inbox in portions, so that a stop loses one portion at most.
     """
     with working_area(store.spark):
-        sheet_ids = store.unfinished(sheets.sheet_ids) if resume else sheets.sheet_ids
-        if max_sheets is not None:
-            queue = with_position(sheet_ids, "turn", "sheet_id")
-            sheet_ids = queue.where(F.col("turn") <= max_sheets)
-        sheet_ids = stage(sheet_ids.select("sheet_id"))
-
-        n_sheets = sheet_ids.count()
-        log.info("%d sheets to regroup into %s", n_sheets, store.location)
-        if n_sheets:
-            regrouped = regroup(SheetSet(sheet_ids, prune_for(sheets.table, sheet_ids)), lookups)
-            store.save(regrouped.outcomes, results=regrouped.results)
+        due = _due(store, resume, max_sheets, sheets.sheet_ids)
+        return store_regrouped(store, sheets.only(due), lookups)
+
+
+def store_regrouped(store: ResultStore, sheets: SheetSet, lookups: Lookups) -> int:
+    """:func:`regroup_into` for all the sheets of a table that holds few others."""
+    n_sheets = sheets.sheet_ids.count()
+    log.info("%d sheets to regroup into %s", n_sheets, store.location)
+    if n_sheets:
+        with working_area(store.spark):
+            regrouped = regroup(sheets, lookups)
+            store.save(regrouped.outcomes, categories=lookups.categories, results=regrouped.results)
     return n_sheets
 
 
-def regroup_sheet(
-    store: ResultStore, rows: DataFrame, sheet_id: str, lookups: Lookups
-) -> str | None:
-    """Regroup one sheet of ``rows``, however large. Returns the reason if it is rejected."""
-    name = store.spark.createDataFrame(pa.table({"sheet_id": [sheet_id]}))
+def regroup_sheet(store: ResultStore, sheet: SheetSet, lookups: Lookups) -> str | None:
+    """Regroup a set of one sheet, however large. Returns the reason if it is rejected."""
     with working_area(store.spark):
-        regrouped = regroup(SheetSet(name, rows.where(F.col("sheet_id") == sheet_id)), lookups)
-        store.save(regrouped.outcomes, results=regrouped.results)
-        reason = regrouped.outcomes.first().reason
-    if reason:
-        log.warning("%s was rejected: %s", sheet_id, reason)
-    return reason
+        regrouped = regroup(sheet, lookups)
+        store.save(regrouped.outcomes, categories=lookups.categories, results=regrouped.results)
+        outcome = regrouped.outcomes.first()
+    if outcome.reason:
+        log.warning("%s was rejected: %s", outcome.sheet_id, outcome.reason)
+    return outcome.reason
 
 
 def route_sheets(store: ResultStore, sheets: SheetSet, lookups: Lookups) -> None:
@@ -138,3 +158,15 @@ def audit_store(store: ResultStore) -> DataFrame:
     latest = store.latest_outcomes().select("sheet_id", finished_in, "status", "reason")
     stored = row_counts(store.results(), "n_stored")
     return latest.join(stored, "sheet_id", "left").fillna({"n_stored": 0})
+
+
+def _holds_tables(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, Tables(spark, folder).location("inbox_files"))
+
+
+def _due(store: ResultStore, resume: bool, max_sheets: int | None, sheets: DataFrame) -> DataFrame:
+    if resume:
+        sheets = store.unfinished(sheets)
+    if max_sheets is None:
+        return sheets
+    return with_position(sheets, "turn", "sheet_id").where(F.col("turn") <= max_sheets).drop("turn")

@@ -13,21 +13,13 @@ from pyspark.sql import functions as F
 
 from sheetfold.operators.csv_load import parse_records, skipped_lines
 from sheetfold.operators.merge import admitted, merge_counts, new_rows, triage
-from sheetfold.operators.sheets import (
-    SheetSet,
-    row_counts,
-    rows_of,
-    sheets_as_versions,
-    versions_as_sheets,
-)
-from sheetfold.plans.inbox import regroup_into
-from sheetfold.plans.regroup import Lookups, judge
+from sheetfold.operators.sheets import SheetSet, row_counts, rows_of
+from sheetfold.plans.inbox import store_regrouped
+from sheetfold.plans.regroup import Lookups, compare_verdicts
 from sheetfold.scratch import stage, working_area
 from sheetfold.sources.result_store import ResultStore
 from sheetfold.sources.sheet_store import SheetStore
 
-_BEFORE, _AFTER = 0, 1
-
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -91,28 +83,19 @@ def regroup_grown(
     )
     grown = sizes.where(F.col("n_appended") > 0)
     due = grown.join(results.ledger(), ["sheet_id", "n_input"], "left_anti")
-    return regroup_into(results, SheetSet(inbox_ids, rows).only(due), lookups)
+    return store_regrouped(results, SheetSet(inbox_ids, rows).only(due), lookups)
 
 
 def try_load(sheets: SheetSet, lines: DataFrame, lookups: Lookups) -> DataFrame:
     """Show, without storing anything, which of the sheets a CSV load would break or mend."""
     settings = lookups.settings
-    targets = stage(sheets.only(lines).sheet_ids)
-    records = stage(parse_records(rows_of(lines, targets), settings))
-    rows = stage(rows_of(sheets.table.select(*settings.row_columns), targets))
+    before = sheets.only(lines)
+    records = stage(parse_records(rows_of(lines, before.sheet_ids), settings))
+    rows = before.table.select(*settings.row_columns)
     added = stage(new_rows(rows, records, "line_id", settings))
     gains = stage(row_counts(added, "n_added"))
-
-    # Both states are judged in one pass; a sheet that gains nothing needs only the first.
-    states = SheetSet(
-        _both_states(targets, gains.select("sheet_id")),
-        _both_states(rows, rows.union(added.select(*settings.row_columns))),
-    )
-    verdicts = sheets_as_versions(judge(states, lookups), "state")
-    reasons = verdicts.groupBy("sheet_id").agg(
-        F.min_by("reason", "state").alias("reason_before"),
-        F.max_by("reason", "state").alias("reason_after"),
-    )
+    after = SheetSet(gains, rows.union(added.select(*settings.row_columns)))
+    reasons = compare_verdicts(SheetSet(before.sheet_ids, rows), after, lookups)
 
     good_before, good_after = F.col("reason_before").isNull(), F.col("reason_after").isNull()
     effect = (
@@ -126,9 +109,3 @@ def try_load(sheets: SheetSet, lines: DataFrame, lookups: Lookups) -> DataFrame:
         .fillna({"n_added": 0})
         .select("sheet_id", "n_added", "reason_before", "reason_after", effect.alias("effect"))
     )
-
-
-def _both_states(before: DataFrame, after: DataFrame) -> DataFrame:
-    before = before.withColumn("state", F.lit(_BEFORE))
-    after = after.withColumn("state", F.lit(_AFTER))
-    return versions_as_sheets(before.unionByName(after), "state")

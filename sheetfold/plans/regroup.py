@@ -1,7 +1,7 @@
 """The central transformation: validate any number of sheets and regroup each on its own.
 
-The rows are read in two phases. The first checks keys and resolves headers. The second takes the
-sheets whose key is sound through one join and two aggregations: rows to groups of equal name,
+The rows are read in two phases. The first checks keys and resolves headers. The second joins them
+to the dictionary, which is their only shuffle, and sums them up: rows to groups of equal name,
 groups to stems. Bad cells, overflows and colliding stems only show on that way, so they travel
 along as flags, and a draft of the results is staged before the verdicts decide which to keep.
 Nothing in a sheet can make the job fail.
@@ -16,30 +16,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.errors import CategoryListError
-from sheetfold.functions.figures import overflows, pack
-from sheetfold.functions.ids import id_key, is_header
-from sheetfold.functions.names import NO_SLOT
+from sheetfold.functions.figures import overflows
+from sheetfold.functions.ids import id_key
+from sheetfold.functions.names import suffix_warning
 from sheetfold.operators import pivot
-from sheetfold.operators.dictionary import name_lookup, with_names
-from sheetfold.operators.groups import group_by_name, with_slots
-from sheetfold.operators.headers import as_cells, new_headers
-from sheetfold.operators.measures import (
-    each_measure,
-    measure_totals,
-    row_per_measure,
-    with_layout,
-    with_values,
-)
-from sheetfold.operators.sheets import SheetSet
+from sheetfold.operators.dictionary import name_lookup, rekey, split_by_mapping, unmapped_headers
+from sheetfold.operators.groups import TOTALS, group_means
+from sheetfold.operators.headers import new_headers, old_headers
+from sheetfold.operators.joins import join_salted
+from sheetfold.operators.measures import explode_measures
+from sheetfold.operators.sheets import SheetSet, identity, sheets_as_versions, side_by_side
 from sheetfold.operators.validation import ACCEPTED, accepted_rows, inspect_sheets, with_verdict
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 # The faults that only show while a sheet is regrouped.
 _FLAGS = ("has_bad_cell", "has_overflow", "has_collision")
-# What both aggregations group by besides the name or stem, and so carry through to the result.
-_CARRIED = ("sheet_id", "n_measures", "copied")
-_VERDICT = ("sheet_id", "status", "reason", "n_input")
+_VERDICT = ("status", "reason", "n_input")
+_RESULT_CHECK = ("n_result", "result_key_unique")
 
 
 @dataclass(frozen=True)
@@ -70,131 +64,126 @@ class Regrouped:
         outcomes: Per sheet, ``status``, ``reason`` and ``n_input``; for an accepted one also
             ``n_result`` and ``result_key_unique``.
         results: The header, packed and copied rows of the accepted sheets.
+        warnings: Each ``name`` of an accepted sheet that stays unpivoted, and the ``warning``.
     """
 
     outcomes: DataFrame
     results: DataFrame
+    warnings: DataFrame
 
 
 def judge(sheets: SheetSet, lookups: Lookups) -> DataFrame:
     """Each sheet's ``status``, first failing check as ``reason``, and ``n_input``."""
     findings = stage(inspect_sheets(sheets, lookups.settings))
-    return _verdicts(findings, _mapped_groups(sheets, findings, lookups), lookups)
+    named = rekey(sheets.table, lookups.names, lookups.settings)
+    return _verdicts(findings, _groups(named, findings, lookups.settings), lookups)
+
+
+def compare_verdicts(before: SheetSet, after: SheetSet, lookups: Lookups) -> DataFrame:
+    """Each sheet's ``reason_before`` and ``reason_after`` a change, judged in one pass.
+
+    A sheet that ``after`` leaves out is taken to be unchanged.
+    """
+    states = SheetSet(
+        side_by_side(before.sheet_ids.select("sheet_id"), after.sheet_ids.select("sheet_id")),
+        side_by_side(before.table, after.table),
+    )
+    verdicts = sheets_as_versions(judge(states, lookups), "state")
+    return verdicts.groupBy("sheet_id").agg(
+        F.min_by("reason", "state").alias("reason_before"),
+        F.max_by("reason", "state").alias("reason_after"),
+    )
 
 
 def regroup(sheets: SheetSet, lookups: Lookups) -> Regrouped:
     """Validate and regroup the sheets, each under its own header."""
     settings = lookups.settings
     findings = stage(inspect_sheets(sheets, settings))
-    stems = _stems(_groups(sheets, findings, lookups), lookups)
-    headers = new_headers(findings.where(F.col("header_id").isNotNull()), settings)
-    draft = stage(
-        _result_rows(stems, lookups).unionByName(
-            headers.withColumn("row_kind", F.lit(pivot.HEADER)), allowMissingColumns=True
-        )
-    )
+    named, copied = split_by_mapping(sheets.table, lookups.names, settings)
+    headed = findings.where(F.col("header_id").isNotNull())
+    if settings.copy_old_header:
+        old = old_headers(headed, settings)
+        copied = copied.union(unmapped_headers(old, lookups.names, settings))
+    draft = _packed_rows(_groups(named, findings, settings), lookups)
+    for kind, rows in ((pivot.COPIED, copied), (pivot.HEADER, new_headers(headed, settings))):
+        rows = rows.withColumn("row_kind", F.lit(kind))
+        draft = draft.unionByName(rows, allowMissingColumns=True)
+    draft = stage(draft)
+
     outcomes = stage(_outcomes(findings, draft, settings))
-    return Regrouped(outcomes, accepted_rows(draft, outcomes).select(*settings.result_columns))
+    # These are few, so Spark can broadcast them even where it could not the accepted sheets.
+    discarded = stage(outcomes.where(F.col("n_result").isNull()).select("sheet_id"))
+    kept = join_salted(draft, discarded, ["sheet_id"], "left_anti")
+    name = F.col("id")
+    return Regrouped(
+        outcomes.where("wanted").drop("wanted"),
+        kept.select(*settings.result_columns),
+        kept.where("uncategorised").select(
+            "sheet_id", name.alias("name"), suffix_warning(name, settings).alias("warning")
+        ),
+    )
 
 
 def accepted_totals(sheets: SheetSet, lookups: Lookups) -> DataFrame:
-    """The ``total`` and ``n_values`` of each group and measure of the accepted sheets.
+    """The ``TOTALS`` of each group and measure of the accepted sheets.
 
     They come from the same pass over the rows that validates the sheets.
     """
     findings = stage(inspect_sheets(sheets, lookups.settings))
-    groups = stage(_mapped_groups(sheets, findings, lookups))
+    named = rekey(sheets.table, lookups.names, lookups.settings)
+    groups = stage(_groups(named, findings, lookups.settings, "measures"))
     accepted = accepted_rows(groups, stage(_verdicts(findings, groups, lookups)))
-    return row_per_measure(accepted, findings, "total", "n_values").select(
-        "sheet_id", "name_key", "name", "measure", "total", "n_values"
+    return explode_measures(accepted, *TOTALS).select(
+        "sheet_id", "name_key", "name", "measure", *TOTALS
     )
 
 
-def _groups(sheets: SheetSet, findings: DataFrame, lookups: Lookups) -> DataFrame:
-    """One row per sheet and group, with its rounded averages, its sums and its fault flags.
+def check_results(results: DataFrame, settings: Settings, *flags: str) -> DataFrame:
+    """Per sheet: ``n_result``, ``result_key_unique``, and whether any row has each of the flags."""
+    per_id = results.groupBy(id_key(settings), "sheet_id").agg(
+        F.count("*").alias("n_copies"), *_any_of(*flags)
+    )
+    return per_id.groupBy("sheet_id").agg(
+        F.sum("n_copies").alias("n_result"),
+        (F.max("n_copies") == 1).alias("result_key_unique"),
+        *_any_of(*flags),
+    )
 
-    An unmapped row rides along in ``copied`` as a group of its own. That spares reading all rows
-    and joining them to the dictionary a second time to find the few that are unmapped.
-    """
-    settings = lookups.settings
+
+def _groups(named: DataFrame, findings: DataFrame, settings: Settings, *more: str) -> DataFrame:
+    """The groups of the sheets whose key is sound."""
     sound = findings.where(F.col("key_ok") & (F.col("n_headers") <= 1))
-    named = with_names(with_layout(sheets.table, sound), lookups.names, settings, distinct=True)
+    return group_means(named, sound, *more, settings=settings)
 
-    unmapped = F.col("name").isNull()
-    kept = named.where(~is_header(settings) | (unmapped & settings.copy_old_header))
-    rows = kept.withColumns(
+
+def _packed_rows(groups: DataFrame, lookups: Lookups) -> DataFrame:
+    settings = lookups.settings
+    largest_mean = F.array_max(F.array(*settings.measure_columns))
+    rounded = groups.withColumns(
         {
-            "copied": F.when(unmapped, F.array("id", *settings.value_columns)),
-            **{name: F.when(~unmapped, F.col(name)) for name in settings.value_columns},
+            "figures": pivot.shown_figures(settings),
+            "has_overflow": overflows(largest_mean, settings),
         }
     )
-    aggregates = [
-        *pivot.figure_aggregates(settings),
-        *measure_totals(settings),
-        overflows(F.array_max(each_measure(F.avg, settings)), settings).alias("has_overflow"),
-        *_any_of("has_bad_cell"),
-    ]
-    return group_by_name(with_values(rows, settings), aggregates, settings, within=_CARRIED)
-
-
-def _mapped_groups(sheets: SheetSet, findings: DataFrame, lookups: Lookups) -> DataFrame:
-    return _groups(sheets, findings, lookups).where(F.col("name_key").isNotNull())
-
-
-def _stems(groups: DataFrame, lookups: Lookups) -> DataFrame:
-    """One row per sheet and stem, with its groups' figures ``by_slot`` and its fault flags."""
-    has_collision = (F.min("slot") == NO_SLOT) & (F.max("slot") != NO_SLOT)
-    return (
-        with_slots(groups, lookups.categories, lookups.settings)
-        .groupBy("stem", *_CARRIED)
-        .agg(
-            pivot.collect_slots(pivot.shown_figures(lookups.settings)).alias("by_slot"),
-            *_any_of("has_bad_cell", "has_overflow"),
-            has_collision.alias("has_collision"),
-        )
-    )
+    return pivot.pack_stems(rounded, lookups.categories, settings, "has_bad_cell", "has_overflow")
 
 
 def _verdicts(findings: DataFrame, groups: DataFrame, lookups: Lookups) -> DataFrame:
-    flags = _stems(groups, lookups).groupBy("sheet_id").agg(*_any_of(*_FLAGS))
-    return with_verdict(findings.join(flags, "sheet_id", "left")).select(*_VERDICT)
-
-
-def _result_rows(stems: DataFrame, lookups: Lookups) -> DataFrame:
-    """The packed and copied rows that the stems give, still with their fault flags."""
-    settings = lookups.settings
-
-    def packed_cell(measure_index: Column) -> Column:
-        figures = pivot.slot_vector(F.col("by_slot"), measure_index, len(lookups.categories))
-        return F.when(measure_index < F.col("n_measures"), pack(figures, settings))
-
-    width = len(settings.value_columns)
-    packed_cells = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), packed_cell)
-    filled = stems.withColumn("cells", F.coalesce(F.slice("copied", 2, width), packed_cells))
-    is_packed = F.col("copied").isNull()
-    return filled.select(
-        "sheet_id",
-        F.when(is_packed, pivot.PACKED).otherwise(pivot.COPIED).alias("row_kind"),
-        F.coalesce("stem", F.get("copied", 0)).alias("id"),
-        *as_cells("cells", settings),
-        *_FLAGS,
-    )
+    flags = _packed_rows(groups, lookups).groupBy("sheet_id").agg(*_any_of(*_FLAGS))
+    verdicts = with_verdict(findings.join(flags, "sheet_id", "left"))
+    return verdicts.select(*identity(findings), *_VERDICT)
 
 
 def _outcomes(findings: DataFrame, draft: DataFrame, settings: Settings) -> DataFrame:
-    """The verdicts, with the size and the key check of each accepted result."""
-    per_id = draft.groupBy(id_key(settings), "sheet_id").agg(
-        F.count("*").alias("n_copies"), *_any_of(*_FLAGS)
-    )
-    per_sheet = per_id.groupBy("sheet_id").agg(
-        F.sum("n_copies").alias("n_result"),
-        (F.max("n_copies") == 1).alias("result_key_unique"),
-        *_any_of(*_FLAGS),
-    )
+    """The outcomes of the ``wanted`` sheets, and a row for every other sheet in the draft."""
+    wanted = findings.withColumn("wanted", F.lit(True))
+    checked = wanted.join(check_results(draft, settings, *_FLAGS), "sheet_id", "full")
     accepted = F.col("status") == ACCEPTED
-    return with_verdict(findings.join(per_sheet, "sheet_id", "left")).select(
+    return with_verdict(checked).select(
+        *identity(findings),
         *_VERDICT,
-        *(F.when(accepted, F.col(name)).alias(name) for name in ("n_result", "result_key_unique")),
+        *(F.when(accepted, F.col(name)).alias(name) for name in _RESULT_CHECK),
+        "wanted",
     )
 
 

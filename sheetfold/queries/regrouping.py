@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.analysis import losses, summaries
 from sheetfold.operators import pivot
-from sheetfold.operators.sheets import largest_sheet
-from sheetfold.plans import deliveries, dictionary, inbox
+from sheetfold.operators.sheets import largest_sheet, one_sheet
+from sheetfold.plans import cycle, deliveries, dictionary, inbox
 from sheetfold.plans.regroup import judge, regroup
+from sheetfold.plans.repack import repack
 from sheetfold.queries.inputs import Inputs
 from sheetfold.scratch import new_location
 from sheetfold.settings import Family, Settings
@@ -26,6 +29,8 @@ AGGRESSION_SETTINGS = Settings(
     max_average=2**31 - 1,
     copy_old_header=False,
 )
+# Suffixes that editors give to names which fit nowhere yet.
+HOLDING_CATEGORIES = ("misc", "tbd")
 
 
 def regroup_inbox(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +38,19 @@ def regroup_inbox(spark: SparkSession, folder: str) -> DataFrame:
     return _run_inbox(Inputs(spark, folder)).results()
 
 
+def run_inbox_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate, regroup and route the inbox in one run, and return all that it stored."""
+    return cycle.stored_rows(_run_inbox(Inputs(spark, folder), cycle.run_cycle))
+
+
+def repack_for_new_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the stored results over to a tidied, sorted list that has the holding categories."""
+    inputs = Inputs(spark, folder)
+    repacked = inputs.new_result_store()
+    repack(_run_inbox(inputs), repacked, sorted({*inputs.categories, *HOLDING_CATEGORIES} - {""}))
+    return repacked.results()
+
+
 def regroup_custom_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Run the main job with aggressive and passive families, exact case and no hidden averages."""
     return _run_inbox(Inputs(spark, folder, AGGRESSION_SETTINGS)).results()
@@ -43,7 +61,7 @@ def regroup_one_sheet(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = inputs.new_result_store()
     sheet_id = largest_sheet(inputs.sheet_rows) or ""
-    inbox.regroup_sheet(store, inputs.sheet_rows, sheet_id, inputs.lookups)
+    inbox.regroup_sheet(store, one_sheet(inputs.sheet_rows, sheet_id), inputs.lookups)
     return store.result_of(sheet_id)
 
 
@@ -52,7 +70,7 @@ def regroup_resent_sheets(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     store = _run_inbox(inputs)
     deliveries.apply_deliveries(store, inputs.resent_rows, inputs.lookups)
-    return store.results_with_delivery()
+    return store.with_delivery("results")
 
 
 def refresh_after_additions(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,8 +135,8 @@ def export_packed_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export.rows()
 
 
-def _run_inbox(inputs: Inputs) -> ResultStore:
-    return inbox.run_inbox(
+def _run_inbox(inputs: Inputs, job: Callable[..., ResultStore] = inbox.run_inbox) -> ResultStore:
+    return job(
         inputs.spark,
         inputs.folder,
         inputs.location("id_dictionary"),

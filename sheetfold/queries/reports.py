@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetfold.analysis import copies, losses, sheets, sketches, slot_gaps, summaries
+from sheetfold.analysis import copies, losses, previews, sheets, sketches, slot_gaps, summaries
 from sheetfold.queries.inputs import Inputs
 
 
@@ -24,6 +24,19 @@ def resent_sheet_changes(spark: SparkSession, folder: str) -> DataFrame:
     return sheets.delivery_changes(inputs.sheet_rows, inputs.resent_rows)
 
 
+def figure_changes_after_additions(spark: SparkSession, folder: str) -> DataFrame:
+    """Show which published averages the dictionary additions would change, add or remove."""
+    inputs = Inputs(spark, folder)
+    entries = (inputs.dictionary, inputs.dictionary_additions)
+    return previews.figure_changes(inputs.inbox, inputs.lookups, *entries)
+
+
+def decimal_comma_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell the sheets that are rejected only for decimal commas from those with further faults."""
+    inputs = Inputs(spark, folder)
+    return previews.decimal_comma_sheets(inputs.inbox, inputs.lookups)
+
+
 def identical_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """Find the sheets that were delivered under several names."""
     return copies.identical_sheets(Inputs(spark, folder).sheet_rows)

@@ -68,8 +68,8 @@ class BatchStore:
     def history(self) -> list[Batch]:
         """Every committed batch, oldest first."""
         batches = []
-        for marker in filesystem.list_folder(self.spark, f"{self.location}/_commits"):
-            number, attempt, kind = marker.name.split(".")
+        for marker in self._find("_commits/*"):
+            number, attempt, kind = marker.rpartition("/")[2].split(".")
             batches.append(Batch(self.location, int(number), attempt, Kind(kind)))
         return sorted(batches, key=lambda batch: batch.number)
 
@@ -86,6 +86,10 @@ class BatchStore:
             raise MissingTableError(f"nothing is stored at {self.location}")
         return history[-1]
 
+    def next_turn(self) -> int:
+        """The number of the next ``ARRIVALS`` batch, under which a stream puts its input aside."""
+        return 1 + sum(batch.kind is Kind.ARRIVALS for batch in self.history())
+
     @contextmanager
     def new_batch(self, kind: Kind = Kind.UPDATE) -> Iterator[Batch]:
         """Open the next batch. It is committed when the block ends without an error."""
@@ -108,8 +112,13 @@ class BatchStore:
         return reader.parquet(*map(filesystem.literal, written))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders of replaced batches and of stopped attempts, given that no job is running."""
-        live = {batch.attempt for batch in self.live_batches()}
-        pattern = f"{filesystem.literal(self.location)}/*/batch_no=*/*"
-        folders = filesystem.glob(self.spark, pattern)
-        return [folder for folder in folders if folder.rpartition("/")[2] not in live]
+        """The folders of replaced batches, stopped attempts and applied turns, if no job runs."""
+        live, turn = {batch.attempt for batch in self.live_batches()}, self.next_turn()
+        attempts, turns = self._find("*/batch_no=*/*"), self._find("*/turn=*")
+        return [
+            *(folder for folder in attempts if folder.rpartition("/")[2] not in live),
+            *(folder for folder in turns if int(folder.rpartition("=")[2]) < turn),
+        ]
+
+    def _find(self, pattern: str) -> list[str]:
+        return filesystem.glob(self.spark, f"{filesystem.literal(self.location)}/{pattern}")

@@ -1,4 +1,7 @@
-"""The category list: ordered lines of text, each of which takes one slot of a packed cell."""
+"""The category list: ordered lines of text, each of which takes one slot of a packed cell.
+
+The list is configuration. It does not grow with the data, and becomes a constant of the plan.
+"""
 
 from __future__ import annotations
 
@@ -10,10 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetfold import filesystem
 from sheetfold.errors import CategoryListError
 
-# The list is configuration and becomes a constant of the plan. Anything larger is refused.
-MAX_CATEGORIES = 10_000
-MAX_FILE_BYTES = 1 << 20
-
 _LINE_END = re.compile(r"\r\n|\r|\n")
 
 
@@ -21,14 +20,11 @@ def read_category_file(spark: SparkSession, location: str) -> tuple[str, ...]:
     """The file's lines, untrimmed. Blank and repeated lines count; a final line end adds none."""
     if not filesystem.is_file(spark, location):
         raise CategoryListError(f"no category file at {location}")
-    content = filesystem.read_bytes(spark, location, MAX_FILE_BYTES + 1)
-    if len(content) > MAX_FILE_BYTES:
-        raise CategoryListError(f"{location} is larger than {MAX_FILE_BYTES} bytes")
     try:
-        lines = _LINE_END.split(content.decode("utf-8-sig"))
+        lines = _LINE_END.split(filesystem.read_bytes(spark, location).decode("utf-8-sig"))
     except UnicodeDecodeError as error:
         raise CategoryListError(f"{location} is not UTF-8 text") from error
-    return _bounded(lines if lines[-1] else lines[:-1])
+    return tuple(lines if lines[-1] else lines[:-1])
 
 
 def write_category_file(spark: SparkSession, categories: Sequence[str], location: str) -> None:
@@ -40,11 +36,4 @@ def write_category_file(spark: SparkSession, categories: Sequence[str], location
 
 def categories_from_lines(lines: DataFrame) -> tuple[str, ...]:
     """The list held by a table of ``line_no`` and ``category``."""
-    ordered = lines.orderBy("line_no").take(MAX_CATEGORIES + 1)
-    return _bounded([line.category for line in ordered])
-
-
-def _bounded(categories: Sequence[str]) -> tuple[str, ...]:
-    if len(categories) > MAX_CATEGORIES:
-        raise CategoryListError(f"the list has more than {MAX_CATEGORIES} categories")
-    return tuple(categories)
+    return tuple(category for _, category in sorted(lines.select("line_no", "category").collect()))

@@ -1,88 +1,120 @@
-"""The output of regrouping: a result per sheet, a ledger of outcomes, and the routed inputs.
+"""The output of regrouping: results, a ledger of outcomes, routed inputs and diagnostics.
 
-The ledger says in which batch each sheet's current result was saved. Saving a sheet again therefore
-replaces its result, and only that, in one step. Rows are clustered by ``sheet_id`` inside large
-files rather than given a folder per sheet, which for millions of small sheets would be slow to
-write and to list.
+Each ledger entry names the tables in which it replaces its sheet's rows. In every table the entry
+of the highest delivery counts, and among those the last saved. Saving a sheet therefore changes
+only the tables that the job is about, in one step, and a replay never displaces a later delivery.
+Rows are clustered by ``sheet_id`` inside large files rather than given a folder per sheet, which
+for millions of small sheets would be slow to write and to list.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
 
+from sheetfold import filesystem
 from sheetfold.operators.joins import join_lookup
-from sheetfold.operators.sheets import FIRST_DELIVERY
+from sheetfold.operators.sheets import FIRST_DELIVERY, UNREAD_VERSION, identity
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.batch_store import Batch, BatchStore, Kind
+from sheetfold.sources.categories import read_category_file, write_category_file
 from sheetfold.sources.schemas import text_columns
 
-# Every stored row says which delivery of which sheet it stems from, and which batch saved it.
-_ORIGIN = text_columns(["sheet_id"]).add("delivery", IntegerType()).add("saved_in", IntegerType())
+# Every stored row says which batch saved it, which compaction does not change.
+_ORIGIN = text_columns(["sheet_id"]).add("saved_in", IntegerType())
 _OUTCOME = (
-    text_columns(["status", "reason"])
+    text_columns(["version", "status", "reason"])
+    .add("delivery", IntegerType())
     .add("n_input", LongType())
+    .add("n_cells", LongType())
     .add("n_result", LongType())
     .add("result_key_unique", BooleanType())
+    .add("replaces", ArrayType(StringType()))
 )
+_CATEGORIES = "categories"
 
 
 class ResultStore(BatchStore):
-    """Results, outcomes, processed sheets and quarantined sheets, all keyed by ``sheet_id``."""
+    """Tables of rows that are keyed by ``sheet_id``, and the ledger that says which are current."""
 
     def __init__(
         self, spark: SparkSession, location: str, settings: Settings = DEFAULT_SETTINGS
     ) -> None:
         super().__init__(spark, location)
+        self.settings = settings
         row = ["id", *settings.value_columns]
-        self._schemas = {
-            "results": StructType([*_ORIGIN, *text_columns(["row_kind", *row])]),
-            "processed": StructType([*_ORIGIN, *text_columns(row)]),
-            "quarantine": StructType([*_ORIGIN, *text_columns(["reason", *row])]),
-            "ledger": StructType([*_ORIGIN, *_OUTCOME]),
+        self._columns = {
+            "results": ["row_kind", *row],
+            "processed": row,
+            "quarantine": ["reason", *row],
+            "offending": row,
+            "warnings": ["warning", "name"],
         }
 
-    def save(self, outcomes: DataFrame, kind: Kind = Kind.UPDATE, **tables: DataFrame) -> None:
-        """Commit outcomes together with any of ``results``, ``processed`` and ``quarantine``.
+    def save(
+        self,
+        outcomes: DataFrame,
+        kind: Kind = Kind.UPDATE,
+        categories: Sequence[str] | None = None,
+        **tables: DataFrame,
+    ) -> None:
+        """Commit outcomes together with their sheets' new rows in any of the tables.
 
-        An outcome has an ``n_result`` exactly if ``results`` holds that sheet's new result.
+        An outcome replaces its sheet's rows in all given tables, but the result only if it has an
+        ``n_result``; or else in the tables that its own column ``replaces`` lists. Unless it names
+        its ``delivery``, a new ``version`` of a file is the next one, and anything else the first.
+        ``categories`` records the list that the results are packed for.
         """
+        if "replaces" not in outcomes.columns:
+            given = F.lit(list(tables)).cast("array<string>")
+            if "results" in tables:
+                others = F.array_remove(given, "results")
+                given = F.when(F.col("n_result").isNull(), others).otherwise(given)
+            outcomes = outcomes.withColumn("replaces", given)
         with self.new_batch(kind) as batch:
-            for table, rows in {**tables, "ledger": outcomes}.items():
-                if "delivery" not in rows.columns:
-                    rows = rows.withColumn("delivery", F.lit(FIRST_DELIVERY))
+            for table, rows in {**tables, "ledger": self._with_delivery(outcomes)}.items():
                 self._write(batch, table, rows.withColumn("saved_in", F.lit(batch.number)))
+            self._write_categories(batch, categories)
 
     def compact(self) -> None:
         """Store the whole ledger and all current rows as one batch that replaces the others."""
         with self.new_batch(Kind.SNAPSHOT) as batch:
             self._write(batch, "ledger", self.ledger())
-            for table in ("results", "processed", "quarantine"):
+            for table in self._columns:
                 self._write(batch, table, self._current(table))
+            self._write_categories(batch, self.categories())
 
     def ledger(self) -> DataFrame:
         """Every recorded outcome, with the number of the batch that it was ``saved_in``."""
         return self._all("ledger")
 
-    def unfinished(self, sheets: DataFrame) -> DataFrame:
-        """Those of the sheets that have no result and do not stand rejected."""
-        with_result = self.ledger().where(F.col("n_result").isNotNull())
-        rejected = self.latest_outcomes().where(F.col("reason").isNotNull())
-        return sheets.join(with_result.unionByName(rejected), "sheet_id", "left_anti")
-
     def latest_outcomes(self) -> DataFrame:
-        """The ledger entry that was recorded last for each sheet."""
+        """The entry that was recorded last for each sheet's highest delivery."""
         ledger = self.ledger()
-        last = F.max_by(F.struct(*ledger.columns), F.struct("saved_in", "delivery"))
+        last = F.max_by(F.struct(*ledger.columns), _recency())
         return ledger.groupBy("sheet_id").agg(last.alias("entry")).select("entry.*")
 
+    def unfinished(self, sheets: DataFrame, table: str = "results") -> DataFrame:
+        """Those of the sheets that the table has not been saved for, in their ``version`` if any.
+
+        A sheet that stands rejected is not due a result.
+        """
+        finished = self._replacing(table)
+        if table == "results":
+            finished = finished.union(self.latest_outcomes().where(F.col("reason").isNotNull()))
+        return sheets.join(finished.where(_was_read()), identity(sheets), "left_anti")
+
+    def categories(self) -> tuple[str, ...] | None:
+        """The category list that was stored last, if any."""
+        files = (_category_file(batch) for batch in reversed(self.live_batches()))
+        stored = (file for file in files if filesystem.exists(self.spark, file))
+        return next((read_category_file(self.spark, file) for file in stored), None)
+
     def results(self) -> DataFrame:
         """The current result of every sheet. A rejection leaves an earlier result in place."""
-        return self._current("results").drop("delivery", "saved_in")
-
-    def results_with_delivery(self) -> DataFrame:
-        """The current results, each with the number of the delivery that it was made from."""
         return self._current("results").drop("saved_in")
 
     def result_of(self, sheet_id: str) -> DataFrame:
@@ -90,27 +122,80 @@ class ResultStore(BatchStore):
         return self.results().where(F.col("sheet_id") == sheet_id).drop("sheet_id", "row_kind")
 
     def processed(self) -> DataFrame:
-        """The unchanged rows of the sheets whose latest outcome routed them to processed."""
-        return self._current("processed").drop("delivery", "saved_in")
+        """The unchanged rows of the sheets that were routed to processed."""
+        return self._current("processed").drop("saved_in")
 
     def quarantine(self) -> DataFrame:
-        """The rows of the sheets whose latest outcome routed them to quarantine, and why."""
-        return self._current("quarantine").drop("delivery", "saved_in")
+        """The rows of the sheets that were routed to quarantine, and why."""
+        return self._current("quarantine").drop("saved_in")
+
+    def offending(self) -> DataFrame:
+        """The rows whose bad cells got their sheet rejected."""
+        return self._current("offending").drop("saved_in")
+
+    def warnings(self) -> DataFrame:
+        """What deserves a look in accepted sheets: an unpivoted ``name``, or a repeated id."""
+        return self._current("warnings").drop("saved_in")
+
+    def with_delivery(self, table: str) -> DataFrame:
+        """A table's current rows, each with the number of the delivery that it stems from."""
+        rows = join_lookup(self._all(table), self._current_entries(table), _ORIGIN.names)
+        return rows.select("sheet_id", "delivery", *self._columns[table])
+
+    def _with_delivery(self, outcomes: DataFrame) -> DataFrame:
+        if "delivery" in outcomes.columns:
+            return outcomes
+        if "version" not in outcomes.columns:
+            return outcomes.withColumn("delivery", F.lit(FIRST_DELIVERY))
+        read = self.ledger().where(_was_read())
+        known = read.groupBy("sheet_id", "version").agg(F.max("delivery").alias("delivery"))
+        highest = read.groupBy("sheet_id").agg(F.max("delivery").alias("highest"))
+        delivery = F.coalesce("delivery", F.col("highest") + 1, F.lit(FIRST_DELIVERY))
+        return (
+            outcomes.join(known, ["sheet_id", "version"], "left")
+            .join(highest, "sheet_id", "left")
+            .withColumn("delivery", delivery)
+        )
+
+    def _schema(self, table: str) -> StructType:
+        own = _OUTCOME if table == "ledger" else text_columns(self._columns[table])
+        return StructType([*_ORIGIN, *own])
 
     def _write(self, batch: Batch, table: str, rows: DataFrame) -> None:
-        rows = rows.to(self._schemas[table])
+        rows = rows.to(self._schema(table))
         if table == "results":
             rows = rows.hint("rebalance", "sheet_id").sortWithinPartitions("sheet_id")
         batch.write(table, rows)
 
+    def _write_categories(self, batch: Batch, categories: Sequence[str] | None) -> None:
+        if categories is not None:
+            write_category_file(self.spark, categories, _category_file(batch))
+
     def _all(self, table: str) -> DataFrame:
-        return self.read(table, self._schemas[table]).drop("batch_no")
+        return self.read(table, self._schema(table)).drop("batch_no")
+
+    def _replacing(self, table: str) -> DataFrame:
+        return self.ledger().where(F.array_contains("replaces", table))
+
+    def _current_entries(self, table: str) -> DataFrame:
+        """A failed read says nothing about a sheet, so it ranks below every other entry."""
+        latest = F.max_by(_recency(), F.struct(_was_read(), _recency())).alias("latest")
+        return self._replacing(table).groupBy("sheet_id").agg(latest).select("sheet_id", "latest.*")
 
     def _current(self, table: str) -> DataFrame:
+        rows = self._all(table)
         if len(self.live_batches()) <= 1:
-            return self._all(table)
-        entries = self.ledger()
-        if table == "results":
-            entries = entries.where(F.col("n_result").isNotNull())
-        latest = entries.groupBy("sheet_id").agg(F.max("saved_in").alias("saved_in"))
-        return join_lookup(self._all(table), latest, ["sheet_id", "saved_in"], "left_semi")
+            return rows
+        return join_lookup(rows, self._current_entries(table), _ORIGIN.names, "left_semi")
+
+
+def _recency() -> Column:
+    return F.struct("delivery", "saved_in")
+
+
+def _was_read() -> Column:
+    return ~F.col("version").eqNullSafe(UNREAD_VERSION)
+
+
+def _category_file(batch: Batch) -> str:
+    return f"{batch.folder(_CATEGORIES)}/{_CATEGORIES}.txt"

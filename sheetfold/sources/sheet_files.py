@@ -1,171 +1,140 @@
 """A folder with one file per sheet, named after it.
 
-A sheet file holds one JSON object per line. That keeps null apart from the empty string, and lets
-many tasks read one huge sheet. A file counts as unreadable, as a whole, if it has no rows, has a
-line that is no JSON object, or could not be read to its end.
+A sheet file holds one JSON object per line, whose keys name the columns in any case. That keeps
+null apart from the empty string, and lets many tasks read one huge sheet. A file gives no rows at
+all if one of its lines is no such object, or if it could not be read to its end.
+
+The folder's listing is a table, and only the files that a job picks from it are opened. A file's
+``version``, its time and size, tells a corrected file from the one that it replaced.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import partial
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheetfold import filesystem
 from sheetfold.errors import InputError, StoreError
-from sheetfold.operators.sheets import SheetSet, rows_of
-from sheetfold.scratch import stage, working_area
+from sheetfold.operators.sheets import UNREAD_VERSION, SheetSet, rows_of
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
+from sheetfold.shipping import ship_package
 from sheetfold.sources import task_files
-from sheetfold.sources.schemas import text_columns
+from sheetfold.sources.tables import sheet_entries
 
-# Spark's file source skips names that start with "." or "_", and fails on names with a ":".
-_AWKWARD_NAME = r"\A[._]|:"
 # Names that would lead out of the folder, or are no file name at all.
 _UNSAFE_NAME = r"/|\x00|\A\.{0,2}\z"
-_BYTE_ORDER_MARK_BYTES = 3
-_PART_BYTES = 32 << 20
-_DAMAGED = "_damaged_line"
+_BLOCK_BYTES = 8 << 20
 
 
 def read_sheet_files(
     spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
 ) -> SheetSet:
     """All sheet files of the folder as one table. An unreadable file is named but has no rows."""
-    files = list_sheet_files(spark, folder, settings)
-    parsed = stage(parse_lines(scan_lines(spark, spark.read, folder, settings), settings))
-    return SheetSet(files.select("sheet_id"), readable_rows(parsed, files, folder, settings))
+    return read_listed(list_sheet_files(spark, folder, settings), folder, settings)
 
 
 def list_sheet_files(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, folder: str, settings: Settings = DEFAULT_SETTINGS, name: str | None = None
 ) -> DataFrame:
-    """The ``sheet_id`` and ``file_bytes`` of the folder's own files that have a sheet ending."""
+    """The ``sheet_id``, ``n_bytes`` and ``version`` of the files that have a sheet ending.
+
+    Subfolders are not entered. With a ``name``, nothing but that entry is looked at.
+    """
     if not filesystem.exists(spark, folder):
         raise InputError(f"no inbox at {folder}")
-    files = (entry for entry in filesystem.list_folder(spark, folder) if entry.is_file)
-    return _as_table(spark, [file for file in files if file.name.endswith(settings.sheet_endings)])
+    return stage(sheet_entries(_entries(spark, folder, name), settings).drop("is_file"))
 
 
-def scan_lines(
-    spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str, settings: Settings
-) -> DataFrame:
-    """Every ``line`` of the sheet files that Spark sees, with ``sheet_id`` and ``file_bytes``."""
-    endings = ",".join(map(filesystem.literal, settings.sheet_endings))
-    text = (
-        reader.schema("line string")
-        .options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        .text(
-            filesystem.literal(folder),
-            lineSep="\n",
-            pathGlobFilter=f"*{{{endings}}}",
-            # Keeps subfolders from being taken for partitions; their files are pruned below.
-            recursiveFileLookup=True,
-        )
-    )
-    path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
-    in_folder = rf"\A[^/]*(//[^/]*)?{re.escape(filesystem.encoded_path(spark, folder))}/[^/]*\z"
-    return text.where(path.rlike(in_folder) & ~name.rlike(_AWKWARD_NAME)).select(
-        _percent_decoded(name).alias("sheet_id"),
-        F.col("_metadata.file_size").alias("file_bytes"),
-        "line",
-    )
+def read_listed(files: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS) -> SheetSet:
+    """The sheets in the given rows of the folder's listing."""
+    return whole_sheets(stage(parse_files(files, folder, settings)), settings)
+
 
+def parse_files(files: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Every line of the listed files under the declared columns, for :func:`whole_sheets`.
 
-def parse_lines(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Parse lines under the declared schema, keeping what :func:`readable_rows` needs to know."""
-    schema = text_columns(["id", *settings.value_columns, _DAMAGED])
-    row = F.from_json("line", schema, {"columnNameOfCorruptRecord": _DAMAGED})
-    return lines.withColumn("row", row).select(
-        "sheet_id",
-        "row.*",
-        "file_bytes",
-        (F.octet_length("line") + 1).alias("line_bytes"),
-        F.col("row").isNull().alias("is_blank"),
+    ``files`` may be a stream. Every file gives at least one row, even if that is blank.
+    """
+    spark = files.sparkSession
+    starts = F.sequence(F.lit(0), F.col("n_bytes"), F.lit(_BLOCK_BYTES))
+    # Byte ranges are tiny rows, so Spark would by itself give them all to one task.
+    ranges = files.withColumn("start", F.explode(starts)).repartition(
+        spark.sparkContext.defaultParallelism, "sheet_id", "start"
     )
+    ship_package(spark)
+    blocks = ranges.withColumn("end", F.col("start") + _BLOCK_BYTES).mapInArrow(
+        partial(task_files.read_blocks, filesystem.qualified(spark, folder)),
+        from_arrow_schema(task_files.BLOCK),
+    )
+    line = F.explode_outer(F.split(F.col("block").cast("string"), "\n")).alias("line")
+    parsed = (
+        blocks.select("sheet_id", "version", line)
+        .withColumn("fields", F.from_json("line", "map<string, string>"))
+        .withColumn("keys", F.transform(F.map_keys("fields"), F.lower))
+    )
+    columns = [
+        F.get(F.map_values("fields"), (F.array_position("keys", name.lower()) - 1).cast("int"))
+        for name in settings.row_columns[1:]
+    ]
+    is_blank = F.col("line").rlike(r"\A\s*\z")
+    is_row = F.array_size(F.array_distinct("keys")) == F.array_size("keys")
+    return parsed.select(
+        "sheet_id", *columns, "version", F.col("line").isNull(), is_blank, is_row.eqNullSafe(True)
+    ).toDF(*settings.row_columns, "version", "is_unread", "is_blank", "is_row")
 
 
-def readable_rows(
-    parsed: DataFrame, files: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS
-) -> DataFrame:
-    """The rows of the files that were read to their end and have no damaged line.
+def whole_sheets(parsed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> SheetSet:
+    """The parsed files as sheets, of which only those with nothing but good lines have rows.
 
-    ``parsed`` holds the lines from a scan. Those of ``files`` that a scan cannot see are read here.
+    A file that could not be read gets ``UNREAD_VERSION``, so that no store takes it for handled.
     """
-    awkward = files.where(F.col("sheet_id").rlike(_AWKWARD_NAME))
-    if not awkward.isEmpty():
-        parsed = parsed.unionByName(stage(parse_lines(_fetch_lines(awkward, folder), settings)))
-    checks = parsed.groupBy("sheet_id").agg(
-        F.count(_DAMAGED).alias("n_damaged"),
-        (F.max("file_bytes") - F.sum("line_bytes")).alias("n_bytes_unread"),
+    files = stage(
+        parsed.groupBy("sheet_id", "version").agg(
+            F.bool_or("is_unread").alias("is_unread"),
+            F.bool_and(F.col("is_row") | F.col("is_blank")).alias("is_sound"),
+        )
+    )
+    version = F.when(F.col("is_unread"), UNREAD_VERSION).otherwise(F.col("version"))
+    rows = parsed.where("is_row").select(*settings.row_columns)
+    return SheetSet(
+        files.select("sheet_id", version.alias("version")),
+        stage(rows_of(rows, files.where(F.col("is_sound") & ~F.col("is_unread")))),
     )
-    whole = (F.col("n_damaged") == 0) & (F.col("n_bytes_unread") <= _BYTE_ORDER_MARK_BYTES)
-    rows = parsed.where(~F.col("is_blank")).select(*settings.row_columns)
-    return rows_of(rows, stage(checks.where(whole)))
 
 
-def write_sheet_files(sheets: SheetSet, folder: str, settings: Settings = DEFAULT_SETTINGS) -> None:
+def write_sheet_files(
+    sheets: SheetSet,
+    folder: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    titles: Sequence[str] | None = None,
+) -> None:
     """Add one file per sheet to the folder; a sheet without rows gives an empty one.
 
-    All tasks share the encoding of a huge sheet. Only the copying of its finished bytes into the
-    single file is left to one. A name that is taken, or is no plain file name, is an error.
+    ``titles`` may spell the id and value columns differently. All tasks share the encoding of a
+    huge sheet, but one file has one writer. A name that is taken, or is no plain file name, is an
+    error.
     """
     spark = sheets.sheet_ids.sparkSession
-    taken = _as_table(spark, filesystem.list_folder(spark, folder))
-    refused = F.col("file_bytes").isNotNull() | F.col("sheet_id").rlike(_UNSAFE_NAME)
-    if clash := sheets.sheet_ids.join(taken, "sheet_id", "left").where(refused).first():
+    folder = filesystem.create_folder(spark, folder)
+    names = sheets.sheet_ids.select("sheet_id")
+    refused = F.col("is_file").isNotNull() | F.col("sheet_id").rlike(_UNSAFE_NAME)
+    if clash := names.join(_entries(spark, folder), "sheet_id", "left").where(refused).first():
         raise StoreError(f"cannot add a file named {clash.sheet_id!r} to {folder}")
 
-    line = F.concat(F.to_json(F.struct("id", *settings.value_columns)), F.lit("\n"))
-    lines = sheets.rows().select("sheet_id", line.cast("binary").alias("line"))
-    empty_starts = sheets.sheet_ids.select("sheet_id", F.lit(b"").alias("line"))
-    with working_area(spark) as spool:
-        _write_lines(
-            lines.unionByName(empty_starts),
-            filesystem.create_folder(spark, spool),
-            filesystem.create_folder(spark, folder),
-        )
-
-
-def _as_table(spark: SparkSession, entries: Sequence[filesystem.Entry]) -> DataFrame:
-    columns = {
-        "sheet_id": pa.array([entry.name for entry in entries], pa.string()),
-        "file_bytes": pa.array([entry.n_bytes for entry in entries], pa.int64()),
-    }
-    return spark.createDataFrame(pa.table(columns))
-
-
-def _percent_decoded(text: Column) -> Column:
-    """Undo URI escapes. A plus sign in a path stands for itself."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    columns = settings.row_columns[1:]
+    row = F.struct(*(F.col(name).alias(title) for name, title in zip(columns, titles or columns)))
+    lines = sheets.rows().select("sheet_id", F.concat(F.to_json(row), F.lit("\n")).alias("line"))
+    by_sheet = lines.union(names.withColumn("line", F.lit(""))).repartition("sheet_id")
+    write = partial(task_files.write_files, folder)
+    by_sheet.sortWithinPartitions("sheet_id").mapInArrow(write, "sheet_id string").count()
 
 
-def _spread(ranges: DataFrame, *keys: str) -> DataFrame:
-    """Spread byte ranges over all cores. They are tiny, so Spark would give them to one task."""
-    return ranges.repartition(ranges.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
-def _fetch_lines(files: DataFrame, folder: str) -> DataFrame:
-    starts = F.sequence(F.lit(0), F.col("file_bytes"), F.lit(_PART_BYTES))
-    parts = files.withColumn("start", F.explode(starts))
-    parts = _spread(parts, "sheet_id", "start").withColumn("end", F.col("start") + _PART_BYTES)
-    lines = parts.mapInArrow(
-        partial(task_files.read_lines, filesystem.qualified(files.sparkSession, folder)),
-        "sheet_id string, file_bytes long, line binary",
-    )
-    return lines.withColumn("line", F.col("line").cast("string"))
-
-
-def _write_lines(lines: DataFrame, spool: str, target: str) -> None:
-    clustered = lines.hint("rebalance", "sheet_id").sortWithinPartitions("sheet_id")
-    extents = clustered.mapInArrow(
-        partial(task_files.spool_lines, spool),
-        "sheet_id string, spool string, start long, length long",
-    )
-    by_sheet = _spread(extents, "sheet_id").sortWithinPartitions("sheet_id")
-    by_sheet.mapInArrow(partial(task_files.join_extents, spool, target), "sheet_id string").count()
+def _entries(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:
+    ship_package(spark)
+    entries = partial(task_files.list_entries, filesystem.qualified(spark, folder), name)
+    return spark.range(1, numPartitions=1).mapInArrow(entries, from_arrow_schema(task_files.ENTRY))

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType
 
-from sheetfold.operators.sheets import prune_for
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources import schemas
 from sheetfold.sources.batch_store import Batch, BatchStore, Kind
+from sheetfold.sources.clustering import BUCKET, clustered, in_buckets_of
 
 
 class SheetStore(BatchStore):
-    """The rows of many sheets.
+    """The rows of many sheets, clustered by sheet.
 
     An appended row keeps, as ``source_no``, the number that it had in staging or in its load.
     The rows that the store started with have none.
@@ -24,27 +24,39 @@ class SheetStore(BatchStore):
     ) -> None:
         super().__init__(spark, location)
         self.settings = settings
-        self._schema = schemas.sheet_rows(settings).add("source_no", LongType())
+        self._schema = (
+            schemas.sheet_rows(settings).add("source_no", LongType()).add(BUCKET, IntegerType())
+        )
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a new store with a copy of the rows. A store that has been started is left alone."""
         if not self.history():
-            with self.new_batch(Kind.SNAPSHOT) as batch:
-                batch.write("rows", rows.to(self._schema))
+            self._replace(rows)
+
+    def compact(self) -> None:
+        """Store all rows as one batch that replaces the others, with each sheet's together."""
+        self._replace(self.rows())
 
     def append(self, batch: Batch, rows: DataFrame, source_no: str) -> None:
         """Add rows in an open batch, taking ``source_no`` from the named column."""
-        batch.write("rows", rows.withColumnRenamed(source_no, "source_no").to(self._schema))
+        self._write(batch, rows.withColumnRenamed(source_no, "source_no"))
 
     def rows(self) -> DataFrame:
         """All rows of all sheets."""
-        return self.read("rows", self._schema).drop("batch_no")
+        return self.read("rows", self._schema).drop("batch_no", BUCKET)
 
     def rows_for(self, incoming: DataFrame) -> DataFrame:
         """At least all rows of the sheets that ``incoming`` is bound for, skipping other files."""
-        return prune_for(self.rows(), incoming)
+        return in_buckets_of(self.read("rows", self._schema), incoming).drop("batch_no", BUCKET)
 
     def appended_rows(self, source_no: str = "source_no") -> DataFrame:
         """The rows added since the start, led by their ``source_no`` under the given name."""
         appended = self.rows().where(F.col("source_no").isNotNull())
         return appended.select(F.col("source_no").alias(source_no), *self.settings.row_columns)
+
+    def _replace(self, rows: DataFrame) -> None:
+        with self.new_batch(Kind.SNAPSHOT) as batch:
+            self._write(batch, rows)
+
+    def _write(self, batch: Batch, rows: DataFrame) -> None:
+        batch.write("rows", clustered(rows.to(self._schema)))

@@ -1,30 +1,31 @@
-"""Handling files from inside tasks, for what Spark's own readers and writers cannot do.
+"""Listing, reading and writing sheet files from inside tasks.
 
-Spark cannot choose the name of a file that it writes, and cannot read every name. These functions
-only move bytes, and are meant for ``mapInArrow``.
+Spark's own file source enters subfolders, skips names that start with ``_`` or ``.``, hides empty
+files and never reads a path twice; its writer cannot choose a file's name. These functions fill
+that gap for ``mapInArrow``. They only move blocks of bytes, and leave lines and rows to Spark.
 """
 
 from __future__ import annotations
 
 import io
-import sys
+import logging
 import uuid
 from codecs import BOM_UTF8
 from collections.abc import Iterator
-from contextlib import suppress
 from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark import cloudpickle
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
 
-_COPY_BYTES = 8 << 20
-_LINES_PER_BATCH = 10_000
+log = logging.getLogger(__name__)
 
-# Ship this module with the tasks, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ENTRY = pa.schema(
+    {"sheet_id": pa.string(), "is_file": pa.bool_(), "n_bytes": pa.int64(), "version": pa.string()}
+)
+BLOCK = pa.schema({"sheet_id": pa.string(), "version": pa.string(), "block": pa.binary()})
+_ENTRIES_PER_BATCH = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,57 +37,63 @@ def open_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
 
 
-def spool_lines(spool_folder: str, batches: Batches) -> Batches:
-    """Write a partition's ``line`` bytes to one new file, and yield where each sheet's run lies."""
-    spools, root = open_folder(spool_folder)
-    spool = f"{root}/{uuid.uuid4().hex}"
-    extents = []
-    with spools.open_output_stream(spool) as stream:
-        for batch in batches:
-            runs = pc.run_end_encode(batch["sheet_id"])
-            ends = runs.run_ends.to_pylist()
-            for sheet_id, first, end in zip(runs.values.to_pylist(), [0, *ends], ends):
-                extent = {"sheet_id": sheet_id, "spool": spool, "start": stream.tell()}
-                length = stream.write(b"".join(batch["line"][first:end].to_pylist()))
-                extents.append({**extent, "length": length})
-    if extents:
-        yield pa.RecordBatch.from_pylist(extents)
-
-
-def join_extents(spool_folder: str, target_folder: str, batches: Batches) -> Batches:
-    """Copy extents, sorted by sheet, into one file per sheet. A file appears only when whole."""
-    spools, _ = open_folder(spool_folder)
-    target, root = open_folder(target_folder)
-    extents = (extent for batch in batches for extent in batch.to_pylist())
-    for sheet_id, pieces in groupby(extents, itemgetter("sheet_id")):
-        unfinished = f"{root}/.{uuid.uuid4().hex}.part"
-        with target.open_output_stream(unfinished) as stream:
-            for piece in pieces:
-                end = piece["start"] + piece["length"]
-                with spools.open_input_file(piece["spool"]) as spool:
-                    for offset in range(piece["start"], end, _COPY_BYTES):
-                        stream.write(spool.read_at(min(_COPY_BYTES, end - offset), offset))
-        target.move(unfinished, f"{root}/{sheet_id}")
-        yield pa.RecordBatch.from_pydict({"sheet_id": [sheet_id]})
+def list_entries(folder: str, name: str | None, _: Batches) -> Batches:
+    """Yield the folder's own entries, or only the one that is named."""
+    source, root = open_folder(folder)
+    wanted = FileSelector(root) if name is None else [f"{root}/{name}"]
+    for infos in batched(source.get_file_info(wanted), _ENTRIES_PER_BATCH):
+        entries = ((info.base_name, info.is_file, info.size, _version(info)) for info in infos)
+        yield pa.record_batch(list(zip(*entries)), ENTRY)
 
 
-def read_lines(folder: str, batches: Batches) -> Batches:
-    """Yield every ``line`` that begins between the offsets ``start`` and ``end`` of a sheet's file.
+def read_blocks(folder: str, batches: Batches) -> Batches:
+    """For each byte range of a file, yield the whole lines that begin in it as one ``block``.
 
-    A file that fails gives the lines read so far.
+    The block is null if the file fails, or is no longer the version that was listed.
     """
     source, root = open_folder(folder)
     for part in (part for batch in batches for part in batch.to_pylist()):
-        start, end = part.pop("start"), part.pop("end")
-        with suppress(OSError), source.open_input_file(f"{root}/{part['sheet_id']}") as file:
-            for lines in batched(_lines(io.BufferedReader(file), start, end), _LINES_PER_BATCH):
-                yield pa.RecordBatch.from_pylist([{**part, "line": line} for line in lines])
+        path = f"{root}/{part['sheet_id']}"
+        try:
+            with source.open_input_file(path) as file:
+                block = _whole_lines(io.BufferedReader(file), part["start"], part["end"])
+            if _version(source.get_file_info(path)) != part["version"]:
+                raise OSError("it was replaced")
+        except OSError as error:
+            log.warning("could not read %s: %s", path, error)
+            block = None
+        yield pa.RecordBatch.from_pylist([part | {"block": block}], BLOCK)
+
+
+def write_files(folder: str, batches: Batches) -> Batches:
+    """Write each ``line``, sorted by sheet, to its sheet's file, which appears only when whole."""
+    target, root = open_folder(folder)
+    for sheet_id, runs in groupby(_runs(batches), itemgetter(0)):
+        unfinished = f"{root}/.{uuid.uuid4().hex}.part"
+        with target.open_output_stream(unfinished) as stream:
+            for _, content in runs:
+                stream.write(content)
+        target.move(unfinished, f"{root}/{sheet_id}")
+        yield pa.record_batch({"sheet_id": [sheet_id]})
+
+
+def _version(info: FileInfo) -> str:
+    return f"{info.mtime_ns}-{info.size}"
 
 
-def _lines(file: io.BufferedReader, start: int, end: int) -> Iterator[bytes]:
+def _whole_lines(file: io.BufferedReader, start: int, end: int) -> bytes:
     if start:
-        # The rest of a line that began earlier belongs to the part before.
+        # The rest of a line that began earlier belongs to the block before.
         file.seek(start - 1)
-        file.readline()
-    while file.tell() < end and (line := file.readline()):
-        yield line.removeprefix(BOM_UTF8).removesuffix(b"\n")
+        start += len(file.readline()) - 1
+    block = file.read(end - start - 1) + file.readline() if start < end else b""
+    return block.removeprefix(BOM_UTF8)
+
+
+def _runs(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each run of one sheet's lines within a batch, joined."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["sheet_id"])
+        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        for sheet_id, content in zip(runs.values, pc.binary_join(lines, "")):
+            yield sheet_id.as_py(), content.as_buffer()

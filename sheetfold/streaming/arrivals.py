@@ -8,26 +8,21 @@ too late, and the joins and aggregations get adaptive execution, which stateful
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from sheetfold import filesystem
 from sheetfold.errors import StoreError
-from sheetfold.sources.batch_store import BatchStore, Kind
-
-
-def file_stream_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark skips those dated a week too early."""
-    return spark.readStream.option("maxFileAge", "36500d")
+from sheetfold.scratch import stage
+from sheetfold.sources.batch_store import BatchStore
 
 
-def stream_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, schema: StructType, **options: str) -> DataFrame:
     """The rows of the Parquet files that appear in the folder, as a stream."""
-    return file_stream_reader(spark).schema(schema).parquet(filesystem.literal(folder))
+    # By default Spark skips new files that are dated a week too early.
+    reader = spark.readStream.options(maxFileAge="36500d", **options)
+    return reader.schema(schema).parquet(filesystem.literal(folder))
 
 
 def land(stream: DataFrame, store: BatchStore) -> DataFrame:
@@ -36,11 +31,12 @@ def land(stream: DataFrame, store: BatchStore) -> DataFrame:
     Rows are landed under the number of the store's next ``ARRIVALS`` batch, and the caller applies
     them by committing that batch. After a stop in between, the number is still the same, so the
     next call returns the same rows again, along with any newer ones. A store is fed by one stream.
+    Applied turns are never read again, and the store lists their folders as obsolete.
     """
     if filesystem.literal(store.location) != store.location:
         # Spark would then read the landed files without the log that says which of them count.
         raise StoreError(f"a stream cannot feed {store.location}, which looks like a glob pattern")
-    turn = 1 + sum(batch.kind is Kind.ARRIVALS for batch in store.history())
+    turn = store.next_turn()
     numbered = stream.withColumn("turn", F.lit(turn))
     landing = f"{store.location}/landed"
     query = (
@@ -52,7 +48,6 @@ def land(stream: DataFrame, store: BatchStore) -> DataFrame:
     )
     query.awaitTermination()
 
-    # Naming this turn's files, instead of filtering the table, lets joins see how small it is.
+    # The filter prunes the other turns' files, and staging lets joins see how small this one is.
     landed = store.spark.read.schema(numbered.schema).parquet(landing)
-    files = [unquote(uri) for uri in landed.inputFiles() if uri.split("/")[-2] == f"turn={turn}"]
-    return store.spark.read.schema(stream.schema).parquet(*files)
+    return stage(landed.where(F.col("turn") == turn).drop("turn"))

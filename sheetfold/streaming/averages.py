@@ -6,23 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sheetfold.functions.ids import fold
-from sheetfold.operators.dictionary import rekey
+from sheetfold.functions.ids import fold, id_key
+from sheetfold.operators.dictionary import entries_for
 from sheetfold.operators.groups import named_values
 from sheetfold.operators.headers import layouts
-from sheetfold.operators.measures import measure_totals, row_per_measure, with_layout, with_values
+from sheetfold.operators.measures import measure_totals, row_per_measure
 from sheetfold.operators.merge import new_rows
-from sheetfold.operators.sheets import prune_for
+from sheetfold.operators.sheets import data_rows
 from sheetfold.scratch import stage, working_area
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
-from sheetfold.sources.batch_store import BatchStore, Kind
+from sheetfold.sources.batch_store import Batch, BatchStore, Kind
+from sheetfold.sources.clustering import BUCKET, clustered, in_buckets_of
 from sheetfold.streaming.arrivals import land
 from sheetfold.streaming.running_table import MAX_BATCHES
 
 _GROUP_KEY = ["sheet_id", "name"]
 _SCHEMAS = {
     "layouts": "sheet_id string, header_id string, measures array<string>, targets array<short>",
-    "added_ids": "sheet_id string, id string",
+    "ids": f"sheet_id string, id string, {BUCKET} int",
     "totals": (
         "sheet_id string, name string, n_added long, total array<double>, n_values array<long>"
     ),
@@ -32,8 +33,8 @@ _SCHEMAS = {
 class RunningAverages:
     """The mean of each measure for every group that has gained a row.
 
-    The sheets are summed up once, per group. Each batch of arrivals then stores only the sums and
-    counts of its own new rows, and their ids so that no later repeat is counted.
+    The sheets are read once, and summed up per group. Each batch of arrivals then stores only the
+    sums and counts of its own new rows, and their ids so that no later repeat is counted.
     """
 
     def __init__(
@@ -53,16 +54,10 @@ class RunningAverages:
         """Count in the mapped data rows that have arrived, unless their sheet has the id."""
         if not self._store.history():
             self._start()
-        arrived = land(rekey(staged, self._names, self._settings), self._store)
-        if arrived.isEmpty():
-            return
-
-        held = self._sheet_rows.select("sheet_id", "id").unionByName(self._read("added_ids"))
-        added = new_rows(prune_for(held, arrived), arrived, "pk", self._settings)
-        with working_area(self._store.spark), self._store.new_batch(Kind.ARRIVALS) as batch:
-            valued = stage(with_values(with_layout(added, self._read("layouts")), self._settings))
-            batch.write("added_ids", valued.select("sheet_id", "id"))
-            batch.write("totals", self._totals(valued))
+        with working_area(self._store.spark):
+            arrived = land(data_rows(staged, self._settings), self._store)
+            if not arrived.isEmpty():
+                self._count_in(arrived)
         if len(self._store.live_batches()) >= MAX_BATCHES:
             self.compact()
 
@@ -76,8 +71,8 @@ class RunningAverages:
         groups = self._read("totals").groupBy(*_GROUP_KEY)
         with self._store.new_batch(Kind.SNAPSHOT) as batch:
             batch.write("totals", groups.agg(F.sum("n_added").alias("n_added"), *sums))
-            for table in ("layouts", "added_ids"):
-                batch.write(table, self._read(table))
+            batch.write("layouts", self._read("layouts"))
+            _write_ids(batch, self._read("ids"))
 
     def averages(self) -> DataFrame:
         """Per sheet, grown group and measure: the rows gained, and the mean of old and new rows."""
@@ -99,6 +94,17 @@ class RunningAverages:
             stored = batch.write("layouts", layouts(self._sheet_rows, self._settings))
             valued = named_values(self._sheet_rows, stored, self._names, self._settings)
             batch.write("totals", self._totals(valued).withColumn("n_added", F.lit(0).cast("long")))
+            _write_ids(batch, self._sheet_rows)
+
+    def _count_in(self, arrived: DataFrame) -> None:
+        """Repeats go first, so only new rows meet the dictionary, and only their part of it."""
+        settings = self._settings
+        added = stage(new_rows(in_buckets_of(self._read("ids"), arrived), arrived, "pk", settings))
+        names = entries_for(self._names, added.select(id_key(settings)))
+        valued = named_values(added, self._read("layouts"), names, settings)
+        with self._store.new_batch(Kind.ARRIVALS) as batch:
+            _write_ids(batch, added)
+            batch.write("totals", self._totals(valued))
 
     def _totals(self, valued: DataFrame) -> DataFrame:
         return valued.groupBy("sheet_id", fold("name", self._settings).alias("name")).agg(
@@ -107,3 +113,7 @@ class RunningAverages:
 
     def _read(self, table: str) -> DataFrame:
         return self._store.read(table, StructType.fromDDL(_SCHEMAS[table])).drop("batch_no")
+
+
+def _write_ids(batch: Batch, rows: DataFrame) -> None:
+    batch.write("ids", clustered(rows.select("sheet_id", "id")))

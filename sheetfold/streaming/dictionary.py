@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import fold
 from sheetfold.functions.names import cut_name
+from sheetfold.scratch import working_area
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.streaming.arrivals import land
 from sheetfold.streaming.running_table import RunningTable, latest
@@ -30,25 +31,28 @@ class LiveDictionary:
 
     def advance(self, additions: DataFrame) -> None:
         """Insert the newly arrived ids, and update those that have been offered a smaller name."""
-        arrived = land(self._normalised(additions), self._table)
-        if arrived.isEmpty():
-            return
+        with working_area(self._table.spark):
+            arrived = land(self._normalised(additions), self._table)
+            if not arrived.isEmpty():
+                self._table.apply(self._updates(arrived))
+
+    def entries(self) -> DataFrame:
+        """Every ``id`` with its ``name``, and its ``change`` since the start."""
+        return self._table.current()
+
+    def _updates(self, arrived: DataFrame) -> DataFrame:
         offers = _smallest_names(arrived).withColumnRenamed("name", "offer")
         stored = self._table.current(only=offers)
 
         offer, name, change = F.col("offer"), F.col("name"), F.col("change")
         improves = (offer < name) | (name.isNull() & offer.isNotNull())
         new_change = F.when(change.isNull() | (change == "added"), "added").otherwise("renamed")
-        self._table.apply(
+        return (
             offers.join(stored, "id", "left")
             .where(change.isNull() | improves)
             .select("id", offer.alias("name"), new_change.alias("change"))
         )
 
-    def entries(self) -> DataFrame:
-        """Every ``id`` with its ``name``, and its ``change`` since the start."""
-        return self._table.current()
-
     def _normalised(self, entries: DataFrame) -> DataFrame:
         return entries.where(F.col("id").isNotNull()).select(
             fold("id", self._settings).alias("id"),

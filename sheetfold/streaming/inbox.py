@@ -1,41 +1,55 @@
-"""Watching an inbox folder, and regrouping each sheet once, when it has arrived."""
+"""Watching an inbox folder, and handling each delivery of a sheet once, when it has arrived."""
 
 from __future__ import annotations
 
-from sheetfold.operators.sheets import SheetSet
-from sheetfold.operators.validation import rejected_rows
-from sheetfold.plans.regroup import Lookups, regroup
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from sheetfold import filesystem
+from sheetfold.plans.cycle import awaiting_cycle, handle_sheets
+from sheetfold.plans.regroup import Lookups
 from sheetfold.scratch import stage, working_area
 from sheetfold.sources import sheet_files
 from sheetfold.sources.batch_store import Kind
 from sheetfold.sources.result_store import ResultStore
-from sheetfold.streaming.arrivals import file_stream_reader, land
+from sheetfold.streaming.arrivals import land, stream_table
+
+
+def regroup_arrivals(
+    inbox: str, store: ResultStore, lookups: Lookups | Callable[[], Lookups]
+) -> int:
+    """Take the sheet files that are new, or were delivered again, through the whole inbox cycle.
+
+    A file must appear in the folder whole. Each version of it is recorded once, as the sheet's next
+    delivery. An accepted one replaces the sheet's result and a rejected one its quarantine, and
+    neither touches the other. A file that could not be read is tried again by the next call.
+
+    ``lookups`` may be a function, which is called only if there is work. Returns the number of
+    sheets handled, which may be 0.
+    """
+    with working_area(store.spark):
+        lines = sheet_files.parse_files(_arriving_files(inbox, store), inbox, store.settings)
+        landed = land(lines, store)
+        if landed.isEmpty():
+            return 0
+        sheets = sheet_files.whole_sheets(landed, store.settings)
+        lookups = lookups() if callable(lookups) else lookups
+        handle_sheets(store, sheets, lookups, Kind.ARRIVALS, keep_other_route=True)
+        return sheets.sheet_ids.count()
 
 
-def regroup_arrivals(inbox: str, store: ResultStore, lookups: Lookups) -> int:
-    """Store the results of the sheet files that are new, and quarantine the rejected ones.
+def _arriving_files(inbox: str, store: ResultStore) -> DataFrame:
+    """The listing entries of all deliveries, as a stream.
 
-    A file must appear in the folder whole, and is taken once: one that is replaced under the same
-    name is not read again. Returns the number of sheets handled, which may be 0.
+    A file stream over the inbox itself would ignore a path that it has seen. So each version that
+    the ledger lacks is appended to a table of notices, at most one per sheet and turn.
     """
-    spark, settings = store.spark, lookups.settings
-    files = sheet_files.list_sheet_files(spark, inbox, settings)
-    lines = sheet_files.scan_lines(spark, file_stream_reader(spark), inbox, settings)
-    landed = land(sheet_files.parse_lines(lines, settings), store)
-
-    with working_area(spark):
-        # A file that gives no lines never shows in the stream, but must still get a verdict.
-        unrecorded = store.unfinished(files)
-        mentions = landed.select("sheet_id").union(unrecorded.select("sheet_id"))
-        sheet_ids = stage(mentions.distinct())
-        n_sheets = sheet_ids.count()
-        if n_sheets:
-            rows = sheet_files.readable_rows(landed, unrecorded, inbox, settings)
-            regrouped = regroup(SheetSet(sheet_ids, rows), lookups)
-            store.save(
-                regrouped.outcomes,
-                Kind.ARRIVALS,
-                results=regrouped.results,
-                quarantine=rejected_rows(rows, regrouped.outcomes),
-            )
-    return n_sheets
+    spark, notices = store.spark, f"{store.location}/noticed"
+    turn = filesystem.create_folder(spark, f"{notices}/turn={store.next_turn()}")
+    files = sheet_files.list_sheet_files(spark, inbox, store.settings)
+    waiting = spark.read.schema(files.schema).parquet(filesystem.literal(turn))
+    fresh = stage(awaiting_cycle(store, files).join(waiting, "sheet_id", "left_anti"))
+    if not fresh.isEmpty():
+        fresh.write.mode("append").parquet(turn)
+    return stream_table(spark, notices, files.schema, recursiveFileLookup="true")

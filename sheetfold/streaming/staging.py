@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from sheetfold.functions.cells import has_bad_cell
 from sheetfold.functions.ids import id_key, is_header
+from sheetfold.operators.dictionary import entries_for
 from sheetfold.operators.joins import join_salted
 from sheetfold.operators.merge import new_rows
+from sheetfold.scratch import working_area
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.sources.batch_store import Kind
 from sheetfold.sources.sheet_store import SheetStore
@@ -21,11 +23,12 @@ def merge_arrivals(staged: DataFrame, store: SheetStore) -> None:
 
     The stored sheets remember every id, so a repeat is dropped however much later it comes.
     """
-    arrived = land(staged.where(F.col("id").isNotNull()), store)
-    if not arrived.isEmpty():
-        target = store.rows_for(arrived)
-        with store.new_batch(Kind.ARRIVALS) as batch:
-            store.append(batch, new_rows(target, arrived, "pk", store.settings), "pk")
+    with working_area(store.spark):
+        arrived = land(staged.where(F.col("id").isNotNull()), store)
+        if not arrived.isEmpty():
+            target = store.rows_for(arrived)
+            with store.new_batch(Kind.ARRIVALS) as batch:
+                store.append(batch, new_rows(target, arrived, "pk", store.settings), "pk")
 
 
 class QualityMonitor:
@@ -56,17 +59,17 @@ class QualityMonitor:
             is_header(self._settings).alias("is_header"),
             has_bad_cell(self._settings).alias("has_bad_cell"),
         )
-        arrived = land(checked, self._table)
-        if not arrived.isEmpty():
-            self._table.apply(self._hourly_counts(arrived))
+        with working_area(self._table.spark):
+            arrived = land(checked, self._table)
+            if not arrived.isEmpty():
+                self._table.apply(self._hourly_counts(arrived))
 
     def counts(self) -> DataFrame:
         """The counts so far."""
         return self._table.current()
 
     def _hourly_counts(self, arrived: DataFrame) -> DataFrame:
-        # Thinning the dictionary to the ids at hand spares a small batch from shuffling all of it.
-        entries = self._names.join(arrived.select("id_key").distinct(), "id_key", "left_semi")
+        entries = entries_for(self._names, arrived)
         is_data, mapped = ~F.col("is_header"), F.col("name").isNotNull()
         return (
             join_salted(arrived, entries, ["id_key"], "left")

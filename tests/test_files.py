@@ -1,14 +1,22 @@
 """Sheet files, CSV exports and CSV lines. The damaged contents are made up for the tests."""
 
 import csv
+import json
 from pathlib import Path
 
 import pytest
 
 from sheetfold.errors import InputError, StoreError
+from sheetfold.operators.sheets import UNREAD_VERSION
+from sheetfold.plans.inbox import open_sheet
 from sheetfold.sources.csv_export import CsvExport
 from sheetfold.sources.csv_lines import read_csv_lines
-from sheetfold.sources.sheet_files import read_sheet_files, write_sheet_files
+from sheetfold.sources.sheet_files import (
+    list_sheet_files,
+    read_listed,
+    read_sheet_files,
+    write_sheet_files,
+)
 from tests.support import bag, flatten, rows, session_options, sheet_set, table
 
 ODD_ROWS = [
@@ -18,6 +26,7 @@ ODD_ROWS = [
     (None,),
 ]
 ONE_ROW = '{"id": "x"}\n'
+BLOCK_BYTES = "sheetfold.sources.sheet_files._BLOCK_BYTES"
 
 
 def test_sheet_files_keep_every_name_and_text(spark, tmp_path):
@@ -28,15 +37,15 @@ def test_sheet_files_keep_every_name_and_text(spark, tmp_path):
     assert {file.name for file in folder.iterdir()} == set(sheets)
 
     found = read_sheet_files(spark, str(folder))
-    assert rows(found.sheet_ids) == bag(*((name,) for name in sheets))
+    assert sorted(row.sheet_id for row in found.sheet_ids.collect()) == sorted(sheets)
     assert rows(found.rows()) == bag(*flatten(sheets))
 
 
-def test_a_large_sheet_is_read_by_several_tasks(spark, tmp_path):
+def test_a_large_sheet_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
     sheets = {"big.mdb": [(f"id{number}", "1") for number in range(30_000)]}
     write_sheet_files(sheet_set(spark, sheets), str(tmp_path))
-    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "100k"}):
-        found = read_sheet_files(spark, str(tmp_path))
+    monkeypatch.setattr(BLOCK_BYTES, 20_000)
+    found = read_sheet_files(spark, str(tmp_path))
     assert len(found.table.inputFiles()) > 5
     assert rows(found.rows()) == bag(*flatten(sheets))
 
@@ -44,10 +53,35 @@ def test_a_large_sheet_is_read_by_several_tasks(spark, tmp_path):
 @pytest.mark.parametrize("part_bytes", [5, len(ONE_ROW), 100])
 def test_a_hidden_file_is_read_in_parts_that_meet_exactly(spark, tmp_path, monkeypatch, part_bytes):
     (tmp_path / "_a.mdb").write_text(ONE_ROW * 30)
-    monkeypatch.setattr("sheetfold.sources.sheet_files._PART_BYTES", part_bytes)
+    monkeypatch.setattr(BLOCK_BYTES, part_bytes)
     assert rows(read_sheet_files(spark, str(tmp_path)).rows()) == bag(*[("_a.mdb", "x")] * 30)
 
 
+def test_columns_are_matched_in_any_case_and_may_not_come_twice(spark, tmp_path):
+    (tmp_path / "a.mdb").write_text('{"ID": "x", "Valeur1": "7", "VALEUR3": 8, "note": null}')
+    (tmp_path / "twice.mdb").write_text('{"id": "x", "Valeur1": "7", "valeur1": "8"}')
+    assert rows(read_sheet_files(spark, str(tmp_path)).table) == bag(("a.mdb", "x", "7", None, "8"))
+
+
+@pytest.mark.parametrize("mishap", [Path.unlink, lambda file: file.write_text(ONE_ROW * 2)])
+def test_a_file_that_fails_or_changes_while_read_stops_no_other(spark, tmp_path, mishap):
+    for name in ("a.mdb", "b.mdb"):
+        (tmp_path / name).write_text(ONE_ROW)
+    files = list_sheet_files(spark, str(tmp_path))
+    mishap(tmp_path / "b.mdb")
+    found = read_listed(files, str(tmp_path))
+    assert rows(found.rows()) == bag(("a.mdb", "x"))
+    assert dict(found.sheet_ids.collect())["b.mdb"] == UNREAD_VERSION
+
+
+def test_one_file_is_found_without_listing_the_others(spark, tmp_path):
+    for name in ("a.mdb", "b.mdb"):
+        (tmp_path / name).write_text(ONE_ROW)
+    assert rows(open_sheet(spark, str(tmp_path), "b.mdb").table) == bag(("b.mdb", "x"))
+    absent = open_sheet(spark, str(tmp_path), "c.mdb")
+    assert (rows(absent.sheet_ids), rows(absent.table)) == (bag(("c.mdb",)), bag())
+
+
 def test_only_whole_files_with_a_sheet_ending_give_rows(spark, tmp_path):
     contents = {
         "good.mdb": f"\ufeff{ONE_ROW}\r\n\n{ONE_ROW.strip()}".encode(),
@@ -65,7 +99,7 @@ def test_only_whole_files_with_a_sheet_ending_give_rows(spark, tmp_path):
         (tmp_path / name).write_bytes(content)
 
     found = read_sheet_files(spark, str(tmp_path))
-    assert rows(found.sheet_ids) == bag(*((name,) for name in list(contents)[:5]))
+    assert sorted(row.sheet_id for row in found.sheet_ids.collect()) == sorted(list(contents)[:5])
     assert rows(found.rows()) == bag(("good.mdb", "x"), ("good.mdb", "x"), ("_good.mdb", "x"))
 
 
@@ -89,6 +123,8 @@ def test_an_export_replaces_the_last_and_keeps_all_text_but_the_empty(spark, tmp
     exported = flatten({"007": ODD_ROWS, "a/b 5% [é]": ODD_ROWS})
     folder = export.replace(table(spark, "sheet_rows", exported))
     assert rows(export.rows()) == bag(*([text or None for text in row] for row in exported))
+    manifest = json.loads(max(tmp_path.glob("manifests/*.json")).read_text())
+    assert tmp_path / manifest["folder"] == Path(folder)
 
     (file,) = Path(folder).glob("sheet_id=007/*.csv")
     with file.open(newline="", encoding="utf-8") as stream:

@@ -80,9 +80,13 @@ def test_ties_go_to_the_even_figure_and_overflow_gives_null(spark):
 
 
 def test_the_order_of_summing_does_not_move_a_tie(spark):
-    means = [(a + b + c + d) / 4 for a, b, c, d in permutations([0.1, 0.2, 4.9, 4.8])]
-    assert len(set(means)) > 1
-    assert set(evaluate(spark, figures.round_half_even, means)) == {2}
+    def figure(numbers):
+        millionths, rests = zip(*(figures.exact_parts(numbers[index]) for index in range(4)))
+        return figures.round_half_even(figures.exact_mean(sum(millionths), sum(rests), F.lit(4)))
+
+    orders = [list(order) for order in permutations([0.1, 0.2, 4.9, 4.8])]
+    assert len({a + b + c + d for a, b, c, d in orders}) > 1
+    assert set(evaluate(spark, figure, orders)) == {2}
 
 
 def test_packing_keeps_gaps_and_unpacking_finds_them(spark):

@@ -2,8 +2,9 @@
 
 import pytest
 
-from sheetfold import ResultStore, run_inbox
+from sheetfold import ResultStore, run_cycle, run_inbox
 from sheetfold.errors import CategoryListError, MissingColumnError, MissingDictionaryError
+from sheetfold.operators.sheets import one_sheet
 from sheetfold.plans.deliveries import apply_deliveries
 from sheetfold.plans.dictionary import extend_and_refresh, stored_location
 from sheetfold.plans.inbox import audit_store, regroup_into, regroup_sheet, route_sheets
@@ -50,13 +51,14 @@ def shared(spark):
         ("id_dictionary.parquet", "empty.txt", CategoryListError),
     ],
 )
-def test_unusable_lookups_stop_the_run_at_once(spark, tmp_path, dictionary, categories, error):
+@pytest.mark.parametrize("job", [run_inbox, run_cycle])
+def test_unusable_lookups_stop_the_run_at_once(spark, tmp_path, job, dictionary, categories, error):
     write_data_folder(tmp_path)
     (tmp_path / "filled.txt").write_text("A\n")
     (tmp_path / "empty.txt").write_text("")
     locations = (str(tmp_path / name) for name in ("no inbox", dictionary, categories, "out"))
     with pytest.raises(error):
-        run_inbox(spark, *locations)
+        job(spark, *locations)
     assert not (tmp_path / "out").exists()
 
 
@@ -93,8 +95,8 @@ def test_a_stopped_run_is_resumed_from_the_store_alone(spark, tmp_path, store, s
 
 def test_one_sheet_is_stored_or_its_reason_returned(spark, store, shared):
     sheets = sheet_set(spark, {"good": sheet("1"), "bad": sheet("-1"), "other": sheet("2")})
-    assert regroup_sheet(store, sheets.table, "bad", shared) == "bad_value"
-    assert regroup_sheet(store, sheets.table, "good", shared) is None
+    assert regroup_sheet(store, one_sheet(sheets.table, "bad"), shared) == "bad_value"
+    assert regroup_sheet(store, one_sheet(sheets.table, "good"), shared) is None
     assert rows(store.result_of("good")) == bag(("Flop_hand", "FOLD"), ("k", "1"))
     assert store.results().count() == 2
 
@@ -127,6 +129,28 @@ def test_the_highest_accepted_delivery_wins_in_any_order(spark, tmp_path, store,
     assert rows(rejected) == bag(("a/1", 11, "bad_value"), ("b", 1, "bad_value"))
 
 
+def test_the_whole_resend_job_can_run_twice(spark, store, shared):
+    resent = table(spark, "resent_rows", [("a", 2, *row) for row in sheet("22")])
+    for _ in range(2):
+        regroup_into(store, sheet_set(spark, {"a": sheet("1")}), shared)
+        apply_deliveries(store, resent, shared)
+        assert packed(store) == bag(("a", "k", "22"))
+    store.compact()
+    assert set(rows(store.with_delivery("results").select("delivery"))) == {(2,)}
+
+
+def test_a_regroup_and_a_compaction_keep_what_was_routed(spark, store, shared):
+    sheets = sheet_set(spark, {"good": sheet("1"), "bad": sheet("x")})
+    route_sheets(store, sheets, shared)
+    routed = rows(store.processed()), rows(store.quarantine())
+    assert [part.total() for part in routed] == [2, 2]
+    for step in (lambda: regroup_into(store, sheets, shared), store.compact):
+        step()
+        assert (rows(store.processed()), rows(store.quarantine())) == routed
+    assert packed(store) == bag(("good", "k", "1"))
+    assert store.categories() == ("A", "B", "C")
+
+
 def test_new_entries_redo_only_the_sheets_that_they_change(spark, tmp_path, store, shared):
     sheets = sheet_set(spark, {"a": sheet("1"), "b": sheet("2", "j"), "c": sheet("junk", "new")})
     regroup_into(store, sheets, shared)

@@ -4,7 +4,7 @@ import pytest
 
 from sheetfold.errors import CategoryListError
 from sheetfold.operators.dictionary import has_key, repair
-from sheetfold.sources.categories import MAX_CATEGORIES, read_category_file, write_category_file
+from sheetfold.sources.categories import read_category_file, write_category_file
 from tests.support import bag, rows, table
 
 LONG_NAME = "🂡" * 300
@@ -41,16 +41,15 @@ def test_every_line_takes_a_slot(spark, tmp_path, text, categories):
     assert read_category_file(spark, str(file)) == categories
 
 
-def test_a_written_list_reads_back(spark, tmp_path):
-    categories = ("", "b ", "é", "")
+def test_a_written_list_of_any_length_reads_back(spark, tmp_path):
+    categories = ("", "b ", "é" * 100, "") * 10_000
     write_category_file(spark, categories, str(tmp_path / "list"))
     assert read_category_file(spark, str(tmp_path / "list")) == categories
 
 
-@pytest.mark.parametrize("name", ["folder", "long", "latin"])
-def test_what_is_no_short_text_file_is_refused(spark, tmp_path, name):
+@pytest.mark.parametrize("name", ["folder", "latin"])
+def test_what_is_no_text_file_is_refused(spark, tmp_path, name):
     (tmp_path / "folder").mkdir()
-    (tmp_path / "long").write_text("A\n" * (MAX_CATEGORIES + 1))
     (tmp_path / "latin").write_text("carré\n", encoding="latin-1")
     with pytest.raises(CategoryListError):
         read_category_file(spark, str(tmp_path / name))

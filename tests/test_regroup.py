@@ -1,5 +1,7 @@
 """A made-up worked example of the main transformation, and one change or fault at a time."""
 
+from itertools import permutations
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +68,10 @@ ACCEPTED = {
     "rainbow": changed("Flop_hand", 3, "RAINBOW"),
     "lower-case label": changed("Flop_hand", 3, "raise"),
     "largest figure": changed("h5", 2, "32767.4"),
+    "just above a tie": changed("h5", 2, "2.500000000001"),
+    "just below a tie": changed("h5", 2, "3.499999999999"),
+    "one bit above a tie": changed("h5", 2, "2.5000000000000004"),
+    "one bit below overflow": changed("h5", 2, "32767.499999999996"),
     "null in family": changed("h2", 1, None),
     "huge unmapped": changed("h7", 4, "1e9"),
     "stem like unmapped id": changed("h4", 0, "like_h7"),
@@ -143,6 +149,10 @@ def test_judging_alone_gives_the_same_verdicts(job, outcomes):
     [
         ("lower-case label", ("header", "Flop_hand", "RAISE", "CALL", "raise", "FOLD", "BET")),
         ("largest figure", ("packed", "JT_Z", "8", "32767", "80", "4")),
+        ("just above a tie", ("packed", "JT_Z", "8", "3", "80", "4")),
+        ("just below a tie", ("packed", "JT_Z", "8", "3", "80", "4")),
+        ("one bit above a tie", ("packed", "JT_Z", "8", "3", "80", "4")),
+        ("one bit below overflow", ("packed", "JT_Z", "8", "32767", "80", "4")),
         ("null in family", ("packed", "AK_s", slots(A=15, C=0, U=6), *EXPECTED[1][3:])),
         ("huge unmapped", ("copied", "h7", "-1", "abc", None, "1e9", "8", "9")),
         ("empty stem", ("packed", "", slots(A=4), slots(A=2), slots(A=0), slots(A=7))),
@@ -178,6 +188,22 @@ def test_each_sheet_spells_a_group_by_its_own_rows(spark):
     assert rows(packed) == bag(("a", "packed", "k", "2__"), ("b", "packed", "k_a", "1"))
 
 
+def test_a_true_tie_is_even_in_every_order_of_rows(spark):
+    body = [("a", "0.1", "0"), ("b", "0.1", "0.1"), ("c", "4.6", "0.3"), ("d", "4.7", "0.1")]
+    orders = {str(n): [("Flop_hand", "BET", "BET"), *b] for n, b in enumerate(permutations(body))}
+    shared = lookups(spark, [(id_, "k") for id_ in "abcd"])
+    packed = regroup(sheet_set(spark, orders), shared).results.where("row_kind = 'packed'")
+    assert rows(packed.select("valeur1")) == bag(*[("2",)] * 24)
+
+
+def test_rows_of_sheets_outside_the_set_leave_no_trace(spark):
+    sheets = sheet_set(spark, {"in": [("Flop_hand", "BET")], "out": [("Flop_hand", "BET"), ("x",)]})
+    chosen = SheetSet(sheets.sheet_ids.where("sheet_id = 'in'"), sheets.table)
+    regrouped = regroup(chosen, lookups(spark, [("Flop_hand", "")]))
+    assert rows(regrouped.results) == bag(("in", "header", "Flop_hand", "BET"))
+    assert rows(regrouped.outcomes) == bag(("in", "accepted", None, 1, 1, True))
+
+
 def test_sheets_of_another_width_and_vocabulary(spark):
     settings = Settings(
         value_columns=("x", "y", "z"),

@@ -1,21 +1,24 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
+import random
 from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from sheetfold import regroup
+from sheetfold import ResultStore, SheetSet, regroup
+from sheetfold.analysis import copies
+from sheetfold.operators import validation
 from sheetfold.operators.joins import join_lookup, join_salted
 from sheetfold.operators.merge import new_rows
 from sheetfold.operators.ordering import with_position
-from sheetfold.operators.sheets import prune_for
-from sheetfold.queries import regrouping, steps
+from sheetfold.plans.inbox import regroup_into
+from sheetfold.queries import regrouping, reports, steps
 from sheetfold.queries.definitions import definition
 from sheetfold.queries.inputs import Inputs
-from sheetfold.scratch import stage
-from tests.support import assert_matches_sql, rows, session_options
+from sheetfold.sources.sheet_store import SheetStore
+from tests.support import assert_matches_sql, lookups, rows, session_options, sheet_set, table
 
 # Makes small tables behave like huge ones: nothing is broadcast, and kilobytes count as skew.
 AS_IF_HUGE = {
@@ -25,6 +28,7 @@ AS_IF_HUGE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.shuffle.partitions": "40",
 }
+UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
 def plan_of(frame):
@@ -62,8 +66,7 @@ def test_copies_of_one_row_are_spread_and_joined_exactly_once(spark, how):
     key = F.array(F.lit(0), F.lit(-1), F.lit(None), F.col("id"))[(F.col("id") % 4).cast("int")]
     facts = spark.range(200_000, numPartitions=50).select(key.alias("key"))
     lookup = spark.range(100_000).select(F.col("id").alias("key"), F.lit("x").alias("found"))
-    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    with session_options(spark, unaided):
+    with session_options(spark, UNAIDED):
         joined = join_salted(facts, lookup, ["key"], how)
         per_task = joined.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         sizes = [size for _, size in per_task.collect()]
@@ -73,6 +76,14 @@ def test_copies_of_one_row_are_spread_and_joined_exactly_once(spark, how):
     assert max(sizes) < 45_000
 
 
+def test_every_one_of_many_hot_keys_is_spread(spark):
+    facts = spark.range(150_000, numPartitions=20).select((F.col("id") % 150).alias("key"))
+    with session_options(spark, UNAIDED | {"spark.sql.shuffle.partitions": "200"}):
+        joined = join_salted(facts, spark.range(150).toDF("key"), ["key"])
+        placed = joined.select("key", F.spark_partition_id()).toPandas().value_counts()
+    assert placed.sum() == 150_000 and placed.max() <= 500
+
+
 def test_positions_run_on_across_many_ranges(spark):
     with session_options(spark, AS_IF_HUGE):
         numbered = with_position(spark.range(50_000), "position", F.desc("id"))
@@ -90,11 +101,31 @@ def test_the_main_job_needs_no_broadcast_python_or_product(spark, sample_folder)
 
     with session_options(spark, AS_IF_HUGE):
         plans = written_plans(job)
-    assert len(plans) == 3
+    assert len(plans) == 4
     for operator in ("Broadcast", "Python", "Cartesian", "NestedLoop", "Window"):
         assert not any(operator in plan for plan in plans)
 
 
+def test_the_main_job_shuffles_the_rows_once_and_sums_them_unsorted(spark, sample_folder):
+    inputs = Inputs(spark, sample_folder)
+    shared = inputs.lookups
+    with session_options(spark, UNAIDED):
+        _, draft, *_ = written_plans(lambda: regroup(inputs.inbox, shared))
+    lines = draft.splitlines()
+    summing = [line for line in lines if "partial_count(1)" in line and "name#" in line]
+    assert summing and all("HashAggregate" in line for line in summing)
+    assert not any("copied#" in line for line in lines)
+    assert any("ReusedExchange [sheet_id" in line and "row#" in line for line in lines)
+
+
+@pytest.mark.parametrize(
+    "query", [steps.group_averages, steps.category_pivot, reports.approx_measure_quantiles]
+)
+def test_hot_keys_are_counted_on_the_scan_and_never_on_a_join(spark, sample_folder, query):
+    counts = query(spark, sample_folder)._jdf.queryExecution().optimizedPlan().subqueriesAll()
+    assert counts.size() > 0 and "Join" not in counts.toString()
+
+
 def test_one_sheet_is_picked_out_by_the_scan(spark, sample_folder):
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plans = written_plans(lambda: regrouping.regroup_one_sheet(spark, sample_folder))
@@ -102,14 +133,43 @@ def test_one_sheet_is_picked_out_by_the_scan(spark, sample_folder):
     assert scans and all("EqualTo(sheet_id," in scan for scan in scans)
 
 
-@pytest.mark.parametrize(("n_wanted", "pushed"), [(3, "In("), (300, "LessThanOrEqual(")])
-def test_pruning_reaches_the_scan_and_keeps_every_wanted_sheet(spark, n_wanted, pushed):
-    table = stage(spark.range(1000).select(F.col("id").cast("string").alias("sheet_id")))
+@pytest.mark.parametrize("n_wanted", [3, 101])
+def test_a_run_on_scattered_sheets_checks_only_their_rows(spark, tmp_path, n_wanted):
+    sheets = sheet_set(spark, {str(n): [("Flop_hand", "BET"), ("i", "1")] for n in range(1000)})
+    wanted = spark.range(n_wanted).select((F.col("id") * 9).cast("string").alias("sheet_id"))
+    checked, check_keys = [], validation.check_keys
+
+    def counting(frame, settings):
+        checked.append(frame.count())
+        return check_keys(frame, settings)
+
+    with patch.object(validation, "check_keys", counting):
+        store = ResultStore(spark, str(tmp_path))
+        regroup_into(store, SheetSet(wanted, sheets.table), lookups(spark, []))
+    assert checked == [2 * n_wanted]
+
+
+@pytest.mark.parametrize("n_wanted", [0, 3, 300])
+def test_a_store_gives_every_wanted_sheet_and_few_others(spark, tmp_path, n_wanted):
+    store = SheetStore(spark, str(tmp_path))
+    store.start_from(table(spark, "sheet_rows", [(str(n),) for n in range(1000)]))
     wanted = spark.range(n_wanted).select((F.col("id") * 3).cast("string").alias("sheet_id"))
-    pruned = prune_for(table, wanted)
+    pruned = store.rows_for(wanted)
     with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert f"{pushed}sheet_id," in plan_of(pruned)
+        assert ("PushedFilters: [In(sheet_bucket," in plan_of(pruned)) == (n_wanted > 0)
     assert pruned.join(wanted, "sheet_id").count() == n_wanted
+    assert pruned.count() <= 1.1 * n_wanted
+
+
+def test_half_similar_sheets_rarely_have_their_sketches_compared(spark):
+    rng = random.Random(0)
+    halves = [(str(sheet), str(row)) for sheet in range(600) for row in rng.sample(range(300), 200)]
+    near = [(f"{n}/{end}", f"{n} {i}") for n in range(200) for end in (40, 50) for i in range(end)]
+    with patch.object(copies, "_scored", wraps=copies._scored) as scored:
+        found = copies.similar_sheets(table(spark, "sheet_rows", halves + near).repartition(8))
+    assert scored.call_args.args[0].count() < 0.02 * 600 * 599 / 2
+    similarities = [pair.similarity for pair in found.collect()]
+    assert len(similarities) >= 194 and set(similarities) == {0.8}
 
 
 def test_the_key_check_reads_only_the_keys(spark, sample_folder):

@@ -2,6 +2,7 @@
 
 import json
 import os
+import shutil
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -74,7 +75,21 @@ def test_each_new_id_is_merged_once(spark, location, deliver):
         [(2, "a", "X", "2"), (1, "a", "x", "1"), (3, "a", "OLD"), (4, "a", None)],
         [(5, "a", "x", "5"), (6, "b", "x", "6")],
     )
-    assert rows(store.appended_rows()) == bag((1, "a", "x", "1"), (6, "b", "x", "6"))
+    expected = bag((1, "a", "x", "1"), (6, "b", "x", "6"))
+    assert rows(store.appended_rows()) == expected
+    store.compact()
+    assert len(store.live_batches()) == 1
+    assert (rows(store.appended_rows()), store.rows().count()) == (expected, 3)
+
+
+def test_applied_turns_are_obsolete_and_never_read_again(spark, feed, location):
+    store = SheetStore(spark, location)
+    for number in (1, 2):
+        pq.write_table(arrow_table("staged_rows", [(number, "a", str(number))]), feed / str(number))
+        merge_arrivals(stream_table(spark, str(feed), SCHEMAS["staged_rows"]), store)
+        assert store.obsolete_folders() == [f"file:{location}/landed/turn={number}"]
+        shutil.rmtree(f"{location}/landed/turn={number}")
+    assert rows(store.appended_rows()) == bag((1, "a", "1"), (2, "a", "2"))
 
 
 def test_a_replayed_batch_is_not_landed_twice(spark, feed, location):
