@@ -31,38 +31,42 @@ from sheetfold.llm.word_boundaries import character_classes, word_offsets
 
 # Scanning is quadratic in a word's length. Longer words find the same minimum through a heap.
 SHORT_WORD_BYTES = 96
+_PACKED_ID = np.dtype("<i4")
 _NO_TOKEN = -1
 _NO_RANK = np.iinfo(np.uint32).max
 
 
-def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str | None = None, packed: bool = False) -> DataFrame:
     """Add each whole text's ``token_ids`` and ``n_tokens``, without a shuffle.
 
-    No token is added, cut off or padded, and a special token's string becomes that token. A null or
-    empty text has no tokens. Every row is kept, repeated or with a null id; an empty table stays
-    empty. Columns with the two names are replaced and all others pass through.
+    The ids are an array, or if ``packed`` the little-endian 32-bit integers that training loaders
+    map into memory. No token is added, cut off or padded, and a special token's string becomes that
+    token. A null or empty text has no tokens. Every row is kept, repeated or with a null id; an
+    empty table stays empty. Columns with the two names are replaced and all others pass through.
     """
-    codec = BytePairCodec.from_file(tokenizer_path)
-    to_ids = block_function(docs.sparkSession, codec.token_ids, "array<int>")
+    codec, spark = BytePairCodec.from_file(tokenizer_path), docs.sparkSession
+    if packed:
+        to_ids = block_function(spark, lambda texts: _pack(codec.token_ids(texts)), "binary")
+        n_tokens = F.length("token_ids") / _PACKED_ID.itemsize
+    else:
+        to_ids, n_tokens = block_function(spark, codec.token_ids, "array<int>"), F.size("token_ids")
     encoded = docs.withColumn("token_ids", to_ids(whole_text()))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return encoded.withColumn("n_tokens", n_tokens.cast("long"))
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add or replace ``decoded``, the text of each row's ``token_ids``, with its special tokens.
+    """Add or replace ``decoded``, the text of each row's ``token_ids``, packed or not.
 
-    Null and unknown ids are skipped, a null array gives the empty text, and bytes that are not
-    UTF-8 become U+FFFD. Rows and other columns pass through as in :func:`encode`.
+    Special tokens are kept. Null and unknown ids are skipped, null gives the empty text, and bytes
+    that are not UTF-8 become U+FFFD. Rows and other columns pass through as in :func:`encode`.
     """
     codec = BytePairCodec.from_file(tokenizer_path)
-    to_text = block_function(encoded.sparkSession, codec.decode, "string")
-    return encoded.withColumn("decoded", to_text(F.col("token_ids")))
 
+    def texts(token_ids: pa.Array) -> pa.Array:
+        return codec.decode(token_ids if pa.types.is_list(token_ids.type) else _unpack(token_ids))
 
-def pack_ids(token_ids: pa.ListArray) -> pa.Array:
-    """Each list of ids as little-endian 32-bit integers, the form that training loaders map."""
-    data = token_ids.flatten().to_numpy().astype("<u4").view(np.uint8)
-    return cut_strings(data, 4 * _list_offsets(token_ids)).view(pa.binary())
+    to_text = block_function(encoded.sparkSession, texts, "string")
+    return encoded.withColumn("decoded", to_text(F.col("token_ids")))
 
 
 class EncodedBlock(NamedTuple):
@@ -198,5 +202,15 @@ class BytePairCodec:
         return dict(zip(pairs, enumerate(self.vocabulary.merged_ids.tolist())))
 
 
+def _pack(token_ids: pa.ListArray) -> pa.Array:
+    data = token_ids.flatten().to_numpy().astype(_PACKED_ID).view(np.uint8)
+    return cut_strings(data, _PACKED_ID.itemsize * _list_offsets(token_ids)).view(pa.binary())
+
+
+def _unpack(packed: pa.Array) -> pa.ListArray:
+    data, offsets = joined_bytes(packed)
+    return cut_lists(data.view(_PACKED_ID).copy(), offsets // _PACKED_ID.itemsize)
+
+
 def _list_offsets(lists: pa.ListArray) -> np.ndarray:
     return offsets_of(lists.value_lengths().fill_null(0))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.llm import bpe
-from sheetfold.llm.blocks import block_function
 from sheetfold.llm.byte_cnn import Network
 from sheetfold.llm.decontamination import contamination_report
 from sheetfold.llm.documents import in_fold, read_corpus_table, whole_text
@@ -98,12 +97,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its token ids and of their decoded text."""
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, folder)))
-    packed = block_function(spark, bpe.pack_ids, "binary")(F.col("token_ids"))
-    return decoded.select(
+    return bpe.decode(bpe.encode(read_corpus_table(spark, folder), packed=True)).select(
         "doc_id",
         "n_tokens",
-        F.sha2(packed, 256).alias("ids_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -51,6 +51,7 @@ def test_odd_rows_survive_encoding_and_decoding(odd_docs, no_docs, tokenizer):
     expected = Counter((i, tuple(library_ids(tokenizer, t)), t or "") for i, t in ODD_ROWS)
     assert bag(result, "doc_id", "token_ids", "decoded") == expected
     assert_passes_through(result, odd_docs, ["token_ids", "n_tokens", "decoded"])
+    assert bag(bpe.decode(bpe.encode(odd_docs, packed=True)), "decoded") == bag(result, "decoded")
     assert bpe.decode(bpe.encode(no_docs)).count() == 0
 
 
