@@ -23,7 +23,8 @@ def inventory(sheets: SheetSet, settings: Settings = DEFAULT_SETTINGS) -> DataFr
         sum(F.count(name) for name in columns).alias("n_cells"),
         sum(F.sum(F.zeroifnull(F.length(name))) for name in columns).alias("n_chars"),
     )
-    return sheets.sheet_ids.select("sheet_id").join(sizes, "sheet_id", "left").fillna(0).fillna(False)
+    listed = sheets.sheet_ids.select("sheet_id")
+    return listed.join(sizes, "sheet_id", "left").fillna(0).fillna(False)
 
 
 def column_profile(rows: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

@@ -29,10 +29,15 @@ def new_location(spark: SparkSession, purpose: str) -> str:
     return _unique_child(_application_folder(spark), purpose)
 
 
+def staging_location(spark: SparkSession) -> str:
+    """Like :func:`new_location`, but inside a :func:`working_area` it lasts only for that."""
+    return _unique_child(_working_folder.get() or _application_folder(spark), "table")
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute the frame now, write it to the shared folder and return the written table."""
     spark = frame.sparkSession
-    location = _unique_child(_working_folder.get() or _application_folder(spark), "table")
+    location = staging_location(spark)
     frame.write.parquet(location)
     return spark.read.schema(frame.schema).parquet(filesystem.literal(location))
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sheetfold import Lookups, Settings, SheetSet
+from sheetfold import Lookups, Settings, SheetSet, filesystem
 
 CELLS = [(f"valeur{number}", pa.string()) for number in range(1, 7)]
 SHEET_ID, ID, NAME = (("sheet_id", pa.string()), ("id", pa.string()), ("name", pa.string()))
@@ -121,8 +121,14 @@ def files_below(folder):
 @contextmanager
 def stopped_before_commit():
     """Expect the block to be cut short just when it is about to commit a batch."""
-    stop = patch("sheetfold.filesystem.create_file", side_effect=InterruptedError)
-    with stop, pytest.raises(InterruptedError):
+    create_file = filesystem.create_file
+
+    def stop_at_marker(spark, location, *content):
+        if "/_commits/" in location:
+            raise InterruptedError
+        create_file(spark, location, *content)
+
+    with patch.object(filesystem, "create_file", stop_at_marker), pytest.raises(InterruptedError):
         yield
 
 
