@@ -26,7 +26,7 @@ from sheetfold import filesystem
 from sheetfold.llm.blocks import cut_lists, map_blocks, offsets_of, split_words
 from sheetfold.llm.documents import DOCUMENT_KEY_TYPE, document_key, whole_text
 from sheetfold.llm.phrase_search import PhraseBlock
-from sheetfold.scratch import new_location, stage
+from sheetfold.scratch import stage, staging_location
 from sheetfold.shipping import ship_package
 
 SEGMENT_BYTES = 8 << 20
@@ -56,7 +56,7 @@ class PositionalIndex:
         cls, docs: DataFrame, location: str | None = None, segment_bytes: int = SEGMENT_BYTES
     ) -> PositionalIndex:
         """Index every term of every row without a shuffle, by default in the shared folder."""
-        location = location or new_location(docs.sparkSession, "index")
+        location = location or staging_location(docs.sparkSession)
         texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
         postings = map_blocks(texts, _invert, _SCHEMA, segment_bytes)
         # Version 2 pages store ascending positions as bit-packed differences.
