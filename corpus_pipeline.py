@@ -17,7 +17,7 @@ from sheetfold.llm.quality import drop_low_quality
 from sheetfold.llm.queries import quality_network
 from sheetfold.llm.secret_scan import redact_secrets
 from sheetfold.llm.simhash import drop_near_duplicates
-from sheetfold.scratch import stage
+from sheetfold.scratch import new_location, working_area
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each written to the shared folder and reread."""
+    """Apply the stages to the folder's documents, each written to the shared folder and reread.
+
+    A stage's own intermediate tables, such as its index, are removed as soon as it has finished.
+    """
     docs = read_corpus_table(spark, sf_dir)
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        output = new_location(spark, name)
+        with working_area(spark):
+            apply(spark, docs, sf_dir).write.parquet(f"{output}/documents.parquet")
+        docs = read_corpus_table(spark, output)
     return docs
