@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.llm import byte_cnn
 from sheetfold.llm.blocks import block_function
-from sheetfold.llm.documents import unused_name, whole_text
+from sheetfold.llm.documents import whole_text
 from sheetfold.scratch import stage
 
 ACCEPTANCE_SCORE = 0.7
@@ -72,9 +72,8 @@ def drop_low_quality(
     docs: DataFrame, network: byte_cnn.Network, threshold: float = ACCEPTANCE_SCORE
 ) -> DataFrame:
     """The rows for which :func:`score_quality` predicts 1, with all their columns unchanged."""
-    row = unused_name(docs, "row")
-    scored = score_quality(docs.select("text", F.struct("*").alias(row)), network, threshold)
-    return scored.where(F.col("predicted") == 1).select(f"{row}.*")
+    scored = score_quality(docs.select("text", F.struct("*").alias("row")), network, threshold)
+    return scored.where(F.col("predicted") == 1).select("row.*")
 
 
 def _sample_labels(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
