@@ -9,6 +9,7 @@ shard.
 
 from __future__ import annotations
 
+from bisect import bisect
 from itertools import count
 from typing import NamedTuple
 
@@ -25,8 +26,7 @@ TOLERANCE = 0.02
 MAX_RANGE_BYTES = 1 << 30
 # A key's low bits come from the id, so that a heavy group of equal texts can be cut as well.
 _ID_BITS = 24
-# These two bound the sample of one range.
-_MAX_PIECES = 4096
+# The sample is bounded by this many keys for each piece that it cuts.
 _SAMPLES_PER_PIECE = 16
 
 
@@ -105,14 +105,13 @@ def _cut_into_ranges(keys: DataFrame, max_share: float, max_bytes: int) -> list[
         overfull = [each.n_bytes > limit and each.first_key < each.last_key for each in ranges]
         if not any(overfull):
             return ranges
-        piece_bytes = [
-            max(limit / 2, each.n_bytes / _MAX_PIECES) if is_overfull else None
-            for each, is_overfull in zip(ranges, overfull)
-        ]
-        splitters = set(_splitters(ranges))
-        for number, key in _sample_quantiles(keys, ranges, piece_bytes, attempt).collect():
+        known = _splitters(ranges)
+        is_overfull = F.get(constant(overfull, "array<boolean>"), range_number(F.col("key"), known))
+        splitters = set(known)
+        for key in _sample_quantiles(keys.where(is_overfull), limit / 2, seed=attempt):
             # A quantile sets its whole group apart. Only a range of one group is cut within it.
-            if _group(ranges[number].first_key) == _group(ranges[number].last_key):
+            around = ranges[bisect(known, key)]
+            if _group(around.first_key) == _group(around.last_key):
                 splitters |= {key, key + 1}
             else:
                 splitters |= {_group(key) << _ID_BITS, (_group(key) + 1) << _ID_BITS}
@@ -126,25 +125,16 @@ def _measure(keys: DataFrame, splitters: list[int]) -> list[_Range]:
     return sorted(_Range(*row) for row in totals.drop("range").collect())
 
 
-def _sample_quantiles(
-    keys: DataFrame, ranges: list[_Range], piece_bytes: list[float | None], seed: int
-) -> DataFrame:
-    """The ``range`` and ``key`` after every ``piece_bytes`` of each range, as a sample has them.
+def _sample_quantiles(keys: DataFrame, piece_bytes: float, seed: int) -> list[int]:
+    """The key at which each further ``piece_bytes`` are reached, as a sample has it.
 
     A key is drawn with a probability in proportion to its size, and stands for size / probability.
     """
-    ranged = keys.withColumn("range", range_number(F.col("key"), _splitters(ranges)))
-    piece = F.get(constant(piece_bytes, "array<double>"), "range")
-    spacing = piece / _SAMPLES_PER_PIECE
+    spacing = piece_bytes / _SAMPLES_PER_PIECE
     uniform = F.xxhash64("key", F.lit(seed)) / 2.0**64 + 0.5
-    weight = F.greatest(F.col("n_bytes"), spacing)
-    reach = F.sum(weight).over(Window.partitionBy("range").orderBy("key"))
-    return (
-        ranged.where(uniform * spacing < F.col("n_bytes"))
-        .withColumn("ends_piece", F.floor(reach / piece) > F.floor((reach - weight) / piece))
-        .where("ends_piece")
-        .select("range", "key")
-    )
+    sample = keys.where(uniform * spacing < F.col("n_bytes")).toArrow().sort_by("key")
+    n_pieces = np.cumsum(np.maximum(sample["n_bytes"].to_numpy(), spacing)) // piece_bytes
+    return sample["key"].to_numpy()[np.diff(n_pieces, prepend=0) > 0].tolist()
 
 
 def _pack(ranges: list[_Range], n_shards: int) -> list[dict[str, int]]:
