@@ -72,9 +72,11 @@ class PpmModel:
         with the same id and text, null ids included, are one document. Other columns are ignored,
         and an empty table gives no rows. A model trained on no rows takes 8 bits for every symbol.
         """
-        tokenisation = _grams_of(self.order)
-        table = stage(self._log_probabilities(count_occurrences(docs, tokenisation)))
-        return sum_values(docs, tokenisation, table, broadcast_bytes).select(
+        # Most grams are found at full length. Only rare and unseen ones walk down the trie.
+        found = self.symbols.where(F.col("order") == self.order)
+        table = found.withColumnsRenamed({"gram": "token", "log_p": "value"})
+        grams = _grams_of(self.order)
+        return sum_values(docs, grams, table, broadcast_bytes, self._log_probabilities).select(
             "document",
             F.col("n_tokens").alias("n_symbols"),
             F.col("total").alias("score"),
@@ -91,7 +93,7 @@ class PpmModel:
         uniform = F.lit(-math.log10(_N_SYMBOLS))
         predicted = stage(
             join_lookup(paths, predictions, ["order", "gram"], "left")
-            .groupBy("token", "count")
+            .groupBy("token")
             .agg(
                 F.max(found_at).alias("found_at"),
                 F.coalesce(F.max_by("log_p", found_at), uniform).alias("value"),
@@ -104,9 +106,9 @@ class PpmModel:
         )
         escapes = join_lookup(escaped, self.contexts, ["order", "context"])
         return (
-            predicted.select("token", "count", "value")
-            .union(escapes.select("token", "count", "log_escape"))
-            .groupBy("token", "count")
+            predicted.select("token", "value")
+            .union(escapes.select("token", "log_escape"))
+            .groupBy("token")
             .agg(F.sum("value").alias("value"))
         )
 
@@ -142,9 +144,11 @@ def _grams(texts: pa.Array, order: int) -> pa.ListArray:
     data, offsets = joined_bytes(pc.ascii_lower(texts))
     symbols = np.insert(data, offsets[1:], _BOUNDARY)
     offsets = offsets + np.arange(len(offsets))
-    grams = np.zeros((len(symbols), 8), np.uint8)
-    for back in range(order + 1):
-        grams[:, back] = symbols
-        symbols = np.roll(symbols, 1)
-        symbols[offsets[:-1]] = _BOUNDARY
-    return cut_lists(grams.view("<i8").ravel(), offsets)
+    # Read the eight bytes that end at each symbol, and turn those of earlier texts into boundaries.
+    padded = np.concatenate([np.zeros(7, np.uint8), symbols])
+    grams = np.ndarray(len(symbols), ">i8", padded, strides=1).astype(np.int64)
+    for n_own in range(1, order + 1):
+        near_start = (offsets[:-1] + n_own - 1)[np.diff(offsets) >= n_own]
+        grams[near_start] |= -1 << 8 * n_own
+    grams &= (1 << 8 * (order + 1)) - 1
+    return cut_lists(grams, offsets)

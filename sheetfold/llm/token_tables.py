@@ -6,16 +6,16 @@ a Spark row per occurrence, and the table may be of any size.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetfold.llm.blocks import cut_lists, map_blocks, offsets_of
+from sheetfold.llm.blocks import cut_lists, map_blocks
 from sheetfold.llm.documents import DOCUMENT_KEY_TYPE, document_key, whole_text
 from sheetfold.operators.joins import join_lookup
 from sheetfold.scratch import stage
@@ -30,7 +30,7 @@ _LEVELS_PER_DOUBLING = 4
 
 
 class Tokenisation(NamedTuple):
-    """A function from a block of texts to the list of each one's tokens, and their Spark type."""
+    """A function from a block of texts to one or more tokens for each, and their Spark type."""
 
     split: Callable[[pa.Array], pa.ListArray]
     token_type: str
@@ -39,15 +39,15 @@ class Tokenisation(NamedTuple):
 def count_occurrences(docs: DataFrame, tokenisation: Tokenisation) -> DataFrame:
     """Every distinct ``token`` of the whole texts, with its ``count``."""
 
-    def combined(parts: list[pa.StructArray]) -> list[pa.RecordBatch]:
-        counts = pa.Table.from_struct_array(pa.chunked_array(parts))
-        totals = counts.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        return totals.rename_columns({"values": "token", "counts_sum": "count"}).to_batches()
+    def combined(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        by_token = pa.concat_tables(parts).group_by("token", use_threads=False)
+        return by_token.aggregate([("n", "sum")]).rename_columns({"n_sum": "count"}).to_batches()
 
     def count(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []
         for block in blocks:
-            pending.append(pc.value_counts(tokenisation.split(block["text"]).values))
+            counts = _counted(tokenisation.split(block["text"]).values)
+            pending.append(pa.table(list(counts), ["token", "n"]))
             if sum(map(len, pending)) >= _PENDING_COUNTS:
                 yield from combined(pending)
                 pending = []
@@ -64,31 +64,32 @@ def sum_values(
     tokenisation: Tokenisation,
     table: DataFrame,
     broadcast_bytes: int = BROADCAST_BYTES,
+    values_of: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Per ``document``: ``n_tokens``, the ``n_found`` in the table, and their values' ``total``.
 
     The stored table has one row per ``token``, with its ``value`` and a ``count`` of how common it
     is. The commonest tokens, as many as fit ``broadcast_bytes``, are looked up in the tasks. All
     the others are joined, and being rare they make no hot keys. The limit does not change the
-    result.
+    result. ``values_of`` may compute the values of those others in place of the table.
     """
     common = docs.sparkSession.sparkContext.broadcast(_commonest(table, broadcast_bytes))
 
     def look_up(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = pd.Index(common.value["token"].to_numpy())
         values = np.append(common.value["value"].to_numpy(), 0.0)
         for block in blocks:
             tokens = tokenisation.split(block["text"])
             offsets = tokens.offsets.to_numpy()
-            entry = pc.index_in(tokens.values, common.value["token"]).fill_null(-1).to_numpy()
-            row = np.repeat(np.arange(len(block)), np.diff(offsets))
-            rare = np.flatnonzero(entry < 0)
-            n_rare = np.bincount(row[rare], minlength=len(block))
+            codes, distinct = _factorized(tokens.values)
+            entry = index.get_indexer(distinct.to_numpy(zero_copy_only=False))
+            rare = np.flatnonzero((entry < 0).take(codes))
             yield pa.record_batch(
                 {
                     "document": block["document"],
                     "n_tokens": np.diff(offsets).astype(np.int64),
-                    "total": np.bincount(row, values[entry], len(block)).astype(np.float64),
-                    "rare": cut_lists(tokens.values.take(rare), offsets_of(n_rare)),
+                    "total": np.add.reduceat(values[entry].take(codes), offsets[:-1]),
+                    "rare": cut_lists(tokens.values.take(rare), np.searchsorted(rare, offsets)),
                 }
             )
 
@@ -100,6 +101,8 @@ def sum_values(
 
     n_common = (F.col("n_tokens") - F.size("rare")).alias("n_found")
     rare = looked_up.select("document", F.explode("rare").alias("token"))
+    if values_of:
+        table = stage(values_of(rare.select("token").distinct()))
     joined = join_lookup(rare, table.select("token", "value"), ["token"])
     return (
         looked_up.select("document", "n_tokens", n_common, "total")
@@ -109,6 +112,22 @@ def sum_values(
     )
 
 
+def _counted(tokens: pa.Array) -> Sequence[np.ndarray | pa.Array]:
+    """The distinct tokens and their counts. Integers are sorted, which is faster than hashing."""
+    if pa.types.is_integer(tokens.type):
+        return np.unique(tokens.to_numpy(), return_counts=True)
+    return tokens.value_counts().flatten()
+
+
+def _factorized(tokens: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Each token's number among the distinct ones, and those. pandas is faster only on integers."""
+    if pa.types.is_integer(tokens.type):
+        codes, distinct = pd.factorize(tokens.to_numpy(), size_hint=1 << 16)
+        return codes, pa.array(distinct)
+    coded = tokens.dictionary_encode()
+    return coded.indices.to_numpy(), coded.dictionary
+
+
 def _commonest(table: DataFrame, max_bytes: int) -> pa.Table:
     """The entries from the highest level of frequency down, as far as whole levels fit the size."""
     level = F.floor(F.log2("count") * _LEVELS_PER_DOUBLING)
