@@ -107,16 +107,18 @@ def group_averages(
     numbers = [F.col(name) for name in settings.value_columns]
     valued = per_measure(named, v=numbers, **dict(zip(TOTALS, zip(*map(exact_parts, numbers)))))
 
-    statistics = {"n_values": F.count, "mean": F.avg, "lowest": F.min, "highest": F.max}
     totals = _totals(F.lit(1), settings).values()
-    figures = F.array(*(to_figure(exact_mean(*sums), settings) for sums in totals))
-    aggregates = [
-        *(each_measure(function, settings).alias(name) for name, function in statistics.items()),
-        figures.cast(f"array<{settings.figure_type}>").alias("rounded"),
-    ]
+    statistics = {
+        "n_values": F.array(*(n_values for *_, n_values in totals)),
+        "mean": F.array(*(exact_mean(*sums) for sums in totals)),
+        "lowest": each_measure(F.min, settings),
+        "highest": each_measure(F.max, settings),
+    }
+    aggregates = [statistic.alias(name) for name, statistic in statistics.items()]
     groups = group_by_name(valued, aggregates, settings, within=("sheet_id", "measures"))
-    return explode_measures(groups, *statistics, "rounded").select(
-        "sheet_id", "name", "measure", "n_rows", *statistics, "rounded"
+    rounded = to_figure(F.col("mean"), settings).cast(settings.figure_type).alias("rounded")
+    return explode_measures(groups, *statistics).select(
+        "sheet_id", "name", "measure", "n_rows", *statistics, rounded
     )
 
 

@@ -20,6 +20,8 @@ SESSION_DEFAULTS = {
     # One run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
+    # Adaptive execution describes the plan anew after every stage; keep that short.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
