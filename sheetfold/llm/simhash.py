@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from sheetfold.llm.blocks import block_function, joined_bytes, split_words
-from sheetfold.llm.documents import document_key, unused_name, whole_text
+from sheetfold.llm.documents import document_key, whole_text
 from sheetfold.llm.hamming_join import N_BITS, spanning_links
 from sheetfold.operators.graphs import connected_components
 from sheetfold.operators.joins import join_salted
@@ -55,10 +55,16 @@ def drop_near_duplicates(
     rows with the same id and text any one stays.
     """
     keepers = _keepers(_fingerprints(docs, shingle_words), max_distance)
-    key = unused_name(docs, "document")
-    wanted = keepers.select(F.col("keeper").alias(key)).distinct()
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(wanted, key, "left_semi").drop(key)
+    rows = docs.select(document_key().alias("document"), F.struct("*").alias("row"))
+    wanted = keepers.select(F.col("keeper").alias("document"), F.lit(True).alias("wanted"))
+    # One aggregation both drops repeated rows and finds the wanted ones, so texts move only once.
+    return (
+        rows.unionByName(wanted, allowMissingColumns=True)
+        .groupBy("document")
+        .agg(F.first("row", ignorenulls=True).alias("row"), F.bool_or("wanted").alias("wanted"))
+        .where("wanted")
+        .select("row.*")
+    )
 
 
 def simhashes(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> pa.Array:
