@@ -50,28 +50,12 @@ def group_means(
     column, for each spelling and each pattern of missing numbers. Within a pattern a measure has a
     value in all rows or in none, so the layout can be applied to those sums instead.
     """
-    numbers = [F.col(name) for name in settings.value_columns]
-    parts = dict(zip(TOTALS, zip(*map(exact_parts, numbers))))
-    sums = (
-        with_numbers(named, settings)
-        .groupBy("sheet_id", "name", *(number.isNull() for number in numbers))
-        .agg(
-            F.count("*").alias("n_summed"),
-            F.bool_or("has_bad_cell").alias("has_bad_cell"),
-            *(F.array(*map(F.sum, columns)).alias(part) for part, columns in parts.items()),
-        )
-    )
-    by_column = {part: [F.get(part, i) for i in range(len(numbers))] for part in parts}
-    measured = per_measure(with_layout(sums, layouts, *more, distinct=True), **by_column)
-
-    totals = _totals(F.col("n_summed"), settings)
-    aggregates = [
-        F.bool_or("has_bad_cell").alias("has_bad_cell"),
-        *(exact_mean(*sums).alias(name) for name, sums in totals.items()),
-        *(F.array(*sums).alias(name) for name, sums in zip(TOTALS, zip(*totals.values()))),
-    ]
+    flag = F.bool_or("has_bad_cell").alias("has_bad_cell")
+    sums = _column_sums(with_numbers(named, settings), (), [flag], settings)
+    measured = _measure_sums(with_layout(sums, layouts, *more, distinct=True), settings)
     within = ("sheet_id", "n_measures", *more)
-    return group_by_name(measured, aggregates, settings, within).drop("n_rows")
+    groups = group_by_name(measured, [flag, *_totals(settings)], settings, within)
+    return groups.withColumns(_means(settings)).drop("n_rows")
 
 
 def with_slots(
@@ -100,33 +84,65 @@ def group_averages(
 ) -> DataFrame:
     """Per labelled sheet, group and measure: the mean, its figure and the range behind it.
 
-    The range needs each row's own values, so here the layouts are joined to the rows.
+    The range needs each row's own values, so here the layouts are joined to the rows. As in
+    :func:`group_means`, the rows are hashed into sums and never sorted.
     """
     labelled = with_layout(rows, labelled_sheets(rows, settings), "measures")
-    named = rekey(with_numbers(labelled, settings), names, settings, counted_on=rows)
-    numbers = [F.col(name) for name in settings.value_columns]
-    valued = per_measure(named, v=numbers, **dict(zip(TOTALS, zip(*map(exact_parts, numbers)))))
-
-    totals = _totals(F.lit(1), settings).values()
-    statistics = {
-        "n_values": F.array(*(n_values for *_, n_values in totals)),
-        "mean": F.array(*(exact_mean(*sums) for sums in totals)),
-        "lowest": each_measure(F.min, settings),
-        "highest": each_measure(F.max, settings),
-    }
-    aggregates = [statistic.alias(name) for name, statistic in statistics.items()]
-    groups = group_by_name(valued, aggregates, settings, within=("sheet_id", "measures"))
+    named = with_numbers(rekey(labelled, names, settings, counted_on=rows), settings)
+    valued = per_measure(named, v=[F.col(name) for name in settings.value_columns])
+
+    ends = {"lowest": F.min, "highest": F.max}
+    ranges = [each_measure(find, settings).alias(end) for end, find in ends.items()]
+    sums = _column_sums(valued, ("targets", "n_measures", "measures"), ranges, settings)
+    indexes = range(len(settings.measure_columns))
+    aggregates = [
+        F.sum("n_summed").alias("n_summed"),
+        *_totals(settings),
+        *(F.array(*(ends[end](F.get(end, i)) for i in indexes)).alias(end) for end in ends),
+    ]
+    within = ("sheet_id", "measures")
+    groups = group_by_name(_measure_sums(sums, settings), aggregates, settings, within).withColumns(
+        {"n_rows": F.col("n_summed"), "mean": F.array(*_means(settings).values())}
+    )
+    statistics = ("n_values", "mean", *ends)
     rounded = to_figure(F.col("mean"), settings).cast(settings.figure_type).alias("rounded")
     return explode_measures(groups, *statistics).select(
         "sheet_id", "name", "measure", "n_rows", *statistics, rounded
     )
 
 
-def _totals(n_rows: Column, settings: Settings) -> dict[str, tuple[Column, Column, Column]]:
-    """Per measure, the aggregates of its ``TOTALS`` over rows that stand for ``n_rows`` each."""
-    totals = {}
-    for number, name in enumerate(settings.measure_columns, 1):
-        millionths, rest = F.col(f"millionths{number}"), F.col(f"rest{number}")
-        n_values = F.when(millionths.isNull(), 0).otherwise(n_rows)
-        totals[name] = (F.sum(millionths), F.sum(rest), F.sum(n_values))
-    return totals
+def _column_sums(
+    numbered: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], settings: Settings
+) -> DataFrame:
+    """Per sheet, spelling and pattern of missing numbers: ``n_summed``, and each column's sums."""
+    numbers = [F.col(name) for name in settings.value_columns]
+    parts = zip(TOTALS, zip(*map(exact_parts, numbers)))
+    pattern = [number.isNull() for number in numbers]
+    return numbered.groupBy("sheet_id", "name", *keys, *pattern).agg(
+        F.count("*").alias("n_summed"),
+        *(F.array(*map(F.sum, columns)).alias(part) for part, columns in parts),
+        *aggregates,
+    )
+
+
+def _measure_sums(sums: DataFrame, settings: Settings) -> DataFrame:
+    """Apply their layout to :func:`_column_sums`."""
+    indexes = range(len(settings.value_columns))
+    by_column = {part: [F.expr(f"get({part}, {i})") for i in indexes] for part in TOTALS[:2]}
+    return per_measure(sums, **by_column)
+
+
+def _totals(settings: Settings) -> list[Column]:
+    """The aggregates of :func:`_measure_sums` for the ``TOTALS``, as arrays by measure."""
+    terms = ("millionths{n}", "rest{n}", "if(millionths{n} IS NULL, 0, n_summed)")
+    numbers = range(1, len(settings.measure_columns) + 1)
+    sums = (", ".join(f"sum({term.format(n=n)})" for n in numbers) for term in terms)
+    return [F.expr(f"array({listed}) AS {name}") for name, listed in zip(TOTALS, sums)]
+
+
+def _means(settings: Settings) -> dict[str, Column]:
+    """The means ``v1``, ``v2``, ... that a group's ``TOTALS`` give."""
+    return {
+        name: exact_mean(*(F.expr(f"get({total}, {i})") for total in TOTALS))
+        for i, name in enumerate(settings.measure_columns)
+    }

@@ -1,6 +1,7 @@
 """Properties of the plans that decide whether they hold up on a large cluster."""
 
 import random
+import re
 from unittest.mock import patch
 
 import pytest
@@ -118,6 +119,14 @@ def test_the_main_job_shuffles_the_rows_once_and_sums_them_unsorted(spark, sampl
     assert any("ReusedExchange [sheet_id" in line and "row#" in line for line in lines)
 
 
+@pytest.mark.parametrize("query", [steps.family_sums, steps.group_averages, steps.category_pivot])
+def test_no_generated_method_is_too_long_to_be_compiled(spark, sample_folder, capsys, query):
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        query(spark, sample_folder).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out)
+    assert sizes and all(0 < int(size) <= 8000 for size in sizes)
+
+
 @pytest.mark.parametrize(
     "query", [steps.group_averages, steps.category_pivot, reports.approx_measure_quantiles]
 )
