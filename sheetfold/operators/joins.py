@@ -69,11 +69,9 @@ def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     spark = rows.sparkSession
     n_buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
+    bucket = F.pmod(F.xxhash64(*keys), n_buckets).cast("int")
     # One more row for every bucket leaves none out of the array.
     buckets = rows.select(bucket.alias("bucket")).union(spark.range(n_buckets, numPartitions=1))
-    counts = F.sort_array(F.collect_list(F.struct("bucket", "count")))["count"].alias("counts")
-    per_salt = (F.avg("count") * _MEAN_BUCKETS_PER_SALT).alias("per_salt")
-    salts = F.transform("counts", lambda count: F.ceil(count / F.col("per_salt")).cast("int"))
-    by_bucket = buckets.groupBy("bucket").count().agg(counts, per_salt).select(salts)
-    return F.get(by_bucket.scalar(), bucket.cast("int"))
+    counts = "sort_array(collect_list(struct(bucket, count))).count"
+    salts = f"transform({counts}, n -> int(ceil(n / (avg(count) * {_MEAN_BUCKETS_PER_SALT}))))"
+    return F.get(buckets.groupBy("bucket").count().selectExpr(salts).scalar(), bucket)

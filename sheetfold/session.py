@@ -19,6 +19,12 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Equal stages of different plans then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # There is one session. With isolation, executors compiling a stage fetch classes remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Ids and names overflow the small first-level map at once, after which it is only a detour.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.ui.enabled": "false",
     # Adaptive execution describes the plan anew after every stage; keep that short.
     "spark.sql.ui.explainMode": "simple",
