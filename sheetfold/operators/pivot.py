@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetfold.concurrency import together
 from sheetfold.functions.figures import hide_after_null, pack, to_figure, unpack
 from sheetfold.functions.names import NO_SLOT, category_array
 from sheetfold.operators.dictionary import rekey
@@ -111,7 +112,11 @@ def category_pivot(
     settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """The slot vector of each labelled sheet, stem and measure, as an array of integers."""
-    named, layouts = rekey(rows, names, settings), labelled_sheets(rows, settings)
+    named, layouts = together(
+        rows.sparkSession,
+        lambda: rekey(rows, names, settings),
+        lambda: labelled_sheets(rows, settings),
+    )
     groups = group_means(named, layouts, "measures", settings=settings)
     stems = (
         with_slots(groups, categories, settings)

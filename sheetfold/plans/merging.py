@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sheetfold.concurrency import together
 from sheetfold.operators.csv_load import parse_records, skipped_lines
 from sheetfold.operators.merge import admitted, merge_counts, new_rows, triage
 from sheetfold.operators.sheets import SheetSet, row_counts, rows_of
@@ -45,15 +46,17 @@ def merge_staged(store: SheetStore, staged: DataFrame) -> MergeReport:
     target = store.rows_for(staged)
     with working_area(store.spark), store.new_batch() as batch:
         triaged = stage(triage(target, staged, "pk", store.settings))
-        store.append(batch, admitted(triaged), "pk")
         ids = triaged.where(F.col("id").isNotNull())
         repeated = ids.where(F.col("n_rows") > 1).select("pk", "sheet_id", "id", "n_rows")
         existing = ids.where("in_target").select("pk", "sheet_id", "id")
-        return MergeReport(
-            batch.write("merge_counts", merge_counts(target, triaged)),
-            batch.write("repeated_ids", repeated),
-            batch.write("existing_ids", existing),
+        _, *reports = together(
+            store.spark,
+            lambda: store.append(batch, admitted(triaged), "pk"),
+            lambda: batch.write("merge_counts", merge_counts(target, triaged)),
+            lambda: batch.write("repeated_ids", repeated),
+            lambda: batch.write("existing_ids", existing),
         )
+        return MergeReport(*reports)
 
 
 def bulk_load(store: SheetStore, lines: DataFrame) -> DataFrame:
@@ -65,8 +68,12 @@ def bulk_load(store: SheetStore, lines: DataFrame) -> DataFrame:
     with working_area(store.spark), store.new_batch() as batch:
         records = stage(parse_records(lines, store.settings))
         triaged = stage(triage(store.rows_for(records), records, "line_id", store.settings))
-        store.append(batch, admitted(triaged), "line_id")
-        return batch.write("skipped_lines", skipped_lines(records, triaged, store.settings))
+        _, skipped = together(
+            store.spark,
+            lambda: store.append(batch, admitted(triaged), "line_id"),
+            lambda: batch.write("skipped_lines", skipped_lines(records, triaged, store.settings)),
+        )
+        return skipped
 
 
 def regroup_grown(

@@ -9,12 +9,13 @@ Nothing in a sheet can make the job fail.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetfold.concurrency import together
 from sheetfold.errors import CategoryListError
 from sheetfold.functions.figures import overflows
 from sheetfold.functions.ids import id_key
@@ -74,8 +75,7 @@ class Regrouped:
 
 def judge(sheets: SheetSet, lookups: Lookups) -> DataFrame:
     """Each sheet's ``status``, first failing check as ``reason``, and ``n_input``."""
-    findings = stage(inspect_sheets(sheets, lookups.settings))
-    named = rekey(sheets.table, lookups.names, lookups.settings)
+    findings, named = _inspect_and_map(sheets, lookups, rekey)
     return _verdicts(findings, _groups(named, findings, lookups.settings), lookups)
 
 
@@ -98,8 +98,7 @@ def compare_verdicts(before: SheetSet, after: SheetSet, lookups: Lookups) -> Dat
 def regroup(sheets: SheetSet, lookups: Lookups) -> Regrouped:
     """Validate and regroup the sheets, each under its own header."""
     settings = lookups.settings
-    findings = stage(inspect_sheets(sheets, settings))
-    named, copied = split_by_mapping(sheets.table, lookups.names, settings)
+    findings, (named, copied) = _inspect_and_map(sheets, lookups, split_by_mapping)
     headed = findings.where(F.col("header_id").isNotNull())
     if settings.copy_old_header:
         old = old_headers(headed, settings)
@@ -129,8 +128,7 @@ def accepted_totals(sheets: SheetSet, lookups: Lookups) -> DataFrame:
 
     They come from the same pass over the rows that validates the sheets.
     """
-    findings = stage(inspect_sheets(sheets, lookups.settings))
-    named = rekey(sheets.table, lookups.names, lookups.settings)
+    findings, named = _inspect_and_map(sheets, lookups, rekey)
     groups = stage(_groups(named, findings, lookups.settings, "measures"))
     accepted = accepted_rows(groups, stage(_verdicts(findings, groups, lookups)))
     return explode_measures(accepted, *TOTALS).select(
@@ -150,6 +148,18 @@ def check_results(results: DataFrame, settings: Settings, *flags: str) -> DataFr
     )
 
 
+def _inspect_and_map[Mapped](
+    sheets: SheetSet, lookups: Lookups, look_up: Callable[[DataFrame, DataFrame, Settings], Mapped]
+) -> tuple[DataFrame, Mapped]:
+    """The staged findings, and the rows as ``look_up`` gives them. Neither waits for the other."""
+    findings, mapped = together(
+        sheets.table.sparkSession,
+        lambda: stage(inspect_sheets(sheets, lookups.settings)),
+        lambda: look_up(sheets.table, lookups.names, lookups.settings),
+    )
+    return findings, mapped
+
+
 def _groups(named: DataFrame, findings: DataFrame, settings: Settings, *more: str) -> DataFrame:
     """The groups of the sheets whose key is sound."""
     sound = findings.where(F.col("key_ok") & (F.col("n_headers") <= 1))

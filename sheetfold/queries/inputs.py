@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from sheetfold.concurrency import together
 from sheetfold.operators.dictionary import name_lookup
 from sheetfold.plans.regroup import Lookups
 from sheetfold.scratch import new_location
@@ -26,7 +27,8 @@ class Inputs(Tables):
     @cached_property
     def lookups(self) -> Lookups:
         """The names, categories and settings of a run."""
-        return Lookups(self.names, self.categories, self.settings)
+        names, categories = together(self.spark, lambda: self.names, lambda: self.categories)
+        return Lookups(names, categories, self.settings)
 
     @cached_property
     def category_file(self) -> str:

@@ -19,11 +19,13 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sheetfold import filesystem
+from sheetfold.concurrency import together
 from sheetfold.errors import MissingTableError, StoreError
 
 
@@ -57,6 +59,12 @@ class Batch:
         reader = frame.sparkSession.read.schema(frame.schema)
         return reader.parquet(filesystem.literal(self.folder(table)))
 
+    def write_all(self, **frames: DataFrame) -> dict[str, DataFrame]:
+        """:meth:`write` one or more tables at the same time."""
+        spark = next(iter(frames.values())).sparkSession
+        writes = (partial(self.write, table, frame) for table, frame in frames.items())
+        return dict(zip(frames, together(spark, *writes)))
+
 
 class BatchStore:
     """Parquet tables below ``location`` that change together, one batch at a time."""

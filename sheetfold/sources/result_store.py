@@ -75,16 +75,16 @@ class ResultStore(BatchStore):
                 given = F.when(F.col("n_result").isNull(), others).otherwise(given)
             outcomes = outcomes.withColumn("replaces", given)
         with self.new_batch(kind) as batch:
-            for table, rows in {**tables, "ledger": self._with_delivery(outcomes)}.items():
-                self._write(batch, table, rows.withColumn("saved_in", F.lit(batch.number)))
+            tables["ledger"] = self._with_delivery(outcomes)
+            origin = {"saved_in": F.lit(batch.number)}
+            self._write(batch, {table: rows.withColumns(origin) for table, rows in tables.items()})
             self._write_categories(batch, categories)
 
     def compact(self) -> None:
         """Store the whole ledger and all current rows as one batch that replaces the others."""
         with self.new_batch(Kind.SNAPSHOT) as batch:
-            self._write(batch, "ledger", self.ledger())
-            for table in self._columns:
-                self._write(batch, table, self._current(table))
+            current = {table: self._current(table) for table in self._columns}
+            self._write(batch, {**current, "ledger": self.ledger()})
             self._write_categories(batch, self.categories())
 
     def ledger(self) -> DataFrame:
@@ -161,11 +161,14 @@ class ResultStore(BatchStore):
         own = _OUTCOME if table == "ledger" else text_columns(self._columns[table])
         return StructType([*_ORIGIN, *own])
 
-    def _write(self, batch: Batch, table: str, rows: DataFrame) -> None:
+    def _write(self, batch: Batch, tables: dict[str, DataFrame]) -> None:
+        batch.write_all(**{table: self._arranged(table, rows) for table, rows in tables.items()})
+
+    def _arranged(self, table: str, rows: DataFrame) -> DataFrame:
         rows = rows.to(self._schema(table))
         if table == "results":
             rows = rows.hint("rebalance", "sheet_id").sortWithinPartitions("sheet_id")
-        batch.write(table, rows)
+        return rows
 
     def _write_categories(self, batch: Batch, categories: Sequence[str] | None) -> None:
         if categories is not None:
