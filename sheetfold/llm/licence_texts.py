@@ -1,6 +1,7 @@
 """The built-in catalogue: the wording of common licences and of the notices that apply them.
 
-Licences are named by their SPDX identifiers. Layout, case and punctuation do not matter.
+Licences are named by their SPDX identifiers. Layout, case and punctuation do not matter. Long
+licences are known by their digests alone.
 """
 
 from __future__ import annotations
@@ -157,6 +158,31 @@ _NAMES = {
     "CC-BY-ND-4.0": ["a Creative Commons Attribution-NoDerivatives 4.0 International License"],
 }
 
+# The canonical digests of the published texts that Debian ships as its common licences. Where a
+# licence comes twice, the second is without the appendix after "END OF TERMS AND CONDITIONS".
+PUBLISHED_DIGESTS = {
+    "465c0b1710f277ed651a3b35aacd3e49cb686e679f396dd77faef754769697c8": "Apache-2.0",
+    "108472c690cd6c30d0f89b9d8902ac6eae5a43c1cf01710dc5389b04dada733a": "Apache-2.0",
+    "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c": "Artistic-1.0-Perl",
+    "6f3cace02a6df9041aef9c2a334279febd77e3401e7cdb9fb15084d084079567": "BSD-3-Clause",
+    "c61063825d06577bee1bbffaf864a7cb3636db3bb42b09c37fcbea6ed0da3572": "CC0-1.0",
+    "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9": "GFDL-1.2-only",
+    "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103": "GFDL-1.3-only",
+    "415e1cbe182c8e01d8eef529a7989e725e12684f9996e71989919c2c294624d8": "GPL-1.0-only",
+    "a55397f8727ae7acc389584246534d95bed1ac7c8d39baeafa4eccdb4c20637b": "GPL-1.0-only",
+    "8e82fba5a143a26bc28aa8637f3d6d50d4e1a5f2148954b0cd670a0b2e1632ae": "GPL-2.0-only",
+    "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017": "GPL-2.0-only",
+    "b689a527ff3330ae8fefb6c4db95a9e7c8268acb7d9938fae86558fb2dfd560e": "GPL-3.0-only",
+    "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903": "GPL-3.0-only",
+    "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4": "LGPL-2.0-only",
+    "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674": "LGPL-2.0-only",
+    "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce": "LGPL-2.1-only",
+    "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9": "LGPL-2.1-only",
+    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0-only",
+    "4f5b1f698b043ceeef2571345293dbfb84bd53d5d3ce0401781310653bc7d08c": "MPL-1.1",
+    "86def89f6c27e0d338c450dcb879a9cb010f8115eadfcaf3b374f338af6f9723": "MPL-2.0",
+}
+
 
 def known_wordings() -> Iterator[tuple[str, str]]:
     """Each licence with each of the texts that stand for it."""

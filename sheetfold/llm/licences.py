@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfold import filesystem
 from sheetfold.llm.documents import document_key, whole_text
 from sheetfold.llm.expressions import bind, constant
-from sheetfold.llm.licence_texts import known_wordings
-from sheetfold.operators.joins import join_lookup
+from sheetfold.llm.licence_texts import PUBLISHED_DIGESTS, known_wordings
+from sheetfold.operators.joins import join_lookup, join_salted
 from sheetfold.scratch import stage
 
 # Spellings that mean the same in a licence, as the starts of words, each with its canonical form.
@@ -48,17 +49,16 @@ _IGNORED_AT_LINE_START = rf"(?md)^{_MARKUP}(?:{_COPYRIGHT}{_RESERVATION}|{_LIST_
 
 
 def find_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
-    """One row per document, with its ``doc_id`` and the licences that it is or states.
+    """Each row's ``doc_id``, with the licences that its text is or states.
 
     ``digest`` is the SHA-256 of the entire canonical text, and ``licence`` the known licence with
-    that digest, or null. ``licences`` adds, in order, those that an entire paragraph or line
-    matches, which is how a longer document states its terms.
-
-    The catalogue has the columns ``licence`` and ``text``, and is :func:`known_licences` by
-    default. Of licences with one canonical text the smallest name counts; rows without a name or
-    without words are ignored. A null or empty text has the digest of nothing and no licence. Rows
-    with the same id and text, null ids included, are one document. Other columns are ignored, and
-    an empty table gives no rows.
+    that digest, or null. ``licences`` is just that one, whatever sample notices its text shows. For
+    any other text it lists, in order, those that an entire paragraph or line matches, which is how
+    a longer document states its terms.
+
+    The catalogue is as :func:`licence_digests` takes it, and :func:`known_licences` by default. A
+    null or empty text has the digest of nothing and no licence. Repeated rows and null ids are all
+    reported. Other columns are ignored, and an empty table gives no rows.
     """
     catalogue = known_licences(docs.sparkSession) if catalogue is None else catalogue
     units = docs.select(
@@ -68,31 +68,51 @@ def find_licences(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
         "document", (F.col("unit_no") == 0).alias("entire"), F.sha2("unit", 256).alias("digest")
     )
     entire, is_known = F.col("entire"), F.col("licence").isNotNull()
-    return (
-        join_lookup(digests, licence_digests(catalogue), ["digest"], "left")
-        .where(entire | is_known)
-        .groupBy("document")
-        .agg(
-            *(F.max(F.when(entire, F.col(name))).alias(name) for name in ("digest", "licence")),
-            F.sort_array(F.collect_set("licence")).alias("licences"),
-        )
-        .select("document.doc_id", "digest", "licence", "licences")
+    matched = join_lookup(digests, licence_digests(catalogue), ["digest"], "left")
+    matched = stage(matched.where(entire | is_known))
+
+    in_order = F.sort_array(F.collect_set("licence")).alias("stated")
+    stated = matched.where(~entire).groupBy("document").agg(in_order)
+    licences = F.when(is_known, F.array("licence")).otherwise(F.coalesce("stated", F.array()))
+    return join_salted(matched.where(entire), stated, ["document"], "left").select(
+        "document.doc_id", "digest", "licence", licences.alias("licences")
     )
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
     """The built-in catalogue. Add rows to it to recognise further licences or wordings."""
-    rows = [{"licence": licence, "text": text} for licence, text in known_wordings()]
-    wordings = constant(rows, "array<struct<licence: string, text: string>>")
-    return spark.range(1, numPartitions=1).select(F.inline(wordings))
+    rows = [
+        *({"licence": licence, "text": text} for licence, text in known_wordings()),
+        *({"licence": licence, "digest": digest} for digest, licence in PUBLISHED_DIGESTS.items()),
+    ]
+    entries = constant(rows, "array<struct<licence: string, text: string, digest: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(entries))
+
+
+def read_licence_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with a text file per licence, named as it is, ``.txt`` or not."""
+    files = spark.read.text(filesystem.literal(folder), wholetext=True)
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    return files.select(
+        F.regexp_replace(name, r"\.txt$", "").alias("licence"),
+        F.col("value").alias("text"),
+        F.lit(None).cast("string").alias("digest"),
+    )
 
 
 def licence_digests(catalogue: DataFrame) -> DataFrame:
-    """The ``licence`` of each ``digest``, stored so that Spark knows the table's true size."""
-    canonical = _joined(canonical_lines(whole_text()))
+    """The ``licence`` of each ``digest``, stored so that Spark knows the table's true size.
+
+    A catalogue has the columns ``licence`` and ``text``. It may have a ``digest`` as well, which
+    stands for the text where it is not null. Of licences with one canonical text the smallest name
+    counts; rows without a name or without words are ignored.
+    """
+    digest = F.sha2(_joined(canonical_lines(whole_text())), 256)
+    if "digest" in catalogue.columns:
+        digest = F.coalesce(F.lower("digest"), digest)
     return stage(
-        catalogue.where(F.col("licence").isNotNull() & (canonical != ""))
-        .groupBy(F.sha2(canonical, 256).alias("digest"))
+        catalogue.where(F.col("licence").isNotNull() & (digest != F.sha2(F.lit(""), 256)))
+        .groupBy(digest.alias("digest"))
         .agg(F.min("licence").alias("licence"))
         .hint("rebalance")
     )

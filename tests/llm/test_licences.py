@@ -1,12 +1,16 @@
 import textwrap
 from collections import Counter
+from pathlib import Path
+
+import pytest
 
 from sheetfold.llm import queries
-from sheetfold.llm.licence_texts import known_wordings
-from sheetfold.llm.licences import find_licences
+from sheetfold.llm.licence_texts import PUBLISHED_DIGESTS, known_wordings
+from sheetfold.llm.licences import find_licences, known_licences, read_licence_files
 from tests.llm.corpus import ODD_ROWS, bag, corpus, prose, sha256
 
 WORDING = dict(reversed(list(known_wordings())))
+PUBLISHED = Path("/usr/share/common-licenses")
 
 
 def findings(spark, texts, catalogue=None):
@@ -19,6 +23,28 @@ def test_every_known_wording_is_recognised_as_its_own_licence(spark):
     assert [entire for entire, _ in findings(spark, texts)] == list(licences)
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="the system has no published licence texts")
+def test_published_texts_are_recognised_in_any_layout_with_or_without_appendix(spark):
+    wholes = [path.read_text() for path in PUBLISHED.iterdir()]
+    terms = ["".join(text.partition("END OF TERMS AND CONDITIONS")[:2]) for text in wholes]
+    found = find_licences(corpus(spark, list(enumerate(wholes + terms)))).collect()
+    assert {row.digest: row.licence for row in found if row.licence} == PUBLISHED_DIGESTS
+
+    gpl, apache = ((PUBLISHED / name).read_text() for name in ("GPL-2", "Apache-2.0"))
+    # The holder is made up for the test.
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2020 Some One")
+    variants = [textwrap.indent(gpl.upper(), "# "), filled_in.replace("http:", "https:")]
+    assert findings(spark, variants) == [(name, [name]) for name in ("GPL-2.0-only", "Apache-2.0")]
+
+
+def test_a_folder_of_files_extends_the_catalogue(spark, tmp_path):
+    (tmp_path / "Kind 1.0+.txt").write_text("Use it\nwell.")
+    (tmp_path / "Strict").write_text("Do not use it.")
+    catalogue = known_licences(spark).union(read_licence_files(spark, str(tmp_path)))
+    found = findings(spark, ["use it well", "DO NOT USE IT", WORDING["MIT"]], catalogue)
+    assert [entire for entire, _ in found] == ["Kind 1.0+", "Strict", "MIT"]
+
+
 def test_layout_copyright_lines_and_spellings_do_not_matter(spark):
     mit, bsd = WORDING["MIT"], WORDING["BSD-3-Clause"]
     # The holders are made up for the test.
@@ -78,7 +104,7 @@ def test_the_notices_in_sample_documents_are_found_without_python(
 def test_odd_rows_have_digests_and_no_licence(odd_docs, no_docs):
     expected = Counter(
         (doc_id, sha256("".join(filter(str.isalnum, (text or "").lower()))), None, ())
-        for doc_id, text in set(ODD_ROWS)
+        for doc_id, text in ODD_ROWS
     )
     assert bag(find_licences(odd_docs)) == expected
     assert find_licences(no_docs).count() == 0
