@@ -52,10 +52,8 @@ def group_means(
     """
     flag = F.bool_or("has_bad_cell").alias("has_bad_cell")
     sums = _column_sums(with_numbers(named, settings), (), [flag], settings)
-    measured = _measure_sums(with_layout(sums, layouts, *more, distinct=True), settings)
-    within = ("sheet_id", "n_measures", *more)
-    groups = group_by_name(measured, [flag, *_totals(settings)], settings, within)
-    return groups.withColumns(_means(settings)).drop("n_rows")
+    labelled = with_layout(sums, layouts, *more, distinct=True)
+    return _merge_sums(labelled, ("n_measures", *more), [flag], settings)
 
 
 def with_slots(
@@ -96,14 +94,11 @@ def group_averages(
     sums = _column_sums(valued, ("targets", "n_measures", "measures"), ranges, settings)
     indexes = range(len(settings.measure_columns))
     aggregates = [
-        F.sum("n_summed").alias("n_summed"),
-        *_totals(settings),
+        F.sum("n_summed").alias("n_rows"),
         *(F.array(*(ends[end](F.get(end, i)) for i in indexes)).alias(end) for end in ends),
     ]
-    within = ("sheet_id", "measures")
-    groups = group_by_name(_measure_sums(sums, settings), aggregates, settings, within).withColumns(
-        {"n_rows": F.col("n_summed"), "mean": F.array(*_means(settings).values())}
-    )
+    groups = _merge_sums(sums, ("measures",), aggregates, settings)
+    groups = groups.withColumn("mean", F.array(*settings.measure_columns))
     statistics = ("n_values", "mean", *ends)
     rounded = to_figure(F.col("mean"), settings).cast(settings.figure_type).alias("rounded")
     return explode_measures(groups, *statistics).select(
@@ -125,15 +120,28 @@ def _column_sums(
     )
 
 
-def _measure_sums(sums: DataFrame, settings: Settings) -> DataFrame:
-    """Apply their layout to :func:`_column_sums`."""
+def _merge_sums(
+    sums: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], settings: Settings
+) -> DataFrame:
+    """The groups of :func:`_column_sums` that have a layout, with their ``TOTALS`` and means.
+
+    A group has only a row per spelling and pattern, and those lie in different tasks. Combining
+    them before the shuffle would cost a sort and save nothing.
+    """
     indexes = range(len(settings.value_columns))
     by_column = {part: [F.expr(f"get({part}, {i})") for i in indexes] for part in TOTALS[:2]}
-    return per_measure(sums, **by_column)
+    return (
+        per_measure(sums, **by_column)
+        .withColumn("name_key", name_key(settings))
+        .repartition("name_key", "sheet_id")
+        .groupBy("name_key", "sheet_id", *keys)
+        .agg(F.min("name").alias("name"), *aggregates, *_totals(settings))
+        .withColumns(_means(settings))
+    )
 
 
 def _totals(settings: Settings) -> list[Column]:
-    """The aggregates of :func:`_measure_sums` for the ``TOTALS``, as arrays by measure."""
+    """The aggregates that give the ``TOTALS``, as arrays by measure."""
     terms = ("millionths{n}", "rest{n}", "if(millionths{n} IS NULL, 0, n_summed)")
     numbers = range(1, len(settings.measure_columns) + 1)
     sums = (", ".join(f"sum({term.format(n=n)})" for n in numbers) for term in terms)

@@ -34,11 +34,12 @@ def per_measure(rows: DataFrame, **figures: Sequence[Column]) -> DataFrame:
     The keyword ``v`` adds ``v1``, ``v2``, ... A sum is null if one of its terms is null, and past
     the sheet's last measure.
     """
-    helpers, sums = {}, {}
+    indexes, sums = range(max(map(len, figures.values()))), {}
+    # Plain columns that are never null keep the generated code small enough to be compiled.
+    helpers = {f"_target{i}": F.expr(f"zeroifnull(get(targets, {i}))") for i in indexes}
     for prefix, columns in figures.items():
         for i, column in enumerate(columns):
-            # Plain columns that are never null keep the generated code small enough to be compiled.
-            helpers |= {f"_{prefix}{i}": column, f"_target{i}": F.zeroifnull(F.get("targets", i))}
+            helpers[f"_{prefix}{i}"] = column
             # Measures are numbered by first column, so no earlier column can feed this one.
             terms = (f"if(_target{j} = {i + 1}, _{prefix}{j}, 0)" for j in range(i, len(columns)))
             sums[f"{prefix}{i + 1}"] = F.expr(f"if(n_measures > {i}, {' + '.join(terms)}, NULL)")

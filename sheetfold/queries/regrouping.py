@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.analysis import losses, summaries
+from sheetfold.concurrency import together
 from sheetfold.operators import pivot
 from sheetfold.operators.sheets import largest_sheet, one_sheet
 from sheetfold.plans import cycle, deliveries, dictionary, inbox
@@ -60,8 +61,10 @@ def regroup_one_sheet(spark: SparkSession, folder: str) -> DataFrame:
     """Regroup the largest sheet on its own, giving a table of the same columns as the sheet."""
     inputs = Inputs(spark, folder)
     store = inputs.new_result_store()
-    sheet_id = largest_sheet(inputs.sheet_rows) or ""
-    inbox.regroup_sheet(store, one_sheet(inputs.sheet_rows, sheet_id), inputs.lookups)
+    sheet_id, lookups = together(
+        spark, lambda: largest_sheet(inputs.sheet_rows) or "", lambda: inputs.lookups
+    )
+    inbox.regroup_sheet(store, one_sheet(inputs.sheet_rows, sheet_id), lookups)
     return store.result_of(sheet_id)
 
 

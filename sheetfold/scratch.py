@@ -38,7 +38,8 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute the frame now, write it to the shared folder and return the written table."""
     spark = frame.sparkSession
     location = staging_location(spark)
-    frame.write.parquet(location)
+    # Nobody else knows the location, so nobody needs a marker that it is complete.
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(location)
     return spark.read.schema(frame.schema).parquet(filesystem.literal(location))
 
 
