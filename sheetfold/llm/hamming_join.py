@@ -5,6 +5,9 @@ some segment differs in at most one, and with that bit as a wildcard the two seg
 (Zhang et al., "HmSearch", 2013). So each fingerprint is indexed under 64 signatures, one per
 wildcard, the index is joined to itself on equality, and the candidates are verified. No link is
 missed.
+
+A variant has only about twenty bits, so among billions of fingerprints thousands share each one by
+chance. Such candidates are narrowed once more by their remaining bits before they are compared.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +26,12 @@ from sheetfold.shipping import ship_package
 
 N_BITS = 64
 _SIGNATURE = ["wildcard", "variant"]
+# Bounds the memory that verifying takes, whatever the size of a tile.
+_COMPARISONS_AT_ONCE = 1 << 18
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, crowd_size: int = 16, tile_size: int = 512
+    fingerprints: DataFrame, max_distance: int, crowd_size: int = 16, tile_size: int = 1 << 14
 ) -> DataFrame:
     """Links ``high > low`` that connect the distinct ``fingerprint`` values as near pairs do.
 
@@ -110,18 +116,53 @@ def _join_tiles(index: DataFrame, tile_size: int, max_distance: int) -> DataFram
 
 def _spanning_forest(first: np.ndarray, second: np.ndarray, max_distance: int) -> np.ndarray:
     """Rows of a fingerprint and the lowest one that near pairs of the two tiles connect it to."""
-    distances = np.bitwise_count((first[:, None] ^ second).view(np.uint64))
-    rows, columns = np.nonzero(distances <= max_distance)
-    nodes, numbers = np.unique(np.concatenate([first, second]), return_inverse=True)
-    ends = np.stack([numbers[rows], numbers[len(first) + columns]])
+    nodes = np.union1d(first, second)
     roots = np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
+    for pairs in _near_pairs(nodes.view(np.uint64), max_distance):
+        ends = roots[pairs]
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
     return np.stack([nodes, nodes[roots]], axis=1)[nodes != nodes[roots]]
 
 
+def _near_pairs(prints: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """Batches of the near pairs among distinct fingerprints, as two rows of indices."""
+    if len(prints) < 2:
+        return
+    for order, reach in _sweeps(prints, max_distance):
+        ring = np.concatenate([order, order[:reach]])
+        neighbourhoods = sliding_window_view(prints[ring], reach + 1)
+        n_rows = max(1, _COMPARISONS_AT_ONCE // reach)
+        for start in range(0, len(prints), n_rows):
+            rows = neighbourhoods[start : start + n_rows]
+            near = np.flatnonzero(np.bitwise_count(rows[:, 1:] ^ rows[:, :1]) <= max_distance)
+            row, ahead = np.divmod(near, reach)
+            yield ring[start + np.stack([row, row + ahead + 1])]
+
+
+def _sweeps(prints: np.ndarray, max_distance: int) -> list[tuple[np.ndarray, int]]:
+    """Circular orders, each with a reach, such that every near pair is within reach in one of them.
+
+    Deal the bits that vary into ``max_distance + 1`` blocks. A near pair agrees on a whole block,
+    so sorting by that block puts both into one run. For a few fingerprints, or close ones, it is
+    cheaper to reach halfway round a single order.
+    """
+    plain = [(np.arange(len(prints)), len(prints) // 2)]
+    if len(prints) ** 2 <= _COMPARISONS_AT_ONCE:
+        return plain
+    varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
+    bits = [1 << bit for bit in range(N_BITS) if varying >> bit & 1]
+    by_block = []
+    for first in range(max_distance + 1):
+        block = prints & np.uint64(sum(bits[first :: max_distance + 1]))
+        longest_run = int(np.unique_counts(block).counts.max())
+        if longest_run > 1:
+            by_block.append((block.argsort(), longest_run - 1))
+    return min(plain, by_block, key=lambda sweeps: sum(reach for _, reach in sweeps))
+
+
 def _bits(mask: int) -> Column:
     return F.lit(np.uint64(mask).view(np.int64).item()).cast("long")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from sheetfold.llm import queries
+from sheetfold.llm import hamming_join, queries
 from sheetfold.llm.hamming_join import spanning_links
 from sheetfold.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, bag, corpus, prose
@@ -84,6 +84,29 @@ def test_a_dense_group_is_not_expanded_into_its_pairs(spark):
     assert len(links) < 20 * len(prints)
 
 
+@pytest.mark.parametrize("max_distance, tile_size", [(0, 10**4), (4, 10**4), (4, 700), (5, 10**4)])
+def test_near_pairs_are_found_in_a_crowd_that_shares_a_segment_by_chance(
+    spark, max_distance, tile_size
+):
+    rng = random.Random(tile_size)
+    strangers = [rng.getrandbits(41) << 22 for _ in range(1200)]
+
+    def neighbour(fingerprint):
+        # Two flips in each of the other segments leave only the crowded signatures in common.
+        bits = [*rng.sample(range(22, 43), 2), *rng.sample(range(43, 63), rng.randint(2, 4))]
+        return fingerprint ^ sum(1 << bit for bit in bits)
+
+    prints = {*strangers, *map(neighbour, strangers[:600])}
+    links = links_of(spark, prints, max_distance, 16, tile_size)
+    assert components(prints, links) == components(prints, near_pairs(prints, max_distance))
+
+
+def test_a_crowd_of_strangers_has_few_of_its_pairs_compared():
+    prints = np.random.default_rng(0).integers(1 << 43, size=30_000, dtype=np.uint64)
+    compared_with_each = sum(reach for _, reach in hamming_join._sweeps(prints, 4))
+    assert compared_with_each < 0.05 * len(prints) / 2
+
+
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 3000)
     rows = [(5, text), (3, f"{text} more"), (8, text.replace("ka", "KA")), (4, prose(2, 3000))]
