@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from sheetfold import filesystem
 
 DOCUMENT_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+# Repeats are made in portions of this size, so that billions of them need no array that long.
+_REPEATS_AT_ONCE = 1 << 16
 
 
 def read_corpus_table(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
@@ -30,6 +32,15 @@ def document_key() -> Column:
     return F.struct(doc_id, F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def with_repeats(documents: DataFrame) -> DataFrame:
+    """Give each document's result once for each of the ``n_rows`` that it stands for."""
+    n_rows = F.col("n_rows")
+    portions = F.sequence(n_rows, F.lit(1), F.lit(-_REPEATS_AT_ONCE))
+    each_row = F.sequence(F.lit(1), F.least(n_rows, F.lit(_REPEATS_AT_ONCE)))
+    left = documents.withColumn("n_rows", F.explode(portions))
+    return left.withColumn("n_rows", F.explode(each_row)).drop("n_rows")
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether the CRC-32 of the id's digits leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)

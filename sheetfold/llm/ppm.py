@@ -20,9 +20,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sheetfold import filesystem
 from sheetfold.llm.blocks import cut_lists, joined_bytes
 from sheetfold.llm.token_tables import BROADCAST_BYTES, Tokenisation, count_occurrences, sum_values
 from sheetfold.operators.joins import join_lookup
@@ -64,13 +65,30 @@ class PpmModel:
         symbols = stage(symbols.withColumn("log_p", F.log10(F.col("count") / F.col("mass"))))
         return cls(order, symbols, stage(_escapes(symbols)))
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> PpmModel:
+        """A model that :meth:`save` has stored, to score other corpora with."""
+        order, symbols, contexts = (
+            spark.read.parquet(filesystem.literal(f"{location}/{table}"))
+            for table in ("order", "symbols", "contexts")
+        )
+        return cls(order.first()[0], symbols, contexts)
+
+    def save(self, location: str) -> None:
+        """Store the trie in a new folder. Its order comes last, so half a model cannot be opened."""
+        self.symbols.write.parquet(f"{location}/symbols")
+        self.contexts.write.parquet(f"{location}/contexts")
+        one_row = self.symbols.sparkSession.range(1, numPartitions=1)
+        one_row.select(F.lit(self.order).alias("order")).write.parquet(f"{location}/order")
+
     def score(self, docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Per ``document`` key: the log10 probability of its whole text and end as ``score``.
 
         ``n_symbols`` counts the bytes and the end, and ``bits_per_symbol`` is the mean code length,
         by which texts of different lengths compare. A null or empty text has only its end. Rows
-        with the same id and text, null ids included, are one document. Other columns are ignored,
-        and an empty table gives no rows. A model trained on no rows takes 8 bits for every symbol.
+        with the same id and text, null ids included, are one document of ``n_rows``. Other columns
+        are ignored, and an empty table gives no rows. A model trained on no rows takes 8 bits for
+        every symbol.
         """
         # Most grams are found at full length. Only rare and unseen ones walk down the trie.
         found = self.symbols.where(F.col("order") == self.order)
@@ -78,6 +96,7 @@ class PpmModel:
         grams = _grams_of(self.order)
         return sum_values(docs, grams, table, broadcast_bytes, self._log_probabilities).select(
             "document",
+            "n_rows",
             F.col("n_tokens").alias("n_symbols"),
             F.col("total").alias("score"),
             (-F.col("total") * math.log2(10) / F.col("n_tokens")).alias("bits_per_symbol"),

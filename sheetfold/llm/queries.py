@@ -1,7 +1,7 @@
 """Each operator applied, with its production settings, to the ``documents`` of a data folder.
 
-Every query returns one row per document. Bulky outputs are reduced to digests, so that two runs or
-two implementations can be compared cheaply.
+Every query returns one row for each row of the table, repeats included. Bulky outputs are reduced
+to digests, so that two runs or two implementations can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sheetfold.llm import bpe
 from sheetfold.llm.byte_cnn import Network
 from sheetfold.llm.decontamination import contamination_report
-from sheetfold.llm.documents import in_fold, read_corpus_table, whole_text
+from sheetfold.llm.documents import in_fold, read_corpus_table, whole_text, with_repeats
 from sheetfold.llm.licences import find_licences
 from sheetfold.llm.positional_index import PositionalIndex
 from sheetfold.llm.ppm import PpmModel
@@ -130,7 +130,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, folder), in_fold(*LANGUAGE_MODEL_TEST_FOLD)
     unigrams, ppm = UnigramModel.train(docs.where(~held_out)), PpmModel.train(docs.where(~held_out))
     baseline = unigrams.score(docs).withColumnRenamed("score", "base_score")
-    scores = baseline.join(ppm.score(docs), "document")
+    scores = with_repeats(baseline.drop("n_rows").join(ppm.score(docs), "document"))
     return scores.withColumn("doc_id", F.col("document.doc_id")).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.llm.blocks import cut_lists, map_blocks, offsets_of
 from sheetfold.llm.bpe import BytePairCodec
-from sheetfold.llm.documents import DOCUMENT_KEY_TYPE, document_key, whole_text
+from sheetfold.llm.documents import DOCUMENT_KEY_TYPE, document_key, whole_text, with_repeats
 from sheetfold.scratch import stage
 
 CHUNK_CHARS = 1 << 14
@@ -76,8 +76,7 @@ def count_tokens(
         overlap_chars *= _WIDENING
         chunk_chars = max(chunk_chars, overlap_chars)
 
-    each_row = F.explode(F.sequence(F.lit(1), F.col("n_rows")))
-    rows = reduce(DataFrame.union, counted).withColumn("row", each_row)
+    rows = with_repeats(reduce(DataFrame.union, counted))
     return rows.select("document.doc_id", "n_bytes", "n_tokens", "n_chunks")
 
 

@@ -70,8 +70,10 @@ def sum_values(
 
     The stored table has one row per ``token``, with its ``value`` and a ``count`` of how common it
     is. The commonest tokens, as many as fit ``broadcast_bytes``, are looked up in the tasks. All
-    the others are joined, and being rare they make no hot keys. The limit does not change the
-    result. ``values_of`` may compute the values of those others in place of the table.
+    the others are counted per document and joined. The limit does not change the result.
+    ``values_of`` may compute the values of those others in place of the table.
+
+    Repeated rows are summed once, and ``n_rows`` says how many there are.
     """
     common = docs.sparkSession.sparkContext.broadcast(_commonest(table, broadcast_bytes))
 
@@ -84,34 +86,46 @@ def sum_values(
             codes, distinct = _factorized(tokens.values)
             entry = index.get_indexer(distinct.to_numpy(zero_copy_only=False))
             rare = np.flatnonzero((entry < 0).take(codes))
+            rare_offsets = np.searchsorted(rare, offsets)
             yield pa.record_batch(
                 {
                     "document": block["document"],
                     "n_tokens": np.diff(offsets).astype(np.int64),
                     "total": np.add.reduceat(values[entry].take(codes), offsets[:-1]),
-                    "rare": cut_lists(tokens.values.take(rare), np.searchsorted(rare, offsets)),
+                    "rare": _bags(distinct, codes[rare], rare_offsets),
                 }
             )
 
     texts = docs.select(document_key().alias("document"), whole_text().alias("text"))
     schema = f"""document {DOCUMENT_KEY_TYPE}, n_tokens long, total double,
-        rare array<{tokenisation.token_type}>"""
-    looked_up = stage(map_blocks(texts, look_up, schema).dropDuplicates(["document"]))
+        rare array<struct<token: {tokenisation.token_type}, n: long>>"""
+    same_in_repeats = (F.first(name).alias(name) for name in ("n_tokens", "total", "rare"))
+    by_document = map_blocks(texts, look_up, schema).groupBy("document")
+    looked_up = stage(by_document.agg(F.count("*").alias("n_rows"), *same_in_repeats))
     common.destroy()
 
-    n_common = (F.col("n_tokens") - F.size("rare")).alias("n_found")
-    rare = looked_up.select("document", F.explode("rare").alias("token"))
+    n_rare = F.aggregate("rare.n", F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+    n_common = (F.col("n_tokens") - n_rare).alias("n_found")
+    rare = looked_up.select("document", F.inline("rare"))
     if values_of:
         table = stage(values_of(rare.select("token").distinct()))
     joined = join_lookup(rare, table.select("token", "value"), ["token"])
     return (
-        looked_up.select("document", "n_tokens", n_common, "total")
-        .union(joined.select("document", F.lit(0), F.lit(1), "value"))
+        looked_up.select("document", "n_rows", "n_tokens", n_common, "total")
+        .union(joined.select("document", F.lit(0), F.lit(0), "n", F.col("n") * F.col("value")))
         .groupBy("document")
-        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "n_found", "total")))
+        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_tokens", "n_found", "total")))
     )
 
 
+def _bags(distinct: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """For each text, every ``token`` that its codes stand for, once, with its count ``n``."""
+    text_keys = np.arange(len(offsets)) << 32
+    keys, counts = np.unique_counts(np.repeat(text_keys[:-1], np.diff(offsets)) + codes)
+    entries = pa.StructArray.from_arrays([distinct.take(keys % (1 << 32)), counts], ["token", "n"])
+    return cut_lists(entries, np.searchsorted(keys, text_keys))
+
+
 def _counted(tokens: pa.Array) -> Sequence[np.ndarray | pa.Array]:
     """The distinct tokens and their counts. Integers are sorted, which is faster than hashing."""
     if pa.types.is_integer(tokens.type):

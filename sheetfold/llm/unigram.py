@@ -50,14 +50,15 @@ class UnigramModel:
     def score(self, docs: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
         """Per ``document`` key: ``n_tokens``, the ``n_known`` from training, and a log10 ``score``.
 
-        Rows with the same id and text, null ids included, are one document. Other columns are
-        ignored, and an empty table gives no rows. An untrained model scores everything 0.
+        Rows with the same id and text, null ids included, are one document of ``n_rows``. Other
+        columns are ignored, and an empty table gives no rows. An untrained model scores all 0.
         """
         mass = self.n_tokens + _PSEUDO_COUNT * (self.n_distinct + 1)
         table = self.counts.withColumn("value", F.log10((F.col("count") + _PSEUDO_COUNT) / mass))
         unknown = (F.col("n_tokens") - F.col("n_found")) * math.log10(_PSEUDO_COUNT / mass)
         return sum_values(docs, _WORDS, table, broadcast_bytes).select(
             "document",
+            "n_rows",
             "n_tokens",
             F.col("n_found").alias("n_known"),
             (F.col("total") + unknown).alias("score"),

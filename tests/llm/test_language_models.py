@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from sheetfold.llm import queries
+from sheetfold.llm.documents import with_repeats
 from sheetfold.llm.ppm import PpmModel
 from sheetfold.llm.unigram import UnigramModel
-from tests.llm.corpus import ODD_ROWS, corpus, prose
+from tests.llm.corpus import ODD_ROWS, bag, corpus, prose
 
 
 def events(text, order):
@@ -94,6 +95,28 @@ def test_odd_rows_score_alike_however_much_is_broadcast(spark, odd_docs, order,
     assert_close(scored, ["n_tokens", "n_known", "score"], expected)
 
 
+def test_every_odd_row_is_reported_with_its_repeats(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    scores = queries.language_model_scores(spark, str(tmp_path))
+    expected = Counter((i, len((text or "").encode().split()) + 1) for i, text in ODD_ROWS)
+    assert bag(scores, "doc_id", "n_tokens") == expected
+
+
+def test_results_are_repeated_exactly_across_portions(spark):
+    counts = dict(enumerate([1, 2, 65_535, 65_536, 65_537, 200_000]))
+    documents = spark.createDataFrame(list(counts.items()), "doc_id long, n_rows long")
+    assert dict(with_repeats(documents).groupBy("doc_id").count().collect()) == counts
+
+
+@pytest.mark.parametrize("training", [[], [prose(1, 300)]], ids=["untrained", "trained"])
+def test_a_stored_model_scores_another_corpus(spark, tmp_path, training):
+    PpmModel.train(corpus(spark, list(enumerate(training))), order=2).save(str(tmp_path))
+    stored, text = PpmModel.open(spark, str(tmp_path)), f"{prose(2, 50)} unseen"
+    assert stored.order == 2
+    expected = [(7, plain_ppm(training, 2)(text))]
+    assert_close(stored.score(corpus(spark, [(7, text)])), ["score"], expected)
+
+
 def test_empty_tables(spark, no_docs):
     ppm, unigrams = PpmModel.train(no_docs), UnigramModel.train(no_docs)
     docs = corpus(spark, [(1, "a b")])
