@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sheetfold.llm.blocks import offsets_of
 from sheetfold.llm.documents import unused_name, whole_text
 from sheetfold.llm.expressions import constant, range_number
+from sheetfold.operators.ordering import with_position
 from sheetfold.scratch import stage
 
 TOLERANCE = 0.02
@@ -48,24 +49,26 @@ def assign_shards(
     The size is the text's UTF-8 bytes plus one; a null text counts as empty. A shard differs from
     the mean size by at most ``tolerance`` of it, or by the largest row if that is more. Equal texts
     share a shard unless together they weigh more than that. Rows with the same id and text, null
-    ids included, are all kept: they weigh in as one and take adjacent slots in any order.
+    ids included, are all kept and dealt like other equal texts, in any order among themselves.
 
     Row order and partitioning have no influence. An empty table stays empty, and few rows leave
     shards empty. Columns with the three names are replaced and all others pass through.
     """
     if n_shards < 1 or tolerance <= 0 or max_range_bytes < 1:
         raise ValueError("the number of shards, the tolerance and the range size must be positive")
-    keys = stage(
-        docs.groupBy(_key().alias("key")).agg(
-            F.sum(_size()).alias("n_bytes"), F.count("*").alias("n_rows")
-        )
-    )
-    ranges = _cut_into_ranges(keys, tolerance / n_shards, max_range_bytes)
+    key, number = unused_name(docs, "key"), unused_name(docs, "range")
+    keyed = docs.withColumns({key: _key(F.col("doc_id").cast("long")), "size": _size()})
+    keys = _weigh(keyed, key)
+    n_bytes = keys.agg(F.zeroifnull(F.sum("n_bytes"))).first()[0]
+    limit = min(max_range_bytes, tolerance / n_shards * n_bytes)
+    heavy = keys.where((F.col("n_rows") > 1) & (F.col("n_bytes") > limit))
+    if not heavy.isEmpty():
+        keyed = _tell_repeats_apart(keyed, key, stage(heavy.select(F.col("key").alias(key))))
+        keys = _weigh(keyed, key)
+    ranges = _cut_into_ranges(keys, limit)
     places = constant(_pack(ranges, n_shards), "array<struct<shard: int, first_slot: long>>")
 
-    key, number = unused_name(docs, "key"), unused_name(docs, "range")
-    ranged = docs.withColumns({key: _key(), "size": _size()})
-    ranged = ranged.withColumn(number, range_number(F.col(key), _splitters(ranges)))
+    ranged = keyed.withColumn(number, range_number(F.col(key), _splitters(ranges)))
     place = F.get(places, number)
     rank = F.row_number().over(Window.partitionBy(number).orderBy(key, "doc_id"))
     placed = ranged.withColumns({"shard": place["shard"], "slot": place["first_slot"] + rank - 1})
@@ -82,13 +85,33 @@ def _size() -> Column:
     return F.zeroifnull(F.octet_length("text")).cast("long") + 1
 
 
-def _key() -> Column:
-    by_id = F.xxhash64(F.col("doc_id").cast("long")).bitwiseAND((1 << _ID_BITS) - 1)
+def _key(row_id: Column) -> Column:
+    by_id = F.xxhash64(row_id).bitwiseAND((1 << _ID_BITS) - 1)
     # Two spare bits keep keys positive and leave room for a splitter after the last.
     by_text = F.shiftrightunsigned(F.xxhash64(whole_text()), _ID_BITS + 2)
     return F.shiftleft(by_text, _ID_BITS) + by_id
 
 
+def _weigh(keyed: DataFrame, key: str) -> DataFrame:
+    by_key = keyed.groupBy(F.col(key).alias("key"))
+    return stage(by_key.agg(F.sum("size").alias("n_bytes"), F.count("*").alias("n_rows")))
+
+
+def _tell_repeats_apart(keyed: DataFrame, key: str, heavy: DataFrame) -> DataFrame:
+    """Key the repeats that alone overfill a range by a running number in place of their id.
+
+    Which repeat gets which number is arbitrary, but the numbers that occur are not.
+    """
+    row = F.struct("*").alias("row")
+    repeats = keyed.join(heavy, key, "left_semi").select(row, F.col(key).alias("key"))
+    # Staging fixes the arbitrary order, so that a task that is run again sees the same.
+    repeats = stage(repeats.withColumn("arrival", F.monotonically_increasing_id()))
+    number = unused_name(keyed, "number")
+    numbered = with_position(repeats, number, "key", "arrival").select("row.*", number)
+    rekeyed = numbered.withColumn(key, _key(F.col(number))).drop(number)
+    return keyed.join(heavy, key, "left_anti").union(rekeyed)
+
+
 def _group(key: int) -> int:
     return key >> _ID_BITS
 
@@ -97,10 +120,9 @@ def _splitters(ranges: list[_Range]) -> list[int]:
     return [each.first_key for each in ranges[1:]]
 
 
-def _cut_into_ranges(keys: DataFrame, max_share: float, max_bytes: int) -> list[_Range]:
-    """Non-empty ranges in key order, each within both limits or down to a single key."""
+def _cut_into_ranges(keys: DataFrame, limit: float) -> list[_Range]:
+    """Non-empty ranges in key order, each within ``limit`` bytes or down to a single key."""
     ranges = _measure(keys, [])
-    limit = min(max_bytes, max_share * sum(each.n_bytes for each in ranges))
     for attempt in count():
         overfull = [each.n_bytes > limit and each.first_key < each.last_key for each in ranges]
         if not any(overfull):

@@ -2,6 +2,8 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+
 from sheetfold.llm import queries
 from sheetfold.llm.sharding import TOLERANCE, assign_shards, write_shards
 from tests.llm.corpus import ODD_ROWS, assert_passes_through, bag, corpus
@@ -55,3 +57,19 @@ def test_odd_rows_all_get_a_place(odd_docs, no_docs):
     assert_passes_through(placed, odd_docs, ["size", "shard", "slot"])
     assert bag(assign_shards(odd_docs.limit(1), 1), "shard", "slot") == {(0, 0): 1}
     assert assign_shards(no_docs, 16).count() == 0
+
+
+@pytest.mark.parametrize("repeated", [(7, "one row again and again"), (None, None)])
+def test_a_row_that_makes_up_half_the_table_is_spread_over_shards(spark, repeated):
+    rows = [*((i, f"{i % 10}") for i in range(1000, 4000)), *[repeated] * 3000]
+    placed = assign_shards(corpus(spark, rows), 8, tolerance=0.1)
+    assert placed.columns == ["doc_id", "text", "size", "shard", "slot"]
+    dealt = placed.collect()
+    assert Counter((row.doc_id, row.text) for row in dealt) == Counter(rows)
+    mean_size = sum(row.size for row in dealt) / 8
+    for shard in range(8):
+        own = [row for row in dealt if row.shard == shard]
+        assert sorted(row.slot for row in own) == list(range(len(own)))
+        assert sum(row.size for row in own) == pytest.approx(mean_size, rel=0.1)
+    reordered = corpus(spark, rows[::-1]).repartition(3)
+    assert bag(assign_shards(reordered, 8, tolerance=0.1)) == Counter(map(tuple, dealt))
