@@ -21,7 +21,7 @@ FILTER_WIDTH = 4
 N_FILTERS = 48
 N_HIDDEN = 32
 # Fills the chunk of a short text. UTF-8 never uses this byte.
-_PADDING = b"\xff"
+PADDING = b"\xff"
 # So many chunks are convolved at once, which keeps their activations in the processor's cache.
 _CHUNKS_AT_ONCE = 8
 # An untrained network gives every text these log-odds, and so accepts it.
@@ -90,7 +90,7 @@ class Network(NamedTuple):
 
 def cover(text: bytes) -> np.ndarray:
     """One or more overlapping chunks, as rows, that hold every window of the text."""
-    data = np.frombuffer(text.ljust(CHUNK_BYTES, _PADDING), np.uint8)
+    data = np.frombuffer(text.ljust(CHUNK_BYTES, PADDING), np.uint8)
     last = len(data) - CHUNK_BYTES
     starts = np.append(np.arange(0, last, CHUNK_BYTES - CHUNK_OVERLAP), last)
     return sliding_window_view(data, CHUNK_BYTES)[starts]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from sheetfold.llm.documents import whole_text
 from sheetfold.scratch import stage
 
 ACCEPTANCE_SCORE = 0.7
+# A stuttered chunk has each of its words from so many to so many times in a row.
+_STUTTER_REPEATS = (8, 64)
 
 
 def train_classifier(
@@ -21,6 +25,7 @@ def train_classifier(
     *,
     max_examples: int = 8192,
     max_chunks: int = 12,
+    stutter_share: float = 0.06,
     n_steps: int = 500,
     seed: int = 0,
 ) -> byte_cnn.Network:
@@ -30,6 +35,9 @@ def train_classifier(
     the hash of their id, and of each at most ``max_chunks`` chunks, spread evenly from its first to
     its last. The bytes of the text are the only input, and row order has no influence.
 
+    Max-pooling sees nothing wrong in one good word repeated over and over, and few labels do not
+    teach it to. So ``stutter_share`` of the sample is shown once more, stuttered and labelled 0.
+
     Labels with a null id, any other quality or no document are ignored. Repeated rows count once,
     and an id with both labels counts as 0. Without any example the network accepts every text.
     """
@@ -51,7 +59,9 @@ def train_classifier(
         .take(max_examples)
     )
     covers = [np.frombuffer(e.chunks, np.uint8).reshape(-1, byte_cnn.CHUNK_BYTES) for e in examples]
-    return byte_cnn.train(covers, np.array([e.quality for e in examples]), n_steps, seed)
+    stuttered = list(_stuttered(covers, int(stutter_share * len(covers)), seed))
+    qualities = [e.quality for e in examples] + [0] * len(stuttered)
+    return byte_cnn.train(covers + stuttered, np.array(qualities), n_steps, seed)
 
 
 def score_quality(
@@ -76,6 +86,16 @@ def drop_low_quality(
     return scored.where(F.col("predicted") == 1).select("row.*")
 
 
+def _stuttered(covers: Sequence[np.ndarray], n_drawn: int, seed: int) -> Iterator[np.ndarray]:
+    """For each drawn text that has words, one chunk in which a few of them repeat many times."""
+    random = np.random.default_rng(seed)
+    for drawn in random.choice(len(covers), n_drawn):
+        if words := covers[drawn][0].tobytes().rstrip(byte_cnn.PADDING).split():
+            n_repeats = random.integers(*_STUTTER_REPEATS, endpoint=True)
+            runs = ((word + b" ") * n_repeats for word in words[random.integers(len(words)) :])
+            yield np.resize(np.frombuffer(b"".join(runs), np.uint8), (1, byte_cnn.CHUNK_BYTES))
+
+
 def _sample_labels(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     usable = stage(
         labels.where(F.col("quality").isin(0, 1))

@@ -68,6 +68,17 @@ def test_the_end_of_a_long_text_counts(spark, network):
     assert set(bag(drop_low_quality(corpus(spark, rows), network))) == {rows[0]}
 
 
+@pytest.mark.parametrize("stutter_share, n_loops_kept", [(0, 5), (0.5, 0)])
+def test_stuttered_examples_teach_what_no_label_shows(spark, stutter_share, n_loops_kept):
+    labels = spark.createDataFrame([(i, i % 2) for i, _ in EXAMPLES], LABELS)
+    trained = train_classifier(corpus(spark, EXAMPLES), labels, stutter_share=stutter_share)
+    # Deliberately corrupted texts, made up for the test.
+    loops = [(i, f"{prose(100 + i, 1)} " * 200) for i in range(5)]
+    good = [(i, prose(100 + i, 200)) for i in range(5, 25)]
+    kept = set(bag(drop_low_quality(corpus(spark, loops + good), trained)))
+    assert kept >= set(good) and len(kept & set(loops)) == n_loops_kept
+
+
 def test_training_ignores_row_order_repeats_and_unusable_labels(spark):
     def trained(rows, labels):
         docs, labels = corpus(spark, rows), spark.createDataFrame(labels, LABELS)
