@@ -7,9 +7,15 @@ in other columns and any extra columns, and turns an empty table into an empty t
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetfold import filesystem
+from sheetfold.errors import StoreError
 from sheetfold.llm import bpe
 from sheetfold.llm.decontamination import drop_contaminated
 from sheetfold.llm.documents import read_corpus_table, unused_name
@@ -18,6 +24,8 @@ from sheetfold.llm.queries import quality_network
 from sheetfold.llm.secret_scan import redact_secrets
 from sheetfold.llm.simhash import drop_near_duplicates
 from sheetfold.scratch import new_location, working_area
+from sheetfold.session import build_session
+from sheetfold.sources.batch_store import BatchStore
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,14 +66,52 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each written to the shared folder and reread.
+    """The result of :func:`run_stages`, kept in the shared folder until the application ends."""
+    *_, last = run_stages(spark, sf_dir, new_location(spark, "pipeline")).values()
+    return spark.read.parquet(filesystem.literal(last))
+
+
+def run_stages(spark: SparkSession, folder: str, output: str) -> dict[str, str]:
+    """Apply the stages to the folder's documents, and say where below ``output`` each result lies.
+
+    Each result is written as Parquet and reread, and counts only once it is complete. Called again
+    after a stop, this goes on with the first unfinished stage, so the input tables must not change
+    in between. A stage's intermediate tables, such as its index, are removed when it has finished.
 
-    A stage's own intermediate tables, such as its index, are removed as soon as it has finished.
+    Raises:
+        StoreError: The output holds a run over another folder.
     """
-    docs = read_corpus_table(spark, sf_dir)
+    _claim(spark, output, folder)
+    docs, locations = read_corpus_table(spark, folder), {}
     for name, apply in STAGES:
-        output = new_location(spark, name)
-        with working_area(spark):
-            apply(spark, docs, sf_dir).write.parquet(f"{output}/documents.parquet")
-        docs = read_corpus_table(spark, output)
-    return docs
+        store = BatchStore(spark, f"{output}/{name}")
+        if not store.history():
+            with working_area(spark), store.new_batch() as batch:
+                batch.write("documents", apply(spark, docs, folder))
+        locations[name] = store.last_batch().folder("documents")
+        docs = spark.read.parquet(filesystem.literal(locations[name]))
+    return locations
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print each stage's row count and location as JSON."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder, or that of a stopped run")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    for name, location in run_stages(spark, args.data, args.output).items():
+        n_rows = spark.read.parquet(filesystem.literal(location)).count()
+        print(json.dumps({"stage": name, "n_rows": n_rows, "location": location}))
+
+
+def _claim(spark: SparkSession, output: str, folder: str) -> None:
+    record, source = f"{output}/source.txt", filesystem.qualified(spark, folder)
+    if not filesystem.exists(spark, record):
+        filesystem.create_file(spark, record, source)
+    elif (earlier := filesystem.read_bytes(spark, record).decode()) != source:
+        raise StoreError(f"{output} holds a run over {earlier}")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,7 +1,10 @@
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from sheetfold.errors import StoreError
 from sheetfold.scratch import stage
 from tests.llm.corpus import assert_passes_through, corpus, prose
 from tests.llm.test_quality import junk
@@ -36,6 +39,36 @@ def test_planted_faults_go_and_clean_documents_stay(spark, folder, tokenizer):
         assert row.token_ids == tokenizer.encode(row.text).ids
 
 
+def test_a_stopped_run_goes_on_with_the_unfinished_stage(folder, tmp_path, monkeypatch, capsys):
+    applied = []
+
+    def keeping(name, condition):
+        def apply(spark, docs, sf_dir):
+            applied.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    arguments = ["--data", folder, "--output", f"{tmp_path}/run [1]"]
+    stages = [keeping("clean", "doc_id < 100"), keeping("even", "raise_error('stop') IS NULL")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.main(arguments)
+    stages[1] = keeping("even", "doc_id % 2 = 0")
+    corpus_pipeline.main(arguments)
+
+    assert applied == ["clean", "even", "even"]
+    report = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [(line["stage"], line["n_rows"]) for line in report] == [("clean", 40), ("even", 20)]
+
+
+def test_a_run_is_not_resumed_with_other_data(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    corpus_pipeline.run_stages(spark, folder, str(tmp_path))
+    with pytest.raises(StoreError, match="holds a run over"):
+        corpus_pipeline.run_stages(spark, f"{folder}/other", str(tmp_path))
+
+
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_each_stage_takes_odd_rows_and_empty_tables(spark, folder, odd_docs, no_docs, name, apply):
     added = ["token_ids", "n_tokens"] if name == "bpe" else []
