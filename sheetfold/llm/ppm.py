@@ -75,7 +75,7 @@ class PpmModel:
         return cls(order.first()[0], symbols, contexts)
 
     def save(self, location: str) -> None:
-        """Store the trie in a new folder. Its order comes last, so half a model cannot be opened."""
+        """Store the trie in a new folder. Its order comes last, so half a model never opens."""
         self.symbols.write.parquet(f"{location}/symbols")
         self.contexts.write.parquet(f"{location}/contexts")
         one_row = self.symbols.sparkSession.range(1, numPartitions=1)
