@@ -9,9 +9,13 @@ from sheetfold.functions.ids import fold, id_key
 from sheetfold.functions.names import cut_name
 from sheetfold.operators.joins import join_lookup, join_salted
 from sheetfold.operators.sheets import data_rows, header_rows
+from sheetfold.operators.sieve import may_be_among
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
+# Spark broadcasts a lookup of so few entries, and then there is no shuffle to be saved.
+_FEW_ENTRIES = 100_000
+
 
 def has_key(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> bool:
     """Whether ``id`` is a key of the dictionary: never null and never repeated."""
@@ -121,14 +125,14 @@ def mapped_rows(
     rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The data rows whose id the dictionary has, unchanged."""
-    return _look_up(data_rows(rows, settings), names, "left_semi", settings)
+    return _look_up(data_rows(rows, settings), names, settings, mapped=True)
 
 
 def unmapped_rows(
     rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """The data rows whose id the dictionary lacks, unchanged."""
-    return _look_up(data_rows(rows, settings), names, "left_anti", settings)
+    return _look_up(data_rows(rows, settings), names, settings, mapped=False)
 
 
 def changed_entries(old_names: DataFrame, new_names: DataFrame) -> DataFrame:
@@ -136,5 +140,24 @@ def changed_entries(old_names: DataFrame, new_names: DataFrame) -> DataFrame:
     return new_names.join(old_names, ["id_key", "name"], "left_anti")
 
 
-def _look_up(rows: DataFrame, names: DataFrame, how: str, settings: Settings) -> DataFrame:
-    return join_salted(rows.select("*", id_key(settings)), names, ["id_key"], how).drop("id_key")
+def _look_up(rows: DataFrame, names: DataFrame, settings: Settings, *, mapped: bool) -> DataFrame:
+    """The rows that are ``mapped``, or those that are not.
+
+    Only the distinct ids meet a large dictionary. That sorts them into two kinds, and only the rows
+    that may be of the rarer kind are joined. The others never leave the task that reads them.
+    """
+    keyed = rows.select("*", id_key(settings))
+    if names.count() <= _FEW_ENTRIES:
+        how = "left_semi" if mapped else "left_anti"
+        return join_salted(keyed, names, ["id_key"], how).drop("id_key")
+
+    entries = names.select("id_key", F.lit(mapped).alias("wanted"))
+    ids = stage(
+        keyed.select("id_key").distinct().join(entries, "id_key", "left").fillna(not mapped)
+    )
+    (few_wanted,) = ids.agg(2 * F.count_if("wanted") <= F.count("*")).first()
+    rare = stage(ids.where(F.col("wanted") == few_wanted).select("id_key"))
+    may_be_rare = may_be_among(rare, "id_key")
+    how = "left_semi" if few_wanted else "left_anti"
+    found = join_salted(stage(keyed.where(may_be_rare)), rare, ["id_key"], how)
+    return (found if few_wanted else found.unionByName(keyed.where(~may_be_rare))).drop("id_key")
