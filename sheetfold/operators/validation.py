@@ -10,6 +10,7 @@ from sheetfold.operators.dictionary import mapped_rows
 from sheetfold.operators.headers import layouts
 from sheetfold.operators.joins import join_salted
 from sheetfold.operators.sheets import SheetSet, check_keys, identity, rows_of
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -62,7 +63,9 @@ def bad_value_rows(
     """The mapped data rows with a bad cell, with ``bad_columns`` and ``has_minus``."""
     cells = F.array(*settings.value_columns)
     numbered = F.transform(cells, lambda cell, index: F.when(is_bad(cell), index + 1))
-    return mapped_rows(rows.where(has_bad_cell(settings)), names, settings).select(
+    # The lookup reads its rows several times, and every cell would be parsed each time.
+    suspects = stage(rows.where(has_bad_cell(settings)))
+    return mapped_rows(suspects, names, settings).select(
         *settings.row_columns,
         F.array_compact(numbered).alias("bad_columns"),
         F.exists(F.array_compact(cells), has_minus).alias("has_minus"),
