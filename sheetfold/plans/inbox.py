@@ -13,7 +13,7 @@ from sheetfold import filesystem
 from sheetfold.errors import StoreError
 from sheetfold.operators.ordering import with_position
 from sheetfold.operators.sheets import SheetSet, one_sheet, row_counts
-from sheetfold.operators.validation import accepted_rows, rejected_rows
+from sheetfold.operators.validation import ACCEPTED, accepted_rows, rejected_rows
 from sheetfold.plans.regroup import Lookups, judge, regroup
 from sheetfold.scratch import stage, working_area
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
@@ -24,6 +24,9 @@ from sheetfold.sources.tables import Tables, read_dictionary, read_table
 
 log = logging.getLogger(__name__)
 
+# A search judges so many sheets at first, and so many times as far in each further step.
+_SEARCH_STEP = 32
+
 
 def run_inbox(
     spark: SparkSession,
@@ -141,6 +144,21 @@ def route_sheets(store: ResultStore, sheets: SheetSet, lookups: Lookups) -> None
         )
 
 
+def first_accepted(sheets: SheetSet, lookups: Lookups) -> str | None:
+    """The first sheet by name that is accepted, if any. Those far beyond it are not judged."""
+    queue = with_position(sheets.sheet_ids, "turn", "sheet_id")
+    n_sheets, n_judged = queue.count(), 0
+    while n_judged < n_sheets:
+        reach = max(n_judged, 1) * _SEARCH_STEP
+        portion = sheets.only(queue.where(F.col("turn").between(n_judged + 1, reach)))
+        accepted = judge(portion, lookups).where(F.col("status") == ACCEPTED)
+        (sheet_id,) = accepted.agg(F.min("sheet_id")).first()
+        if sheet_id is not None:
+            return sheet_id
+        n_judged = reach
+    return None
+
+
 def write_run_report(outcomes: DataFrame, location: str) -> DataFrame:
     """Write one run's outcomes as a new table, numbered and sorted by sheet name, and return it."""
     if filesystem.exists(outcomes.sparkSession, location):

@@ -16,6 +16,14 @@ ENTRIES = [(f"{stem}{slot}", f"n{stem}_{slot}") for stem in range(20) for slot i
 SHEET = [HEADER, *((row_id, "1") for row_id, _ in ENTRIES)]
 
 
+def test_the_search_for_an_accepted_sheet_goes_just_far_enough(spark, monkeypatch):
+    monkeypatch.setattr(inbox, "_SEARCH_STEP", 3)
+    sheets = sheet_set(spark, {f"{n:02}": [HEADER] * (n >= 5) for n in range(50)})
+    with patch.object(inbox, "judge", wraps=inbox.judge) as judge:
+        assert inbox.first_accepted(sheets, lookups(spark, [])) == "05"
+    assert [call.args[0].sheet_ids.count() for call in judge.call_args_list] == [3, 6]
+
+
 def test_cells_are_searched_for_faults_in_one_pass(spark, tmp_path):
     sheet_set(spark, {"s": [*SHEET, ("0a", "x")]}).table.write.parquet(str(tmp_path / "source"))
     sheet = spark.read.parquet(str(tmp_path / "source"))
