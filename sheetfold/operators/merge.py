@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sheetfold.functions.ids import id_key
 from sheetfold.operators.joins import join_salted
 from sheetfold.operators.sheets import row_counts
+from sheetfold.operators.sieve import may_be_among
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
@@ -98,11 +99,15 @@ def repeated_ids(staged: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Da
 def existing_ids(
     target: DataFrame, staged: DataFrame, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """The staged ids that their sheet has, and whether the first staged row ``differs`` from it."""
+    """The staged ids that their sheet has, and whether the first staged row ``differs`` from it.
+
+    Target rows whose id was not staged are dropped in the scan, nearly all of them.
+    """
     cells = F.struct(*settings.value_columns)
     held = target.select(id_key(settings), "sheet_id", cells.alias("held"))
     offered = stage(first_rows(staged, "pk", settings)).select(
         id_key(settings), "sheet_id", "pk", "id", cells.alias("offered")
     )
+    held = stage(held.where(may_be_among(offered.select(*ROW_KEY), *ROW_KEY)))
     differs = F.bool_and(~F.col("held").eqNullSafe(F.col("offered"))).alias("differs")
     return join_salted(held, offered, ROW_KEY).groupBy("pk", "sheet_id", "id").agg(differs)

@@ -29,3 +29,13 @@ def test_a_large_dictionary_meets_only_the_rarer_rows(spark, monkeypatch, look_u
     expected = data[:n_known] if look_up is dictionary.mapped_rows else data[n_known:]
     assert rows(found) == bag(*expected, *expected)
     assert join.call_args.args[0].count() < 200
+
+
+def test_only_rows_with_a_staged_id_are_compared(spark):
+    target = table(spark, "sheet_rows", [("s", f"i{n}", "1") for n in range(1000)])
+    offered = [(n, "s", f"I{n}", str(n)) for n in range(20)]
+    staged = table(spark, "staged_rows", [*offered, (20, "other", "i1"), (21, "s", None)])
+    with patch.object(merge, "join_salted", wraps=merge.join_salted) as join:
+        found = merge.existing_ids(target, staged)
+    assert rows(found) == bag(*((n, "s", f"I{n}", n != 1) for n in range(20)))
+    assert join.call_args.args[0].count() < 100
