@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from sheetfold import filesystem
 from sheetfold.errors import InputError, StoreError
-from sheetfold.operators.sheets import UNREAD_VERSION, SheetSet, rows_of
+from sheetfold.operators.joins import join_salted
+from sheetfold.operators.sheets import UNREAD_VERSION, SheetSet, row_counts, rows_of
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.shipping import ship_package
@@ -29,6 +30,9 @@ from sheetfold.sources.tables import sheet_entries
 # Names that would lead out of the folder, or are no file name at all.
 _UNSAFE_NAME = r"/|\x00|\A\.{0,2}\z"
 _BLOCK_BYTES = 8 << 20
+# A sheet is encoded in pieces of about so many rows, and a task sorts a few such pieces.
+_PIECE_ROWS = 50_000
+_PIECES_PER_TASK = 8
 
 
 def read_sheet_files(
@@ -116,8 +120,8 @@ def write_sheet_files(
     """Add one file per sheet to the folder; a sheet without rows gives an empty one.
 
     ``titles`` may spell the id and value columns differently. All tasks share the encoding of a
-    huge sheet, but one file has one writer. A name that is taken, or is no plain file name, is an
-    error.
+    huge sheet. A file has one writer, which gets such a sheet as compressed blocks, not as rows.
+    A name that is taken, or is no plain file name, is an error.
     """
     spark = sheets.sheet_ids.sparkSession
     folder = filesystem.create_folder(spark, folder)
@@ -128,10 +132,33 @@ def write_sheet_files(
 
     columns = settings.row_columns[1:]
     row = F.struct(*(F.col(name).alias(title) for name, title in zip(columns, titles or columns)))
-    lines = sheets.rows().select("sheet_id", F.concat(F.to_json(row), F.lit("\n")).alias("line"))
-    by_sheet = lines.union(names.withColumn("line", F.lit(""))).repartition("sheet_id")
-    write = partial(task_files.write_files, folder)
-    by_sheet.sortWithinPartitions("sheet_id").mapInArrow(write, "sheet_id string").count()
+    line = F.when(F.col("is_row"), F.concat(F.to_json(row), F.lit("\n"))).otherwise("")
+    lines = _in_pieces(sheets, settings).select("sheet_id", "n_pieces", line.alias("line"))
+    blocks = lines.mapInArrow(
+        partial(task_files.write_files, folder), from_arrow_schema(task_files.COMPRESSED)
+    )
+    by_sheet = blocks.repartition("sheet_id").sortWithinPartitions("sheet_id")
+    by_sheet.mapInArrow(partial(task_files.write_blocks, folder), "sheet_id string").count()
+
+
+def _in_pieces(sheets: SheetSet, settings: Settings) -> DataFrame:
+    """The rows and a placeholder for each sheet, sorted by sheet in partitions of bounded size."""
+    names = sheets.sheet_ids.select("sheet_id").distinct()
+    sizes = stage(names.join(row_counts(sheets.table), "sheet_id", "left").fillna({"n_rows": 1}))
+    (n_rows,) = sizes.agg(F.zeroifnull(F.sum("n_rows"))).first()
+    n_cores = sizes.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, n_rows // (_PIECE_ROWS * _PIECES_PER_TASK))
+
+    files = sizes.select("sheet_id", F.ceil(F.col("n_rows") / _PIECE_ROWS).alias("n_pieces"))
+    rows = join_salted(sheets.table.select(*settings.row_columns), files, ["sheet_id"])
+    piece = F.pmod(F.hash(F.spark_partition_id(), *settings.row_columns[1:]), "n_pieces")
+    return (
+        rows.withColumn("is_row", F.lit(True))
+        .unionByName(files, allowMissingColumns=True)
+        .withColumn("piece", piece)
+        .repartition(n_tasks, "sheet_id", "piece")
+        .sortWithinPartitions(F.xxhash64("sheet_id"), "sheet_id")
+    )
 
 
 def _entries(spark: SparkSession, folder: str, name: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import io
 import logging
 import uuid
 from codecs import BOM_UTF8
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -25,6 +25,8 @@ ENTRY = pa.schema(
     {"sheet_id": pa.string(), "is_file": pa.bool_(), "n_bytes": pa.int64(), "version": pa.string()}
 )
 BLOCK = pa.schema({"sheet_id": pa.string(), "version": pa.string(), "block": pa.binary()})
+COMPRESSED = pa.schema({"sheet_id": pa.string(), "n_bytes": pa.int64(), "block": pa.binary()})
+_CODEC = "zstd"
 _ENTRIES_PER_BATCH = 10_000
 
 Batches = Iterator[pa.RecordBatch]
@@ -66,17 +68,40 @@ def read_blocks(folder: str, batches: Batches) -> Batches:
 
 
 def write_files(folder: str, batches: Batches) -> Batches:
-    """Write each ``line``, sorted by sheet, to its sheet's file, which appears only when whole."""
+    """Write each ``line``, sorted by sheet, to its sheet's file if ``n_pieces`` is 1.
+
+    The lines of the other sheets are yielded as compressed blocks, for :func:`write_blocks`.
+    """
+    target, root = open_folder(folder)
+    for (sheet_id, n_pieces), runs in groupby(_runs(batches, "n_pieces"), itemgetter(0)):
+        contents = map(itemgetter(1), runs)
+        if n_pieces == 1:
+            _write_whole(target, root, sheet_id, contents)
+            continue
+        for content in contents:
+            block = pa.compress(content, _CODEC, asbytes=True)
+            yield pa.record_batch([[sheet_id], [content.size], [block]], COMPRESSED)
+
+
+def write_blocks(folder: str, batches: Batches) -> Batches:
+    """Write each compressed ``block``, sorted by sheet, to its sheet's file."""
     target, root = open_folder(folder)
-    for sheet_id, runs in groupby(_runs(batches), itemgetter(0)):
-        unfinished = f"{root}/.{uuid.uuid4().hex}.part"
-        with target.open_output_stream(unfinished) as stream:
-            for _, content in runs:
-                stream.write(content)
-        target.move(unfinished, f"{root}/{sheet_id}")
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for sheet_id, parts in groupby(rows, itemgetter("sheet_id")):
+        contents = (pa.decompress(part["block"], part["n_bytes"], _CODEC) for part in parts)
+        _write_whole(target, root, sheet_id, contents)
         yield pa.record_batch({"sheet_id": [sheet_id]})
 
 
+def _write_whole(target: FileSystem, root: str, name: str, contents: Iterable[pa.Buffer]) -> None:
+    """Write a file that appears only when it is whole."""
+    unfinished = f"{root}/.{uuid.uuid4().hex}.part"
+    with target.open_output_stream(unfinished) as stream:
+        for content in contents:
+            stream.write(content)
+    target.move(unfinished, f"{root}/{name}")
+
+
 def _version(info: FileInfo) -> str:
     return f"{info.mtime_ns}-{info.size}"
 
@@ -90,10 +115,11 @@ def _whole_lines(file: io.BufferedReader, start: int, end: int) -> bytes:
     return block.removeprefix(BOM_UTF8)
 
 
-def _runs(batches: Batches) -> Iterator[tuple[str, pa.Buffer]]:
-    """Each run of one sheet's lines within a batch, joined."""
+def _runs(batches: Batches, *more: str) -> Iterator[tuple[tuple, pa.Buffer]]:
+    """Each run of one sheet's lines within a batch, joined, after its name and ``more`` of it."""
     for batch in batches:
         runs = pc.run_end_encode(batch["sheet_id"])
         lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
-        for sheet_id, content in zip(runs.values, pc.binary_join(lines, "")):
-            yield sheet_id.as_py(), content.as_buffer()
+        sheets = batch.select(["sheet_id", *more]).take(lines.offsets[:-1]).to_pydict()
+        for sheet, content in zip(zip(*sheets.values()), pc.binary_join(lines, "")):
+            yield sheet, content.as_buffer()
