@@ -7,11 +7,15 @@ where below the location its files are. The manifest that sorts last names the c
 from __future__ import annotations
 
 import json
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetfold import filesystem
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
+from sheetfold.shipping import ship_package
+from sheetfold.sources import task_files
 from sheetfold.sources.batch_store import BatchStore, Kind
 from sheetfold.sources.schemas import text_columns
 
@@ -40,11 +44,22 @@ class CsvExport(BatchStore):
         """Export the rows with every field quoted, and return the folder that holds the export.
 
         A small sheet gives one file. A large one is split over several, each with column names.
+        Tasks put the files in their final place, and the batch commits them all at once. Spark's
+        own writer would end by moving every sheet's folder, one after the other.
         """
-        titled = rows.select(*self._columns).toDF(*self._titles)
-        writer = titled.hint("rebalance", "sheet_id").write.partitionBy("sheet_id")
+        fields = F.concat_ws(",", *map(_quoted, self._columns[1:]))
+        lines = (
+            rows.select(*(F.col(name).cast("string") for name in self._columns))
+            .hint("rebalance", "sheet_id")
+            .sortWithinPartitions("sheet_id")
+            .select("sheet_id", F.make_valid_utf8(F.concat(fields, F.lit("\n"))).alias("line"))
+        )
+        titles = ",".join('"' + title.replace('"', '""') + '"' for title in self._titles[1:])
+        ship_package(self.spark)
         with self.new_batch(Kind.SNAPSHOT) as batch:
-            writer.options(**_DIALECT, quoteAll=True).csv(batch.folder("csv"))
+            folder = filesystem.create_folder(self.spark, batch.folder("csv"))
+            write = partial(task_files.write_csv_parts, folder, f"{titles}\n".encode())
+            lines.mapInArrow(write, "folder string").count()
         manifest = {"folder": batch.folder("csv").removeprefix(f"{self.location}/")}
         location = f"{self.location}/manifests/{batch.number:010}.json"
         filesystem.create_file(self.spark, location, json.dumps(manifest))
@@ -59,3 +74,8 @@ class CsvExport(BatchStore):
         reader = self.spark.read.schema(text_columns(self._titles)).options(**_DIALECT)
         titled = reader.csv(filesystem.literal(self.current_folder()), multiLine=True)
         return titled.select(*self._titles).toDF(*self._columns)
+
+
+def _quoted(column: str) -> Column:
+    quote = F.lit('"')
+    return F.concat_ws("", quote, F.replace(F.col(column), quote, F.lit('""')), quote)

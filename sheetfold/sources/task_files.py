@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import io
 import logging
+import re
 import uuid
 from codecs import BOM_UTF8
 from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
+from pyspark import TaskContext
 
 log = logging.getLogger(__name__)
 
@@ -28,6 +30,9 @@ BLOCK = pa.schema({"sheet_id": pa.string(), "version": pa.string(), "block": pa.
 COMPRESSED = pa.schema({"sheet_id": pa.string(), "n_bytes": pa.int64(), "block": pa.binary()})
 _CODEC = "zstd"
 _ENTRIES_PER_BATCH = 10_000
+# How Spark and Hive spell a value in the name of a partition's folder.
+_ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -93,6 +98,21 @@ def write_blocks(folder: str, batches: Batches) -> Batches:
         yield pa.record_batch({"sheet_id": [sheet_id]})
 
 
+def write_csv_parts(folder: str, titles: bytes, batches: Batches) -> Batches:
+    """Write each ``line``, sorted by sheet, to this task's file in the folder of its sheet.
+
+    Every file starts with ``titles``. A task that is run again writes the same files.
+    """
+    target, root = open_folder(folder)
+    name = f"part-{TaskContext.get().partitionId():05}.csv"
+    for (sheet_id,), runs in groupby(_runs(batches), itemgetter(0)):
+        value = _ESCAPED_IN_FOLDERS.sub(lambda m: f"%{ord(m[0]):02X}", sheet_id or _NO_VALUE)
+        subfolder = f"{root}/sheet_id={value}"
+        target.create_dir(subfolder)
+        _write_whole(target, subfolder, name, chain([titles], map(itemgetter(1), runs)))
+        yield pa.record_batch({"folder": [subfolder]})
+
+
 def _write_whole(target: FileSystem, root: str, name: str, contents: Iterable[pa.Buffer]) -> None:
     """Write a file that appears only when it is whole."""
     unfinished = f"{root}/.{uuid.uuid4().hex}.part"

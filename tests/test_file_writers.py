@@ -22,3 +22,13 @@ def test_no_task_sorts_a_large_sheet_whole(spark, tmp_path, monkeypatch):
     for name, expected in contents.items():
         lines = (tmp_path / name).read_bytes().splitlines()
         assert bag(*(json.loads(line).values() for line in lines)) == bag(*expected)
+
+
+def test_tasks_put_exported_files_in_place_under_any_sheet_name(spark, tmp_path):
+    exported = [(name, "x") for name in ("a", "../up", "k=v:#?*", "{[^]}\\'\"", "%41 +", None)]
+    export = CsvExport(spark, str(tmp_path))
+    folder = Path(export.replace(table(spark, "sheet_rows", exported)))
+    assert rows(export.rows()) == bag(*exported)
+    assert len(list(folder.iterdir())) == len(exported)
+    (file,) = (folder / "sheet_id=a").iterdir()
+    assert file.read_text().splitlines()[1:] == ['"x","","","","","",""']
