@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.figures import exact_mean, exact_parts, to_figure
-from sheetfold.functions.ids import name_key
+from sheetfold.functions.ids import fold, name_key
 from sheetfold.functions.names import slot_of, stem_of
 from sheetfold.operators.dictionary import rekey
 from sheetfold.operators.headers import labelled_sheets
@@ -24,6 +25,7 @@ from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 # What a mean is computed from. Unlike means, these can be added up over groups.
 TOTALS = ("millionths", "rest", "n_values")
+_FLAGS_PER_LONG = 63
 
 
 def group_by_name(
@@ -41,7 +43,11 @@ def group_by_name(
 
 
 def group_means(
-    named: DataFrame, layouts: DataFrame, *more: str, settings: Settings = DEFAULT_SETTINGS
+    named: DataFrame,
+    layouts: DataFrame,
+    *more: str,
+    categories: Sequence[str] = (),
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """One row per group of the sheets in ``layouts``, with its means as ``v1``, ``v2``, ...
 
@@ -49,11 +55,14 @@ def group_means(
     arrays. The rows themselves meet no layout and are never sorted: they are hashed into sums per
     column, for each spelling and each pattern of missing numbers. Within a pattern a measure has a
     value in all rows or in none, so the layout can be applied to those sums instead.
+
+    With ``categories``, the groups of a stem come out of one task, which can then combine them
+    before they are shuffled again.
     """
     flag = F.bool_or("has_bad_cell").alias("has_bad_cell")
     sums = _column_sums(with_numbers(named, settings), (), [flag], settings)
     labelled = with_layout(sums, layouts, *more, distinct=True)
-    return _merge_sums(labelled, ("n_measures", *more), [flag], settings)
+    return _merge_sums(labelled, ("n_measures", *more), [flag], settings, categories)
 
 
 def with_slots(
@@ -112,7 +121,8 @@ def _column_sums(
     """Per sheet, spelling and pattern of missing numbers: ``n_summed``, and each column's sums."""
     numbers = [F.col(name) for name in settings.value_columns]
     parts = zip(TOTALS, zip(*map(exact_parts, numbers)))
-    pattern = [number.isNull() for number in numbers]
+    missing = batched((number.isNull().cast("long") for number in numbers), _FLAGS_PER_LONG)
+    pattern = [sum(F.shiftleft(flag, bit) for bit, flag in enumerate(flags)) for flags in missing]
     return numbered.groupBy("sheet_id", "name", *keys, *pattern).agg(
         F.count("*").alias("n_summed"),
         *(F.array(*map(F.sum, columns)).alias(part) for part, columns in parts),
@@ -121,7 +131,11 @@ def _column_sums(
 
 
 def _merge_sums(
-    sums: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], settings: Settings
+    sums: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    settings: Settings,
+    categories: Sequence[str] = (),
 ) -> DataFrame:
     """The groups of :func:`_column_sums` that have a layout, with their ``TOTALS`` and means.
 
@@ -130,16 +144,27 @@ def _merge_sums(
     """
     indexes = range(len(settings.value_columns))
     by_column = {part: [F.expr(f"get({part}, {i})") for i in indexes] for part in TOTALS[:2]}
+    place = F.xxhash64("sheet_id", _folded_stem(categories, settings))
     return (
         per_measure(sums, **by_column)
-        .withColumn("name_key", name_key(settings))
-        .repartition("name_key", "sheet_id")
-        .groupBy("name_key", "sheet_id", *keys)
+        .repartition(place)
+        .withColumns({"place": place, "name_key": name_key(settings)})
+        .groupBy("place", "name_key", "sheet_id", *keys)
         .agg(F.min("name").alias("name"), *aggregates, *_totals(settings))
+        .drop("place")
         .withColumns(_means(settings))
     )
 
 
+def _folded_stem(categories: Sequence[str], settings: Settings) -> Column:
+    """A stem that all spellings of a name share."""
+    name = fold("name", settings)
+    if not categories:
+        return name
+    folded = categories if settings.case_sensitive else [text.lower() for text in categories]
+    return stem_of(name, slot_of(name, folded, settings), settings)
+
+
 def _totals(settings: Settings) -> list[Column]:
     """The aggregates that give the ``TOTALS``, as arrays by measure."""
     terms = ("millionths{n}", "rest{n}", "if(millionths{n} IS NULL, 0, n_summed)")

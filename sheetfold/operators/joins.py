@@ -5,16 +5,18 @@ Neither forces a broadcast. Spark broadcasts a lookup that is small, and then no
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_KEY_HASH, _SALT = "_key_hash", "_salt"
+_KEY_HASH, _SALT, _LOOKUP_SALT = "_key_hash", "_salt", "_lookup_salt"
 # Keys are counted in so many hash buckets per shuffle partition.
 _BUCKETS_PER_PARTITION = 16
 # A bucket gets one salt for each so many times the mean bucket that it holds.
 _MEAN_BUCKETS_PER_SALT = 2
+# A task may hold so many rows of a lookup in a hash table, which cannot spill.
+HASHED_ROWS = 500_000
 
 
 def join_lookup(
@@ -47,21 +49,53 @@ def join_salted(
     several salts and its lookup row is repeated for each, which adds at most about half to the
     lookup. If ``rows`` come out of another join, pass the scan below it as ``counted_on``.
     """
-    n_salts = _salts_needed(rows if counted_on is None else counted_on, keys)
+    n_salts = _salts_needed(rows if counted_on is None else counted_on, keys)(*keys)
+    repeated = lookup.withColumn(_SALT, _each_salt(n_salts))
+    return join_lookup(_with_salt(rows, n_salts), repeated, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_computed(
+    rows: DataFrame,
+    key: Column,
+    lookup: DataFrame,
+    lookup_key: str,
+    n_entries: int,
+    how: str = "inner",
+    counted_on: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`join_salted` on a ``key`` that is cheap to compute from the rows' own columns.
+
+    The key and its hash hardly compress, so they are computed again instead of being shuffled. If a
+    task cannot hold the lookup's ``n_entries``, but can hold a partition of them, the join is by
+    hash and the rows are neither sorted nor spilled.
+    """
+    n_salts = _salts_needed(rows if counted_on is None else counted_on, [key])
+    repeated = lookup.withColumn(_LOOKUP_SALT, _each_salt(n_salts(lookup_key)))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if HASHED_ROWS < n_entries <= HASHED_ROWS * n_partitions:
+        repeated = repeated.hint("shuffle_hash")
+    matches = [
+        F.hash(key, _SALT) == F.hash(lookup_key, _LOOKUP_SALT),
+        key == F.col(lookup_key),
+        F.col(_SALT) == F.col(_LOOKUP_SALT),
+    ]
+    joined = _with_salt(rows, n_salts(key)).join(repeated, matches, how)
+    return joined.drop(lookup_key, _SALT, _LOOKUP_SALT)
+
+
+def _with_salt(rows: DataFrame, n_salts: Column) -> DataFrame:
     # Unlike a random number, this sends a row the same way when its task is run again. Exact copies
     # stay about as spread out as they were read.
     identity = [name for name in ("sheet_id", "id") if name in rows.columns]
     salt = F.pmod(F.hash(F.spark_partition_id(), *identity), n_salts)
-    each_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    return join_lookup(
-        rows.withColumn(_SALT, F.zeroifnull(salt)),
-        lookup.withColumn(_SALT, each_salt),
-        [*keys, _SALT],
-        how,
-    ).drop(_SALT)
+    return rows.withColumn(_SALT, F.zeroifnull(salt))
+
 
+def _each_salt(n_salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), n_salts - 1))
 
-def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
+
+def _salts_needed(rows: DataFrame, keys: Sequence[Column | str]) -> Callable[..., Column]:
     """The number of salts for a key, from the share of all rows that falls into its hash bucket.
 
     The table of counts has one entry per bucket, however many keys there are and however many are
@@ -69,9 +103,14 @@ def _salts_needed(rows: DataFrame, keys: Sequence[str]) -> Column:
     """
     spark = rows.sparkSession
     n_buckets = _BUCKETS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*keys), n_buckets).cast("int")
+
+    def bucket(*key: Column | str) -> Column:
+        return F.pmod(F.xxhash64(*key), n_buckets).cast("int")
+
     # One more row for every bucket leaves none out of the array.
-    buckets = rows.select(bucket.alias("bucket")).union(spark.range(n_buckets, numPartitions=1))
+    every_bucket = spark.range(n_buckets, numPartitions=1)
+    buckets = rows.select(bucket(*keys).alias("bucket")).union(every_bucket)
     counts = "sort_array(collect_list(struct(bucket, count))).count"
     salts = f"transform({counts}, n -> int(ceil(n / (avg(count) * {_MEAN_BUCKETS_PER_SALT}))))"
-    return F.get(buckets.groupBy("bucket").count().selectExpr(salts).scalar(), bucket)
+    per_bucket = buckets.groupBy("bucket").count().selectExpr(salts).scalar()
+    return lambda *key: F.get(per_bucket, bucket(*key))

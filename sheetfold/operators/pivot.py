@@ -117,7 +117,7 @@ def category_pivot(
         lambda: rekey(rows, names, settings),
         lambda: labelled_sheets(rows, settings),
     )
-    groups = group_means(named, layouts, "measures", settings=settings)
+    groups = group_means(named, layouts, "measures", categories=categories, settings=settings)
     stems = (
         with_slots(groups, categories, settings)
         .withColumn("figures", shown_figures(settings))

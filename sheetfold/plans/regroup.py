@@ -76,7 +76,7 @@ class Regrouped:
 def judge(sheets: SheetSet, lookups: Lookups) -> DataFrame:
     """Each sheet's ``status``, first failing check as ``reason``, and ``n_input``."""
     findings, named = _inspect_and_map(sheets, lookups, rekey)
-    return _verdicts(findings, _groups(named, findings, lookups.settings), lookups)
+    return _verdicts(findings, _groups(named, findings, lookups), lookups)
 
 
 def compare_verdicts(before: SheetSet, after: SheetSet, lookups: Lookups) -> DataFrame:
@@ -103,7 +103,7 @@ def regroup(sheets: SheetSet, lookups: Lookups) -> Regrouped:
     if settings.copy_old_header:
         old = old_headers(headed, settings)
         copied = copied.union(unmapped_headers(old, lookups.names, settings))
-    draft = _packed_rows(_groups(named, findings, settings), lookups)
+    draft = _packed_rows(_groups(named, findings, lookups), lookups)
     for kind, rows in ((pivot.COPIED, copied), (pivot.HEADER, new_headers(headed, settings))):
         rows = rows.withColumn("row_kind", F.lit(kind))
         draft = draft.unionByName(rows, allowMissingColumns=True)
@@ -129,7 +129,7 @@ def accepted_totals(sheets: SheetSet, lookups: Lookups) -> DataFrame:
     They come from the same pass over the rows that validates the sheets.
     """
     findings, named = _inspect_and_map(sheets, lookups, rekey)
-    groups = stage(_groups(named, findings, lookups.settings, "measures"))
+    groups = stage(_groups(named, findings, lookups, "measures"))
     accepted = accepted_rows(groups, stage(_verdicts(findings, groups, lookups)))
     return explode_measures(accepted, *TOTALS).select(
         "sheet_id", "name_key", "name", "measure", *TOTALS
@@ -160,10 +160,11 @@ def _inspect_and_map[Mapped](
     return findings, mapped
 
 
-def _groups(named: DataFrame, findings: DataFrame, settings: Settings, *more: str) -> DataFrame:
+def _groups(named: DataFrame, findings: DataFrame, lookups: Lookups, *more: str) -> DataFrame:
     """The groups of the sheets whose key is sound."""
     sound = findings.where(F.col("key_ok") & (F.col("n_headers") <= 1))
-    return group_means(named, sound, *more, settings=settings)
+    categories, settings = lookups.categories, lookups.settings
+    return group_means(named, sound, *more, categories=categories, settings=settings)
 
 
 def _packed_rows(groups: DataFrame, lookups: Lookups) -> DataFrame:

@@ -16,6 +16,25 @@ ENTRIES = [(f"{stem}{slot}", f"n{stem}_{slot}") for stem in range(20) for slot i
 SHEET = [HEADER, *((row_id, "1") for row_id, _ in ENTRIES)]
 
 
+def test_a_large_dictionary_is_joined_unsorted_and_keeps_every_cell(spark, monkeypatch):
+    for module in (dictionary, joins):
+        monkeypatch.setattr(module, "HASHED_ROWS", 10)
+    cells = [(), ("",), ("1", ""), (None, "2"), ("1", None, "3"), ("a;b", ";"), tuple("é🂡 456")]
+    sheet = table(spark, "sheet_rows", [("s", "0a", *row) for row in cells])
+    named = dictionary.rekey(sheet, lookups(spark, ENTRIES).names)
+    assert "ShuffledHashJoin" in plan_of(named) and "_key_hash" not in plan_of(named)
+    assert rows(named.where("name = 'n0_A'").drop("name")) == rows(sheet)
+
+
+def test_the_groups_of_a_stem_come_out_of_one_task(spark):
+    sheet, shared = sheet_set(spark, {"s": SHEET}).table, lookups(spark, ENTRIES)
+    with session_options(spark, UNAIDED):
+        named, layouts = dictionary.rekey(sheet, shared.names), headers.labelled_sheets(sheet)
+        means = groups.group_means(named, layouts, categories=shared.categories)
+        placed = rows(means.select(F.substring_index("name", "_", 1), F.spark_partition_id()))
+    assert list(placed.values()) == [3] * 20
+
+
 def test_the_search_for_an_accepted_sheet_goes_just_far_enough(spark, monkeypatch):
     monkeypatch.setattr(inbox, "_SEARCH_STEP", 3)
     sheets = sheet_set(spark, {f"{n:02}": [HEADER] * (n >= 5) for n in range(50)})
