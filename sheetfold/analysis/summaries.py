@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.figures import exact_mean, pack, to_figure
-from sheetfold.functions.ids import fold
+from sheetfold.functions.ids import fold, name_key
 from sheetfold.functions.names import NO_SLOT
 from sheetfold.operators.groups import TOTALS, named_values, with_slots
 from sheetfold.operators.headers import labelled_sheets
@@ -17,6 +17,7 @@ from sheetfold.operators.measures import keep_values, measure_totals, row_per_me
 from sheetfold.operators.pivot import collect_slots, slot_vector
 from sheetfold.operators.sheets import SheetSet
 from sheetfold.plans.regroup import Lookups, accepted_totals
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 
@@ -24,11 +25,10 @@ def pool(sheets: SheetSet, lookups: Lookups) -> DataFrame:
     """Regroup all accepted sheets as if they were one, with every row weighing the same."""
     settings = lookups.settings
     totals = accepted_totals(sheets, lookups)
-    spellings = totals.groupBy("name_key").agg(F.min("name").alias("name"))
-    placed = join_lookup(
-        totals.where(F.col("n_values") > 0).drop("name"),
-        with_slots(spellings, lookups.categories, settings),
-        ["name_key"],
+    filled = totals.where(F.col("n_values") > 0)
+    spelled = join_lookup(filled, _disputed_spellings(totals, settings), ["name_key"], "left")
+    placed = with_slots(
+        spelled.withColumn("name", F.coalesce("spelling", "name")), lookups.categories, settings
     ).withColumn("categorised", F.col("slot") != NO_SLOT)
 
     key = ["stem", "categorised", "measure"]
@@ -76,3 +76,13 @@ def category_rollup(
     by_header, by_slot = F.col("header_id").isNotNull(), F.col("slot").isNotNull()
     level = F.when(by_header & by_slot, "detail").when(by_header, "header").when(by_slot, "slot")
     return summary.select("measure", level.otherwise("total").alias("level"), *summary.columns[1:])
+
+
+def _disputed_spellings(totals: DataFrame, settings: Settings) -> DataFrame:
+    """The smallest ``spelling`` of each name that has several.
+
+    These are usually few, so Spark can broadcast them even where it could not all names.
+    """
+    spellings = totals.select("name").distinct().groupBy(name_key(settings))
+    counted = spellings.agg(F.min("name").alias("spelling"), F.count("*").alias("n_spellings"))
+    return stage(counted.where(F.col("n_spellings") > 1).drop("n_spellings"))

@@ -43,6 +43,14 @@ def test_the_search_for_an_accepted_sheet_goes_just_far_enough(spark, monkeypatc
     assert [call.args[0].sheet_ids.count() for call in judge.call_args_list] == [3, 6]
 
 
+def test_pooling_looks_up_only_names_with_several_spellings(spark):
+    sheets = sheet_set(spark, {"s": SHEET, "t": [HEADER, ("other", "3")]})
+    with patch.object(summaries, "join_lookup", wraps=joins.join_lookup) as join:
+        pooled = summaries.pool(sheets, lookups(spark, [*ENTRIES, ("other", "N0_A")]))
+    assert rows(join.call_args.args[1]) == bag(("n0_a", "N0_A"))
+    assert rows(pooled.where("stem = 'N0'")) == bag(("N0", True, "BET", "2__", 2, 2))
+
+
 def test_cells_are_searched_for_faults_in_one_pass(spark, tmp_path):
     sheet_set(spark, {"s": [*SHEET, ("0a", "x")]}).table.write.parquet(str(tmp_path / "source"))
     sheet = spark.read.parquet(str(tmp_path / "source"))
