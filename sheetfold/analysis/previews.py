@@ -11,11 +11,13 @@ from sheetfold.functions.cells import is_comma_number, with_decimal_point
 from sheetfold.functions.ids import is_header
 from sheetfold.operators.dictionary import changed_entries, mapped_rows, name_lookup
 from sheetfold.operators.joins import join_lookup
-from sheetfold.operators.pivot import unpack_results
+from sheetfold.operators.pivot import HEADER, PACKED, unpack_results
 from sheetfold.operators.sheets import SheetSet
 from sheetfold.operators.validation import ACCEPTED
-from sheetfold.plans.regroup import Lookups, compare_verdicts, regroup
+from sheetfold.plans.dictionary import sheets_using
+from sheetfold.plans.regroup import Lookups, Regrouped, compare_verdicts, regroup
 from sheetfold.scratch import stage
+from sheetfold.settings import Settings
 
 _FIGURE_KEY = ["sheet_id", "stem", "measure", "slot"]
 
@@ -32,21 +34,24 @@ def figure_changes(
     entries = dictionary.select("id", "name").union(additions.select("id", "name"))
     new_names = name_lookup(entries, settings)
     changed = stage(changed_entries(lookups.names, new_names))
-    affected = sheets.only(mapped_rows(sheets.table, changed, settings))
+    affected = sheets_using(sheets, changed, settings)
     # A repeated line stays empty. It keeps a lone category's slot apart from no slot.
     categories = (*lookups.categories, lookups.categories[0])
 
-    def published(side: str, names: DataFrame) -> tuple[DataFrame, DataFrame]:
-        regrouped = regroup(affected, replace(lookups, names=names, categories=categories))
-        figures = unpack_results(regrouped.results, categories, settings)
+    def published(side: str, regrouped: Regrouped, other: Regrouped) -> tuple[DataFrame, DataFrame]:
+        differing = _without_shared_rows(regrouped.results, other.results, settings)
+        figures = unpack_results(differing, categories, settings)
         return (
             figures.select(*_FIGURE_KEY, F.col("average").alias(f"{side}_average")),
             regrouped.outcomes.select("sheet_id", F.col("status").alias(f"{side}_status")),
         )
 
-    (old, old_verdicts), (new, new_verdicts) = map(
-        published, ("old", "new"), (lookups.names, new_names)
+    old_run, new_run = (
+        regroup(affected, replace(lookups, names=names, categories=categories))
+        for names in (lookups.names, new_names)
     )
+    old, old_verdicts = published("old", old_run, new_run)
+    new, new_verdicts = published("new", new_run, old_run)
     before, after = F.col("old_average"), F.col("new_average")
     differences = old.join(new, _FIGURE_KEY, "full").where(~before.eqNullSafe(after))
     change = (
@@ -80,3 +85,13 @@ def decimal_comma_sheets(sheets: SheetSet, lookups: Lookups) -> DataFrame:
     rows = before.table.withColumns({name: converted(cell) for name, cell in cells.items()})
     reasons = compare_verdicts(before, replace(before, table=rows), lookups)
     return counts.join(reasons, "sheet_id").withColumn("convertible", F.isnull("reason_after"))
+
+
+def _without_shared_rows(results: DataFrame, other: DataFrame, settings: Settings) -> DataFrame:
+    """The headers, and the packed rows that ``other`` lacks. Only those can hold a change."""
+    row_kind, cells = F.col("row_kind"), F.array(*settings.value_columns)
+    own, others = (
+        rows.where(row_kind == PACKED).withColumn("cells", cells) for rows in (results, other)
+    )
+    differing = own.join(others, ["sheet_id", "id", "cells"], "left_anti").drop("cells")
+    return stage(results.where(row_kind == HEADER).unionByName(differing))

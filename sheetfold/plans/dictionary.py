@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.errors import StoreError
-from sheetfold.functions.ids import id_key
+from sheetfold.functions.ids import fold, id_key
 from sheetfold.operators.dictionary import (
     as_lookup,
     changed_entries,
@@ -19,6 +19,7 @@ from sheetfold.operators.dictionary import (
     repair,
 )
 from sheetfold.operators.sheets import SheetSet
+from sheetfold.operators.sieve import may_be_among
 from sheetfold.plans.inbox import store_regrouped
 from sheetfold.plans.regroup import Lookups
 from sheetfold.scratch import stage, working_area
@@ -95,7 +96,7 @@ def extend_and_refresh(
         entries = dictionary.select("id", "name").unionByName(additions.select("id", "name"))
         names = as_lookup(_write_repaired(batch, entries, settings), settings)
         changed = stage(changed_entries(name_lookup(dictionary, settings), names))
-        affected = sheets.only(mapped_rows(sheets.table, changed, settings))
+        affected = sheets_using(sheets, changed, settings)
         return store_regrouped(results, affected, Lookups(names, categories, settings))
 
 
@@ -104,3 +105,10 @@ def _write_repaired(batch: Batch, dictionary: DataFrame, settings: Settings) ->
     if not has_key(written, settings):
         raise StoreError(f"id is no key of the dictionary written to {batch.location}")
     return written
+
+
+def sheets_using(sheets: SheetSet, entries: DataFrame, settings: Settings) -> SheetSet:
+    """The sheets with a data row that one of the staged lookup ``entries`` maps."""
+    may_be_mapped = may_be_among(entries.select("id_key"), fold("id", settings))
+    candidates = stage(sheets.table.where(may_be_mapped).select("sheet_id", "id"))
+    return sheets.only(mapped_rows(candidates, entries, settings))

@@ -51,6 +51,15 @@ def test_pooling_looks_up_only_names_with_several_spellings(spark):
     assert rows(pooled.where("stem = 'N0'")) == bag(("N0", True, "BET", "2__", 2, 2))
 
 
+def test_only_packed_rows_that_differ_are_unpacked(spark):
+    sheets = sheet_set(spark, {"s": [*SHEET, ("new", "3")]})
+    old, added = (table(spark, "id_dictionary", part) for part in (ENTRIES, [("new", "n0_A")]))
+    with patch.object(previews, "unpack_results", wraps=previews.unpack_results) as unpack:
+        changes = previews.figure_changes(sheets, lookups(spark, ENTRIES), old, added)
+    assert rows(changes) == bag(("s", "n0", "BET", 0, 1, 2, "changed"))
+    assert [call.args[0].count() for call in unpack.call_args_list] == [2, 2]
+
+
 def test_cells_are_searched_for_faults_in_one_pass(spark, tmp_path):
     sheet_set(spark, {"s": [*SHEET, ("0a", "x")]}).table.write.parquet(str(tmp_path / "source"))
     sheet = spark.read.parquet(str(tmp_path / "source"))
