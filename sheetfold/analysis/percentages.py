@@ -36,6 +36,9 @@ def percentage_totals(
         .groupBy("sheet_id", *by)
         .agg(*measure_totals(settings))
     )
+    if {"stem", "slot"} <= set(by):
+        # A stem's slots are cheaper to bring together while the measures still share a row.
+        totals = totals.repartition("sheet_id", "stem")
     per_measure = row_per_measure(totals, layouts, "total", "n_values")
     filled = per_measure.where(F.col("n_values") > 0)
     return filled.select("sheet_id", "measure", *by, "total", "n_values")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.analysis.percentages import MAX_PERCENTAGE, percentage_totals
@@ -38,20 +38,26 @@ def estimate_slot_gaps(
     # A stem has at most one cell per category.
     cells = F.collect_list(F.struct("slot", mean))
     stems = stage(totals.groupBy("stem", *_TABLE_KEY).agg(cells.alias("cells")))
+
+    def add_residual(total: Column, sums: Column) -> Column:
+        own = F.try_element_at("by_slot", sums["slot"])
+        return F.when(own.isNull(), total).otherwise(total + (own - _level(own, sums)))
+
+    # A stem's residuals are summed while it is one row, so the far larger grid is never shuffled.
     grid = (
         join_lookup(stems, _slot_sums(stems), _TABLE_KEY, "left")
         .select(*_TABLE_KEY, "stem", F.map_from_entries("cells").alias("by_slot"), "slots")
-        .select("*", F.inline("slots"))
+        .withColumn("residuals", F.aggregate("slots", F.lit(0.0), add_residual))
+        .withColumn("sums", F.explode("slots"))
+        .withColumn("slot", F.col("sums.slot"))
         .withColumn("observed", F.try_element_at("by_slot", "slot"))
     )
 
     observed = F.col("observed")
-    overall = _mean_without(observed, F.col("overall_sum"), F.col("overall_n"), MAX_PERCENTAGE / 2)
-    levelled = grid.withColumn("level", _mean_without(observed, F.col("sum"), F.col("n"), overall))
+    levelled = grid.withColumn("level", _level(observed, F.col("sums")))
 
     residual = observed - F.col("level")
-    stem = Window.partitionBy("stem", *_TABLE_KEY)
-    shift = _mean_without(residual, F.sum(residual).over(stem), F.count(residual).over(stem), 0.0)
+    shift = _mean_without(residual, F.col("residuals"), F.size("by_slot"), 0.0)
     estimate = F.greatest(F.lit(0.0), F.least(F.lit(MAX_PERCENTAGE), F.col("level") + shift))
     return levelled.select(*_TABLE_KEY, "stem", "slot", "observed", estimate.alias("estimate"))
 
@@ -71,6 +77,12 @@ def _slot_sums(stems: DataFrame) -> DataFrame:
     return both.groupBy(*_TABLE_KEY).agg(slots.alias("slots"))
 
 
+def _level(own: Column, sums: Column) -> Column:
+    """A slot's level from its entry in :func:`_slot_sums`, without the stem's ``own`` value."""
+    overall = _mean_without(own, sums["overall_sum"], sums["overall_n"], MAX_PERCENTAGE / 2)
+    return _mean_without(own, sums["sum"], sums["n"], overall)
+
+
 def _mean_without(own: Column, total: Column, count: Column, fallback: Column | float) -> Column:
     """The mean with ``own`` taken out, unless that is null, and pulled towards ``fallback``."""
     n_others = count - own.isNotNull().cast("int")

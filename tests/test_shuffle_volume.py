@@ -60,6 +60,12 @@ def test_only_packed_rows_that_differ_are_unpacked(spark):
     assert [call.args[0].count() for call in unpack.call_args_list] == [2, 2]
 
 
+def test_the_grid_of_stems_and_slots_is_never_shuffled(spark):
+    sheet, shared = sheet_set(spark, {"s": SHEET}).table, lookups(spark, ENTRIES)
+    plan = plan_of(slot_gaps.estimate_slot_gaps(sheet, shared.names, shared.categories))
+    assert "Exchange" not in plan[: plan.index("Generate")]
+
+
 def test_cells_are_searched_for_faults_in_one_pass(spark, tmp_path):
     sheet_set(spark, {"s": [*SHEET, ("0a", "x")]}).table.write.parquet(str(tmp_path / "source"))
     sheet = spark.read.parquet(str(tmp_path / "source"))
