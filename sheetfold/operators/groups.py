@@ -15,8 +15,8 @@ from sheetfold.operators.dictionary import rekey
 from sheetfold.operators.headers import labelled_sheets
 from sheetfold.operators.measures import (
     each_measure,
-    explode_measures,
     per_measure,
+    row_per_measure,
     with_layout,
     with_numbers,
     with_values,
@@ -92,25 +92,26 @@ def group_averages(
     """Per labelled sheet, group and measure: the mean, its figure and the range behind it.
 
     The range needs each row's own values, so here the layouts are joined to the rows. As in
-    :func:`group_means`, the rows are hashed into sums and never sorted.
+    :func:`group_means`, the rows are hashed into sums and never sorted. Labels are added last.
     """
-    labelled = with_layout(rows, labelled_sheets(rows, settings), "measures")
+    layouts = labelled_sheets(rows, settings)
+    labelled = with_layout(rows, layouts)
     named = with_numbers(rekey(labelled, names, settings, counted_on=rows), settings)
     valued = per_measure(named, v=[F.col(name) for name in settings.value_columns])
 
     ends = {"lowest": F.min, "highest": F.max}
     ranges = [each_measure(find, settings).alias(end) for end, find in ends.items()]
-    sums = _column_sums(valued, ("targets", "n_measures", "measures"), ranges, settings)
+    sums = _column_sums(valued, ("targets", "n_measures"), ranges, settings)
     indexes = range(len(settings.measure_columns))
     aggregates = [
         F.sum("n_summed").alias("n_rows"),
         *(F.array(*(ends[end](F.get(end, i)) for i in indexes)).alias(end) for end in ends),
     ]
-    groups = _merge_sums(sums, ("measures",), aggregates, settings)
+    groups = _merge_sums(sums, (), aggregates, settings)
     groups = groups.withColumn("mean", F.array(*settings.measure_columns))
     statistics = ("n_values", "mean", *ends)
     rounded = to_figure(F.col("mean"), settings).cast(settings.figure_type).alias("rounded")
-    return explode_measures(groups, *statistics).select(
+    return row_per_measure(groups, layouts, *statistics).select(
         "sheet_id", "name", "measure", "n_rows", *statistics, rounded
     )
 

@@ -35,6 +35,12 @@ def test_the_groups_of_a_stem_come_out_of_one_task(spark):
     assert list(placed.values()) == [3] * 20
 
 
+def test_labels_are_not_carried_through_the_averaging(spark):
+    sheet, shared = sheet_set(spark, {"s": SHEET}).table, lookups(spark, ENTRIES)
+    lines = plan_of(groups.group_averages(sheet, shared.names)).splitlines()
+    assert not any(re.search(r"Aggregate.*\bmeasures#", line) for line in lines)
+
+
 def test_the_search_for_an_accepted_sheet_goes_just_far_enough(spark, monkeypatch):
     monkeypatch.setattr(inbox, "_SEARCH_STEP", 3)
     sheets = sheet_set(spark, {f"{n:02}": [HEADER] * (n >= 5) for n in range(50)})
