@@ -34,9 +34,8 @@ def suggest_categories(
 ) -> DataFrame:
     """Every id of the labelled sheets with its ``known_slot``, if any, and a ``suggested_slot``."""
     known = name_slots(names, categories, settings).select("id", F.col("slot").alias("known_slot"))
-    labelled = join_lookup(_features(rows, settings), known, ["id"], "left")
-    # With an id's features side by side, its scores are summed before they are shuffled.
-    features = stage(labelled.hint("rebalance", "id"))
+    # A merge join leaves an id's features side by side, so its scores are summed before a shuffle.
+    features = stage(join_lookup(_features(rows, settings), known.hint("merge"), ["id"], "left"))
     ids = features.select("id", "known_slot").distinct()
 
     # At most one row per category.

@@ -72,6 +72,13 @@ def test_the_grid_of_stems_and_slots_is_never_shuffled(spark):
     assert "Exchange" not in plan[: plan.index("Generate")]
 
 
+def test_one_shuffle_both_labels_and_gathers_the_features_of_an_id(spark):
+    sheet, shared = sheet_set(spark, {"s": SHEET}).table, lookups(spark, ENTRIES)
+    plans = written_plans(lambda: suggestions.suggest_categories(sheet, shared.names, "ABC"))
+    (plan,) = (plan for plan in plans if "posexplode(measures" in plan)
+    assert "SortMergeJoin" in plan and "REBALANCE" not in plan
+
+
 def test_cells_are_searched_for_faults_in_one_pass(spark, tmp_path):
     sheet_set(spark, {"s": [*SHEET, ("0a", "x")]}).table.write.parquet(str(tmp_path / "source"))
     sheet = spark.read.parquet(str(tmp_path / "source"))
