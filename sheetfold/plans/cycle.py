@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetfold.operators.sheets import SheetSet, rows_of
+from sheetfold.operators.sieve import may_be_among
 from sheetfold.operators.validation import (
     ACCEPTED,
     BAD_VALUE,
@@ -73,7 +74,9 @@ def handle_sheets(
     regrouped = regroup(sheets, lookups)
     verdicts = regrouped.outcomes
     keyless = verdicts.where(~F.col("result_key_unique")).select("sheet_id")
-    bad_rows = stage(bad_value_rows(rows, lookups.names, settings))
+    faulty = verdicts.where(F.col("reason") == BAD_VALUE).select("sheet_id")
+    searched = rows.where(may_be_among(faulty, "sheet_id"))
+    bad_rows = stage(bad_value_rows(searched, lookups.names, settings))
 
     if_accepted = _OF_ACCEPTED if keep_other_route else [*_OF_ACCEPTED, *_OF_REJECTED]
     if_rejected = _OF_REJECTED if keep_other_route else [*_OF_REJECTED, "processed"]
@@ -88,7 +91,7 @@ def handle_sheets(
         results=regrouped.results,
         processed=accepted_rows(rows, verdicts),
         quarantine=rejected_rows(rows, verdicts),
-        offending=rows_of(bad_rows, verdicts.where(F.col("reason") == BAD_VALUE)),
+        offending=rows_of(bad_rows, faulty),
         warnings=regrouped.warnings.unionByName(
             keyless.withColumn("warning", F.lit(REPEATED_ID)), allowMissingColumns=True
         ),

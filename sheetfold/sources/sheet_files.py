@@ -96,19 +96,21 @@ def whole_sheets(parsed: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Sh
     """The parsed files as sheets, of which only those with nothing but good lines have rows.
 
     A file that could not be read gets ``UNREAD_VERSION``, so that no store takes it for handled.
+    ``parsed`` should be stored. Its rows are copied only if some of them have to be left out.
     """
     files = stage(
         parsed.groupBy("sheet_id", "version").agg(
             F.bool_or("is_unread").alias("is_unread"),
             F.bool_and(F.col("is_row") | F.col("is_blank")).alias("is_sound"),
+            F.bool_or("is_row").alias("has_rows"),
         )
     )
     version = F.when(F.col("is_unread"), UNREAD_VERSION).otherwise(F.col("version"))
     rows = parsed.where("is_row").select(*settings.row_columns)
-    return SheetSet(
-        files.select("sheet_id", version.alias("version")),
-        stage(rows_of(rows, files.where(F.col("is_sound") & ~F.col("is_unread")))),
-    )
+    is_whole = F.col("is_sound") & ~F.col("is_unread")
+    if not files.where(F.col("has_rows") & ~is_whole).isEmpty():
+        rows = stage(rows_of(rows, files.where(is_whole)))
+    return SheetSet(files.select("sheet_id", version.alias("version")), rows)
 
 
 def write_sheet_files(

@@ -25,13 +25,15 @@ def stream_table(spark: SparkSession, folder: str, schema: StructType, **options
     return reader.schema(schema).parquet(filesystem.literal(folder))
 
 
-def land(stream: DataFrame, store: BatchStore) -> DataFrame:
+def land(stream: DataFrame, store: BatchStore, *, staged: bool = True) -> DataFrame:
     """Run the stream until it has caught up, and return the rows that the store has yet to apply.
 
     Rows are landed under the number of the store's next ``ARRIVALS`` batch, and the caller applies
     them by committing that batch. After a stop in between, the number is still the same, so the
     next call returns the same rows again, along with any newer ones. A store is fed by one stream.
     Applied turns are never read again, and the store lists their folders as obsolete.
+
+    Unless they are ``staged``, the rows are read where they landed, which spares a copy of them.
     """
     if filesystem.literal(store.location) != store.location:
         # Spark would then read the landed files without the log that says which of them count.
@@ -50,4 +52,5 @@ def land(stream: DataFrame, store: BatchStore) -> DataFrame:
 
     # The filter prunes the other turns' files, and staging lets joins see how small this one is.
     landed = store.spark.read.schema(numbered.schema).parquet(landing)
-    return stage(landed.where(F.col("turn") == turn).drop("turn"))
+    due = landed.where(F.col("turn") == turn).drop("turn")
+    return stage(due) if staged else due

@@ -30,7 +30,7 @@ def regroup_arrivals(
     """
     with working_area(store.spark):
         lines = sheet_files.parse_files(_arriving_files(inbox, store), inbox, store.settings)
-        landed = land(lines, store)
+        landed = land(lines, store, staged=False)
         if landed.isEmpty():
             return 0
         sheets = sheet_files.whole_sheets(landed, store.settings)
