@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-from itertools import pairwise
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetfold.functions.ids import fold, id_key
 from sheetfold.functions.names import cut_name
 from sheetfold.operators.joins import HASHED_ROWS, join_computed, join_lookup, join_salted
+from sheetfold.operators.packing import pack_cells, unpack_cells
 from sheetfold.operators.sheets import data_rows, header_rows
 from sheetfold.operators.sieve import may_be_among
 from sheetfold.scratch import stage
@@ -19,7 +16,6 @@ from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 # Spark broadcasts a lookup of so few entries, and then there is no shuffle to be saved.
 _FEW_ENTRIES = 100_000
-_BETWEEN_CELLS = ";"
 
 
 def has_key(dictionary: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> bool:
@@ -98,28 +94,33 @@ def rekey(
     if n_entries <= HASHED_ROWS:
         # A small dictionary is broadcast as a rule, and packing pays only in a shuffle.
         return join(data)
-    named = _unpack_cells(join(_pack_cells(data, settings)), settings)
+    named = unpack_cells(join(pack_cells(data, settings)), settings)
     return named.select(*rows.columns, *names.drop("id_key").columns)
 
 
 def split_by_mapping(
-    rows: DataFrame, names: DataFrame, settings: Settings = DEFAULT_SETTINGS
+    rows: DataFrame,
+    names: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    counted_on: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """:func:`rekey` and :func:`unmapped_rows`, for a plan that needs both.
+    """:func:`rekey`, with the cells still packed, and :func:`unmapped_rows`, for a plan of both.
 
-    The two joins get exactly the same rows: packed, so that no column is pruned from just one, and
-    with the null checks that Spark would add to just one. If the dictionary is too large to
-    broadcast, they then share one shuffle of the rows.
+    The two joins get exactly the same rows and entries: packed, so that no column is pruned from
+    just one, and with the null checks that Spark would add to just one. If the dictionary is too
+    large to broadcast, they then share one shuffle of each. Parts of a table whose hot ids are
+    ``counted_on`` all of it share the dictionary's shuffle too.
     """
     columns = settings.row_columns
     has_keys = F.col("sheet_id").isNotNull() & F.col("id").isNotNull()
-    packed = _pack_cells(data_rows(rows, settings).select(*columns).where(has_keys), settings)
+    packed = pack_cells(data_rows(rows, settings).select(*columns).where(has_keys), settings)
     key, n_entries = fold("id", settings), names.count()
-    named, copied = (
-        _unpack_cells(join_computed(packed, key, names, "id_key", n_entries, how), settings)
-        for how in ("inner", "left_anti")
+    counted_on = data_rows(rows if counted_on is None else counted_on, settings)
+    named, looked_up = (
+        join_computed(packed, key, names, "id_key", n_entries, how, counted_on)
+        for how in ("inner", "left")
     )
-    return named.select(*columns, "name"), copied.select(*columns)
+    return named, unpack_cells(looked_up.where(F.col("name").isNull()), settings).select(*columns)
 
 
 def unmapped_headers(
@@ -150,33 +151,6 @@ def changed_entries(old_names: DataFrame, new_names: DataFrame) -> DataFrame:
     return new_names.join(old_names, ["id_key", "name"], "left_anti")
 
 
-def _pack_cells(rows: DataFrame, settings: Settings) -> DataFrame:
-    """Join the cells into one text, ``row``, which spares a shuffle 16 bytes or so for each.
-
-    Cells that could not be told from that text exactly travel as ``odd_cells`` instead.
-    """
-    cells = [F.col(name) for name in settings.value_columns]
-    oddities = [
-        ~F.is_valid_utf8("row"),
-        cells[0].isNull(),
-        *(cell.isNull() & following.isNotNull() for cell, following in pairwise(cells)),
-        *(cell.contains(_BETWEEN_CELLS) for cell in cells),
-    ]
-    return (
-        rows.withColumn("row", F.concat_ws(_BETWEEN_CELLS, *cells))
-        .withColumn("odd_cells", F.when(reduce(operator.or_, oddities), F.array(*cells)))
-        .withColumn("row", F.when(F.col("odd_cells").isNull(), F.col("row")))
-        .drop(*settings.value_columns)
-    )
-
-
-def _unpack_cells(packed: DataFrame, settings: Settings) -> DataFrame:
-    """Undo :func:`_pack_cells`."""
-    split = packed.withColumn("row", F.coalesce("odd_cells", F.split("row", _BETWEEN_CELLS)))
-    cells = {name: F.get("row", index) for index, name in enumerate(settings.value_columns)}
-    return split.withColumns(cells).drop("row", "odd_cells")
-
-
 def _look_up(rows: DataFrame, names: DataFrame, settings: Settings, *, mapped: bool) -> DataFrame:
     """The rows that are ``mapped``, or those that are not.
 

@@ -48,6 +48,7 @@ def group_means(
     *more: str,
     categories: Sequence[str] = (),
     settings: Settings = DEFAULT_SETTINGS,
+    gathered: bool = False,
 ) -> DataFrame:
     """One row per group of the sheets in ``layouts``, with its means as ``v1``, ``v2``, ...
 
@@ -57,12 +58,12 @@ def group_means(
     value in all rows or in none, so the layout can be applied to those sums instead.
 
     With ``categories``, the groups of a stem come out of one task, which can then combine them
-    before they are shuffled again.
+    before they are shuffled again. Rows that are ``gathered`` by sheet are not shuffled at all.
     """
     flag = F.bool_or("has_bad_cell").alias("has_bad_cell")
     sums = _column_sums(with_numbers(named, settings), (), [flag], settings)
-    labelled = with_layout(sums, layouts, *more, distinct=True)
-    return _merge_sums(labelled, ("n_measures", *more), [flag], settings, categories)
+    labelled = with_layout(sums, layouts, *more, distinct=True, gathered=gathered)
+    return _merge_sums(labelled, ("n_measures", *more), [flag], settings, categories, gathered)
 
 
 def with_slots(
@@ -137,6 +138,7 @@ def _merge_sums(
     aggregates: Sequence[Column],
     settings: Settings,
     categories: Sequence[str] = (),
+    gathered: bool = False,
 ) -> DataFrame:
     """The groups of :func:`_column_sums` that have a layout, with their ``TOTALS`` and means.
 
@@ -145,12 +147,13 @@ def _merge_sums(
     """
     indexes = range(len(settings.value_columns))
     by_column = {part: [F.expr(f"get({part}, {i})") for i in indexes] for part in TOTALS[:2]}
-    place = F.xxhash64("sheet_id", _folded_stem(categories, settings))
+    sums, group = per_measure(sums, **by_column), ["name_key", "sheet_id", *keys]
+    if not gathered:
+        place = F.xxhash64("sheet_id", _folded_stem(categories, settings))
+        sums, group = sums.repartition(place).withColumn("place", place), ["place", *group]
     return (
-        per_measure(sums, **by_column)
-        .repartition(place)
-        .withColumns({"place": place, "name_key": name_key(settings)})
-        .groupBy("place", "name_key", "sheet_id", *keys)
+        sums.withColumn("name_key", name_key(settings))
+        .groupBy(group)
         .agg(F.min("name").alias("name"), *aggregates, *_totals(settings))
         .drop("place")
         .withColumns(_means(settings))

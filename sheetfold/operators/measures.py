@@ -17,15 +17,19 @@ from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 
 def with_layout(
-    rows: DataFrame, layouts: DataFrame, *more: str, distinct: bool = False
+    rows: DataFrame, layouts: DataFrame, *more: str, distinct: bool = False, gathered: bool = False
 ) -> DataFrame:
     """Keep the rows of the sheets in ``layouts``; add what :func:`per_measure` needs, and ``more``.
 
-    Rows that are known to be ``distinct`` are spared the search for hot sheets.
+    Rows that are known to be ``distinct`` are spared the search for hot sheets. Those that are
+    ``gathered`` by sheet are joined where they lie.
     """
     n_measures = F.array_size("measures").alias("n_measures")
+    needed = layouts.select("sheet_id", "targets", n_measures, *more)
+    if gathered:
+        return rows.join(needed, "sheet_id")
     join = join_lookup if distinct else join_salted
-    return join(rows, layouts.select("sheet_id", "targets", n_measures, *more), ["sheet_id"])
+    return join(rows, needed, ["sheet_id"])
 
 
 def per_measure(rows: DataFrame, **figures: Sequence[Column]) -> DataFrame:

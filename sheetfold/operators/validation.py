@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from sheetfold.operators.dictionary import mapped_rows
 from sheetfold.operators.headers import layouts
 from sheetfold.operators.joins import join_salted
 from sheetfold.operators.sheets import SheetSet, check_keys, identity, rows_of
+from sheetfold.operators.sizes import SizeClass, by_size, united
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
@@ -17,15 +20,19 @@ ACCEPTED, REJECTED = "accepted", "rejected"
 UNREADABLE, BAD_VALUE, KEY_COLLISION = "unreadable", "bad_value", "key_collision"
 
 
-def inspect_sheets(sheets: SheetSet, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def inspect_sheets(
+    sheets: SheetSet, settings: Settings = DEFAULT_SETTINGS, classes: Sequence[SizeClass] = ()
+) -> DataFrame:
     """One row per sheet with what can be told without the dictionary: its key check and layout.
 
     Stray sheets in the table are dropped only once they are one row each. With too many sheets to
     broadcast, dropping their rows first would take a shuffle as large as the check itself. Jobs on
-    a part of a table narrow it beforehand, with ``SheetSet.only``.
+    a part of a table narrow it beforehand, with ``SheetSet.only``. Pass the table's size
+    ``classes`` if they are known already.
     """
     listed = sheets.sheet_ids.select(*identity(sheets.sheet_ids))
-    checked = listed.join(check_keys(sheets.table, settings), "sheet_id", "left")
+    keys = united(check_keys(part.gather(), settings) for part in classes or by_size(sheets.table))
+    checked = listed.join(keys, "sheet_id", "left")
     return checked.join(layouts(sheets.table, settings), "sheet_id", "left")
 
 
