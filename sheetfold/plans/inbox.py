@@ -69,11 +69,16 @@ def open_inbox(
 ) -> SheetSet:
     """The sheets in a folder: its ``inbox_files`` and ``sheet_rows`` tables, or else its files.
 
-    ``choose`` picks from the listing the sheets that are wanted. Other files are not opened.
+    ``choose`` picks from the listing the sheets that are wanted. Other files are not opened, and
+    a table's rows are copied only if some of its sheets are left out.
     """
     if _holds_tables(spark, folder):
         sheets = Tables(spark, folder, settings).inbox
-        return sheets.only(choose(sheets.sheet_ids)) if choose else sheets
+        if choose is None:
+            return sheets
+        chosen = stage(choose(sheets.sheet_ids))
+        takes_all = sheets.sheet_ids.join(chosen, "sheet_id", "left_anti").isEmpty()
+        return sheets if takes_all else sheets.only(chosen)
     files = list_sheet_files(spark, folder, settings)
     return read_listed(choose(files) if choose else files, folder, settings)
 
