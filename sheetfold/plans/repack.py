@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sheetfold.errors import CategoryListError, StoreError
 from sheetfold.operators.pivot import PACKED, pack_stems, packed_groups
+from sheetfold.operators.sizes import by_size, united
 from sheetfold.operators.validation import ACCEPTED, KEY_COLLISION, REJECTED, accepted_rows
 from sheetfold.plans.regroup import check_results
 from sheetfold.scratch import stage, working_area
@@ -33,7 +34,9 @@ def repack(old: ResultStore, new: ResultStore, categories: Sequence[str]) -> Non
 
     with working_area(new.spark):
         results = old.results()
-        packed = pack_stems(packed_groups(results, old_categories, settings), categories, settings)
+        classes = by_size(results.where(F.col("row_kind") == PACKED))
+        groups = (packed_groups(part.gather(), old_categories, settings) for part in classes)
+        packed = united(pack_stems(part, categories, settings) for part in groups)
         unchanged = results.where(F.col("row_kind") != PACKED)
         draft = stage(packed.unionByName(unchanged, allowMissingColumns=True))
 
