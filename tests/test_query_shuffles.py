@@ -1,5 +1,7 @@
 """Queries that build on the main job move as little as it does."""
 
+import re
+
 from sheetfold.queries import regrouping
 from tests.support import bag, flatten, rows, session_options, write_data_folder
 from tests.test_scale import UNAIDED, written_plans
@@ -26,3 +28,11 @@ def test_the_figures_to_unpack_are_averaged_and_packed_in_one_task(spark, tmp_pa
     draft, found = draft_plan_and_rows(spark, tmp_path, regrouping.unpack_results)
     assert "REPARTITION_BY_NUM" in shuffle_below(draft, "collect_list(struct(slot")
     assert found == bag(("s.mdb", "n", "BET", 1, "B", 1))
+
+
+def test_mapped_and_copied_rows_share_one_shuffle_of_the_dictionary(spark, tmp_path):
+    draft, found = draft_plan_and_rows(spark, tmp_path, regrouping.regroup_custom_settings)
+    assert re.search(r"ReusedExchange \[id_key#\d+, name#", draft)
+    assert found == bag(
+        ("s.mdb", "header", "Flop_hand", "AGGRESSIVE"), ("s.mdb", "packed", "n", "|1")
+    )
