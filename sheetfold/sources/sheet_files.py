@@ -24,12 +24,13 @@ from sheetfold.operators.sheets import UNREAD_VERSION, SheetSet, row_counts, row
 from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 from sheetfold.shipping import ship_package
-from sheetfold.sources import task_files
+from sheetfold.sources import plain_blocks, task_files
 from sheetfold.sources.tables import sheet_entries
 
 # Names that would lead out of the folder, or are no file name at all.
 _UNSAFE_NAME = r"/|\x00|\A\.{0,2}\z"
 _BLOCK_BYTES = 8 << 20
+_TASK_BYTES = 64 << 20
 # A sheet is encoded in pieces of about so many rows, and a task sorts a few such pieces.
 _PIECE_ROWS = 50_000
 _PIECES_PER_TASK = 8
@@ -59,36 +60,41 @@ def read_listed(files: DataFrame, folder: str, settings: Settings = DEFAULT_SETT
     return whole_sheets(stage(parse_files(files, folder, settings)), settings)
 
 
-def parse_files(files: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def parse_files(
+    files: DataFrame, folder: str, settings: Settings = DEFAULT_SETTINGS, n_bytes: int = 0
+) -> DataFrame:
     """Every line of the listed files under the declared columns, for :func:`whole_sheets`.
 
-    ``files`` may be a stream. Every file gives at least one row, even if that is blank.
+    ``files`` may be a stream. Every file gives at least one row, even if that is blank. Given
+    their total ``n_bytes``, more files make for more tasks instead of larger ones.
     """
-    spark = files.sparkSession
+    spark, names = files.sparkSession, settings.row_columns[1:]
     starts = F.sequence(F.lit(0), F.col("n_bytes"), F.lit(_BLOCK_BYTES))
     # Byte ranges are tiny rows, so Spark would by itself give them all to one task.
-    ranges = files.withColumn("start", F.explode(starts)).repartition(
-        spark.sparkContext.defaultParallelism, "sheet_id", "start"
-    )
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // _TASK_BYTES)
+    ranges = files.withColumn("start", F.explode(starts)).repartition(n_tasks, "sheet_id", "start")
     ship_package(spark)
     blocks = ranges.withColumn("end", F.col("start") + _BLOCK_BYTES).mapInArrow(
-        partial(task_files.read_blocks, filesystem.qualified(spark, folder)),
-        from_arrow_schema(task_files.BLOCK),
+        partial(plain_blocks.read_decoded, filesystem.qualified(spark, folder), names),
+        from_arrow_schema(plain_blocks.decoded_schema(len(names))),
     )
     line = F.explode_outer(F.split(F.col("block").cast("string"), "\n")).alias("line")
     parsed = (
-        blocks.select("sheet_id", "version", line)
+        blocks.select("sheet_id", "version", "row", line)
         .withColumn("fields", F.from_json("line", "map<string, string>"))
         .withColumn("keys", F.transform(F.map_keys("fields"), F.lower))
     )
+    places = ((F.array_position("keys", name.lower()) - 1).cast("int") for name in names)
     columns = [
-        F.get(F.map_values("fields"), (F.array_position("keys", name.lower()) - 1).cast("int"))
-        for name in settings.row_columns[1:]
+        F.coalesce(F.col("row")[str(position)], F.get(F.map_values("fields"), place))
+        for position, place in enumerate(places)
     ]
-    is_blank = F.col("line").rlike(r"\A\s*\z")
-    is_row = F.array_size(F.array_distinct("keys")) == F.array_size("keys")
+    is_decoded = F.col("row").isNotNull()
+    is_unread = ~is_decoded & F.col("line").isNull()
+    is_blank = ~is_decoded & F.col("line").rlike(r"\A\s*\z")
+    is_row = is_decoded | (F.array_size(F.array_distinct("keys")) == F.array_size("keys"))
     return parsed.select(
-        "sheet_id", *columns, "version", F.col("line").isNull(), is_blank, is_row.eqNullSafe(True)
+        "sheet_id", *columns, "version", is_unread, is_blank, is_row.eqNullSafe(True)
     ).toDF(*settings.row_columns, "version", "is_unread", "is_blank", "is_row")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sheetfold import filesystem
 from sheetfold.plans.cycle import awaiting_cycle, handle_sheets
@@ -29,7 +30,9 @@ def regroup_arrivals(
     sheets handled, which may be 0.
     """
     with working_area(store.spark):
-        lines = sheet_files.parse_files(_arriving_files(inbox, store), inbox, store.settings)
+        files, n_bytes = _arriving_files(inbox, store)
+        # The sink sorts each task's rows, so tasks that grew with the inbox would spill.
+        lines = sheet_files.parse_files(files, inbox, store.settings, n_bytes)
         landed = land(lines, store, staged=False)
         if landed.isEmpty():
             return 0
@@ -39,8 +42,8 @@ def regroup_arrivals(
         return sheets.sheet_ids.count()
 
 
-def _arriving_files(inbox: str, store: ResultStore) -> DataFrame:
-    """The listing entries of all deliveries, as a stream.
+def _arriving_files(inbox: str, store: ResultStore) -> tuple[DataFrame, int]:
+    """The listing entries of all deliveries, as a stream, and the bytes of this turn's files.
 
     A file stream over the inbox itself would ignore a path that it has seen. So each version that
     the ledger lacks is appended to a table of notices, at most one per sheet and turn.
@@ -52,4 +55,5 @@ def _arriving_files(inbox: str, store: ResultStore) -> DataFrame:
     fresh = stage(awaiting_cycle(store, files).join(waiting, "sheet_id", "left_anti"))
     if not fresh.isEmpty():
         fresh.write.mode("append").parquet(turn)
-    return stream_table(spark, notices, files.schema, recursiveFileLookup="true")
+    (n_bytes,) = waiting.unionByName(fresh).agg(F.zeroifnull(F.sum("n_bytes"))).first()
+    return stream_table(spark, notices, files.schema, recursiveFileLookup="true"), n_bytes
