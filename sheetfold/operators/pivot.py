@@ -15,6 +15,8 @@ from sheetfold.operators.groups import group_means, with_slots
 from sheetfold.operators.headers import as_cells, labelled_sheets
 from sheetfold.operators.joins import join_lookup
 from sheetfold.operators.measures import explode_measures
+from sheetfold.operators.sizes import SHEET_CODE
+from sheetfold.scratch import stage
 from sheetfold.settings import DEFAULT_SETTINGS, Settings
 
 # The kinds of rows in a result.
@@ -64,9 +66,11 @@ def pack_stems(
         **{flag: F.bool_or(flag) for flag in flags},
     }
     measure_indexes = F.sequence(F.lit(0), F.lit(len(settings.value_columns) - 1))
+    # Groups that were gathered under their sheet's code stay in place only if it is among the keys.
+    sheet = [name for name in (SHEET_CODE, "sheet_id") if name in groups.columns]
     return (
         with_slots(groups, categories, settings)
-        .groupBy("stem", "sheet_id", "n_measures")
+        .groupBy("stem", *sheet, "n_measures")
         .agg(
             collect_slots(F.col("figures")).alias("by_slot"),
             *(finding.alias(name) for name, finding in findings.items()),
@@ -139,7 +143,8 @@ def unpack_results(
 ) -> DataFrame:
     """Turn the packed rows of results into one row per stem, measure and filled slot."""
     cells, row_kind = F.array(*settings.value_columns), F.col("row_kind")
-    headers = results.where(row_kind == HEADER).select("sheet_id", cells.alias("measures"))
+    # Unstaged, the headers would be taken to be as large as the results, and never be broadcast.
+    headers = stage(results.where(row_kind == HEADER).select("sheet_id", cells.alias("measures")))
     packed = join_lookup(results.where(row_kind == PACKED), headers, ["sheet_id"])
     per_cell = packed.select("*", F.posexplode(cells).alias("column", "cell")).select(
         "sheet_id",

@@ -2,6 +2,9 @@
 
 Nearly all work stays within a sheet. Once a small sheet lies in one task, any number of groupings
 and joins that include ``sheet_id`` follow without another shuffle.
+
+The more partitions a small sheet's rows are dealt over, the worse its name compresses in each. So
+such rows can travel under a number instead, their :func:`sheet_code`.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A sheet of more rows is never given to one task.
@@ -19,6 +22,8 @@ _SMALL_SHEET_ROWS = 100_000
 _MOST_TASK_ROWS, _FEWEST_TASK_ROWS = 400_000, 10_000
 # Large sheets are known by their hash bucket, so the list is bounded however many there are.
 _N_BUCKETS = 1 << 16
+# The column in which rows that were gathered under their sheet's code keep it.
+SHEET_CODE = "sheet_code"
 
 
 @dataclass(frozen=True)
@@ -39,16 +44,24 @@ class SizeClass:
         return rows.repartition(self.n_tasks, "sheet_id") if self.is_small else rows
 
 
+def sheet_code() -> Column:
+    """A number for the row's sheet. A sheet that :func:`by_size` calls small has it to itself."""
+    return F.xxhash64("sheet_id")
+
+
 def by_size(rows: DataFrame) -> list[SizeClass]:
     """The small sheets of a stored table, and the large ones if there are any.
 
-    Each sheet is wholly in one class. A small one that shares a large one's bucket counts as large.
+    Each sheet is wholly in one class. A small one counts as large if it shares a large one's
+    bucket, or any other sheet's code.
     """
     bucket, count = f"pmod(xxhash64(sheet_id), {_N_BUCKETS})", F.col("count")
+    has_own_code = F.count("*").over(Window.partitionBy(sheet_code())) == 1
     sizes = rows.groupBy("sheet_id").count()
+    sizes = sizes.withColumn("small", has_own_code & (count <= _SMALL_SHEET_ROWS))
     n_rows, large_buckets = sizes.agg(
-        F.zeroifnull(F.sum(F.when(count <= _SMALL_SHEET_ROWS, count))),
-        F.sort_array(F.collect_set(F.when(count > _SMALL_SHEET_ROWS, F.expr(bucket)))),
+        F.zeroifnull(F.sum(F.when(F.col("small"), count))),
+        F.sort_array(F.collect_set(F.when(~F.col("small"), F.expr(bucket)))),
     ).first()
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     # Spark does not take a single partition to be one by sheet, and would shuffle it for a join.
