@@ -3,8 +3,9 @@
 Each ledger entry names the tables in which it replaces its sheet's rows. In every table the entry
 of the highest delivery counts, and among those the last saved. Saving a sheet therefore changes
 only the tables that the job is about, in one step, and a replay never displaces a later delivery.
-Rows are clustered by ``sheet_id`` inside large files rather than given a folder per sheet, which
-for millions of small sheets would be slow to write and to list.
+Results are sorted by ``sheet_id`` inside large files rather than given a folder per sheet, which
+for millions of small sheets would be slow to write and to list. That lets Parquet skip the pages of
+other sheets, and takes no shuffle. Only compaction also brings a sheet's rows into the same file.
 """
 
 from __future__ import annotations
@@ -84,6 +85,7 @@ class ResultStore(BatchStore):
         """Store the whole ledger and all current rows as one batch that replaces the others."""
         with self.new_batch(Kind.SNAPSHOT) as batch:
             current = {table: self._current(table) for table in self._columns}
+            current["results"] = current["results"].hint("rebalance", "sheet_id")
             self._write(batch, {**current, "ledger": self.ledger()})
             self._write_categories(batch, self.categories())
 
@@ -167,7 +169,7 @@ class ResultStore(BatchStore):
     def _arranged(self, table: str, rows: DataFrame) -> DataFrame:
         rows = rows.to(self._schema(table))
         if table == "results":
-            rows = rows.hint("rebalance", "sheet_id").sortWithinPartitions("sheet_id")
+            rows = rows.sortWithinPartitions("sheet_id")
         return rows
 
     def _write_categories(self, batch: Batch, categories: Sequence[str] | None) -> None:

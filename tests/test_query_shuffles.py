@@ -1,9 +1,16 @@
 """Queries that build on the main job move as little as it does."""
 
 import re
+from collections import Counter
 
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
+
+from sheetfold import ResultStore
+from sheetfold.operators.sheets import row_counts
 from sheetfold.queries import regrouping
-from tests.support import bag, flatten, rows, session_options, write_data_folder
+from sheetfold.scratch import stage
+from tests.support import bag, flatten, rows, session_options, table, write_data_folder
 from tests.test_scale import UNAIDED, written_plans
 from tests.test_sizes import SHEET, shuffle_below
 
@@ -36,3 +43,22 @@ def test_mapped_and_copied_rows_share_one_shuffle_of_the_dictionary(spark, tmp_p
     assert found == bag(
         ("s.mdb", "header", "Flop_hand", "AGGRESSIVE"), ("s.mdb", "packed", "n", "|1")
     )
+
+
+def test_results_are_saved_sorted_and_only_compaction_shuffles_them(spark, tmp_path):
+    def sheets_by_file():
+        files = store.results().inputFiles()
+        return [pq.read_table(file)["sheet_id"].to_pylist() for file in files]
+
+    mixed = table(spark, "sheet_rows", [(str(n % 7), str(n)) for n in range(700)]).repartition(4)
+    results = stage(mixed.withColumn("row_kind", F.lit("copied")))
+    store, outcomes = ResultStore(spark, str(tmp_path)), row_counts(results, "n_result")
+    plans = written_plans(lambda: store.save(outcomes, results=results))
+    (saved,) = (plan for plan in plans if "row_kind" in plan)
+    assert "Exchange" not in saved
+    assert all(sheets == sorted(sheets) for sheets in sheets_by_file())
+    assert rows(store.results().select(*results.columns)) == rows(results)
+
+    store.compact()
+    n_files = Counter(sheet for sheets in sheets_by_file() for sheet in set(sheets))
+    assert list(n_files.values()) == [1] * 7
