@@ -114,6 +114,8 @@ def split_by_mapping(
     columns = settings.row_columns
     has_keys = F.col("sheet_id").isNotNull() & F.col("id").isNotNull()
     packed = pack_cells(data_rows(rows, settings).select(*columns).where(has_keys), settings)
+    # With the id last, its varying length does not move the cells about from row to row.
+    packed = packed.select(*packed.drop("id").columns, "id")
     key, n_entries = fold("id", settings), names.count()
     counted_on = data_rows(rows if counted_on is None else counted_on, settings)
     named, looked_up = (

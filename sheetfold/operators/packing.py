@@ -12,6 +12,8 @@ from sheetfold.settings import Settings
 
 # The hexadecimal digits that stand for a decimal point, and for the start of a cell.
 _POINT, _NEXT_CELL = "A", "B"
+# Shorter rows are filled up to so many bytes, since rows of one width compress better.
+_LEAST_BYTES = 16
 
 
 def pack_cells(rows: DataFrame, settings: Settings) -> DataFrame:
@@ -21,12 +23,14 @@ def pack_cells(rows: DataFrame, settings: Settings) -> DataFrame:
     """
     cells = [F.col(name) for name in settings.value_columns]
     oddities = [F.concat_ws("", *cells).rlike("[^0-9.]"), *(cell == "" for cell in cells)]
-    # An odd number of digits gets a zero in front, which must not become part of the first cell.
+    # Zeros are filled in at the front, and must not become part of the first cell.
     text = F.concat_ws(_NEXT_CELL, F.lit(""), *(F.coalesce(cell, F.lit("")) for cell in cells))
     packed = F.unhex(F.replace(text, F.lit("."), F.lit(_POINT)))
+    width = F.greatest(F.length("row"), F.lit(_LEAST_BYTES))
     return (
         rows.withColumn("odd_cells", F.when(reduce(operator.or_, oddities), F.array(*cells)))
         .withColumn("row", F.when(F.col("odd_cells").isNull(), packed))
+        .withColumn("row", F.lpad("row", width, F.lit(b"\0")))
         .drop(*settings.value_columns)
     )
 

@@ -43,6 +43,14 @@ def test_packing_keeps_every_spelling_and_halves_plain_numbers(spark):
     assert rows(packed.agg(F.count("row"), F.max(F.length("row")))) == bag((len(plain), 18))
 
 
+def test_short_rows_are_packed_to_one_width(spark):
+    short = [(), ("0",), ("00", "0.50"), (None, "2"), ("12.5",) * 6]
+    sheet = table(spark, "sheet_rows", [("s", "i", *cells) for cells in short])
+    packed = pack_cells(sheet, DEFAULT_SETTINGS).repartition(2)
+    assert rows(packed.select(F.length("row")).distinct()) == bag((16,))
+    assert rows(unpack_cells(packed, DEFAULT_SETTINGS)) == rows(sheet)
+
+
 def test_small_sheets_go_from_rows_to_stems_without_another_shuffle(spark):
     sheets, shared = sheet_set(spark, {"s": SHEET}), lookups(spark, [("i", "n_A")])
     with session_options(spark, UNAIDED):
